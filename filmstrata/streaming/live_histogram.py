@@ -1,0 +1,31 @@
+"""A rating histogram that follows the rating stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from filmstrata.operators.histogram import equal_edges, histogram
+from filmstrata.sources.keyed import KeyedTable
+from filmstrata.streaming.io import StreamRun
+from filmstrata.streaming.transforms import latest_scores
+
+# The bins cover the whole rating scale, so they do not move as records arrive.
+SCALE = (0.0, 10.0)
+
+
+def start_live_histogram(
+    rating_feed: DataFrame, scores: KeyedTable, bins: KeyedTable, run: StreamRun
+) -> StreamingQuery:
+    """Keep each title's current score in ``scores``, and the titles per bin in ``bins``.
+
+    Spark cannot feed the updates of one streaming aggregate into another. So the bins are counted
+    again from the narrow score table after each batch, which no repeated batch can distort.
+    """
+
+    def count_bins() -> None:
+        counts = histogram(scores.read(), "averagerating", equal_edges(*SCALE))
+        bins.overwrite(counts.select("bin_no", "bin_start", F.col("row_count").alias("title_count")))
+
+    return run.upsert(latest_scores(rating_feed, *SCALE), scores, then=count_bins)
