@@ -92,7 +92,7 @@ def approx_percentiles(
     # A column has at most 63 sketches, so its points fit into one task.
     whole = Window.partitionBy("column_name")
     mass = F.sum(F.col("rows").cast("double"))
-    share_so_far = mass.over(whole.orderBy("value")) / mass.over(whole)
+    share_so_far = F.try_divide(mass.over(whole.orderBy("value")), mass.over(whole))
     return (
         values.withColumn("_reached", share_so_far * 100)
         .withColumn("pct", F.explode(literal_array(percents, "int")))

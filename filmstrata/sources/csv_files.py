@@ -1,52 +1,53 @@
 """CSV with a header, in a dialect that carries typed tables without changing a value.
 
 Spark's defaults trim outer spaces, merge empty text with null and break a row at a line break.
-Here all of these survive. Only text equal to ``null_text`` comes back as null.
+Here all of these survive: null is an empty field, empty text is a pair of quotes, and quotes are
+doubled as in RFC 4180. Every function takes further CSV options of Spark, which override these.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from filmstrata.functions.parsing import UNKNOWN
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file with quoted line breaks cannot be split, so its size bounds the work of a reading task.
-ROWS_PER_FILE = 2_000_000
-
+_WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": 1_000_000}
 
-def _dialect(separator: str, null_text: str) -> dict[str, str | bool]:
-    return {
-        "sep": separator,
-        "nullValue": null_text,
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
+# An empty field is null in any case. Quoted empty text stays text only if it differs from
+# nullValue, which is therefore a text that no data holds.
+_READ_OPTIONS = {
+    **_DIALECT,
+    "nullValue": uuid.uuid4().hex,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
 
-def write_csv(df: DataFrame, path: str, separator: str = ",", null_text: str = UNKNOWN) -> None:
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Overwrite a folder with the frame as CSV."""
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_dialect(separator, null_text)).csv(path)
+    if len(df.columns) == 1 and "nullValue" not in options:
+        raise ValueError("a single column needs a nullValue: its nulls would be blank lines")
+    df.write.mode("overwrite").options(**{**_WRITE_OPTIONS, **options}).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    separator: str = ",",
-    null_text: str = UNKNOWN,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or a value that defies the schema is an error."""
-    reader = spark.read.schema(schema).options(**_dialect(separator, null_text))
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.schema(schema).options(**{**_READ_OPTIONS, **options}).csv(path)
 
 
 def schema_from_header(
-    spark: SparkSession, path: str, known_fields: StructType, separator: str = ","
+    spark: SparkSession, path: str, known_fields: StructType, **options: str
 ) -> StructType:
     """The columns that the header names, typed by ``known_fields`` and otherwise as text.
 
@@ -54,5 +55,5 @@ def schema_from_header(
     match in any case and take the spelling of ``known_fields``.
     """
     declared = {field.name.lower(): field for field in known_fields}
-    names = spark.read.csv(path, sep=separator, header=True).columns
+    names = spark.read.options(**{**_DIALECT, **options}).csv(path).columns
     return StructType([declared.get(n.lower(), StructField(n, StringType())) for n in names])

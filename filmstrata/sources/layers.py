@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -35,10 +35,14 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layer:
-    """Tables stored under ``root`` as Parquet or as CSV with a header."""
+    """Tables stored under ``root`` as Parquet or as CSV with a header.
+
+    ``options`` go to Spark's reader and writer, for example to name a compression.
+    """
 
     root: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -53,9 +57,9 @@ class Layer:
         written = Observation()
         counted = df.observe(written, F.count("*").alias("rows"))
         if self.format == "csv":
-            write_csv(counted, self.path(table))
+            write_csv(counted, self.path(table), **self.options)
         else:
-            counted.write.mode("overwrite").parquet(self.path(table))
+            counted.write.mode("overwrite").options(**self.options).parquet(self.path(table))
         return written.get["rows"]
 
     def write_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -73,8 +77,9 @@ class Layer:
         if not self.is_complete(spark, table):
             raise IncompleteTableError(f"no complete table at {path}")
         if self.format == "csv":
-            return read_csv(spark, path, schema or schema_from_header(spark, path, schemas.GOLD))
-        return spark.read.load(path, format="parquet", schema=schema)
+            schema = schema or schema_from_header(spark, path, schemas.GOLD, **self.options)
+            return read_csv(spark, path, schema, **self.options)
+        return spark.read.load(path, format="parquet", schema=schema, **self.options)
 
     def publish_report(self, spark: SparkSession, table: str, report: Report) -> Report:
         """Log a report and keep it in the table's folder until the table is overwritten."""

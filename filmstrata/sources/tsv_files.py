@@ -68,12 +68,12 @@ def read_tsv_inferred(
 
 def read_quoted_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_tsv`, for exports that quote fields holding tabs, quotes or line breaks."""
-    return read_csv(spark, path, as_text(schema), TAB, null_text="")
+    return read_csv(spark, path, as_text(schema), sep=TAB)
 
 
 def write_quoted_tsv(df: DataFrame, path: str) -> None:
     """Overwrite a folder with tab-separated files for :func:`read_quoted_tsv`."""
-    write_csv(df, path, TAB, null_text="")
+    write_csv(df, path, sep=TAB)
 
 
 def unpack_archive(lines: DataFrame, dataset: str, folder: str) -> str:
