@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,5 +22,10 @@ def list_length(packed: Column, separator: str = ",") -> Column:
 
 
 def distinct_entries(columns: Sequence[str]) -> Column:
-    """Array of the different values in some text columns, without nulls and empty text."""
-    return F.array_except(F.array(*columns), F.array(F.lit(""), F.lit(None)))
+    """Array of some text columns, with null in place of empty text and of a value's repeats."""
+    entries = []
+    for place, name in enumerate(columns):
+        entry = F.col(name)
+        is_new = [~entry.eqNullSafe(F.col(earlier)) for earlier in columns[:place]]
+        entries.append(F.when(reduce(and_, is_new, entry != ""), entry))
+    return F.array(*entries).cast("array<string>")

@@ -35,12 +35,6 @@ def clamp(number: Column, low: float, high: float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
-def literal_array(numbers: Sequence[float], data_type: str) -> Column:
-    """A constant array, handed to the JVM as one text instead of one call per element."""
-    texts = F.split(F.lit(",".join(map(str, numbers))), ",") if numbers else F.array()
-    return texts.cast(f"array<{data_type}>")
-
-
 def floor_to_multiple(number: Column, step: int) -> Column:
     """The largest multiple of ``step`` that is not above an integer."""
     return F.try_subtract(number, F.pmod(number, F.lit(step)))

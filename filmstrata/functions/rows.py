@@ -1,4 +1,4 @@
-"""Sort keys as single values, so that an aggregate can pick a row where a window would sort."""
+"""Expressions over several columns of a row."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nulls_last(columns: Sequence[str]) -> Column:
-    """A value that ascends with the columns, each with its nulls last."""
-    return F.struct(*[part for name in columns for part in (F.isnull(name), F.col(name))])
-
-
 def null_count(columns: Sequence[str]) -> Column:
     """Number of the columns that are null in a row."""
     return sum((F.isnull(name).cast("int") for name in columns), F.lit(0))

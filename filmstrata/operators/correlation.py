@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +11,23 @@ from pyspark.sql import functions as F
 from filmstrata.functions.numeric import clamp, finite, row_weight
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.joins import attach
-from filmstrata.operators.moments import Pair, pair_moments
 from filmstrata.operators.ranking import with_positions
 from filmstrata.operators.reshape import literal_rows
 from filmstrata.sources.scratch import materialize
 
 
-def correlations(
-    df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """Pearson's ``r`` and ``pair_count`` per group and pair; null if a column is constant."""
-    r = _coefficient(F.col("covariance"), F.col("x.variance"), F.col("y.variance"))
-    moments = pair_moments(df, pairs, by, weight)
-    return moments.select(*by, "column_x", "column_y", "pair_count", r.alias("r"))
+def correlations(moments: DataFrame) -> DataFrame:
+    """Pearson's ``r`` for each row of a moments table; null if a column is constant."""
+    r = _coefficient(F.col("covariance"), F.col("variance_x"), F.col("variance_y"))
+    return moments.withColumn("r", r).drop("mean_x", "variance_x", "variance_y", "covariance")
 
 
-def correlation_matrix(
-    df: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """Every cell of the heatmap. One half is computed and mirrored, so it is exactly symmetric."""
-    half = correlations(df, list(combinations_with_replacement(columns, 2)), weight=weight)
+def correlation_matrix(moments: DataFrame) -> DataFrame:
+    """Every cell of the heatmap, from the moments of all pairs. Mirroring keeps it symmetric."""
     x, y = F.col("column_x"), F.col("column_y")
     cells = F.array_distinct(F.array(F.array(x, y), F.array(y, x)))
-    return half.withColumn("cell", F.explode(cells)).select(
+    mirrored = correlations(moments).withColumn("cell", F.explode(cells))
+    return mirrored.select(
         F.col("cell")[0].alias("column_x"),
         F.col("cell")[1].alias("column_y"),
         "pair_count",

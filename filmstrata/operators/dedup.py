@@ -6,7 +6,7 @@ shuffle, so a key with a third of all rows reaches its final task as one row per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,46 +42,30 @@ def duplicate_report(df: DataFrame) -> DataFrame:
 
 
 def first_per_key(
-    df: DataFrame, keys: Sequence[str], order: Column, count_as: str | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """Each key's whole row with the least ``order``; ``count_as`` adds the key's row count."""
-    return _one_per_key(df, keys, F.min_by(_other_columns(df, keys), order), count_as)
+    """Each key's whole row that is least in the ``order`` columns, null being the least value.
+
+    The other columns settle ties. ``count_as`` adds the key's number of rows.
+    """
+    return _one_per_key(df, keys, order, F.min, count_as)
 
 
 def last_per_key(
-    df: DataFrame, keys: Sequence[str], order: Column, count_as: str | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """Each key's whole row with the greatest ``order``; ``count_as`` adds the key's row count."""
-    return _one_per_key(df, keys, F.max_by(_other_columns(df, keys), order), count_as)
-
-
-def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that have differing rows, and the columns in which those differ."""
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
-
-    differing = [F.when(varies(name), name) for name in df.columns if name != key]
-    return (
-        count_copies(df.where(F.col(key).isNotNull()))
-        .groupBy(key)
-        .agg(
-            F.sum(COPIES).alias("row_count"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where(F.col("versions") > 1)
-    )
-
-
-def _other_columns(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in df.columns if name not in keys])
+    """Like :func:`first_per_key`, for the greatest row."""
+    return _one_per_key(df, keys, order, F.max, count_as)
 
 
 def _one_per_key(
-    df: DataFrame, keys: Sequence[str], chosen: Column, count_as: str | None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    count_as: str | None,
 ) -> DataFrame:
-    grouped = df.groupBy(*keys).agg(chosen.alias("_chosen"), F.count("*").alias("_rows"))
+    row = F.struct(*order, *[name for name in df.columns if name not in (*keys, *order)])
+    grouped = df.groupBy(*keys).agg(extreme(row).alias("_chosen"), F.count("*").alias("_rows"))
     columns = [name if name in keys else F.col("_chosen")[name].alias(name) for name in df.columns]
     return grouped.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.numeric import bin_index, finite, literal_array
+from filmstrata.functions.constants import constant
+from filmstrata.functions.numeric import bin_index, finite
 from filmstrata.operators.dedup import COPIES, count_copies
 
 BINS = 20
@@ -71,7 +72,7 @@ def histogram(
         F.sum(COPIES).alias("_rows"),
     )
 
-    starts, ends = literal_array(edges[:-1], "double"), literal_array(edges[1:], "double")
+    starts, ends = constant(edges[:-1], "array<double>"), constant(edges[1:], "array<double>")
     row_count = F.coalesce(F.col("_counts")[F.col("bin_no")], F.lit(0))
     return groups.select("*", F.posexplode(starts).alias("bin_no", "bin_start")).select(
         *by,

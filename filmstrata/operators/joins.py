@@ -89,6 +89,21 @@ def key_census(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
+def weigh_by_partners(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The matched rows of both sides, one below the other, with their partners as ``copies``.
+
+    Each column alone then has the values that it has in the inner join, equally often, while the
+    number of rows is at most that of the two sides.
+    """
+    rows = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    partners = F.when(F.col("_is_left"), F.col("right_rows")).otherwise(F.col("left_rows"))
+    return (
+        attach(rows, key_census(left, right, key).where("matched"), [key])
+        .withColumn(COPIES, partners)
+        .drop("_is_left", "left_rows", "right_rows", "matched")
+    )
+
+
 def join_retention(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row: what the inner join keeps, loses and multiplies, worked out without running it."""
     left_rows, right_rows, matched = F.col("left_rows"), F.col("right_rows"), F.col("matched")

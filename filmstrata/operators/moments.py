@@ -1,62 +1,68 @@
-"""Means, variances and covariances of counted rows, in one pass.
+"""Means, variances and covariances of a table or of a join, in one pass.
 
-Spark's variance and covariance are numerically stable but take no weight. So they run within
-strata, the rows with the same weight and the same missing columns, and the strata are pooled.
-Strata are few: n rows have at most sqrt(2n) different weights, and k columns can be missing in at
-most 2^k ways. That suits the handful of columns in a heatmap or a linear fit.
+The result is a *moments table* with a row per group and pair of columns: ``column_x``,
+``column_y``, ``pair_count``, ``mean_x``, ``variance_x``, ``variance_y`` and ``covariance``. A pair
+uses the rows where both its values are finite. Variances divide by n and are exactly 0 for a
+constant. Without groups, every pair has its row even if there is no data.
+
+Spark's variance and covariance are numerically stable but take no weight. So they run over the
+rows of each weight apart, and the results are pooled: n rows have at most sqrt(2n) weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.constants import constant
 from filmstrata.functions.numeric import finite, row_weight, total
+from filmstrata.operators.dedup import COPIES
+from filmstrata.operators.reshape import literal_rows, union_all
 
 Pair = tuple[str, str]
 
 
-def pair_moments(
+def all_pairs(columns: Sequence[str]) -> list[Pair]:
+    """Each unordered pair of the columns, a column with itself included."""
+    return list(combinations_with_replacement(columns, 2))
+
+
+def table_moments(
     df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Per group and pair of columns, the moments over the rows where both are finite.
+    """The moments table of a frame."""
+    return _moments(df, pairs, by, weight, {}).drop("min_x", "max_x")
 
-    Columns: ``column_x``, ``column_y``, ``pair_count``, ``covariance``, and for each of the two
-    a struct (``x``, ``y``) of ``mean``, ``variance``, ``low`` and ``high``. Variances divide by n
-    and are exactly 0 for a constant. Without groups, every pair has a row even if there is no data.
-    """
-    keys = [*by, "column_x", "column_y"]
-    strata = _pair_strata(df, pairs, by, weight)
-
-    def pooled(value: Column) -> Column:
-        return F.sum(F.col("rows") * value) / F.sum("rows")
 
-    def offset(side: str) -> Column:
-        mean, pair = F.col(f"{side}.mean"), Window.partitionBy(*keys)
-        return mean - F.sum(F.col("rows") * mean).over(pair) / F.sum("rows").over(pair)
-
-    def margin(side: str) -> Column:
-        low, high = F.min(f"{side}.low"), F.max(f"{side}.high")
-        variance = pooled(F.col(f"{side}.variance") + F.col(f"offset_{side}") ** 2)
-        return F.struct(
-            pooled(F.col(f"{side}.mean")).alias("mean"),
-            F.when(low == high, 0.0).otherwise(variance).alias("variance"),
-            low.alias("low"),
-            high.alias("high"),
-        ).alias(side)
+def join_moments(
+    left: DataFrame, right: DataFrame, key: str, pairs: Sequence[Pair], by: Sequence[str] = ()
+) -> DataFrame:
+    """The moments table of an inner join, grouped by columns of ``left``.
 
-    return (
-        strata.withColumns({"offset_x": offset("x"), "offset_y": offset("y")})
-        .groupBy(*keys)
-        .agg(
-            total("rows").alias("pair_count"),
-            pooled(F.col("covariance") + F.col("offset_x") * F.col("offset_y")).alias("covariance"),
-            margin("x"),
-            margin("y"),
-        )
+    The pairs of rows are never formed, so the work stays linear even if one key is frequent on
+    both sides. A key's right rows that lack the same columns are replaced by their means, and the
+    scatter around those means is added back, by the law of total covariance.
+    """
+    columns = [name for name in _columns_of(pairs) if name in right.columns]
+    scatter = {pair: f"_scatter_{number}" for number, pair in enumerate(all_pairs(columns))}
+
+    def varies(name: str) -> Column:
+        return F.min(name) < F.max(name)
+
+    means = [F.when(varies(n), F.avg(n)).otherwise(F.min(n)).alias(n) for n in columns]
+    covariances = [
+        F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0).alias(name)
+        for (x, y), name in scatter.items()
+    ]
+    condensed = (
+        right.select(key, *[finite(F.col(name)).alias(name) for name in columns])
+        .groupBy(key, *map(F.isnull, columns))
+        .agg(F.count("*").alias(COPIES), *means, *covariances)
     )
+    return _moments(left.join(condensed, key), pairs, by, COPIES, scatter).drop("min_x", "max_x")
 
 
 def describe_numbers(
@@ -64,56 +70,104 @@ def describe_numbers(
 ) -> DataFrame:
     """Per group and column: count, mean, sample deviation and extremes of the finite values."""
     count = F.col("pair_count")
-    return pair_moments(df, [(name, name) for name in columns], by, weight).select(
+    return _moments(df, [(name, name) for name in columns], by, weight, {}).select(
         *by,
         F.col("column_x").alias("column_name"),
         count.alias("value_count"),
-        F.col("x.mean").alias("mean"),
-        F.sqrt(F.try_divide(F.col("x.variance") * count, count - 1)).alias("std_dev"),
-        F.col("x.low").alias("min_value"),
-        F.col("x.high").alias("max_value"),
+        F.col("mean_x").alias("mean"),
+        F.sqrt(F.try_divide(F.col("variance_x") * count, count - 1)).alias("std_dev"),
+        F.col("min_x").alias("min_value"),
+        F.col("max_x").alias("max_value"),
     )
 
 
-def _pair_strata(
-    df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], weight: str | None
+def _columns_of(pairs: Sequence[Pair]) -> list[str]:
+    return list(dict.fromkeys(name for pair in pairs for name in pair))
+
+
+def _moments(
+    df: DataFrame,
+    pairs: Sequence[Pair],
+    by: Sequence[str],
+    weight: str | None,
+    scatter: Mapping[Pair, str],
 ) -> DataFrame:
-    """One row per stratum and pair; ``rows`` and the moments are null where a column is missing."""
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    crossed = [(x, y) for x, y in pairs if x != y]
-    missing = [F.isnull(name) for name in columns if any(name in pair for pair in crossed)]
-
-    def margin(name: str) -> Column:
-        return F.struct(
-            F.count(name).alias("count"),
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-        ).alias(name)
-
-    values = [finite(F.col(name)).alias(name) for name in columns]
-    covariances = F.array(*[F.covar_pop(x, y) for x, y in crossed]).alias("_covariances")
+    """``scatter`` names the columns that hold covariances among the rows that a row stands for."""
+    weighted = df.withColumn("_weight", row_weight(weight))
     strata = (
-        df.select(*by, row_weight(weight).alias("_weight"), *values)
-        .groupBy(*by, "_weight", *missing)
-        .agg(*map(margin, columns), covariances)
+        _points(weighted, pairs, [*by, "_weight"], scatter)
+        .groupBy(*by, "_pair", "_weight")
+        .agg(
+            (F.count("*") * F.col("_weight")).alias("rows"),
+            (F.covar_pop("_x", "_y") + F.avg("_xy")).alias("covariance"),
+            *_margin("x"),
+            *_margin("y"),
+        )
     )
     if not by:
-        no_values = df.sparkSession.range(1, numPartitions=1).select()
-        strata = strata.unionByName(no_values, allowMissingColumns=True)
-
-    def entry(x: str, y: str) -> Column:
-        covariance = F.col(x).variance if x == y else F.col("_covariances")[crossed.index((x, y))]
-        return F.struct(
-            F.lit(x).alias("column_x"),
-            F.lit(y).alias("column_y"),
-            F.col(x).alias("x"),
-            F.col(y).alias("y"),
-            covariance.alias("covariance"),
-        )
+        strata = union_all([strata, literal_rows(df.sparkSession, _pair=range(len(pairs)))])
+
+    names = constant(pairs, "array<array<string>>")[F.col("_pair")]
+    pooled = _pool(strata, [*by, "_pair"])
+    statistics = pooled.columns[len(by) + 1 :]
+    return pooled.select(*by, names[0].alias("column_x"), names[1].alias("column_y"), *statistics)
 
-    entries = strata.select(*by, "_weight", F.inline(F.array(*[entry(x, y) for x, y in pairs])))
-    rows = F.least("x.count", "y.count") * F.col("_weight")
-    parts = {"rows": rows, "x": F.col("x"), "y": F.col("y")}
-    return entries.withColumns({name: F.when(rows > 0, part) for name, part in parts.items()})
+
+def _points(
+    df: DataFrame, pairs: Sequence[Pair], keep: Sequence[str], scatter: Mapping[Pair, str]
+) -> DataFrame:
+    """One row per row and complete pair. A narrow aggregate over these stays in generated code."""
+    none = F.lit(0.0)
+
+    def within(x: str, y: str) -> Column | str:
+        return scatter.get((x, y)) or scatter.get((y, x), none)
+
+    fields = [
+        field
+        for number, (x, y) in enumerate(pairs)
+        for field in (F.lit(number), x, y, within(x, x), within(y, y), within(x, y))
+    ]
+    points = F.stack(F.lit(len(pairs)), *fields).alias("_pair", "_x", "_y", "_xx", "_yy", "_xy")
+    values = df.withColumns({name: finite(F.col(name)) for name in _columns_of(pairs)})
+    return values.select(*keep, points).dropna(subset=["_x", "_y"])
+
+
+def _margin(side: str) -> list[Column]:
+    value, scatter = F.col(f"_{side}"), F.avg(f"_{side}{side}")
+    return [
+        F.avg(value).alias(f"mean_{side}"),
+        (F.var_pop(value) + scatter).alias(f"variance_{side}"),
+        F.min(value).alias(f"min_{side}"),
+        F.max(value).alias(f"max_{side}"),
+        (scatter > 0).alias(f"scatters_{side}"),
+    ]
+
+
+def _pool(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rows, group = F.col("rows"), Window.partitionBy(*keys)
+
+    def offset(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(rows * mean).over(group) / F.sum(rows).over(group)
+
+    def pooled(value: Column) -> Column:
+        return F.sum(rows * value) / F.sum(rows)
+
+    def variance(side: str) -> Column:
+        spread = pooled(F.col(f"variance_{side}") + F.col(f"offset_{side}") ** 2)
+        varies = (F.min(f"min_{side}") < F.max(f"max_{side}")) | F.bool_or(f"scatters_{side}")
+        return F.when(~varies, 0.0).otherwise(spread).alias(f"variance_{side}")
+
+    return (
+        strata.withColumns({"offset_x": offset("x"), "offset_y": offset("y")})
+        .groupBy(*keys)
+        .agg(
+            total(rows).alias("pair_count"),
+            pooled(F.col("mean_x")).alias("mean_x"),
+            variance("x"),
+            variance("y"),
+            pooled(F.col("covariance") + F.col("offset_x") * F.col("offset_y")).alias("covariance"),
+            F.min("min_x").alias("min_x"),
+            F.max("max_x").alias("max_x"),
+        )
+    )

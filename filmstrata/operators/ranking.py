@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.functions.ordering import salt
 from filmstrata.operators.dedup import COPIES
 from filmstrata.operators.joins import attach
 
@@ -15,7 +14,7 @@ from filmstrata.operators.joins import attach
 # integers make some 44,000 blocks, and a block spans a thousandth of its own magnitude.
 _BLOCKS_PER_LOG_UNIT = 1024
 
-_TOP_SALTS = 256
+_TOP_SHARES = 256
 
 
 def with_positions(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -53,19 +52,27 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
-    Each group is ranked in salted shares first, so at most ``limit`` rows per share meet.
+    Each task passes on at most ``limit`` rows of a group. With very many tasks even those are too
+    many for one, so they are ranked in shares first.
     """
 
     def keep_first(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return rows.withColumn(place_as, place).where(F.col(place_as) <= limit)
 
-    shares = df.withColumn("_salt", salt(df.columns, _TOP_SALTS))
-    return keep_first(keep_first(shares, [*by, "_salt"]), by).drop("_salt")
+    shares = df.withColumn("_share", F.spark_partition_id() % _TOP_SHARES)
+    return keep_first(keep_first(shares, [*by, "_share"]), by).drop("_share")
 
 
 def preview(df: DataFrame, rows: int = 20) -> DataFrame:
-    """The first rows by all columns, nulls last, with ``row_no``: the same on every run."""
+    """The first rows by all columns, nulls last, with ``row_no``: the same on every run.
+
+    A scan of the first column alone finds how far it goes in these rows. With that bound as a
+    filter, Parquet skips the row groups that hold none of them.
+    """
     order = [F.col(name).asc_nulls_last() for name in df.columns]
+    leading = df.select(df.columns[0]).orderBy(order[0]).take(rows)
+    if leading and leading[-1][0] is not None:
+        df = df.where(F.col(df.columns[0]) <= F.lit(leading[-1][0]))
     row_no = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(rows).select(row_no.alias("row_no"), *df.columns)

@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations_with_replacement
-from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from filmstrata.functions.numeric import is_finite
-from filmstrata.operators.moments import pair_moments
 
 INTERCEPT = "intercept"
 
@@ -30,29 +23,26 @@ class LinearFit:
     r_squared: float | None = None
 
 
-def linear_fit(
-    df: DataFrame, target: str, predictors: Sequence[str], weight: str | None = None
-) -> LinearFit:
-    """Fit ``target`` on the predictors, over the rows where all of them are finite.
+def linear_fit(moments: DataFrame, target: str, predictors: Sequence[str]) -> LinearFit:
+    """Fit ``target`` on the predictors, from the moments of all their pairs over complete rows.
 
-    Spark reduces the rows to means and a covariance matrix. The normal equations, one per
-    predictor, are solved in standard units, so that years and flags can stand side by side.
+    Only the moments are collected, a row per pair of columns. The normal equations are solved in
+    standard units, so that years and flags can stand side by side.
     """
-    columns = [*predictors, target]
-    complete = df.where(reduce(and_, [is_finite(F.col(name)) for name in columns]))
-    pairs = list(combinations_with_replacement(columns, 2))
-    moments = pair_moments(complete, pairs, weight=weight).collect()
-
-    terms = [INTERCEPT, *predictors]
-    undetermined = LinearFit(moments[0].pair_count, dict.fromkeys(terms))
+    columns, terms = [*predictors, target], [INTERCEPT, *predictors]
+    cells = moments.collect()
+    if len({cell.pair_count for cell in cells}) != 1:
+        raise ValueError("the moments must come from rows in which every column is finite")
+    undetermined = LinearFit(cells[0].pair_count, dict.fromkeys(terms))
     if undetermined.row_count < len(terms):
         return undetermined
 
     means, covariance = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
-    for row in moments:
-        i, j = columns.index(row.column_x), columns.index(row.column_y)
-        means[i] = row.x.mean
-        covariance[i, j] = covariance[j, i] = row.covariance if row.x.variance * row.y.variance else 0
+    for cell in cells:
+        i, j = columns.index(cell.column_x), columns.index(cell.column_y)
+        means[i] = cell.mean_x
+        if cell.variance_x and cell.variance_y:
+            covariance[i, j] = covariance[j, i] = cell.covariance
 
     deviations = np.sqrt(covariance.diagonal()[:-1])
     if not deviations.all():

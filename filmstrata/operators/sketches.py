@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.functions.numeric import finite, literal_array, row_weight, total
+from filmstrata.functions.constants import constant
+from filmstrata.functions.numeric import finite, row_weight, total
 from filmstrata.functions.periods import month_of
 from filmstrata.operators.reshape import literal_rows
 
@@ -65,7 +66,7 @@ def approx_percentiles(
     Sketching and spacing each use a quarter of ``rank_error``, a share of the count.
     """
     points = round(2 / rank_error)
-    spacing = literal_array([(place + 0.5) / points for place in range(points)], "double")
+    spacing = constant([(place + 0.5) / points for place in range(points)], "array<double>")
 
     def summary(name: str) -> Column:
         value = finite(F.col(name))
@@ -95,7 +96,7 @@ def approx_percentiles(
     share_so_far = F.try_divide(mass.over(whole.orderBy("value")), mass.over(whole))
     return (
         values.withColumn("_reached", share_so_far * 100)
-        .withColumn("pct", F.explode(literal_array(percents, "int")))
+        .withColumn("pct", F.explode(constant(percents, "array<int>")))
         .groupBy("column_name", "pct")
         .agg(
             total(F.when(F.col("place") == 0, F.col("rows"))).alias("value_count"),

@@ -1,4 +1,4 @@
-"""Check rows against named rules."""
+"""Check rows against named rules, and find the keys that fail to identify a row."""
 
 from __future__ import annotations
 
@@ -12,17 +12,45 @@ from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.joins import attach
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that more than one row has. Only the key column is read."""
+    counts = count_copies(df.where(F.col(key).isNotNull()), [key])
+    return counts.where(F.col(COPIES) > 1).select(key)
+
+
 def flag_repeated(df: DataFrame, key: str, flag_as: str) -> DataFrame:
     """Add whether another row has the same non-null key.
 
     Keys are counted and only the repeated ones are joined back. A window over the key would
     shuffle every whole row, and all rows of a hot key into one task.
     """
-    counts = count_copies(df.where(F.col(key).isNotNull()), [key])
-    repeated = counts.where(F.col(COPIES) > 1).select(key, F.lit(True).alias(flag_as))
+    repeated = repeated_keys(df, key).withColumn(flag_as, F.lit(True))
     return attach(df, repeated, [key], "left").fillna(False, [flag_as])
 
 
+def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that have differing rows, and the columns in which those differ.
+
+    Whole rows are compared only for the keys that repeat at all.
+    """
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return partly_null | (F.min(name) != F.max(name))
+
+    differing = [F.when(varies(name), name) for name in df.columns if name != key]
+    return (
+        count_copies(attach(df, repeated_keys(df, key), [key], "left_semi"))
+        .groupBy(key)
+        .agg(
+            F.sum(COPIES).alias("row_count"),
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """Names of the conditions that are true for a row, joined by commas; null if none is."""
     return non_empty(F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()]))

@@ -11,7 +11,7 @@ from filmstrata.functions.lists import distinct_entries
 from filmstrata.functions.numeric import floor_to_multiple, total
 from filmstrata.operators.components import connected_components, link_by_traits
 from filmstrata.operators.counting import co_occurrence
-from filmstrata.operators.dedup import COPIES, last_per_key
+from filmstrata.operators.dedup import last_per_key
 from filmstrata.operators.joins import attach
 from filmstrata.operators.ranking import top_per_group
 from filmstrata.plans.joined import scored
@@ -21,10 +21,10 @@ from filmstrata.schemas import GENRE_PREFIX, KEY
 def genre_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre, in whichever place it is listed: gold rows, mean score and vote-weighted score."""
     votes = F.greatest(F.col("numvotes"), F.lit(0))
-    listed = titles.select(KEY, _genres(titles).alias("genres"))
     return (
-        attach(listed, _rating_totals(ratings, votes), [KEY])
-        .withColumn("genre", F.explode("genres"))
+        attach(titles, _rating_totals(ratings, votes), [KEY])
+        .withColumn("genre", F.explode(_genres(titles)))
+        .dropna(subset=["genre"])
         .groupBy("genre")
         .agg(
             F.sum("ratings").alias("gold_rows"),
@@ -76,7 +76,7 @@ def best_per_genre(
     Both sides are reduced to their best row before the join, so repeated keys do not multiply.
     """
     eligible = scored(ratings).where(F.col("numvotes") >= min_votes)
-    best_rating = last_per_key(eligible, [KEY], F.struct("averagerating", "numvotes"))
+    best_rating = last_per_key(eligible, [KEY], ["averagerating", "numvotes"])
     named = (
         titles.where(F.col("genre_1") != "")
         .groupBy(KEY, "genre_1")
@@ -89,7 +89,7 @@ def best_per_genre(
 
 def genre_affinity(titles: DataFrame) -> DataFrame:
     """Genres that share titles, and how much more often than chance. A title is a distinct key."""
-    listed = titles.dropna(subset=[KEY]).select(KEY, F.explode(_genres(titles)).alias("genre"))
+    listed = titles.select(KEY, F.explode(_genres(titles)).alias("genre")).dropna()
     pairs = co_occurrence(listed, KEY, "genre")
     return pairs.toDF("genre_a", "genre_b", "titles_both", "titles_a", "titles_b", "lift")
 
@@ -100,7 +100,7 @@ def same_works(titles: DataFrame) -> DataFrame:
     Either name of a row may match either of another, ignoring outer spaces and the case of A-Z.
     """
     kind = ["titletype", "startyear"]
-    names = F.array_distinct(F.array("primarytitle", "originaltitle"))
+    names = F.array("primarytitle", F.nullif("originaltitle", "primarytitle"))
     named = (
         titles.dropna(subset=[KEY, *kind])
         .select(KEY, *kind, F.explode(names).alias("name"))
@@ -113,7 +113,8 @@ def same_works(titles: DataFrame) -> DataFrame:
 
 
 def _genres(titles: DataFrame) -> Column:
-    return distinct_entries([name for name in titles.columns if name.startswith(f"{GENRE_PREFIX}_")])
+    prefix = f"{GENRE_PREFIX}_"
+    return distinct_entries([name for name in titles.columns if name.startswith(prefix)])
 
 
 def _rating_totals(ratings: DataFrame, votes: Column) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import finite, is_finite
-from filmstrata.functions.ordering import null_count, nulls_last
+from filmstrata.functions.rows import null_count
 from filmstrata.operators.dedup import first_per_key, last_per_key
-from filmstrata.operators.joins import counted_join, join_on_key
+from filmstrata.operators.joins import counted_join, join_on_key, weigh_by_partners
+from filmstrata.operators.moments import Pair, join_moments
 from filmstrata.schemas import KEY
 
 
@@ -28,6 +30,18 @@ def counted_gold(titles: DataFrame, ratings: DataFrame, columns: Sequence[str])
     return counted_join(narrow(titles), narrow(ratings), KEY)
 
 
+def gold_columns(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Counted rows in which each column alone is distributed as in gold; no pairs are formed."""
+    return weigh_by_partners(titles, ratings, KEY)
+
+
+def gold_moments(
+    titles: DataFrame, ratings: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
+) -> DataFrame:
+    """The moments of pairs of gold's columns, grouped by title columns; no pairs are formed."""
+    return join_moments(titles, ratings, KEY, pairs, by)
+
+
 def gold_with_unrated(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Gold, and also each title row without a partner; ``has_rating`` tells them apart."""
     flagged = ratings.withColumn("has_rating", F.lit(True))
@@ -40,9 +54,14 @@ def gold_by_unique_key(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     Settling a side partitions it by key, so the join needs no shuffle of its own.
     """
     fields = [name for name in titles.columns if name != KEY]
-    best_titles = first_per_key(titles, [KEY], F.struct(null_count(fields), nulls_last(fields)))
+    flags = {f"_no_{name}": F.isnull(name) for name in fields}
+    flagged = titles.withColumns({"_nulls": null_count(fields), **flags})
+    # A column's flag stands before it, which puts its nulls last.
+    order = ["_nulls", *chain.from_iterable(zip(flags, fields))]
+    best_titles = first_per_key(flagged, [KEY], order).select(*titles.columns)
+
     readable = ratings.withColumn("averagerating", finite(F.col("averagerating")))
-    best_ratings = last_per_key(readable, [KEY], F.struct("numvotes", "averagerating"))
+    best_ratings = last_per_key(readable, [KEY], ["numvotes", "averagerating"])
     return gold_rows(best_titles, best_ratings)
 
 

@@ -13,9 +13,10 @@ from filmstrata.operators.counting import cross_totals, ranked_counts
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.histogram import BINS, histogram, measure_spread
+from filmstrata.operators.moments import all_pairs
 from filmstrata.operators.trimming import trim_outliers
 from filmstrata.plans.figures import YEARS
-from filmstrata.plans.joined import counted_gold
+from filmstrata.plans.joined import counted_gold, gold_moments
 from filmstrata.schemas import KEY, MEASURES
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.tables import read_catalog, read_table
@@ -65,14 +66,13 @@ def rating_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation between the six numeric columns of gold."""
-    gold = counted_gold(*read_catalog(spark, data_dir), MEASURES)
-    return correlation_matrix(gold, MEASURES, COPIES)
+    return correlation_matrix(gold_moments(*read_catalog(spark, data_dir), all_pairs(MEASURES)))
 
 
 def correlation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same correlations within each title type, where mixing types hides or fakes one."""
-    gold = counted_gold(*read_catalog(spark, data_dir), ["titletype", *MEASURES])
-    return correlations(gold, list(combinations(MEASURES, 2)), ["titletype"], COPIES)
+    pairs = list(combinations(MEASURES, 2))
+    return correlations(gold_moments(*read_catalog(spark, data_dir), pairs, by=["titletype"]))
 
 
 def gold_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from filmstrata.operators.dedup import COPIES
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.reshape import stack
 from filmstrata.operators.sampling import sample_per_group
-from filmstrata.plans.joined import counted_gold
+from filmstrata.plans.joined import counted_gold, gold_columns
 from filmstrata.schemas import KEY, MEASURES
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder
@@ -37,7 +37,7 @@ def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of gold's numeric columns, within a thousandth of their true rank."""
-    gold = counted_gold(*read_catalog(spark, data_dir), MEASURES)
+    gold = gold_columns(*read_catalog(spark, data_dir))
     return sketches.approx_percentiles(gold, MEASURES, [1, 25, 50, 75, 99], COPIES)
 
 

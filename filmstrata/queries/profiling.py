@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.parsing import non_empty
-from filmstrata.operators import cleaning, dedup, joins, profile
+from filmstrata.operators import cleaning, dedup, joins, profile, validation
 from filmstrata.operators.moments import describe_numbers
 from filmstrata.operators.reshape import stack
-from filmstrata.plans.joined import counted_gold
+from filmstrata.plans.joined import gold_columns
 from filmstrata.schemas import KEY, MEASURES, RATINGS, TITLES
 from filmstrata.sources.tables import read_catalog, read_tables
 
@@ -38,7 +38,7 @@ def describe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, minimum and maximum of gold's numeric columns."""
-    gold = counted_gold(*read_catalog(spark, data_dir), MEASURES)
+    gold = gold_columns(*read_catalog(spark, data_dir))
     return describe_numbers(gold, MEASURES, weight=dedup.COPIES)
 
 
@@ -97,7 +97,7 @@ def join_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that duplicate removal leaves repeated, and the columns their rows disagree in."""
     tables = read_tables(spark, data_dir, *_CATALOG)
-    return stack({name: dedup.conflicting_keys(df, KEY) for name, df in tables.items()})
+    return stack({name: validation.conflicting_keys(df, KEY) for name, df in tables.items()})
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:

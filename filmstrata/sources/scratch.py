@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from filmstrata.sources import filesystem
 
@@ -40,3 +41,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = filesystem.join(scratch_folder(df.sparkSession), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, with the value of an aggregate that is taken during the write."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import split_list
-from filmstrata.functions.ordering import salt
+from filmstrata.functions.rows import salt
 from filmstrata.functions.periods import lags_by_more_than
 from filmstrata.operators.cleaning import clean_columns
 from filmstrata.plans import feeds
