@@ -98,7 +98,7 @@ def _moments(
         _points(weighted, pairs, [*by, "_weight"], scatter)
         .groupBy(*by, "_pair", "_weight")
         .agg(
-            (F.count("*") * F.col("_weight")).alias("rows"),
+            (F.count("_x") * F.col("_weight")).alias("rows"),
             (F.covar_pop("_x", "_y") + F.avg("_xy")).alias("covariance"),
             *_margin("x"),
             *_margin("y"),
@@ -116,7 +116,7 @@ def _moments(
 def _points(
     df: DataFrame, pairs: Sequence[Pair], keep: Sequence[str], scatter: Mapping[Pair, str]
 ) -> DataFrame:
-    """One row per row and complete pair. A narrow aggregate over these stays in generated code."""
+    """One row per row and pair, null unless complete. Narrow aggregates stay in generated code."""
     none = F.lit(0.0)
 
     def within(x: str, y: str) -> Column | str:
@@ -127,9 +127,13 @@ def _points(
         for number, (x, y) in enumerate(pairs)
         for field in (F.lit(number), x, y, within(x, x), within(y, y), within(x, y))
     ]
-    points = F.stack(F.lit(len(pairs)), *fields).alias("_pair", "_x", "_y", "_xx", "_yy", "_xy")
+    numbers = ["_x", "_y", "_xx", "_yy", "_xy"]
+    points = F.stack(F.lit(len(pairs)), *fields).alias("_pair", *numbers)
     values = df.withColumns({name: finite(F.col(name)) for name in _columns_of(pairs)})
-    return values.select(*keep, points).dropna(subset=["_x", "_y"])
+    complete = F.isnotnull("_x") & F.isnotnull("_y")
+    return values.select(*keep, points).withColumns(
+        {name: F.when(complete, F.col(name)) for name in numbers}
+    )
 
 
 def _margin(side: str) -> list[Column]:

@@ -22,7 +22,7 @@ def recency(id_column: str) -> Column:
 
 def newest_records(records: DataFrame, id_column: str, count_as: str | None = None) -> DataFrame:
     """Each key's newest record, whenever it arrived."""
-    return last_per_key(records, [KEY], recency(id_column), count_as)
+    return last_per_key(records, [KEY], ["published_at", id_column], count_as)
 
 
 def usable_ratings(feed: DataFrame) -> DataFrame:
@@ -45,14 +45,14 @@ def without_withdrawn(titles: DataFrame) -> DataFrame:
 def first_arrivals(feed: DataFrame, id_column: str) -> DataFrame:
     """Of records that differ only in id and arrival, the first, with their number of ``copies``."""
     content = [name for name in feed.columns if name not in (id_column, "received_at")]
-    return first_per_key(feed, content, F.struct("received_at", id_column), count_as=COPIES)
+    return first_per_key(feed, content, ["received_at", id_column], count_as=COPIES)
 
 
 def rating_history(feed: DataFrame) -> DataFrame:
     """The periods during which each title held each score, by the time of publication."""
     needed = [KEY, "published_at", "averagerating"]
     records = clean_columns(feed, RATINGS).select(*needed, "update_id").dropna(subset=needed)
-    readings = last_per_key(records, [KEY, "published_at"], F.col("update_id"))
+    readings = last_per_key(records, [KEY, "published_at"], ["update_id"])
     return value_periods(readings, KEY, "published_at", "averagerating")
 
 

@@ -10,8 +10,9 @@ from filmstrata.operators.correlation import correlation_matrix
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.histogram import equal_edges, histogram, measure_spread
+from filmstrata.operators.moments import all_pairs
 from filmstrata.operators.reshape import stack
-from filmstrata.plans.joined import counted_gold
+from filmstrata.plans.joined import gold_moments
 from filmstrata.schemas import MEASURES
 from filmstrata.sources.layers import Layer
 
@@ -38,7 +39,7 @@ def figure_data(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     spread = measure_spread(ratings, "averagerating")
     bins = histogram(ratings, "averagerating", equal_edges(spread.low, spread.high))
     curve = density_curve(ratings, "averagerating", spread)
-    heatmap = correlation_matrix(counted_gold(titles, ratings, MEASURES), MEASURES, COPIES)
+    heatmap = correlation_matrix(gold_moments(titles, ratings, all_pairs(MEASURES)))
 
     def bars(column: str) -> DataFrame:
         return _cells(count_copies(facets, [column], COPIES), column, F.lit("count"), COPIES)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.models import genres, ratings, runtimes, segments
-from filmstrata.operators.dedup import COPIES
+from filmstrata.operators.moments import all_pairs
 from filmstrata.operators.regression import linear_fit
 from filmstrata.operators.reshape import literal_rows
-from filmstrata.plans.joined import counted_gold
+from filmstrata.plans.joined import gold_moments, scored
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import read_catalog, read_table
@@ -18,8 +18,13 @@ from filmstrata.sources.tables import read_catalog, read_table
 def rating_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares fit of the score on votes, year, runtime and adult flag together."""
     predictors = ["numvotes", "startyear", "runtimeminutes", "isadult"]
-    gold = counted_gold(*read_catalog(spark, data_dir), ["averagerating", *predictors])
-    fit = linear_fit(gold, "averagerating", predictors, COPIES)
+    titles, rating_rows = read_catalog(spark, data_dir)
+    moments = gold_moments(
+        titles.dropna(subset=predictors[1:]),
+        scored(rating_rows).dropna(subset=["numvotes"]),
+        all_pairs([*predictors, "averagerating"]),
+    )
+    fit = linear_fit(moments, "averagerating", predictors)
     terms = literal_rows(spark, term=fit.coefficients.keys(), coefficient=fit.coefficients.values())
     return terms.select(
         "term",
