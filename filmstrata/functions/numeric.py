@@ -17,7 +17,8 @@ def is_finite(number: Column) -> Column:
 def finite(number: Column) -> Column:
     """The number as a double, or null if it is NaN or infinite."""
     value = number.cast("double")
-    return F.when(is_finite(value), value)
+    # Infinity less itself is NaN. With no branch here, Spark evaluates a costly number only once.
+    return F.nanvl(value - (value - value), F.lit(None))
 
 
 def row_weight(weight: str | None) -> Column:

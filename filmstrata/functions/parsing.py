@@ -26,6 +26,10 @@ def _is_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def _integer_part(number: Column, data_type: DataType | str) -> Column:
+    return F.substring_index(number, ".", 1).try_cast(data_type)
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.when(text != "", text)
@@ -43,7 +47,7 @@ def is_number(text: Column) -> Column:
 
 def to_integer(text: Column, data_type: DataType | str = "int") -> Column:
     """The number without its fraction; null if it is malformed or too large for the type."""
-    return F.when(is_number(text), F.substring_index(text, ".", 1).try_cast(data_type))
+    return F.when(is_number(text), _integer_part(text, data_type))
 
 
 def to_fractional(text: Column, data_type: DataType | str = "double") -> Column:
@@ -71,8 +75,8 @@ def cast_loss(text: Column, data_type: DataType, marker: str = UNKNOWN) -> Colum
     """What parsing a numeric field loses: ``not_a_number``, ``overflow``, ``fraction`` or null."""
     loss = F.when(known(text, marker).isNull(), None).when(~is_number(text), "not_a_number")
     if isinstance(data_type, IntegralType):
-        loss = loss.when(to_integer(text, data_type).isNull(), "overflow")
-        loss = loss.when(text.rlike("[.]0*[1-9]"), "fraction")
+        loss = loss.when(_integer_part(text, data_type).isNull(), "overflow")
+        loss = loss.when(text.contains(".") & text.rlike("[.]0*[1-9]"), "fraction")
     return loss
 
 

@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def moment(value: date | datetime) -> Column:
-    """A literal timestamp without a zone; a date means its midnight."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
-
-
 def month_of(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")
 
 
-def in_period(time: Column, start: date | datetime, end: date | datetime) -> Column:
-    """From ``start`` to before ``end``, as a plain range that a Parquet scan can skip by."""
-    return (time >= moment(start)) & (time < moment(end))
-
-
 def lags_by_more_than(later: Column, earlier: Column, delay: timedelta) -> Column:
     """Whether more than ``delay`` lies between two timestamps; null if one is null."""
     return later - earlier > F.lit(delay)
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The whole seconds from one timestamp to another."""
+    return (later - earlier).cast("bigint")
+
+
+def epoch_seconds(time: Column) -> Column:
+    """The whole seconds since the start of 1970."""
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
 def time_slice(time: Column, width: timedelta) -> Column:
     """Number of the slice of time, ``width`` long, that holds the timestamp."""
-    seconds = (time - moment(date.min)).cast("bigint")
-    return F.floor(seconds / width.total_seconds())
+    return F.floor(epoch_seconds(time) / width.total_seconds())

@@ -11,8 +11,3 @@ from pyspark.sql import functions as F
 def null_count(columns: Sequence[str]) -> Column:
     """Number of the columns that are null in a row."""
     return sum((F.isnull(name).cast("int") for name in columns), F.lit(0))
-
-
-def salt(columns: Sequence[str], buckets: int) -> Column:
-    """A bucket from 0 to below ``buckets``. It is a hash, so a retried task repeats it."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")

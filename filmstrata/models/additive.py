@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.constants import constant
 from filmstrata.functions.numeric import row_weight
+from filmstrata.models.features import Traits, level, terms
 from filmstrata.sources.scratch import materialize
 
-# The size of the model, which every task holds. Rarer traits than these have no effect.
+# The size of the model, which every task holds. Rarer levels than these have no effect.
 EFFECTS = 1024
 
-# Ridge penalty, as a number of imagined rows per trait that show no effect.
+# Ridge penalty, as a number of imagined rows per level that show no effect.
 _PRIOR_ROWS = 5.0
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. Without training rows ``mean`` is None, and so is every prediction."""
+    """A fitted model: the ``effects`` by trait and level, and the ``mean`` of the training rows.
+
+    Without training rows the mean and the intercept are None, and every prediction is null.
+    """
 
     mean: float | None
-    effects: PipelineModel | None
+    intercept: float | None
+    effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, weight: str | None = None) -> AdditiveModel:
-        """Learn ``label`` from ``traits``.
+    def fit(cls, rows: DataFrame, traits: Traits, weight: str | None = None) -> AdditiveModel:
+        """Learn ``label`` from the traits.
 
         Rows with equal traits first collapse to their mean label and total weight. That leaves the
         least-squares solution as it is, and the large table is read only once.
@@ -37,23 +44,33 @@ class AdditiveModel:
         weights = F.sum(row_weight(weight))
         mean_label = F.sum(F.col("label") * row_weight(weight)) / weights
         cells = materialize(
-            rows.groupBy("traits").agg(mean_label.alias("label"), weights.alias("rows"))
+            rows.groupBy(*[trait.alias(name) for name, trait in traits.items()])
+            .agg(mean_label.alias("label"), weights.alias("rows"))
+            .select(terms({name: F.col(name) for name in traits}).alias("terms"), "label", "rows")
         )
         count, label_sum, varies = cells.agg(
             F.sum("rows"), F.sum(F.col("label") * F.col("rows")), F.min("label") < F.max("label")
         ).first()
         mean = label_sum / count if count else None
         if not varies:
-            return cls(mean, None)
+            return cls(mean, mean, {})
 
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=EFFECTS)
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=EFFECTS)
+        encoder = counter.fit(cells)
         regression = LinearRegression(
             weightCol="rows", solver="normal", regParam=_PRIOR_ROWS / count, standardization=False
-        )
-        return cls(mean, Pipeline(stages=[encoder, regression]).fit(cells))
+        ).fit(encoder.transform(cells))
+
+        effects = defaultdict(dict)
+        for term, effect in zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True):
+            name, _, value = term.partition("=")
+            effects[name][value] = float(effect)
+        return cls(mean, regression.intercept, dict(effects))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with ``traits``."""
-        if self.effects is None:
-            return rows.withColumn("prediction", F.lit(self.mean).cast("double"))
-        return self.effects.transform(rows).drop("features")
+    def prediction(self, traits: Traits) -> Column:
+        """The model as a plain column expression, so that applying it stays in generated code."""
+        looked_up = [
+            F.coalesce(constant(by_level, "map<string,double>")[level(traits[name])], F.lit(0.0))
+            for name, by_level in sorted(self.effects.items())
+        ]
+        return sum(looked_up, F.lit(self.intercept).cast("double"))

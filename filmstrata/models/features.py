@@ -1,16 +1,22 @@
-"""Describe a title by traits: short texts such as ``type=movie``, which a null only makes fewer."""
+"""Describe a title by traits: named categories, such as its type or its decade."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import floor_to_multiple
+from filmstrata.schemas import CATALOG_GENRES
+
+Traits = Mapping[str, Column]
 
 
-def trait(name: str, *values: Column | str) -> Column:
-    """``name=value``, or the bare name if the value is null: being unknown is a trait too."""
-    return F.concat_ws("=", F.lit(name), *values)
+def catalog_traits() -> Traits:
+    """Type, adult flag, genres and decade."""
+    plain = {name: F.col(name) for name in ["titletype", "isadult", *CATALOG_GENRES]}
+    return {**plain, "decade": floor_to_multiple(F.col("startyear"), 10)}
 
 
 def runtime_band() -> Column:
@@ -19,19 +25,17 @@ def runtime_band() -> Column:
     return F.when(minutes > 0, F.floor(F.log(minutes) * 4))
 
 
-def catalog_traits() -> list[Column]:
-    """Type, first genre, other genres, decade and adult flag."""
-    return [
-        trait("type", F.lower(F.trim("titletype"))),
-        trait("genre", F.lower(F.trim("genre_1"))),
-        trait("also", F.lower(F.trim("genre_2"))),
-        trait("also", F.lower(F.trim("genre_3"))),
-        trait("decade", floor_to_multiple(F.col("startyear"), 10)),
-        trait("adult", "isadult"),
-    ]
+def level(trait: Column) -> Column:
+    """A trait's value as text. Null gives empty text: being unknown says something too."""
+    return F.coalesce(trait.cast("string"), F.lit(""))
+
+
+def terms(traits: Traits) -> Column:
+    """Array of the traits as ``name=level``."""
+    return F.array(*[F.concat(F.lit(f"{name}="), level(trait)) for name, trait in traits.items()])
 
 
 def name_words() -> Column:
-    """Array of the words and punctuation marks of both names, in lower case."""
-    names = F.lower(F.concat_ws(" ", "primarytitle", "originaltitle"))
-    return F.regexp_extract_all(names, F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0)
+    """Array of the words of both names, as they are written."""
+    other_name = F.nullif("originaltitle", "primarytitle")
+    return F.split(F.concat_ws(" ", "primarytitle", other_name), " ")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.parsing import non_empty
 from filmstrata.models import holdout
-from filmstrata.models.features import name_words, runtime_band, trait
+from filmstrata.models.features import name_words, runtime_band, terms
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
@@ -20,54 +20,41 @@ from filmstrata.sources.scratch import materialize
 
 TABLE = "predicted_genres"
 
-# Every title has this trait, so its rule, the commonest genre, applies when no other does better.
-_ANY_TITLE = "any title"
-
 # Imagined contrary rows per rule, which keep a word seen once from counting as certain.
 _PRIOR_ROWS = 4
 
 
-def learn_rules(training: DataFrame) -> DataFrame:
-    """Per ``trait`` of the labelled rows: its likeliest ``genre`` and its ``reliability``."""
-    seen = count_copies(training.select(F.explode("traits").alias("trait"), "label"))
-    return seen.groupBy("trait").agg(
-        F.max_by("label", F.struct(COPIES, "label")).alias("genre"),
-        (F.max(COPIES) / (F.sum(COPIES) + _PRIOR_ROWS)).alias("reliability"),
-    )
-
-
 def suggest_genres(titles: DataFrame, output: Layer) -> Report:
     """Store a ``predicted_genre`` for each held-out key and each key without a first genre.
 
     Reports the accuracy over the held-out rows, beside that of always naming the commonest genre.
     """
     spark = titles.sparkSession
-    attributes = F.array(
-        F.lit(_ANY_TITLE),
-        trait("of type", "titletype"),
-        trait("for adults", "isadult"),
-        trait("of length", "titletype", runtime_band()),
-    )
-    examples = titles.dropna(subset=[KEY]).select(
-        KEY,
-        F.array_union(attributes, name_words()).alias("traits"),
-        non_empty(F.col("genre_1")).alias("label"),
-    )
+    examples = titles.dropna(subset=[KEY]).withColumn("label", non_empty(F.col("genre_1")))
+    training = holdout.training_rows(examples)
 
-    rules = materialize(learn_rules(holdout.training_rows(examples)))
-    predictions = (
-        holdout.rows_to_predict(examples, "missing")
-        .withColumn("trait", F.explode("traits"))
-        .join(rules, "trait", "left")
-        .groupBy(KEY, "row_use")
-        .agg(F.max_by("genre", F.struct("reliability", "genre")).alias("predicted_genre"))
+    # The list ends with the commonest genre, so no rule that is less reliable can ever apply.
+    last_rule = count_copies(training, ["label"]).agg(*_rule()).first()
+    commonest = F.lit(last_rule.genre).cast("string")
+    rules = count_copies(training.select(_each_clue(), "label")).groupBy("clue").agg(*_rule())
+    rules = materialize(rules.where(F.col("reliability") > last_rule.reliability))
+
+    suggestions = (
+        examples.where(F.isnull("label") | holdout.is_held_out())
+        .select(KEY, _each_clue())
+        .join(rules, "clue")
+        .groupBy(KEY)
+        .agg(F.max_by("genre", F.struct("reliability", "genre")).alias("genre"))
+    )
+    asked = examples.groupBy(KEY).agg(holdout.row_use(F.count("label") > 0, "missing")).dropna()
+    predictions = asked.join(suggestions, KEY, "left").select(
+        KEY, "row_use", F.coalesce("genre", commonest).alias("predicted_genre")
     )
     output.write(predictions, TABLE)
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("label")).cast("double"))
 
-    commonest = rules.where(F.col("trait") == _ANY_TITLE).select("genre").scalar()
     results = holdout.held_out_results(examples, output.read(spark, TABLE, predictions.schema))
     accuracies = results.agg(
         F.count("*").alias("held_out_rows"),
@@ -75,3 +62,21 @@ def suggest_genres(titles: DataFrame, output: Layer) -> Report:
         accuracy(commonest).alias("baseline_accuracy"),
     )
     return output.publish_report(spark, TABLE, accuracies.first().asDict())
+
+
+def _each_clue() -> Column:
+    """Generator: each attribute of a title and each distinct word of its names, as ``clue``."""
+    attributes = {
+        "type": F.col("titletype"),
+        "adult": F.col("isadult"),
+        "length": F.concat_ws(" ", "titletype", runtime_band()),
+    }
+    return F.explode(F.array_union(terms(attributes), name_words())).alias("clue")
+
+
+def _rule() -> list[Column]:
+    """Aggregates over counted labels: the likeliest ``genre`` and its ``reliability``."""
+    return [
+        F.max_by("label", F.struct(COPIES, "label")).alias("genre"),
+        (F.max(COPIES) / (F.sum(COPIES) + _PRIOR_ROWS)).alias("reliability"),
+    ]

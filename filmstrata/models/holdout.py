@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import attach
 from filmstrata.schemas import KEY
 
 TEST = "test"
@@ -18,21 +17,14 @@ def is_held_out() -> Column:
 
 def training_rows(examples: DataFrame) -> DataFrame:
     """The rows that have a ``label`` and whose key is not held out."""
-    return examples.where(F.col("label").isNotNull() & ~is_held_out())
+    return examples.where(F.isnotnull("label") & ~is_held_out())
 
 
-def rows_to_predict(examples: DataFrame, unlabelled_use: str) -> DataFrame:
-    """All rows of the keys that need a prediction, with ``row_use`` and without their ``label``.
-
-    These are the keys with no label in any row, and the held-out keys, whose use is ``test``.
-    """
-    labelled = F.count("label") > 0
-    row_use = F.when(~labelled, unlabelled_use).when(is_held_out(), TEST).alias("row_use")
-    uses = examples.groupBy(KEY).agg(row_use).dropna()
-    return attach(examples.drop("label"), uses, [KEY])
+def row_use(has_label: Column, unlabelled_use: str) -> Column:
+    """Why a key gets a prediction: it has no label, or it is held out. Null for any other key."""
+    return F.when(~has_label, unlabelled_use).when(is_held_out(), TEST).alias("row_use")
 
 
 def held_out_results(examples: DataFrame, predictions: DataFrame) -> DataFrame:
     """The held-out rows that have a ``label``, each beside its key's prediction."""
-    held_out = examples.where(F.col("label").isNotNull() & is_held_out())
-    return held_out.join(predictions, KEY)
+    return examples.where(F.isnotnull("label") & is_held_out()).join(predictions, KEY)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.numeric import clamp, total
 from filmstrata.models import holdout
 from filmstrata.models.additive import AdditiveModel
-from filmstrata.models.features import catalog_traits, runtime_band, trait
-from filmstrata.operators.joins import attach
+from filmstrata.models.features import catalog_traits, runtime_band
 from filmstrata.plans.joined import scored
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
@@ -26,20 +25,26 @@ def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Re
     predicting the mean of the training rows.
     """
     spark, score = titles.sparkSession, F.col("averagerating")
-    scores = scored(ratings).groupBy(KEY)
-    scores = scores.agg(
-        F.avg(score).alias("label"), F.var_pop(score).alias("scatter"), F.count("*").alias("ratings")
+    keyed, traits = titles.dropna(subset=[KEY]), {**catalog_traits(), "length": runtime_band()}
+    scores = materialize(
+        scored(ratings)
+        .groupBy(KEY)
+        .agg(
+            F.avg(score).alias("label"),
+            F.var_pop(score).alias("scatter"),
+            F.count("*").alias("ratings"),
+        )
     )
-    traits = F.array(*catalog_traits(), trait("length", runtime_band())).alias("traits")
-    described = titles.dropna(subset=[KEY]).select(KEY, traits)
-    examples = materialize(attach(described, scores, [KEY], "left"))
+    examples = keyed.join(scores, KEY)
+    model = AdditiveModel.fit(holdout.training_rows(examples), traits, weight="ratings")
 
-    model = AdditiveModel.fit(holdout.training_rows(examples), weight="ratings")
-    estimate = clamp(F.coalesce(F.avg("prediction"), F.lit(sum(SCALE) / 2)), *SCALE)
+    estimate = F.coalesce(F.avg(model.prediction(traits)), F.lit(sum(SCALE) / 2))
     predictions = (
-        model.predict(holdout.rows_to_predict(examples.select(KEY, "traits", "label"), "unrated"))
-        .groupBy(KEY, "row_use")
-        .agg(F.round(estimate, 4).alias("predicted_rating"))
+        keyed.groupBy(KEY)
+        .agg(F.round(clamp(estimate, *SCALE), 4).alias("predicted_rating"))
+        .join(scores, KEY, "left")
+        .select(KEY, holdout.row_use(F.isnotnull("label"), "unrated"), "predicted_rating")
+        .dropna(subset=["row_use"])
     )
     output.write(predictions, TABLE)
 

@@ -28,20 +28,18 @@ def estimate_runtimes(titles: DataFrame, output: Layer) -> Report:
     the median of the training rows. The medians come from sketches.
     """
     spark, minutes = titles.sparkSession, F.col("runtimeminutes")
-    examples = titles.dropna(subset=[KEY]).select(
-        KEY,
-        minutes,
-        F.array(*catalog_traits()).alias("traits"),
-        F.when(minutes > 0, F.log(minutes)).alias("label"),
-    )
-    training = holdout.training_rows(examples)
+    examples = titles.dropna(subset=[KEY]).withColumn("label", F.when(minutes > 0, F.log(minutes)))
+    training, traits = holdout.training_rows(examples), catalog_traits()
+    model = AdditiveModel.fit(training, traits)
 
-    estimate = F.exp(clamp(F.coalesce(F.avg("prediction"), F.lit(0.0)), *_LOG_RANGE))
+    estimate = F.coalesce(F.avg(model.prediction(traits)), F.lit(0.0))
     predictions = (
-        AdditiveModel.fit(training)
-        .predict(holdout.rows_to_predict(examples.drop("runtimeminutes"), "missing"))
-        .groupBy(KEY, "row_use")
-        .agg(F.round(estimate, 2).alias("predicted_minutes"))
+        examples.groupBy(KEY)
+        .agg(
+            holdout.row_use(F.count("label") > 0, "missing"),
+            F.round(F.exp(clamp(estimate, *_LOG_RANGE)), 2).alias("predicted_minutes"),
+        )
+        .dropna(subset=["row_use"])
     )
     output.write(predictions, TABLE)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from filmstrata.functions.parsing import UNKNOWN, cast_loss, parse
+from filmstrata.operators.reshape import compute_once
 
 
 def cleaned_column(df: DataFrame, field: StructField, marker: str = UNKNOWN) -> Column:
@@ -26,6 +27,12 @@ def clean_columns(df: DataFrame, schema: StructType, marker: str = UNKNOWN) -> D
     return df.withColumns({field.name: cleaned_column(df, field, marker) for field in schema})
 
 
+def readable_rows(raw: DataFrame, schema: StructType, marker: str = UNKNOWN) -> DataFrame:
+    """Like :func:`clean_columns`, keeping the rows that then have all columns of ``schema``."""
+    cleaned = {field.name: cleaned_column(raw, field, marker) for field in schema}
+    return compute_once(raw, cleaned).dropna(subset=schema.names)
+
+
 def cast_losses(raw: DataFrame, schema: StructType, marker: str = UNKNOWN) -> DataFrame:
     """Each raw value of a numeric column that cleaning nulls or cuts short, with its row count."""
     judged = [

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import attach
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, materialize_counting
 
 
 def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
@@ -34,17 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order each, which shrinks any graph by a constant factor on average: a chain of n nodes takes
     O(log n) passes. Only the remaining edges take part in a pass.
     """
-    remaining = materialize(edges.select("a", "b"))
+    remaining, edge_count = materialize_counting(edges.select("a", "b"))
     levels: list[DataFrame] = []
-    while not levels or not remaining.isEmpty():
+    while edge_count or not levels:
         levels.append(materialize(_first_neighbours(remaining, len(levels))))
-        remaining = materialize(_contract(remaining, levels[-1]))
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = attach(level, labels.toDF("label", "_merged"), ["label"], "left")
-        labels = materialize(merged.select("node", F.coalesce("_merged", "label").alias("label")))
+        remaining, edge_count = materialize_counting(_contract(remaining, levels[-1]))
 
+    labels = materialize(reduce(_follow_labels, reversed(levels)))
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
@@ -67,3 +64,8 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     ends = ["label_a", "label_b"]
     between = edges.where(F.col("label_a") != F.col("label_b"))
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _follow_labels(later: DataFrame, level: DataFrame) -> DataFrame:
+    merged = attach(level, later.toDF("label", "_merged"), ["label"], "left")
+    return merged.select("node", F.coalesce("_merged", "label").alias("label"))

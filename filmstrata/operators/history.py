@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.periods import time_slice
@@ -19,7 +19,7 @@ def value_periods(
 ) -> DataFrame:
     """One row per unbroken run of a value: ``valid_from``, ``valid_to`` and ``record_count``.
 
-    ``readings`` has at most one row per key and time. A key's last period has no end.
+    ``readings`` has no nulls and at most one row per key and time. A key's last period has no end.
 
     A busy key's readings never meet in one task. Runs are first found within each slice of time.
     Only a slice's first and last run can go on in another slice, so only these, at most two per
@@ -34,7 +34,7 @@ def value_periods(
         F.lit(1).alias("record_count"),
     )
     runs = _join_neighbours(pieces, key, value)
-    is_inner = (F.col("_run") > 0) & F.col("valid_to").isNotNull()
+    is_inner = ~F.col("_is_first") & F.col("valid_to").isNotNull()
     regrouped = runs.withColumn("_part", F.when(is_inner, F.col("_part")))
     periods = _join_neighbours(regrouped, key, value)
     return periods.select(key, "valid_from", "valid_to", value, "record_count")
@@ -46,24 +46,25 @@ def _join_neighbours(pieces: DataFrame, key: str, value: str) -> DataFrame:
     It merges with that piece if their values are equal, and otherwise ends there.
     """
     in_order = Window.partitionBy(key, "_part").orderBy("valid_from")
-
-    def previous(column: str) -> Column:
-        return F.lag(column).over(in_order)
-
-    goes_on = previous("valid_to").isNull() & previous(value).eqNullSafe(F.col(value))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = pieces.withColumns(
         {
-            "_breaks": previous("valid_from").isNotNull() & ~goes_on,
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+            "_next_from": F.lead("valid_from").over(in_order),
+            "_next_value": F.lead(value).over(in_order),
+            "_part_from": F.min("valid_from").over(so_far),
+            "_records": F.sum("record_count").over(so_far),
         }
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        marked.withColumn("_run", F.count_if("_breaks").over(so_far))
-        .groupBy(key, "_part", "_run", value)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("record_count").alias("record_count"),
-        )
+    runs_on = F.isnull("valid_to") & F.col("_next_value").eqNullSafe(F.col(value))
+
+    # Each run is left with its last piece, and starts with the piece after the run before.
+    start = F.lag("_next_from").over(in_order)
+    return marked.where(~runs_on).select(
+        key,
+        value,
+        "_part",
+        start.isNull().alias("_is_first"),
+        F.coalesce(start, "_part_from").alias("valid_from"),
+        F.coalesce("valid_to", "_next_from").alias("valid_to"),
+        (F.col("_records") - F.lag("_records", default=0).over(in_order)).alias("record_count"),
     )

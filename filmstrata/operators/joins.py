@@ -8,47 +8,34 @@ a left join. The operators are shaped around these two limits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import total
+from filmstrata.operators import skew
 from filmstrata.operators.dedup import COPIES, count_copies
 
-ROWS_PER_TASK = 2_000_000
 
-# Only the largest keys are salted. Any other holds under a thousandth of the rows and is joined
-# as it is.
-SALTED_KEYS = 1_000
-
-
-def join_on_key(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Every pair of rows with the same non-null key; ``how="left"`` keeps unmatched left rows.
 
-    A left join first counts the right side's keys and salts those above ``rows_per_task``.
+    A left join first looks for hot keys on the right side, and salts them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    fanouts = _hot_key_fanouts(right, key, rows_per_task) if how == "left" else {}
+    fanouts = skew.measure_fanouts(right, key) if how == "left" else {}
     if not fanouts:
         return left.join(right, key, how)
 
-    by_key = F.create_map(*[F.lit(part) for entry in fanouts.items() for part in entry])
-    fanout = F.when(F.col(key).isin(*fanouts), by_key[F.col(key)]).otherwise(1)
     # The partition number parts even identical rows, and a retried task gets the same one.
-    salted = right.withColumns({"_salt": F.spark_partition_id() % fanout, "_found": F.lit(True)})
-    repeated = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), fanout - 1)))
+    salt = skew.one_salt(key, fanouts, F.spark_partition_id())
+    salted = right.withColumns({"_salt": salt, "_found": F.lit(True)})
+    repeated = left.withColumn("_salt", skew.every_salt(key, fanouts))
     # A hot key has partners, so a repeat that met an empty share of them is no unmatched row.
-    joined = repeated.join(salted, [key, "_salt"], "left").where(F.col("_found") | (fanout == 1))
-    return joined.drop("_salt", "_found")
+    is_result = F.col("_found") | (skew.fanout(key, fanouts) == 1)
+    return repeated.join(salted, [key, "_salt"], "left").where(is_result).drop("_salt", "_found")
 
 
 def counted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

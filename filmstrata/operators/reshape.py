@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,18 @@ def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return df.unpivot(list(keep), values, "column_name", "value")
 
 
+def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly columns that a filter is going to test.
+
+    Spark would copy their expressions into the filter and evaluate them again for each test. It
+    does not look through a generator, so they come from one that yields a single row.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    others = [name for name in df.columns if name not in columns]
+    in_order = dict.fromkeys([*df.columns, *columns])
+    return df.select(*others, F.inline(F.array(row))).select(*in_order)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``: others are dropped and missing ones are null."""
     missing = [field for field in schema if field.name not in df.columns]

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from filmstrata.functions.parsing import non_empty
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.joins import attach
+from filmstrata.sources.scratch import materialize
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that more than one row has. Only the key column is read."""
+    """The non-null keys that more than one row has. Runs one job, which reads only the key.
+
+    They are stored, so Spark knows when they are few enough to join without shuffling whole rows.
+    """
     counts = count_copies(df.where(F.col(key).isNotNull()), [key])
-    return counts.where(F.col(COPIES) > 1).select(key)
+    return materialize(counts.where(F.col(COPIES) > 1).select(key))
 
 
 def flag_repeated(df: DataFrame, key: str, flag_as: str) -> DataFrame:

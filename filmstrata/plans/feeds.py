@@ -2,39 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from filmstrata.functions.periods import in_period, month_of
-from filmstrata.operators.cleaning import clean_columns
+from filmstrata.functions.periods import month_of
+from filmstrata.operators.cleaning import clean_columns, readable_rows
 from filmstrata.operators.dedup import COPIES, first_per_key, last_per_key
 from filmstrata.operators.history import value_periods
-from filmstrata.operators.reshape import union_all
 from filmstrata.schemas import KEY, RATINGS, TITLES
+from filmstrata.sources.scratch import split_by
 
+# A delivery is all records that arrived in one calendar month, named by its first day.
+DELIVERY = "delivery_month"
 
-def recency(id_column: str) -> Column:
-    """Orders a key's records: by publication, a record without one being the oldest, then by id."""
-    return F.struct("published_at", id_column)
-
-
-def newest_records(records: DataFrame, id_column: str, count_as: str | None = None) -> DataFrame:
-    """Each key's newest record, whenever it arrived."""
-    return last_per_key(records, [KEY], ["published_at", id_column], count_as)
+_KEY_AND_SCORE = StructType([RATINGS[KEY], RATINGS["averagerating"]])
 
 
 def usable_ratings(feed: DataFrame) -> DataFrame:
     """The cleaned rating records that have a key and both numbers."""
-    cleaned = clean_columns(feed, RATINGS).dropna(subset=RATINGS.names)
-    return cleaned.select(*RATINGS.names, "published_at", "update_id")
+    return readable_rows(feed, RATINGS)
+
+
+def usable_scores(feed: DataFrame) -> DataFrame:
+    """The cleaned rating records that have a key and a score, without their votes."""
+    return readable_rows(feed.drop("numvotes"), _KEY_AND_SCORE)
 
 
 def keyed_titles(feed: DataFrame) -> DataFrame:
     """The cleaned title records that have a key, withdrawals included."""
-    cleaned = clean_columns(feed, TITLES).dropna(subset=[KEY])
-    return cleaned.select(*TITLES.names, "published_at", "change_id", "withdrawn")
+    return clean_columns(feed, TITLES).dropna(subset=[KEY])
 
 
 def without_withdrawn(titles: DataFrame) -> DataFrame:
@@ -42,6 +42,35 @@ def without_withdrawn(titles: DataFrame) -> DataFrame:
     return titles.where(~F.col("withdrawn").eqNullSafe(True))
 
 
+def recency(id_column: str) -> list[str]:
+    """What orders a key's records: publication, a record without one being the oldest, then id."""
+    return ["published_at", id_column]
+
+
+def newest_records(
+    records: DataFrame, id_column: str, per: Sequence[str] = (), count_as: str | None = None
+) -> DataFrame:
+    """Each key's newest record, whenever it arrived; with ``per``, its newest in each group."""
+    # The aggregate sorts by its first eight bytes where it can. Keys all start alike, hashes don't.
+    hashed = records.drop("received_at").withColumn("_hash", F.xxhash64(KEY, *per))
+    return last_per_key(hashed, ["_hash", KEY, *per], recency(id_column), count_as).drop("_hash")
+
+
+def with_delivery(records: DataFrame) -> DataFrame:
+    """Add the delivery that each record belongs to."""
+    return records.withColumn(DELIVERY, month_of(F.col("received_at")))
+
+
+def deliveries(records: DataFrame) -> dict[date, DataFrame]:
+    """The records of each delivery, oldest delivery first. The feed is read once for all."""
+    return split_by(with_delivery(records), DELIVERY)
+
+
+def net_changes(records: DataFrame, id_column: str) -> dict[date, DataFrame]:
+    """Like :func:`deliveries`, with only the newest record of each key in each delivery."""
+    return split_by(newest_records(with_delivery(records), id_column, [DELIVERY]), DELIVERY)
+
+
 def first_arrivals(feed: DataFrame, id_column: str) -> DataFrame:
     """Of records that differ only in id and arrival, the first, with their number of ``copies``."""
     content = [name for name in feed.columns if name not in (id_column, "received_at")]
@@ -50,19 +79,9 @@ def first_arrivals(feed: DataFrame, id_column: str) -> DataFrame:
 
 def rating_history(feed: DataFrame) -> DataFrame:
     """The periods during which each title held each score, by the time of publication."""
-    needed = [KEY, "published_at", "averagerating"]
-    records = clean_columns(feed, RATINGS).select(*needed, "update_id").dropna(subset=needed)
-    readings = last_per_key(records, [KEY, "published_at"], ["update_id"])
+    readings = (
+        usable_scores(feed.where(F.isnotnull("published_at")))
+        .groupBy(KEY, "published_at")
+        .agg(F.max_by("averagerating", "update_id").alias("averagerating"))
+    )
     return value_periods(readings, KEY, "published_at", "averagerating")
-
-
-def delivery_months(*feeds: DataFrame) -> list[date]:
-    """The first days of the calendar months in which any record arrived, in order."""
-    months = union_all(feed.select(month_of(F.col("received_at")).alias("month")) for feed in feeds)
-    return sorted(row.month for row in months.distinct().collect())
-
-
-def delivery(feed: DataFrame, month: date) -> DataFrame:
-    """The records that arrived in the calendar month that starts on ``month``."""
-    next_month = (month + timedelta(days=31)).replace(day=1)
-    return feed.where(in_period(F.col("received_at"), month, next_month))

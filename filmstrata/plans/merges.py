@@ -3,15 +3,21 @@
 A merge writes only the keys that it changes. Each merged row keeps its record's publication time
 and id, and a withdrawn title stays as a marked row. So a late older record can neither overwrite
 nor revive anything, and deliveries may be applied in any order or more than once.
+
+Every function takes raw feed records, of one delivery or of a backlog. It commits them one
+delivery at a time, and a stop leaves the table as of the last finished one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from filmstrata.concurrency import run_together
 from filmstrata.operators.reshape import union_all
@@ -21,7 +27,6 @@ from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import KEY, RATING_FEED, TITLE_FEED
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
-from filmstrata.sources.scratch import materialize
 
 # The columns of a feed that are stored with each merged row.
 _TITLE_ORIGIN = [TITLE_FEED[name] for name in ("published_at", "change_id", "withdrawn")]
@@ -30,33 +35,34 @@ _RATING_ORIGIN = [RATING_FEED[name] for name in ("published_at", "update_id")]
 
 def start_ratings(table: KeyedTable, ratings: DataFrame) -> None:
     """Store silver ratings as the rows that deliveries are merged into."""
-    table.overwrite(ratings.withColumns(_no_origin(_RATING_ORIGIN)))
+    table.overwrite(_with_nulls(ratings, _RATING_ORIGIN))
 
 
 def start_titles(table: KeyedTable, titles: DataFrame) -> None:
     """Store silver titles as the rows that deliveries are merged into."""
-    table.overwrite(titles.withColumns(_no_origin(_TITLE_ORIGIN)))
+    table.overwrite(_with_nulls(titles, _TITLE_ORIGIN))
 
 
-def merge_ratings(table: KeyedTable, delivery: DataFrame) -> None:
+def merge_ratings(table: KeyedTable, rating_feed: DataFrame) -> None:
     """Let each key's newest usable record replace its stored rows, unless those are newer."""
-    table.upsert(_newer_than_stored(table, feeds.usable_ratings(delivery), "update_id"))
+    for changes in _rating_changes(rating_feed).values():
+        _merge(table, changes, "update_id")
 
 
-def merge_titles(table: KeyedTable, delivery: DataFrame) -> None:
+def merge_titles(table: KeyedTable, title_feed: DataFrame) -> None:
     """Apply new, changed and withdrawn titles. A longer genre list adds columns to the table."""
-    records = widen_genres(feeds.keyed_titles(delivery))
-    table.upsert(_newer_than_stored(table, records, "change_id"))
+    for changes in _title_changes(title_feed).values():
+        _merge(table, changes, "change_id")
 
 
-def current_ratings(table: KeyedTable) -> DataFrame:
+def current_ratings(table: KeyedTable, keys: DataFrame | None = None) -> DataFrame:
     """The merged ratings; ``update_id`` is null for a row that no record has replaced."""
-    return table.read().drop("published_at")
+    return table.read(keys).drop("published_at")
 
 
-def current_titles(table: KeyedTable) -> DataFrame:
+def current_titles(table: KeyedTable, keys: DataFrame | None = None) -> DataFrame:
     """The merged titles that are not withdrawn; ``change_id`` is null for an original row."""
-    return feeds.without_withdrawn(table.read()).drop("published_at", "withdrawn")
+    return feeds.without_withdrawn(table.read(keys)).drop("published_at", "withdrawn")
 
 
 @dataclass(frozen=True)
@@ -82,33 +88,52 @@ class IncrementalGold:
         }
         run_together(self.gold.spark, writes)
 
-    def apply(self, title_delivery: DataFrame, rating_delivery: DataFrame) -> None:
-        """Merge both deliveries into silver, then join again only the keys that they name.
+    def apply(self, title_feed: DataFrame, rating_feed: DataFrame) -> list[date]:
+        """Merge each delivery into silver and join its keys again. Returns the deliveries' months.
 
-        The keys come from the deliveries and not from what the merges changed. So repeating the
+        The keys come from the delivery and not from what the merges changed. So repeating the
         call after a stop between silver and gold still brings gold up to date.
         """
-        named = union_all([title_delivery.select(KEY), rating_delivery.select(KEY)])
-        steps = {
-            "titles": partial(merge_titles, self.titles, title_delivery),
-            "ratings": partial(merge_ratings, self.ratings, rating_delivery),
-            "keys": partial(materialize, named.dropna().distinct()),
+        spark = self.gold.spark
+        reads = {
+            "titles": partial(_title_changes, title_feed),
+            "ratings": partial(_rating_changes, rating_feed),
+        }
+        backlog = run_together(spark, reads)
+        merge = {
+            "titles": partial(_merge, self.titles, id_column="change_id"),
+            "ratings": partial(_merge, self.ratings, id_column="update_id"),
         }
-        keys = run_together(self.gold.spark, steps)["keys"]
 
-        titles = current_titles(self.titles).drop("change_id").join(keys, KEY, "left_semi")
-        ratings = current_ratings(self.ratings).drop("update_id").join(keys, KEY, "left_semi")
+        months = sorted({*backlog["titles"], *backlog["ratings"]})
+        for month in months:
+            due = {name: changes[month] for name, changes in backlog.items() if month in changes}
+            run_together(spark, {name: partial(merge[name], rows) for name, rows in due.items()})
+            self._join_again(union_all(rows.select(KEY) for rows in due.values()))
+        return months
+
+    def _join_again(self, keys: DataFrame) -> None:
+        titles = current_titles(self.titles, keys).drop("change_id")
+        ratings = current_ratings(self.ratings, keys).drop("update_id")
         self.gold.replace(keys, gold_rows(titles, ratings))
 
 
-def _no_origin(fields: list) -> dict:
-    return {field.name: F.lit(None).cast(field.dataType) for field in fields}
+def _with_nulls(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    return df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in fields})
+
+
+def _rating_changes(rating_feed: DataFrame) -> dict[date, DataFrame]:
+    return feeds.net_changes(feeds.usable_ratings(rating_feed), "update_id")
+
+
+def _title_changes(title_feed: DataFrame) -> dict[date, DataFrame]:
+    return feeds.net_changes(widen_genres(feeds.keyed_titles(title_feed)), "change_id")
 
 
-def _newer_than_stored(table: KeyedTable, records: DataFrame, id_column: str) -> DataFrame:
-    """Each key's newest record, if it is newer than the record that its stored row came from."""
-    recency = feeds.recency(id_column)
-    merged_before = table.read().where(F.col(id_column).isNotNull())
-    stored = merged_before.select(F.col(KEY).alias("_stored_key"), recency.alias("_stored"))
+def _merge(table: KeyedTable, changes: DataFrame, id_column: str) -> None:
+    """Store the changes that are newer than every record merged for their key so far."""
+    recency = F.struct(*feeds.recency(id_column))
+    merged = table.read_versions().where(F.isnotnull(id_column))
+    stored = merged.select(F.col(KEY).alias("_stored_key"), recency.alias("_stored"))
     is_stale = [F.col(KEY) == F.col("_stored_key"), recency <= F.col("_stored")]
-    return feeds.newest_records(records, id_column).join(stored, is_stale, "left_anti")
+    table.upsert(changes.join(stored, is_stale, "left_anti"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -13,6 +13,7 @@ from filmstrata.concurrency import run_together
 from filmstrata.functions.lists import split_list
 from filmstrata.functions.parsing import known, non_empty, to_integer
 from filmstrata.operators.cleaning import clean_columns
+from filmstrata.operators.reshape import compute_once
 from filmstrata.operators.validation import broken_rules, flag_repeated
 from filmstrata.schemas import DATASETS, KEY
 from filmstrata.sources.layers import Layer, Report
@@ -20,6 +21,7 @@ from filmstrata.sources.partitions import overwrite_partitioned, read_partitione
 from filmstrata.sources.tsv_files import TAB, holds_record, split_lines
 
 REJECTED_TABLE = "rejected_lines"
+VERDICTS = ("skipped", "accepted", "rejected")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -32,31 +34,41 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(dataset == name, _first_fault(F.col("_fields"), schema))
         for name, schema in DATASETS.items()
     ]
-    verdict = (
-        F.when(~is_record, "skipped").when(F.isnull("reason"), "accepted").otherwise("rejected")
+    split = lines.where(dataset.isin(*DATASETS)).withColumns(
+        {"_is_record": is_record, "_fields": split_list(F.col("raw_line"), TAB)}
     )
-    return (
-        lines.where(dataset.isin(*DATASETS))
-        .withColumn("_fields", split_list(F.col("raw_line"), TAB))
-        .withColumn("reason", F.when(is_record, F.coalesce(*faults)))
-        .withColumn("verdict", verdict)
-        .drop("_fields")
+    reason = F.when(F.col("_is_record"), F.coalesce(*faults))
+    verdict = (
+        F.when(~F.col("_is_record"), "skipped")
+        .when(F.isnull("reason"), "accepted")
+        .otherwise("rejected")
     )
+    judged = compute_once(split, {"reason": reason})
+    return judged.select(*lines.columns, "reason", verdict.alias("verdict"))
+
+
+def verdict_counts() -> list[Column]:
+    """Aggregates over judged lines: how many were skipped, accepted and rejected."""
+    return [F.count_if(F.col("verdict") == name).alias(f"{name}_lines") for name in VERDICTS]
 
 
 def screen_lines(lines: DataFrame, accepted: Layer, quarantine: Layer) -> Report:
-    """Store rejected lines with their place and reason, and accepted ones as a table per dataset."""
-    spark, judged = lines.sparkSession, judge_lines(lines)
+    """Store rejected lines with their place and reason, and accepted ones as typed tables.
+
+    Reports the number of lines of each verdict.
+    """
+    spark, judged, counts = lines.sparkSession, judge_lines(lines), Observation()
 
     def store_accepted(dataset: str) -> int:
         good = judged.where((F.col("dataset") == dataset) & (F.col("verdict") == "accepted"))
         records = split_lines(good, "raw_line", DATASETS[dataset].names)
         return accepted.write(clean_columns(records, DATASETS[dataset]), dataset)
 
-    rejected = judged.where(F.col("verdict") == "rejected").drop("verdict")
-    writes = {f"accepted_{dataset}": partial(store_accepted, dataset) for dataset in DATASETS}
-    writes["rejected"] = partial(quarantine.write, rejected, REJECTED_TABLE)
-    return quarantine.publish_report(spark, REJECTED_TABLE, run_together(spark, writes))
+    rejected = judged.observe(counts, *verdict_counts()).where(F.col("verdict") == "rejected")
+    writes = {dataset: partial(store_accepted, dataset) for dataset in DATASETS}
+    writes[REJECTED_TABLE] = partial(quarantine.write, rejected.drop("verdict"), REJECTED_TABLE)
+    run_together(spark, writes)
+    return quarantine.publish_report(spark, REJECTED_TABLE, counts.get)
 
 
 def judge_titles(titles: DataFrame) -> DataFrame:

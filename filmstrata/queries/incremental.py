@@ -13,7 +13,7 @@ from filmstrata.schemas import KEY
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder
-from filmstrata.sources.tables import read_catalog, read_table
+from filmstrata.sources.tables import read_catalog, read_table, read_tables
 
 _MERGED_TITLES = StructType([*schemas.CATALOG_TITLES, schemas.TITLE_FEED["change_id"]])
 _DELIVERED_GENRES = (
@@ -26,9 +26,7 @@ def upsert_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rating deliveries into the stored silver ratings, and return the final table."""
     table = KeyedTable(spark, scratch_folder(spark), KEY)
     merges.start_ratings(table, read_table(spark, data_dir, "catalog_ratings"))
-    feed = read_table(spark, data_dir, "rating_feed")
-    for month in feeds.delivery_months(feed):
-        merges.merge_ratings(table, feeds.delivery(feed, month))
+    merges.merge_ratings(table, read_table(spark, data_dir, "rating_feed"))
     return merges.current_ratings(table)
 
 
@@ -36,9 +34,7 @@ def merge_silver_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new, changed and withdrawn titles to the stored ones, and return the final table."""
     table = KeyedTable(spark, scratch_folder(spark), KEY)
     merges.start_titles(table, read_table(spark, data_dir, "catalog_titles"))
-    feed = read_table(spark, data_dir, "title_feed")
-    for month in feeds.delivery_months(feed):
-        merges.merge_titles(table, feeds.delivery(feed, month))
+    merges.merge_titles(table, read_table(spark, data_dir, "title_feed"))
     return conform(merges.current_titles(table), _MERGED_TITLES)
 
 
@@ -46,10 +42,7 @@ def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored gold from both feeds so that it equals a full rebuild, and return it."""
     tables = merges.IncrementalGold.under(spark, scratch_folder(spark))
     tables.start(*read_catalog(spark, data_dir))
-    title_feed = read_table(spark, data_dir, "title_feed")
-    rating_feed = read_table(spark, data_dir, "rating_feed")
-    for month in feeds.delivery_months(title_feed, rating_feed):
-        tables.apply(feeds.delivery(title_feed, month), feeds.delivery(rating_feed, month))
+    tables.apply(**read_tables(spark, data_dir, "title_feed", "rating_feed"))
     return conform(tables.gold.read(), schemas.GOLD)
 
 
@@ -66,11 +59,11 @@ def append_widened_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add deliveries with ever longer genre lists to one table, and return its genre columns."""
     path, shown = scratch_folder(spark), StructType.fromDDL(_DELIVERED_GENRES)
     feed = read_table(spark, data_dir, "title_feed")
-    months = feeds.delivery_months(feed)
-    for month in months:
-        partitioned.add_delivery(path, month, feeds.delivery(feed, month))
+    deliveries = feeds.deliveries(feed)
+    for month, records in deliveries.items():
+        partitioned.add_delivery(path, month, records)
     # An empty feed has no delivery, and so leaves no table to read.
-    return conform(partitioned.read_deliveries(spark, path) if months else feed, shown)
+    return conform(partitioned.read_deliveries(spark, path) if deliveries else feed, shown)
 
 
 def rating_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,83 +1,64 @@
-"""The streaming jobs, each run over a stored feed in several batches with a restart between them."""
+"""The streaming jobs, each run over a stored feed in several batches, with a restart after each."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from filmstrata.concurrency import run_together
+from filmstrata.operators.skew import measure_fanouts
 from filmstrata.schemas import KEY
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import read_table, read_tables
-from filmstrata.streaming import transforms
+from filmstrata.streaming import jobs
 from filmstrata.streaming.backfill import backfill
-from filmstrata.streaming.io import StreamRun
-from filmstrata.streaming.live_histogram import start_live_histogram
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and unpack title records as they arrive, appending them to silver."""
-    silver = scratch_folder(spark)
-
-    def start(run: StreamRun, title_feed: DataFrame) -> StreamingQuery:
-        return run.append(transforms.distinct_titles(title_feed), silver)
-
-    backfill(spark, read_tables(spark, data_dir, "title_feed"), start, scratch_folder(spark))
-    return spark.read.parquet(silver)
+    return spark.read.parquet(_run(spark, data_dir, jobs.silver_titles, "title_feed"))
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every title's current rating, despite late and resent records."""
-    current = KeyedTable(spark, scratch_folder(spark), KEY)
-
-    def start(run: StreamRun, rating_feed: DataFrame) -> StreamingQuery:
-        return run.upsert(transforms.latest_ratings(rating_feed), current)
-
-    backfill(spark, read_tables(spark, data_dir, "rating_feed"), start, scratch_folder(spark))
-    return current.read()
+    output = _run(spark, data_dir, jobs.current_ratings, "rating_feed")
+    return KeyedTable(spark, output, KEY).read()
 
 
 def stream_gold_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each arriving rating record to the stored titles, appending it to a gold table."""
-    titles, gold = read_table(spark, data_dir, "catalog_titles"), scratch_folder(spark)
-
-    def start(run: StreamRun, rating_feed: DataFrame) -> StreamingQuery:
-        return run.append(transforms.ratings_with_titles(rating_feed, titles), gold)
-
-    backfill(spark, read_tables(spark, data_dir, "rating_feed"), start, scratch_folder(spark))
-    return spark.read.parquet(gold)
+    job = partial(jobs.gold_ratings, titles=read_table(spark, data_dir, "catalog_titles"))
+    return spark.read.parquet(_run(spark, data_dir, job, "rating_feed"))
 
 
 def stream_title_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both streams: the ratings published in the week after a title was added or changed."""
-    pairs = scratch_folder(spark)
-
-    def start(run: StreamRun, title_feed: DataFrame, rating_feed: DataFrame) -> StreamingQuery:
-        return run.append(transforms.ratings_after_changes(title_feed, rating_feed), pairs)
-
     history = read_tables(spark, data_dir, "title_feed", "rating_feed")
-    backfill(spark, history, start, scratch_folder(spark))
-    return spark.read.parquet(pairs)
+    measures = {name: partial(measure_fanouts, feed, KEY) for name, feed in history.items()}
+    job = partial(jobs.first_week_ratings, hot_keys=run_together(spark, measures))
+    return spark.read.parquet(_run(spark, data_dir, job, *history))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values and late records of the rating stream, day by day."""
-    days = KeyedTable(spark, scratch_folder(spark), "feed_date")
-
-    def start(run: StreamRun, rating_feed: DataFrame) -> StreamingQuery:
-        return run.upsert(transforms.daily_quality(rating_feed), days)
-
-    backfill(spark, read_tables(spark, data_dir, "rating_feed"), start, scratch_folder(spark))
-    return days.read()
+    output = _run(spark, data_dir, jobs.feed_quality, "rating_feed")
+    return KeyedTable(spark, output, "feed_date").read()
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rating histogram live, moving a title between bins when its score changes."""
-    scores = KeyedTable(spark, scratch_folder(spark), KEY)
-    bins = KeyedTable(spark, scratch_folder(spark), "bin_no")
+    output = _run(spark, data_dir, jobs.live_histogram, "rating_feed")
+    return jobs.read_live_histogram(spark, output)
 
-    def start(run: StreamRun, rating_feed: DataFrame) -> StreamingQuery:
-        return start_live_histogram(rating_feed, scores, bins, run)
 
-    backfill(spark, read_tables(spark, data_dir, "rating_feed"), start, scratch_folder(spark))
-    return bins.read()
+def _run(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *feeds: str
+) -> str:
+    """Send the named feeds through a job. Returns its new output folder."""
+    output = scratch_folder(spark)
+    backfill(spark, job, read_tables(spark, data_dir, *feeds), output)
+    return output

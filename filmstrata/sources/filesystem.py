@@ -51,6 +51,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new place on its file system, where nothing may be yet."""
+    files, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if files.exists(new) or not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts as long as the application."""
     files, location = _locate(spark, join(parent, f"{prefix}-{uuid.uuid4().hex}"))

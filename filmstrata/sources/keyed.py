@@ -46,30 +46,27 @@ class KeyedTable:
             self.overwrite(rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all stored rows of some distinct keys and add ``rows``, in one write."""
+        """Remove all stored rows of some non-null keys and add ``rows``, in one write."""
         deletes = keys.select(self.key, F.lit("delete").alias(_ACTION))
         inserts = rows.withColumn(_ACTION, F.lit("insert"))
         self._write_changes(inserts.unionByName(deletes, allowMissingColumns=True))
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished write, with every column that any write had."""
-        full, changes = self._current_commits()
-        stored = self.spark.read.parquet(self._folder(_FULL, full))
-        if not changes:
-            return stored
-        changed = self.spark.read.options(
-            basePath=filesystem.join(self.path, _CHANGES), mergeSchema=True
-        ).parquet(*[self._folder(_CHANGES, commit) for commit in changes])
-
-        added = stored.withColumn(_COMMIT, F.lit(full)).unionByName(
-            changed.where(F.col(_ACTION) != "delete").drop(_ACTION), allowMissingColumns=True
-        )
-        # At most one row per key and write, however many rows the key has.
-        cleared = changed.where(F.col(_ACTION) != "insert").select(
-            F.col(self.key).alias("_cleared_key"), F.col(_COMMIT).alias("_cleared_by")
-        )
-        outdated = [F.col(self.key) == F.col("_cleared_key"), F.col(_COMMIT) < F.col("_cleared_by")]
-        return added.join(cleared, outdated, "left_anti").drop(_COMMIT)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all keys or of some, with every column that any write had."""
+        added, cleared = self._read_commits()
+        if keys is not None:
+            added = added.join(keys, self.key, "left_semi")
+        if cleared is not None:
+            # Null-safe, so that no other join shares this shuffle and a hot key can be split.
+            same_key = F.col(self.key).eqNullSafe(F.col("_cleared_key"))
+            is_outdated = same_key & (F.col(_COMMIT) < F.col("_cleared_by"))
+            added = added.join(cleared, is_outdated, "left_anti")
+        return added.drop(_COMMIT)
+
+    def read_versions(self) -> DataFrame:
+        """The current rows and those replaced since the last full copy. This needs no join."""
+        added, _ = self._read_commits()
+        return added.drop(_COMMIT)
 
     def compact(self) -> None:
         """Fold the changes into a new full copy: a plain Parquet folder, read without a join."""
@@ -85,6 +82,22 @@ class KeyedTable:
             if commit < full
         ]
 
+    def _read_commits(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that each current commit added, and the keys that it cleared, if any did."""
+        full, changes = self._current_commits()
+        stored = self.spark.read.parquet(self._folder(_FULL, full)).withColumn(_COMMIT, F.lit(full))
+        if not changes:
+            return stored, None
+        changed = self.spark.read.options(
+            basePath=filesystem.join(self.path, _CHANGES), mergeSchema=True
+        ).parquet(*[self._folder(_CHANGES, commit) for commit in changes])
+
+        added = changed.where(F.col(_ACTION) != "delete").drop(_ACTION)
+        cleared = changed.where(F.col(_ACTION) != "insert").select(
+            F.col(self.key).alias("_cleared_key"), F.col(_COMMIT).alias("_cleared_by")
+        )
+        return stored.unionByName(added, allowMissingColumns=True), cleared
+
     def _write_changes(self, changes: DataFrame) -> None:
         _, earlier = self._current_commits()
         changes.write.parquet(self._next_folder(_CHANGES))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from filmstrata.sources import filesystem
 
@@ -32,19 +33,30 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), "filmstrata")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folders_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it to the shared folder.
 
     Unlike a checkpoint, the Parquet copy can be pruned by column and has a true size, on which
     Spark decides whether a later join may broadcast it.
     """
     path = filesystem.join(scratch_folder(df.sparkSession), "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=folders_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, with the value of an aggregate that is taken during the write."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, which is taken during the write."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
+def split_by(df: DataFrame, column: str) -> dict[Any, DataFrame]:
+    """Cut a frame by a non-null column with few values, such as a month, in ascending order.
+
+    The frame is computed once, and each part then reads only its own folder.
+    """
+    written = Observation()
+    stored = materialize(df.observe(written, F.collect_set(column).alias("values")), column)
+    values = sorted(written.get["values"])
+    return {value: stored.where(F.col(column) == value).drop(column) for value in values}

@@ -3,54 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime, timedelta
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.concurrency import run_together
-from filmstrata.functions.periods import in_period
+from filmstrata.functions.periods import epoch_seconds
 from filmstrata.operators.reshape import union_all
 from filmstrata.sources import filesystem
+from filmstrata.sources.scratch import scratch_folder
 from filmstrata.streaming.io import StreamRun, read_inbox
 
 
 def backfill(
     spark: SparkSession,
+    job: Callable[..., StreamingQuery],
     history: Mapping[str, DataFrame],
-    start: Callable[..., StreamingQuery],
-    folder: str,
+    output: str,
     batches: int = 3,
 ) -> None:
-    """Send stored feeds through a streaming job in order of arrival.
+    """Send stored feeds through a job of :mod:`filmstrata.streaming.jobs` in order of arrival.
 
-    The history is cut into ``batches`` equal periods. Each period's records are delivered to an
-    inbox per feed under ``folder``; the job resumes from its checkpoint there, works them off and
-    stops. ``start`` is called with the :class:`StreamRun`, and each stream by its feed's name.
+    One pass cuts the history into ``batches`` equal periods. Period after period is handed to an
+    inbox per feed; each time the job resumes from its checkpoint, works it off and stops.
     """
-    run = StreamRun(filesystem.join(folder, "checkpoint"))
-    inboxes = {name: filesystem.join(folder, "inbox", name) for name in history}
+    place = partial(filesystem.join, scratch_folder(spark))
+    period = _arrival_period(history, batches)
 
-    def deliver(name: str, period: tuple[datetime, datetime]) -> DataFrame:
-        arrived = history[name].where(in_period(F.col("received_at"), *period))
-        arrived.write.mode("append").parquet(inboxes[name])
-        return read_inbox(spark, inboxes[name], arrived.schema)
+    def cut_up(name: str) -> None:
+        history[name].withColumn("period", period).write.parquet(place(name), partitionBy="period")
 
-    for period in _arrival_periods(history, batches):
-        streams = run_together(spark, {name: partial(deliver, name, period) for name in history})
-        start(run, **streams).awaitTermination()
+    def hand_in(name: str, number: int) -> DataFrame:
+        waiting, arrived = place(name, f"period={number}"), place("inbox", name, str(number))
+        if filesystem.exists(spark, waiting):
+            filesystem.move_folder(spark, waiting, arrived)
+        else:
+            # An empty file still makes a batch, so the job creates its output in any case.
+            history[name].limit(0).write.parquet(arrived)
+        return read_inbox(spark, place("inbox", name), history[name].schema)
 
+    run_together(spark, {name: partial(cut_up, name) for name in history})
+    for number in range(batches):
+        streams = {name: hand_in(name, number) for name in history}
+        job(StreamRun(place("checkpoint")), output, **streams).awaitTermination()
 
-def _arrival_periods(
-    history: Mapping[str, DataFrame], count: int
-) -> list[tuple[datetime, datetime]]:
+
+def _arrival_period(history: Mapping[str, DataFrame], periods: int) -> Column:
+    second = epoch_seconds(F.col("received_at"))
     arrivals = union_all(feed.select("received_at") for feed in history.values())
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        # One empty batch, so that the job still creates its output.
-        return [(datetime.min, datetime.min)]
-    span = last - first + timedelta(microseconds=1)
-    return list(pairwise(first + span * step // count for step in range(count + 1)))
+    first, last = arrivals.agg(F.min(second), F.max(second)).fillna(0).first()
+    return F.floor((second - first) * periods / (last - first + 1))

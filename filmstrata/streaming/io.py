@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,14 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from filmstrata import session
 from filmstrata.sources.keyed import KeyedTable
 
+STREAM_DEFAULTS = {
+    # State has an entry per title, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the entries would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job holds rows back for a watermark, so state can expire with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive anywhere below a folder, as a stream of a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
@@ -34,7 +50,8 @@ class StreamRun:
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet table, whose readers see only the files of finished batches."""
-        return self._writer(rows, "append").format("parquet").start(path)
+        writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+        return self._start(rows.sparkSession, writer)
 
     def upsert(
         self, rows: DataFrame, table: KeyedTable, then: Callable[[], None] | None = None
@@ -50,10 +67,10 @@ class StreamRun:
             if then:
                 then()
 
-        return self._writer(rows, "update").foreachBatch(write_batch).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+        return self._start(rows.sparkSession, writer)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        if self.interval:
-            return writer.trigger(processingTime=self.interval)
-        return writer.trigger(availableNow=True)
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _STARTING, session.defaults(spark, STREAM_DEFAULTS):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)

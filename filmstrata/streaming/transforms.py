@@ -1,4 +1,4 @@
-"""What the streaming jobs compute. No result depends on where one batch ends and the next begins."""
+"""What the streaming jobs compute. No result depends on how the records fall into batches."""
 
 from __future__ import annotations
 
@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import split_list
-from filmstrata.functions.periods import lags_by_more_than
-from filmstrata.functions.rows import salt
+from filmstrata.functions.periods import lags_by_more_than, time_slice
+from filmstrata.operators import skew
 from filmstrata.operators.cleaning import clean_columns
 from filmstrata.plans import feeds
 from filmstrata.schemas import GENRES, KEY, RATINGS, TITLES
 
-# Over how many tasks the state of one hot key is spread. It is fixed for the life of a checkpoint.
-SALTS = 8
+# Over how many tasks a flood of copies of one title record is spread.
+_COPY_SALTS = 1024
 
 # Watermarks run in the session's time zone, where a change of clocks can shift a bound.
 _CLOCK_MARGIN = timedelta(hours=3)
 
 
-def distinct_titles(title_feed: DataFrame, salts: int = SALTS) -> DataFrame:
+def distinct_titles(title_feed: DataFrame) -> DataFrame:
     """Each distinct cleaned title once, with its genres as ``genre_list``; no withdrawals.
 
     Copies may arrive any time apart, so the state never expires. It holds a 32-byte digest per
@@ -29,9 +29,9 @@ def distinct_titles(title_feed: DataFrame, salts: int = SALTS) -> DataFrame:
     """
     cleaned = clean_columns(feeds.without_withdrawn(title_feed), TITLES)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*TITLES.names)), 256))
+    salt = F.pmod(F.xxhash64("change_id"), _COPY_SALTS)
     return (
-        cleaned.withColumns({"_digest": digest, "_salt": salt(["change_id"], salts)})
-        .select(*TITLES.names, "_digest", "_salt")
+        cleaned.select(*TITLES.names, digest.alias("_digest"), salt.alias("_salt"))
         .dropDuplicates(["_digest", "_salt"])
         .dropDuplicates(["_digest"])
         .withColumn("genre_list", split_list(F.col(GENRES)))
@@ -44,15 +44,14 @@ def latest_ratings(rating_feed: DataFrame) -> DataFrame:
 
     The state is one row per title, and a busy title is reduced in every task before the shuffle.
     """
-    return feeds.newest_records(feeds.usable_ratings(rating_feed), "update_id", "record_count")
+    records = feeds.usable_ratings(rating_feed).select(*RATINGS.names, "published_at", "update_id")
+    return feeds.newest_records(records, "update_id", count_as="record_count")
 
 
 def latest_scores(rating_feed: DataFrame, low: float, high: float) -> DataFrame:
     """Each title's newest score from ``low`` to ``high``, whether or not its votes are readable."""
-    records = clean_columns(rating_feed, RATINGS).dropna(subset=[KEY])
-    on_scale = records.where(F.col("averagerating").between(low, high))
-    needed = on_scale.select(KEY, "averagerating", "published_at", "update_id")
-    return feeds.newest_records(needed, "update_id").select(KEY, "averagerating")
+    on_scale = feeds.usable_scores(rating_feed).where(F.col("averagerating").between(low, high))
+    return feeds.newest_records(on_scale, "update_id").select(KEY, "averagerating")
 
 
 def ratings_with_titles(rating_feed: DataFrame, titles: DataFrame) -> DataFrame:
@@ -69,44 +68,54 @@ def ratings_with_titles(rating_feed: DataFrame, titles: DataFrame) -> DataFrame:
 def ratings_after_changes(
     title_feed: DataFrame,
     rating_feed: DataFrame,
+    hot_titles: skew.Fanouts,
+    hot_ratings: skew.Fanouts,
     within: timedelta = timedelta(days=7),
     max_delay: timedelta = timedelta(days=3),
-    salts: int = SALTS,
 ) -> DataFrame:
     """Pairs of a title record and a rating of that title published less than ``within`` after it.
 
     Records that arrive more than ``max_delay`` after publication are left out. That lets both
-    sides expire from the state, provided that each feed is read in order of arrival. A busy
-    title's ratings are spread over ``salts`` tasks, and the far fewer title records go to each.
+    sides expire from the state, provided that each feed is read in order of arrival.
+
+    Adaptive execution does not reach a join with state, so the hot keys of either feed are salted.
+    They are also cut into slices of time, which spares a record the partners of other weeks.
     """
-    changes = _on_time(clean_columns(feeds.without_withdrawn(title_feed), TITLES), max_delay).select(
+    is_hot = skew.fanout(KEY, {**hot_titles, **hot_ratings}) > 1
+    own_slice = F.when(is_hot, time_slice(F.col("published_at"), within)).otherwise(0)
+    changes = _on_time(clean_columns(feeds.without_withdrawn(title_feed), TITLES), max_delay)
+    changes = changes.select(
+        KEY,
         "change_id",
         "titletype",
-        F.col(KEY).alias("changed_key"),
         F.col("published_at").alias("changed_at"),
         F.col("event_time").alias("change_time"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("change_salt"),
+        F.explode(F.sequence(own_slice, own_slice + is_hot.cast("int"))).alias("slice"),
+        skew.one_salt(KEY, hot_titles, F.xxhash64("change_id")).alias("title_salt"),
+        skew.every_salt(KEY, hot_ratings).alias("rating_salt"),
     )
     ratings = _on_time(clean_columns(rating_feed, RATINGS), max_delay).select(
-        "update_id",
         *RATINGS.names,
+        "update_id",
         "published_at",
         "event_time",
-        salt(["update_id"], salts).alias("salt"),
+        own_slice.alias("slice"),
+        skew.every_salt(KEY, hot_titles).alias("title_salt"),
+        skew.one_salt(KEY, hot_ratings, F.xxhash64("update_id")).alias("rating_salt"),
     )
 
     age, change_time = F.col("published_at") - F.col("changed_at"), F.col("change_time")
     is_pair = [
-        F.col(KEY) == F.col("changed_key"),
-        F.col("salt") == F.col("change_salt"),
+        *[changes[name] == ratings[name] for name in (KEY, "slice", "title_salt", "rating_salt")],
         age >= F.lit(timedelta(0)),
         age < F.lit(within),
         # The same range on the watermarked columns tells Spark when a record may expire.
         F.col("event_time") > change_time - F.lit(_CLOCK_MARGIN),
         F.col("event_time") < change_time + F.lit(within + _CLOCK_MARGIN),
     ]
-    pairs = changes.join(ratings, is_pair)
-    return pairs.select("change_id", "update_id", KEY, "titletype", "averagerating", "numvotes")
+    return changes.join(ratings, is_pair).select(
+        "change_id", "update_id", changes[KEY], "titletype", "averagerating", "numvotes"
+    )
 
 
 def daily_quality(rating_feed: DataFrame, late_after: timedelta = timedelta(days=1)) -> DataFrame:
