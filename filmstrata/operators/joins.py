@@ -9,11 +9,13 @@ a left join. The operators are shaped around these two limits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import total
+from filmstrata.functions.periods import time_slice
 from filmstrata.operators import skew
 from filmstrata.operators.dedup import COPIES, count_copies
 
@@ -38,6 +40,24 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return repeated.join(salted, [key, "_salt"], "left").where(is_result).drop("_salt", "_found")
 
 
+def join_within(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], within: timedelta
+) -> DataFrame:
+    """The pairs with the same key whose right time follows the left by less than ``within``.
+
+    Time is cut into slices of that length, which are part of the join key. A left row looks into
+    its own slice and the next, so it is never compared with the whole history of a busy key.
+    """
+    start, time = map(F.col, times)
+    own_slice = time_slice(start, within)
+    return (
+        left.withColumn("_slice", F.explode(F.array(own_slice, own_slice + 1)))
+        .join(right.withColumn("_slice", time_slice(time, within)), [key, "_slice"])
+        .where((time >= start) & (time - start < F.lit(within)))
+        .drop("_slice")
+    )
+
+
 def counted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join as counted rows, for statistics that need not write every pair out.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from filmstrata import session
 from filmstrata.concurrency import run_together
 from filmstrata.operators.reshape import union_all
 from filmstrata.plans import feeds
@@ -115,7 +116,9 @@ class IncrementalGold:
     def _join_again(self, keys: DataFrame) -> None:
         titles = current_titles(self.titles, keys).drop("change_id")
         ratings = current_ratings(self.ratings, keys).drop("update_id")
-        self.gold.replace(keys, gold_rows(titles, ratings))
+        # All these joins share one shuffle of each table, unless a hot key has to be split.
+        with session.defaults(self.gold.spark, session.SKEW_DEFAULTS):
+            self.gold.replace(keys, gold_rows(titles, ratings))
 
 
 def _with_nulls(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:

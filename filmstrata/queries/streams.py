@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filmstrata.concurrency import run_together
-from filmstrata.operators.skew import measure_fanouts
 from filmstrata.schemas import KEY
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import read_table, read_tables
 from filmstrata.streaming import jobs
 from filmstrata.streaming.backfill import backfill
+from filmstrata.streaming.pairing import RatingPairs
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +36,8 @@ def stream_gold_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_title_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both streams: the ratings published in the week after a title was added or changed."""
-    history = read_tables(spark, data_dir, "title_feed", "rating_feed")
-    measures = {name: partial(measure_fanouts, feed, KEY) for name, feed in history.items()}
-    job = partial(jobs.first_week_ratings, hot_keys=run_together(spark, measures))
-    return spark.read.parquet(_run(spark, data_dir, job, *history))
+    output = _run(spark, data_dir, jobs.first_week_ratings, "title_feed", "rating_feed")
+    return RatingPairs(spark, output).read()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

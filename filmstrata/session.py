@@ -7,9 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to split the partition of a hot key.
+# Joins rely on adaptive execution to split the partition of a hot key, even where the next step
+# then needs a shuffle of its own.
+SKEW_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,7 +26,7 @@ def get_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    _set_where_unset(spark, SQL_DEFAULTS)
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **SKEW_DEFAULTS})
     return spark
 
 

@@ -57,8 +57,7 @@ class KeyedTable:
         if keys is not None:
             added = added.join(keys, self.key, "left_semi")
         if cleared is not None:
-            # Null-safe, so that no other join shares this shuffle and a hot key can be split.
-            same_key = F.col(self.key).eqNullSafe(F.col("_cleared_key"))
+            same_key = F.col(self.key) == F.col("_cleared_key")
             is_outdated = same_key & (F.col(_COMMIT) < F.col("_cleared_by"))
             added = added.join(cleared, is_outdated, "left_anti")
         return added.drop(_COMMIT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def folder_label(text: Column) -> Column:
 
 def overwrite_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Replace the whole table. Rows are not shuffled, so a large folder has many writers."""
-    _write(df, path, column, "static")
+    _write(df, path, [column], "static")
     filesystem.write_text(df.sparkSession, filesystem.join(path, _SCHEMA_FILE), df.schema.json())
 
 
@@ -39,14 +40,24 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType.fromJson(declared)).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+def read_folders(
+    spark: SparkSession, path: str, schema: StructType, column: str, numbers: Iterable[int]
+) -> DataFrame:
+    """Read those of the numbered top folders that exist, without listing the files of the rest."""
+    wanted = {f"{column}={number}" for number in numbers}
+    names = wanted.intersection(filesystem.list_names(spark, path))
+    folders = [filesystem.join(path, name) for name in sorted(names)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Replace the folders that the frame has rows for; all other files stay untouched.
 
     Folders are swapped only after every task has finished, so the frame may read from them.
     """
-    _write(df, path, column, "dynamic")
+    _write(df, path, columns, "dynamic")
 
 
-def _write(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
+def _write(df: DataFrame, path: str, columns: Sequence[str], overwrite_mode: str) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(*columns).parquet(path)

@@ -20,8 +20,6 @@ STREAM_DEFAULTS = {
     ),
     # Counting the entries would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job holds rows back for a watermark, so state can expire with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # A stream copies the session's settings as it starts, so streams start one at a time.
@@ -67,7 +65,13 @@ class StreamRun:
             if then:
                 then()
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+        return self.each_batch(rows, write_batch)
+
+    def each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand the new or changed rows of each batch, and its number, to an idempotent writer."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

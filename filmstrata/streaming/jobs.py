@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.operators.histogram import equal_edges, histogram
-from filmstrata.operators.skew import Fanouts
 from filmstrata.schemas import KEY
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.streaming import transforms
 from filmstrata.streaming.io import StreamRun
+from filmstrata.streaming.pairing import RatingPairs
 
 # The live histogram covers the whole rating scale, so its bins do not move as records arrive.
 SCALE = (0.0, 10.0)
@@ -40,25 +37,11 @@ def gold_ratings(
 
 
 def first_week_ratings(
-    run: StreamRun,
-    output: str,
-    title_feed: DataFrame,
-    rating_feed: DataFrame,
-    hot_keys: Mapping[str, Fanouts] | None = None,
+    run: StreamRun, output: str, title_feed: DataFrame, rating_feed: DataFrame
 ) -> StreamingQuery:
-    """Append the pairs of a title record and a rating of the week after it to a Parquet table.
-
-    ``hot_keys`` has the titles to salt in each feed, as measured on its history. The state is laid
-    out by them, so those of the first start are kept with the checkpoint and hold from then on.
-    """
-    spark, pinned = title_feed.sparkSession, filesystem.join(run.checkpoint, "hot_keys.json")
-    if not filesystem.exists(spark, pinned):
-        filesystem.write_text(spark, pinned, json.dumps(hot_keys or {}))
-    hot_keys = json.loads(filesystem.read_text(spark, pinned))
-    pairs = transforms.ratings_after_changes(
-        title_feed, rating_feed, hot_keys.get("title_feed", {}), hot_keys.get("rating_feed", {})
-    )
-    return run.append(pairs, output)
+    """Append each title record's ratings of the following week to :class:`RatingPairs`."""
+    pairs = RatingPairs(title_feed.sparkSession, output)
+    return run.each_batch(transforms.timely_records(title_feed, rating_feed), pairs.add_batch)
 
 
 def feed_quality(run: StreamRun, output: str, rating_feed: DataFrame) -> StreamingQuery:

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import split_list
-from filmstrata.functions.periods import lags_by_more_than, time_slice
-from filmstrata.operators import skew
+from filmstrata.functions.periods import lags_by_more_than
 from filmstrata.operators.cleaning import clean_columns
+from filmstrata.operators.reshape import union_all
 from filmstrata.plans import feeds
 from filmstrata.schemas import GENRES, KEY, RATINGS, TITLES
 
 # Over how many tasks a flood of copies of one title record is spread.
 _COPY_SALTS = 1024
 
-# Watermarks run in the session's time zone, where a change of clocks can shift a bound.
-_CLOCK_MARGIN = timedelta(hours=3)
-
 
 def distinct_titles(title_feed: DataFrame) -> DataFrame:
     """Each distinct cleaned title once, with its genres as ``genre_list``; no withdrawals.
@@ -65,56 +62,19 @@ def ratings_with_titles(rating_feed: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def ratings_after_changes(
-    title_feed: DataFrame,
-    rating_feed: DataFrame,
-    hot_titles: skew.Fanouts,
-    hot_ratings: skew.Fanouts,
-    within: timedelta = timedelta(days=7),
-    max_delay: timedelta = timedelta(days=3),
+def timely_records(
+    title_feed: DataFrame, rating_feed: DataFrame, max_delay: timedelta = timedelta(days=3)
 ) -> DataFrame:
-    """Pairs of a title record and a rating of that title published less than ``within`` after it.
-
-    Records that arrive more than ``max_delay`` after publication are left out. That lets both
-    sides expire from the state, provided that each feed is read in order of arrival.
+    """Both feeds as one: the cleaned, keyed records that arrived within ``max_delay``.
 
-    Adaptive execution does not reach a join with state, so the hot keys of either feed are salted.
-    They are also cut into slices of time, which spares a record the partners of other weeks.
+    A title record has a ``change_id``, a rating record an ``update_id``. Withdrawals are left out.
     """
-    is_hot = skew.fanout(KEY, {**hot_titles, **hot_ratings}) > 1
-    own_slice = F.when(is_hot, time_slice(F.col("published_at"), within)).otherwise(0)
-    changes = _on_time(clean_columns(feeds.without_withdrawn(title_feed), TITLES), max_delay)
-    changes = changes.select(
-        KEY,
-        "change_id",
-        "titletype",
-        F.col("published_at").alias("changed_at"),
-        F.col("event_time").alias("change_time"),
-        F.explode(F.sequence(own_slice, own_slice + is_hot.cast("int"))).alias("slice"),
-        skew.one_salt(KEY, hot_titles, F.xxhash64("change_id")).alias("title_salt"),
-        skew.every_salt(KEY, hot_ratings).alias("rating_salt"),
-    )
-    ratings = _on_time(clean_columns(rating_feed, RATINGS), max_delay).select(
-        *RATINGS.names,
-        "update_id",
-        "published_at",
-        "event_time",
-        own_slice.alias("slice"),
-        skew.every_salt(KEY, hot_titles).alias("title_salt"),
-        skew.one_salt(KEY, hot_ratings, F.xxhash64("update_id")).alias("rating_salt"),
-    )
-
-    age, change_time = F.col("published_at") - F.col("changed_at"), F.col("change_time")
-    is_pair = [
-        *[changes[name] == ratings[name] for name in (KEY, "slice", "title_salt", "rating_salt")],
-        age >= F.lit(timedelta(0)),
-        age < F.lit(within),
-        # The same range on the watermarked columns tells Spark when a record may expire.
-        F.col("event_time") > change_time - F.lit(_CLOCK_MARGIN),
-        F.col("event_time") < change_time + F.lit(within + _CLOCK_MARGIN),
-    ]
-    return changes.join(ratings, is_pair).select(
-        "change_id", "update_id", changes[KEY], "titletype", "averagerating", "numvotes"
+    changes = clean_columns(feeds.without_withdrawn(title_feed), TITLES)
+    is_late = lags_by_more_than(F.col("received_at"), F.col("published_at"), max_delay)
+    return (
+        union_all([changes, clean_columns(rating_feed, RATINGS)])
+        .where(F.isnotnull(KEY) & ~is_late)
+        .select("change_id", "update_id", "published_at", "titletype", *RATINGS.names)
     )
 
 
@@ -136,18 +96,3 @@ def daily_quality(rating_feed: DataFrame, late_after: timedelta = timedelta(days
             F.count_if(is_late).alias("late_records"),
         )
     )
-
-
-def _on_time(records: DataFrame, max_delay: timedelta) -> DataFrame:
-    """The keyed records that arrived within ``max_delay``, with a watermarked ``event_time``.
-
-    A record dated after its own arrival bypasses the watermark. Otherwise one wrong clock would
-    push the watermark into the future, and sound records would be dropped as late.
-    """
-    published_at, received_at = F.col("published_at"), F.col("received_at")
-    timely = records.where(
-        F.col(KEY).isNotNull() & ~lags_by_more_than(received_at, published_at, max_delay)
-    ).withColumn("event_time", published_at.cast("timestamp"))
-    lateness = f"{(max_delay + _CLOCK_MARGIN).total_seconds():.0f} seconds"
-    sound = timely.where(published_at <= received_at).withWatermark("event_time", lateness)
-    return sound.unionByName(timely.where(published_at > received_at))
