@@ -22,8 +22,9 @@ _SCIENTIFIC = _DECIMAL + "(?:[eE][+-]?[0-9]+)?"
 
 
 def _is_wholly(text: Column, pattern: str) -> Column:
-    # \z and not $, which would also accept a trailing line break.
-    return text.rlike(rf"\A{pattern}\z")
+    # Whatever can start a number sorts before the colon, which spares other text the pattern.
+    # It ends in \z and not $, which would also accept a trailing line break.
+    return (text < ":") & text.rlike(rf"\A{pattern}\z")
 
 
 def _integer_part(number: Column, data_type: DataType | str) -> Column:

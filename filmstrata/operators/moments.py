@@ -43,26 +43,22 @@ def join_moments(
     """The moments table of an inner join, grouped by columns of ``left``.
 
     The pairs of rows are never formed, so the work stays linear even if one key is frequent on
-    both sides. A key's right rows that lack the same columns are replaced by their means, and the
-    scatter around those means is added back, by the law of total covariance.
+    both sides. The right rows are condensed per key before the join, and after it once more per
+    combination of left values.
     """
+    left_columns = [name for name in _columns_of(pairs) if name not in right.columns]
     columns = [name for name in _columns_of(pairs) if name in right.columns]
     scatter = {pair: f"_scatter_{number}" for number, pair in enumerate(all_pairs(columns))}
 
-    def varies(name: str) -> Column:
-        return F.min(name) < F.max(name)
-
-    means = [F.when(varies(n), F.avg(n)).otherwise(F.min(n)).alias(n) for n in columns]
-    covariances = [
-        F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0).alias(name)
-        for (x, y), name in scatter.items()
-    ]
-    condensed = (
-        right.select(key, *[finite(F.col(name)).alias(name) for name in columns])
-        .groupBy(key, *map(F.isnull, columns))
-        .agg(F.count("*").alias(COPIES), *means, *covariances)
+    single_rows = right.select(
+        key,
+        F.lit(1).alias(COPIES),
+        *[finite(F.col(name)).alias(name) for name in columns],
+        *[F.lit(0.0).alias(name) for name in scatter.values()],
     )
-    return _moments(left.join(condensed, key), pairs, by, COPIES, scatter).drop("min_x", "max_x")
+    joined = left.join(_condense(single_rows, [key], columns, scatter), key)
+    cells = _condense(joined, [*by, *left_columns], columns, scatter)
+    return _moments(cells, pairs, by, COPIES, scatter).drop("min_x", "max_x")
 
 
 def describe_numbers(
@@ -85,6 +81,30 @@ def _columns_of(pairs: Sequence[Pair]) -> list[str]:
     return list(dict.fromkeys(name for pair in pairs for name in pair))
 
 
+def _condense(
+    counted: DataFrame, keys: Sequence[str], columns: Sequence[str], scatter: Mapping[Pair, str]
+) -> DataFrame:
+    """Replace the rows that agree in keys, weight and missing columns by their means.
+
+    Their covariances around those means go into the ``scatter`` columns, from which the law of
+    total covariance adds them back.
+    """
+
+    def varies(name: str) -> Column:
+        return F.min(name) < F.max(name)
+
+    means = [F.when(varies(n), F.avg(n)).otherwise(F.min(n)).alias(n) for n in columns]
+    covariances = [
+        (F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0) + F.avg(name)).alias(name)
+        for (x, y), name in scatter.items()
+    ]
+    return (
+        counted.groupBy(*keys, F.col(COPIES).alias("_weight"), *map(F.isnull, columns))
+        .agg(F.sum(COPIES).alias(COPIES), *means, *covariances)
+        .select(*keys, COPIES, *columns, *scatter.values())
+    )
+
+
 def _moments(
     df: DataFrame,
     pairs: Sequence[Pair],

@@ -35,8 +35,12 @@ def profile_columns(df: DataFrame, *measures: Measure) -> DataFrame:
         named = [value.alias(stat) for stat, value in stats.items()]
         return F.struct(F.lit(name).alias("column_name"), *named)
 
+    # Parsed ahead of the aggregate, in generated code. Spark drops those that no measure uses.
+    numbers = {
+        _as_number(name): finite(from_scientific(F.col(name).cast("string"))) for name in df.columns
+    }
     entries = F.array(*[entry(name) for name in df.columns])
-    return df.agg(entries.alias("entries")).select(F.inline("entries"))
+    return df.withColumns(numbers).agg(entries.alias("entries")).select(F.inline("entries"))
 
 
 def null_count(name: str) -> dict[str, Column]:
@@ -46,8 +50,7 @@ def null_count(name: str) -> dict[str, Column]:
 
 def text_summary(name: str) -> dict[str, Column]:
     """Measure for raw text: count and extremes of the values, mean and deviation of the numbers."""
-    text = non_empty(F.col(name))
-    number = finite(from_scientific(F.col(name)))
+    text, number = non_empty(F.col(name)), F.col(_as_number(name))
     return {
         "value_count": F.count(text),
         "mean": F.avg(number),
@@ -122,3 +125,7 @@ def list_lengths(raw: DataFrame, column: str) -> DataFrame:
         F.max("list_length").alias("max_length"),
     )
     return gathered.select(F.inline("lengths"), "max_length")
+
+
+def _as_number(name: str) -> str:
+    return f"_number_{name}"

@@ -1,8 +1,8 @@
-"""Check rows against named rules, and find the keys that fail to identify a row."""
+"""Check rows against named rules, and compare the rows that share a key."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,24 +37,58 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
 
     Whole rows are compared only for the keys that repeat at all.
     """
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
-
-    differing = [F.when(varies(name), name) for name in df.columns if name != key]
+    differing = _varying([name for name in df.columns if name != key], F.lit(True))
     return (
         count_copies(attach(df, repeated_keys(df, key), [key], "left_semi"))
         .groupBy(key)
         .agg(
             F.sum(COPIES).alias("row_count"),
             F.count("*").alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
+            differing.alias("differing_columns"),
         )
         .where(F.col("versions") > 1)
     )
 
 
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys, null included, whose rows differ between two states of a table.
+
+    ``change`` is ``added``, ``removed`` or ``changed``. For the last, ``changed_columns`` names the
+    columns in which the rows that came or went disagree, and is empty if only copies did.
+    """
+    sides = before.withColumn("_old", F.lit(True)).unionByName(
+        after.withColumn("_old", F.lit(False))
+    )
+    versions = sides.groupBy(*before.columns).agg(
+        F.count_if("_old").alias("_before"), F.count_if(~F.col("_old")).alias("_after")
+    )
+    came_or_went = F.col("_before") != F.col("_after")
+    rows_before, rows_after = F.sum("_before"), F.sum("_after")
+    change = F.when(rows_before == 0, "added").when(rows_after == 0, "removed")
+    columns = _varying([name for name in before.columns if name != key], came_or_went)
+    return (
+        versions.groupBy(key)
+        .agg(
+            change.when(F.bool_or(came_or_went), "changed").alias("change"),
+            rows_before.alias("rows_before"),
+            rows_after.alias("rows_after"),
+            F.when(change.isNull(), columns).alias("changed_columns"),
+        )
+        .where(F.isnotnull("change"))
+    )
+
+
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """Names of the conditions that are true for a row, joined by commas; null if none is."""
     return non_empty(F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()]))
+
+
+def _varying(columns: Sequence[str], among: Column) -> Column:
+    """Aggregate: the columns with several values among some rows, joined by commas. Null counts."""
+
+    def varies(name: str) -> Column:
+        value = F.when(among, F.col(name))
+        partly_null = F.count(value).between(1, F.count_if(among) - 1)
+        return partly_null | (F.min(value) != F.max(value))
+
+    return F.concat_ws(",", *[F.when(varies(name), name) for name in columns])

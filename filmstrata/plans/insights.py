@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import distinct_entries
 from filmstrata.functions.numeric import floor_to_multiple, total
+from filmstrata.functions.text import loose_spelling
 from filmstrata.operators.components import connected_components, link_by_traits
 from filmstrata.operators.counting import co_occurrence
 from filmstrata.operators.dedup import last_per_key
@@ -16,6 +15,7 @@ from filmstrata.operators.joins import attach
 from filmstrata.operators.ranking import top_per_group
 from filmstrata.plans.joined import scored
 from filmstrata.schemas import GENRE_PREFIX, KEY
+from filmstrata.sources.scratch import materialize
 
 
 def genre_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -87,6 +87,30 @@ def best_per_genre(
     return top.select("genre_1", "place", KEY, "primarytitle", "averagerating", "numvotes")
 
 
+def weighted_chart(
+    titles: DataFrame, ratings: DataFrame, places: int = 50, prior_votes: int = 1000
+) -> DataFrame:
+    """The best titles of each type by a score that few votes cannot carry to the top.
+
+    A title's most voted score is averaged with ``prior_votes`` imagined votes for the mean score of
+    its type. Unlike a threshold on the votes, this lets every rated title compete.
+    """
+    voted = scored(ratings).where(F.col("numvotes") > 0)
+    most_voted = last_per_key(voted, [KEY], ["numvotes", "averagerating"])
+    named = titles.groupBy(KEY, "titletype").agg(F.min("primarytitle").alias("primarytitle"))
+    rated = materialize(named.join(most_voted, KEY))
+    type_means = rated.groupBy("titletype").agg(F.avg("averagerating").alias("type_mean"))
+
+    points = F.col("averagerating") * F.col("numvotes") + F.col("type_mean") * prior_votes
+    weighted = attach(rated, type_means, ["titletype"]).withColumn(
+        "weighted_rating", points / (F.col("numvotes") + float(prior_votes))
+    )
+    top = top_per_group(weighted, ["titletype"], [F.desc("weighted_rating"), F.asc(KEY)], places)
+    return top.select(
+        "titletype", "place", KEY, "primarytitle", "averagerating", "numvotes", "weighted_rating"
+    )
+
+
 def genre_affinity(titles: DataFrame) -> DataFrame:
     """Genres that share titles, and how much more often than chance. A title is a distinct key."""
     listed = titles.select(KEY, F.explode(_genres(titles)).alias("genre")).dropna()
@@ -104,11 +128,10 @@ def same_works(titles: DataFrame) -> DataFrame:
     named = (
         titles.dropna(subset=[KEY, *kind])
         .select(KEY, *kind, F.explode(names).alias("name"))
-        .withColumn("name", F.trim("name"))
-        .where(F.col("name") != "")
-        .withColumn("name", F.translate("name", ascii_uppercase, ascii_lowercase))
+        .where(F.trim("name") != "")
+        .withColumn("name", loose_spelling(F.col("name")))
     )
-    groups = connected_components(link_by_traits(named, KEY, [*kind, "name"]))
+    groups = connected_components(link_by_traits(named, KEY, ["name", *kind]))
     return groups.withColumnRenamed("node", KEY)
 
 

@@ -28,6 +28,7 @@ from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import KEY, RATING_FEED, TITLE_FEED
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
+from filmstrata.sources.scratch import materialize
 
 # The columns of a feed that are stored with each merged row.
 _TITLE_ORIGIN = [TITLE_FEED[name] for name in ("published_at", "change_id", "withdrawn")]
@@ -109,8 +110,9 @@ class IncrementalGold:
         months = sorted({*backlog["titles"], *backlog["ratings"]})
         for month in months:
             due = {name: changes[month] for name, changes in backlog.items() if month in changes}
-            run_together(spark, {name: partial(merge[name], rows) for name, rows in due.items()})
-            self._join_again(union_all(rows.select(KEY) for rows in due.values()))
+            steps = {name: partial(merge[name], rows) for name, rows in due.items()}
+            steps["keys"] = partial(materialize, union_all(due.values()).select(KEY).distinct())
+            self._join_again(run_together(spark, steps)["keys"])
         return months
 
     def _join_again(self, keys: DataFrame) -> None:

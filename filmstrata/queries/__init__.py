@@ -3,5 +3,39 @@
 ``data_dir`` holds the input tables of :mod:`filmstrata.sources.tables`. A query that runs a job
 writes into a new scratch folder and returns what the job stored there.
 
-Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL, for the tests.
+Beside a module, a ``*_sql`` module states the same results in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "layer_jobs",
+    "ingest",
+    "profiling",
+    "charts",
+    "catalog",
+    "incremental",
+    "streams",
+    "monitoring",
+    "estimates",
+    "learning",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query, topic by topic: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -45,6 +45,11 @@ def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.best_per_genre(*read_catalog(spark, data_dir), places=10, min_votes=100)
 
 
+def weighted_rating_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best titles of each type, a score with few votes being drawn towards the mean."""
+    return insights.weighted_chart(*read_catalog(spark, data_dir), places=50, prior_votes=1000)
+
+
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres are listed together, and how much more often than chance."""
     return insights.genre_affinity(read_table(spark, data_dir, "catalog_titles"))

@@ -1,12 +1,9 @@
 """What the catalog queries return, in DuckDB's SQL."""
 
-from string import ascii_lowercase, ascii_uppercase
+from filmstrata.queries.sql_fragments import CATALOG_COLUMNS, GOLD, loose
 
-from filmstrata.queries.sql_fragments import GOLD, TITLE_INTEGERS, TITLE_TEXTS
-
-_TITLE_COLUMNS = [*TITLE_TEXTS, *TITLE_INTEGERS, "genre_1", "genre_2", "genre_3"]
-_TABLE_ORDER = ", ".join(f"{name} NULLS LAST" for name in _TITLE_COLUMNS)
-_NULL_COUNT = " + ".join(f"({name} IS NULL)::INTEGER" for name in _TITLE_COLUMNS)
+_TABLE_ORDER = ", ".join(f"{name} NULLS LAST" for name in CATALOG_COLUMNS)
+_NULL_COUNT = " + ".join(f"({name} IS NULL)::INTEGER" for name in CATALOG_COLUMNS)
 _EACH_GENRE = "unnest(list_distinct([genre_1, genre_2, genre_3]))"
 
 PREVIEW_TITLES = f"""
@@ -72,6 +69,23 @@ SELECT genre_1,
 FROM best QUALIFY place <= 10
 """
 
+WEIGHTED_RATING_CHART = f"""
+WITH rated AS (
+    SELECT * FROM {GOLD} WHERE numvotes > 0 AND isfinite(averagerating)
+    QUALIFY row_number() OVER (PARTITION BY titletype, tconst
+        ORDER BY numvotes DESC, averagerating DESC, primarytitle NULLS LAST) = 1
+), weighted AS (
+    SELECT *, (averagerating * numvotes + avg(averagerating) OVER (PARTITION BY titletype) * 1000)
+              / (numvotes::DOUBLE + 1000) AS weighted_rating
+    FROM rated
+)
+SELECT titletype,
+       (row_number() OVER (PARTITION BY titletype
+           ORDER BY weighted_rating DESC, tconst))::INTEGER AS place,
+       tconst, primarytitle, averagerating, numvotes, weighted_rating
+FROM weighted QUALIFY place <= 50
+"""
+
 GENRE_PAIRS = f"""
 WITH listed AS (
     SELECT tconst, genre, count(*) OVER (PARTITION BY genre) AS titles
@@ -88,8 +102,7 @@ GROUP BY a.genre, b.genre, a.titles, b.titles
 SAME_WORK_GROUPS = f"""
 WITH RECURSIVE named AS (
     SELECT DISTINCT tconst, titletype, startyear,
-           translate(trim(unnest([primarytitle, originaltitle]), ' '),
-                     '{ascii_uppercase}', '{ascii_lowercase}') AS name
+           {loose("unnest([primarytitle, originaltitle])")} AS name
     FROM catalog_titles
 ), links AS (
     SELECT DISTINCT a.tconst AS a, b.tconst AS b

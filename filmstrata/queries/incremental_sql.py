@@ -3,6 +3,7 @@
 from filmstrata.queries.sql_fragments import (
     CLEAN_RATING_FEED,
     CLEAN_TITLE_FEED,
+    DELIVERY_MONTH,
     GOLD,
     NEWEST_RATINGS,
     THREE_GENRES,
@@ -45,8 +46,7 @@ SELECT change_id, delivery_month,
        coalesce(max(len(entries)) OVER (PARTITION BY delivery_month), 0)::INTEGER AS delivery_width,
        entries[1] AS genre_1, entries[2] AS genre_2, entries[3] AS genre_3,
        entries[4] AS genre_4, entries[5] AS genre_5
-FROM (SELECT change_id, date_trunc('month', received_at)::DATE AS delivery_month,
-             string_split({text("genres")}, ',') AS entries
+FROM (SELECT change_id, {DELIVERY_MONTH}, string_split({text("genres")}, ',') AS entries
       FROM title_feed)
 """
 

@@ -28,6 +28,16 @@ def infer_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: infer(raw) for name, raw in read_tables(spark, data_dir, *_BRONZE).items()})
 
 
+def silver_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the silver tables with its place, its type and its number of nulls."""
+    return stack(
+        {
+            name: profile.profile_columns(df, profile.declared_layout(df.schema), profile.null_count)
+            for name, df in read_tables(spark, data_dir, *_CATALOG).items()
+        }
+    )
+
+
 def describe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, minimum and maximum of every raw column."""
     tables = read_tables(spark, data_dir, *_BRONZE)

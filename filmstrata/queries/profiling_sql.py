@@ -1,6 +1,7 @@
 """What the profiling queries return, in DuckDB's SQL."""
 
 from filmstrata.queries.sql_fragments import (
+    CATALOG_COLUMNS,
     CLEAN_RATING,
     CLEAN_TITLE,
     GOLD,
@@ -22,7 +23,7 @@ _BRONZE_COLUMNS = [
 ]
 _CLEANED = {"bronze_titles": CLEAN_TITLE, "bronze_ratings": CLEAN_RATING}
 _CATALOG_FIELDS = {
-    "catalog_titles": [*RAW_COLUMNS["titles"][1:-1], "genre_1", "genre_2", "genre_3"],
+    "catalog_titles": CATALOG_COLUMNS[1:],
     "catalog_ratings": RAW_COLUMNS["ratings"][1:],
 }
 _NUMERIC_FIELDS = {
@@ -57,6 +58,16 @@ INFER_BRONZE_SCHEMA = union_all(
     for table, name, place in _BRONZE_COLUMNS
 )
 
+SILVER_SCHEMA_REPORT = union_all(
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {place} AS column_no,
+               CASE typeof(min({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                    WHEN 'DOUBLE' THEN 'double' END AS data_type,
+               count(*) AS total_rows, count(*) - count({name}) AS null_count
+        FROM {table}"""
+    for table, names in _CATALOG_FIELDS.items()
+    for place, name in enumerate(["tconst", *names], start=1)
+)
+
 DESCRIBE_BRONZE = union_all(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(raw) AS value_count,
                avg(number) FILTER (isfinite(number)) AS mean,

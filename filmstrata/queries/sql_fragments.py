@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
+
 NUMBER = "[+-]?[0-9]+([.][0-9]*)?"
 SCIENTIFIC = NUMBER + "([eE][+-]?[0-9]+)?"
 
@@ -11,6 +14,7 @@ RAW_COLUMNS = {
     "titles": [*TITLE_TEXTS, *TITLE_INTEGERS, "genres"],
     "ratings": ["tconst", "averagerating", "numvotes"],
 }
+CATALOG_COLUMNS = [*TITLE_TEXTS, *TITLE_INTEGERS, "genre_1", "genre_2", "genre_3"]
 MEASURES = ["averagerating", "numvotes", "startyear", "endyear", "runtimeminutes", "isadult"]
 
 
@@ -29,7 +33,12 @@ def double(column: str, pattern: str = NUMBER) -> str:
     return f"try_cast(regexp_extract({column}, '^ *({pattern}) *$', 1) AS DOUBLE)"
 
 
-def union_all(statements) -> str:
+def loose(column: str) -> str:
+    """A text without outer spaces and with A-Z in lower case."""
+    return f"translate(trim({column}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def union_all(statements: Iterable[str]) -> str:
     """The rows of several statements."""
     return "\nUNION ALL BY NAME\n".join(f"({statement})" for statement in statements)
 
@@ -48,7 +57,10 @@ THREE_GENRES = ", ".join(f"string_split(genres, ',')[{i}] AS genre_{i}" for i in
 CLEAN_TITLE_FEED = (
     f"(SELECT change_id, received_at, published_at, withdrawn, {CLEAN_TITLE} FROM title_feed)"
 )
-CLEAN_RATING_FEED = f"(SELECT update_id, received_at, published_at, {CLEAN_RATING} FROM rating_feed)"
+CLEAN_RATING_FEED = (
+    f"(SELECT update_id, received_at, published_at, {CLEAN_RATING} FROM rating_feed)"
+)
+DELIVERY_MONTH = "date_trunc('month', received_at)::DATE AS delivery_month"
 
 NEWEST_RATINGS = f"""(
     SELECT tconst, averagerating, numvotes, published_at, update_id,

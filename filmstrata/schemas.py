@@ -62,6 +62,9 @@ GOLD = StructType(CATALOG_TITLES.fields + RATINGS.fields[1:])
 # The numeric columns of gold, in the order of the correlation heatmap.
 MEASURES = ["averagerating", "numvotes", "startyear", "endyear", "runtimeminutes", "isadult"]
 
+# The ends of the scale that scores are given on.
+SCORE_SCALE = (0.0, 10.0)
+
 LINES = StructType(
     _fields(line_id=_LONG, file_name=_TEXT, dataset=_TEXT, line_no=_LONG, raw_line=_TEXT)
 )

@@ -7,6 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that are fixed when the session starts.
+_START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the source line of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Joins rely on adaptive execution to split the partition of a hot key, even where the next step
 # then needs a shuffle of its own.
 SKEW_DEFAULTS = {
@@ -22,7 +29,7 @@ def get_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a named session. ``settings`` takes anything else, such as connector jars."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -12,6 +12,9 @@ from filmstrata.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks read what few have written.
+_WRITE_OPTIONS = {"parquet.block.size": 8 * 2**20}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -33,15 +36,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), "filmstrata")
 
 
+def write_scratch(df: DataFrame, folders_by: str | None = None) -> str:
+    """Write a frame as Parquet to a new place in the shared folder, and return that place."""
+    path = filesystem.join(scratch_folder(df.sparkSession), "rows")
+    df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
+    return path
+
+
 def materialize(df: DataFrame, folders_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it to the shared folder.
 
     Unlike a checkpoint, the Parquet copy can be pruned by column and has a true size, on which
     Spark decides whether a later join may broadcast it.
     """
-    path = filesystem.join(scratch_folder(df.sparkSession), "rows")
-    df.write.parquet(path, partitionBy=folders_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df, folders_by))
 
 
 def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:

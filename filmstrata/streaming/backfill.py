@@ -13,7 +13,7 @@ from filmstrata.concurrency import run_together
 from filmstrata.functions.periods import epoch_seconds
 from filmstrata.operators.reshape import union_all
 from filmstrata.sources import filesystem
-from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.scratch import scratch_folder, write_scratch
 from filmstrata.streaming.io import StreamRun, read_inbox
 
 
@@ -32,11 +32,14 @@ def backfill(
     place = partial(filesystem.join, scratch_folder(spark))
     period = _arrival_period(history, batches)
 
-    def cut_up(name: str) -> None:
-        history[name].withColumn("period", period).write.parquet(place(name), partitionBy="period")
+    def cut_up(name: str) -> str:
+        return write_scratch(history[name].withColumn("period", period), folders_by="period")
+
+    staged = run_together(spark, {name: partial(cut_up, name) for name in history})
 
     def hand_in(name: str, number: int) -> DataFrame:
-        waiting, arrived = place(name, f"period={number}"), place("inbox", name, str(number))
+        waiting = filesystem.join(staged[name], f"period={number}")
+        arrived = place("inbox", name, str(number))
         if filesystem.exists(spark, waiting):
             filesystem.move_folder(spark, waiting, arrived)
         else:
@@ -44,7 +47,6 @@ def backfill(
             history[name].limit(0).write.parquet(arrived)
         return read_inbox(spark, place("inbox", name), history[name].schema)
 
-    run_together(spark, {name: partial(cut_up, name) for name in history})
     for number in range(batches):
         streams = {name: hand_in(name, number) for name in history}
         job(StreamRun(place("checkpoint")), output, **streams).awaitTermination()

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.operators.histogram import equal_edges, histogram
-from filmstrata.schemas import KEY
+from filmstrata.schemas import KEY, SCORE_SCALE
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.streaming import transforms
 from filmstrata.streaming.io import StreamRun
 from filmstrata.streaming.pairing import RatingPairs
 
-# The live histogram covers the whole rating scale, so its bins do not move as records arrive.
-SCALE = (0.0, 10.0)
-
 
 def silver_titles(run: StreamRun, output: str, title_feed: DataFrame) -> StreamingQuery:
     """Append each distinct cleaned title to a Parquet table."""
@@ -53,18 +50,19 @@ def feed_quality(run: StreamRun, output: str, rating_feed: DataFrame) -> Streami
 def live_histogram(run: StreamRun, output: str, rating_feed: DataFrame) -> StreamingQuery:
     """Keep each title's current score, and the titles per bin for :func:`read_live_histogram`.
 
-    Spark cannot feed the updates of one streaming aggregate into another. So the bins are counted
-    again from the narrow score table after each batch, which no repeated batch can distort.
+    The bins cover the whole scale, so they do not move as records arrive. Spark cannot feed the
+    updates of one streaming aggregate into another, so they are counted again from the narrow
+    score table after each batch, which no repeated batch can distort.
     """
     spark = rating_feed.sparkSession
     scores = KeyedTable(spark, filesystem.join(output, "scores"), KEY)
 
     def count_bins() -> None:
-        bins = histogram(scores.read(), "averagerating", equal_edges(*SCALE))
+        bins = histogram(scores.read(), "averagerating", equal_edges(*SCORE_SCALE))
         title_count = F.col("row_count").alias("title_count")
         _bin_table(spark, output).overwrite(bins.select("bin_no", "bin_start", title_count))
 
-    return run.upsert(transforms.latest_scores(rating_feed, *SCALE), scores, then=count_bins)
+    return run.upsert(transforms.latest_scores(rating_feed, *SCORE_SCALE), scores, then=count_bins)
 
 
 def read_live_histogram(spark: SparkSession, output: str) -> DataFrame:
