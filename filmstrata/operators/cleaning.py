@@ -13,7 +13,8 @@ from filmstrata.operators.reshape import compute_once
 def cleaned_column(df: DataFrame, field: StructField, marker: str = UNKNOWN) -> Column:
     """The column named by ``field`` with its declared type. One that is not text is only cast."""
     column = F.col(field.name)
-    if isinstance(df.schema[field.name].dataType, StringType):
+    (found,) = df.select(column).schema
+    if isinstance(found.dataType, StringType):
         return parse(column, field.dataType, marker)
     return column.try_cast(field.dataType)
 

@@ -62,8 +62,8 @@ def run(
     """Store the raw ``titles`` and ``ratings`` as silver, and build all else from that silver.
 
     ``run_id`` names the input, for example by the date of the dump. A run that is started again
-    under the same id keeps the silver and gold tables it had finished. Tables that are incomplete
-    or come from another run are rebuilt, and without an id all are.
+    under the same id keeps the silver tables it had finished, and the gold made from them. Tables
+    that are incomplete or come from another run are rebuilt, and without an id all are.
     """
     once = partial(_store_once, spark, run_id)
 
@@ -76,7 +76,8 @@ def run(
     silver = {table: targets.silver.read(spark, table) for table in DATASETS}
     titles, ratings = silver["titles"], silver["ratings"]
     gold_step = partial(store_gold, titles, ratings, targets.gold)
-    steps = {"gold": partial(once, targets.gold, GOLD_TABLE, gold_step)}
+    same_silver = all(report.get("reused") for report in silver_reports.values())
+    steps = {"gold": partial(once, targets.gold, GOLD_TABLE, gold_step, may_reuse=same_silver)}
     if targets.figures:
         steps["figure_rows"] = partial(store_figures, titles, ratings, targets.figures)
     if targets.documents:
@@ -102,11 +103,16 @@ def audit_layers(
 
 
 def _store_once(
-    spark: SparkSession, run_id: str | None, layer: Layer, table: str, store: Callable[[], Report]
+    spark: SparkSession,
+    run_id: str | None,
+    layer: Layer,
+    table: str,
+    store: Callable[[], Report],
+    may_reuse: bool = True,
 ) -> Report:
     if run_id is None:
         return store()
-    if layer.finished_by(spark, table) == run_id:
+    if may_reuse and layer.finished_by(spark, table) == run_id:
         return {**layer.report(spark, table), "reused": True}
     report = store()
     layer.mark_finished(spark, table, run_id)

@@ -3,31 +3,48 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from filmstrata.concurrency import run_together
 from filmstrata.session import get_session
-from tests.made_up_tables import odd_rows, write_tables
+from tests.made_up_tables import arrow_table, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # Small jobs end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("filmstrata-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a small frame from a schema and rows; with one column, bare values will do."""
+
+    def build(schema: StructType | str, rows: Iterable) -> DataFrame:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        return spark.createDataFrame(arrow_table(schema, tuples), schema)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at scales 0.001, 0.01 and 0.1."""
@@ -47,3 +64,23 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def on_all_data(
+    spark: SparkSession, sample_dir: str, odd_dir: str, empty_dir: str
+) -> Callable[[Callable[[str], None]], None]:
+    """Runs a check on the sample, odd and empty tables, side by side."""
+
+    def check_one(check: Callable[[str], None], data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"over the tables in {data_dir}")
+            raise
+
+    def check_all(check: Callable[[str], None]) -> None:
+        folders = (sample_dir, odd_dir, empty_dir)
+        run_together(spark, {folder: partial(check_one, check, folder) for folder in folders})
+
+    return check_all

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filmstrata.sources.tables import TABLE_SCHEMAS
 
@@ -40,12 +41,16 @@ DELAYS = [
 ]
 
 
+def arrow_table(schema: StructType, rows: Sequence[tuple]) -> pa.Table:
+    """The rows as an Arrow table with the types of a Spark schema."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     """Write every input table, empty unless ``rows`` has some for it. Returns the folder."""
     for name, schema in TABLE_SCHEMAS.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -92,7 +97,7 @@ def odd_rows(seed: int = 0, size: int = 240) -> dict[str, list[tuple]]:
         # Whole days apart, so that ties and pairs exactly one week apart occur.
         start = datetime(2025, 1, 20, 2, 30)
         published = [start + timedelta(days=pick.randrange(60)) for _ in range(size)]
-        records = [(time + pick.choice(DELAYS), usually(time, [None]), *make()) for time in published]
+        records = [(at + pick.choice(DELAYS), usually(at, [None]), *make()) for at in published]
         records += [(arrival + pick.choice(DELAYS), *rest) for arrival, *rest in records[:20]]
         return list(zip(pick.sample(range(10**6), len(records)), *zip(*records)))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources.tables import TABLE_SCHEMAS
@@ -31,6 +33,17 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(sql: str, data_dir: str) -> pd.DataFrame:
+    """What DuckDB gives for a statement over the input tables."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """The data files below a folder, with the times they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for the statement."""
     with duckdb_over(data_dir) as connection:

@@ -3,37 +3,21 @@
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
-from collections.abc import Iterator
-from functools import partial
+from importlib.util import find_spec
 
 import pytest
 
 from filmstrata import queries
-from filmstrata.concurrency import run_together
 from tests.support import assert_matches_sql
 
+# The queries of every topic that has a module of statements beside it.
+STATED = {
+    name: query for name, query in queries.by_name().items() if find_spec(f"{query.__module__}_sql")
+}
 
-def stated_queries() -> Iterator:
-    """Each query whose name, in capitals, is a statement in the ``*_sql`` module beside its own."""
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if not module.name.endswith("_sql"):
-            continue
-        statements = vars(importlib.import_module(module.name))
-        functions = importlib.import_module(module.name.removesuffix("_sql"))
-        for name, query in inspect.getmembers(functions, inspect.isfunction):
-            if query.__module__ == functions.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
 
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, query, sql):
-    def check(data_dir: str) -> None:
-        try:
-            assert_matches_sql(query(spark, data_dir), sql, data_dir)
-        except Exception as error:
-            error.add_note(f"over the tables in {data_dir}")
-            raise
-
-    run_together(spark, {name: partial(check, name) for name in (sample_dir, odd_dir, empty_dir)})
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, on_all_data, name):
+    query = STATED[name]
+    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    on_all_data(lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir))
