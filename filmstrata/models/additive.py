@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizer
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.constants import constant
-from filmstrata.functions.numeric import row_weight
-from filmstrata.models.features import Traits, level, terms
+from filmstrata.models.features import level, terms
 from filmstrata.sources.scratch import materialize
 
 # The size of the model, which every task holds. Rarer levels than these have no effect.
@@ -35,18 +34,16 @@ class AdditiveModel:
     effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Traits, weight: str | None = None) -> AdditiveModel:
-        """Learn ``label`` from the traits.
+    def fit(cls, rows: DataFrame, traits: Sequence[str]) -> AdditiveModel:
+        """Learn ``label`` from the named columns.
 
-        Rows with equal traits first collapse to their mean label and total weight. That leaves the
+        Rows with equal traits first collapse to their mean label and their count. That leaves the
         least-squares solution as it is, and the large table is read only once.
         """
-        weights = F.sum(row_weight(weight))
-        mean_label = F.sum(F.col("label") * row_weight(weight)) / weights
         cells = materialize(
-            rows.groupBy(*[trait.alias(name) for name, trait in traits.items()])
-            .agg(mean_label.alias("label"), weights.alias("rows"))
-            .select(terms({name: F.col(name) for name in traits}).alias("terms"), "label", "rows")
+            rows.groupBy(*traits)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+            .select(terms(traits).alias("terms"), "label", "rows")
         )
         count, label_sum, varies = cells.agg(
             F.sum("rows"), F.sum(F.col("label") * F.col("rows")), F.min("label") < F.max("label")
@@ -67,10 +64,10 @@ class AdditiveModel:
             effects[name][value] = float(effect)
         return cls(mean, regression.intercept, dict(effects))
 
-    def prediction(self, traits: Traits) -> Column:
+    def prediction(self) -> Column:
         """The model as a plain column expression, so that applying it stays in generated code."""
         looked_up = [
-            F.coalesce(constant(by_level, "map<string,double>")[level(traits[name])], F.lit(0.0))
+            F.coalesce(constant(by_level, "map<string,double>")[level(name)], F.lit(0.0))
             for name, by_level in sorted(self.effects.items())
         ]
         return sum(looked_up, F.lit(self.intercept).cast("double"))

@@ -1,8 +1,8 @@
-"""Describe a title by traits: named categories, such as its type or its decade."""
+"""Describe a title by traits: columns of categories, such as its type or its decade."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.numeric import floor_to_multiple
 from filmstrata.schemas import CATALOG_GENRES
 
-Traits = Mapping[str, Column]
 
-
-def catalog_traits() -> Traits:
+def catalog_traits() -> dict[str, Column]:
     """Type, adult flag, genres and decade."""
     plain = {name: F.col(name) for name in ["titletype", "isadult", *CATALOG_GENRES]}
     return {**plain, "decade": floor_to_multiple(F.col("startyear"), 10)}
@@ -25,14 +23,14 @@ def runtime_band() -> Column:
     return F.when(minutes > 0, F.floor(F.log(minutes) * 4))
 
 
-def level(trait: Column) -> Column:
+def level(trait: str) -> Column:
     """A trait's value as text. Null gives empty text: being unknown says something too."""
-    return F.coalesce(trait.cast("string"), F.lit(""))
+    return F.coalesce(F.col(trait).cast("string"), F.lit(""))
 
 
-def terms(traits: Traits) -> Column:
+def terms(traits: Sequence[str]) -> Column:
     """Array of the traits as ``name=level``."""
-    return F.array(*[F.concat(F.lit(f"{name}="), level(trait)) for name, trait in traits.items()])
+    return F.array(*[F.concat(F.lit(f"{trait}="), level(trait)) for trait in traits])
 
 
 def name_words() -> Column:

@@ -30,7 +30,8 @@ def suggest_genres(titles: DataFrame, output: Layer) -> Report:
     Reports the accuracy over the held-out rows, beside that of always naming the commonest genre.
     """
     spark = titles.sparkSession
-    examples = titles.dropna(subset=[KEY]).withColumn("label", non_empty(F.col("genre_1")))
+    label, length = non_empty(F.col("genre_1")), F.concat_ws(" ", "titletype", runtime_band())
+    examples = titles.dropna(subset=[KEY]).withColumns({"label": label, "length": length})
     training = holdout.training_rows(examples)
 
     # The list ends with the commonest genre, so no rule that is less reliable can ever apply.
@@ -66,12 +67,8 @@ def suggest_genres(titles: DataFrame, output: Layer) -> Report:
 
 def _each_clue() -> Column:
     """Generator: each attribute of a title and each distinct word of its names, as ``clue``."""
-    attributes = {
-        "type": F.col("titletype"),
-        "adult": F.col("isadult"),
-        "length": F.concat_ws(" ", "titletype", runtime_band()),
-    }
-    return F.explode(F.array_union(terms(attributes), name_words())).alias("clue")
+    attributes = terms(["titletype", "isadult", "length"])
+    return F.explode(F.array_union(attributes, name_words())).alias("clue")
 
 
 def _rule() -> list[Column]:

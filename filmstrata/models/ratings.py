@@ -9,13 +9,16 @@ from filmstrata.functions.numeric import clamp, total
 from filmstrata.models import holdout
 from filmstrata.models.additive import AdditiveModel
 from filmstrata.models.features import catalog_traits, runtime_band
+from filmstrata.operators.dedup import last_per_key
 from filmstrata.plans.joined import scored
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
 from filmstrata.sources.scratch import materialize
 
 TABLE = "predicted_ratings"
-SCALE = (1.0, 10.0)
+
+# The lowest and the highest vote, between which every mean lies.
+_VOTE_RANGE = (1.0, 10.0)
 
 
 def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Report:
@@ -24,38 +27,44 @@ def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Re
     Reports the root mean squared error over the held-out gold rows, beside that of always
     predicting the mean of the training rows.
     """
-    spark, score = titles.sparkSession, F.col("averagerating")
-    keyed, traits = titles.dropna(subset=[KEY]), {**catalog_traits(), "length": runtime_band()}
-    scores = materialize(
-        scored(ratings)
-        .groupBy(KEY)
-        .agg(
-            F.avg(score).alias("label"),
-            F.var_pop(score).alias("scatter"),
-            F.count("*").alias("ratings"),
-        )
-    )
-    examples = keyed.join(scores, KEY)
-    model = AdditiveModel.fit(holdout.training_rows(examples), traits, weight="ratings")
+    traits = {**catalog_traits(), "length": runtime_band()}
+    examples = materialize(_examples(titles.withColumns(traits).select(KEY, *traits), ratings))
+    training = holdout.training_rows(examples)
+    model = AdditiveModel.fit(training, list(traits))
 
-    estimate = F.coalesce(F.avg(model.prediction(traits)), F.lit(sum(SCALE) / 2))
-    predictions = (
-        keyed.groupBy(KEY)
-        .agg(F.round(clamp(estimate, *SCALE), 4).alias("predicted_rating"))
-        .join(scores, KEY, "left")
-        .select(KEY, holdout.row_use(F.isnotnull("label"), "unrated"), "predicted_rating")
-        .dropna(subset=["row_use"])
+    estimate = clamp(F.coalesce(model.prediction(), F.lit(sum(_VOTE_RANGE) / 2)), *_VOTE_RANGE)
+    predicted = examples.select(
+        "*",
+        holdout.row_use(F.isnotnull("label"), "unrated"),
+        F.round(estimate, 4).alias("predicted_rating"),
     )
-    output.write(predictions, TABLE)
+    output.write(predicted.select(KEY, "row_use", "predicted_rating").dropna(subset="row_use"), TABLE)
+
+    def mean_over_gold(value: Column) -> Column:
+        return F.sum(F.col("gold_rows") * value) / F.sum("gold_rows")
 
     def error(guess: Column) -> Column:
-        squares = F.col("ratings") * ((guess - F.col("label")) ** 2 + F.col("scatter"))
-        return F.sqrt(F.sum(squares) / F.sum("ratings"))
+        return F.sqrt(mean_over_gold((guess - F.col("label")) ** 2 + F.col("scatter")))
 
-    results = holdout.held_out_results(examples, output.read(spark, TABLE, predictions.schema))
-    errors = results.agg(
-        total("ratings").alias("held_out_rows"),
+    usual = training.agg(mean_over_gold(F.col("label"))).scalar()
+    errors = predicted.where(F.col("row_use") == holdout.TEST).agg(
+        total("gold_rows").alias("held_out_rows"),
         error(F.col("predicted_rating")).alias("rmse"),
-        error(F.lit(model.mean)).alias("baseline_rmse"),
+        error(usual).alias("baseline_rmse"),
+    )
+    return output.publish_report(titles.sparkSession, TABLE, errors.first().asDict())
+
+
+def _examples(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per key, so that a much repeated title teaches the model no more than any other.
+
+    ``label`` and ``scatter`` are the mean and variance of the key's scores, if it has any.
+    """
+    score = F.col("averagerating")
+    summary = [F.avg(score).alias("label"), F.var_pop(score).alias("scatter")]
+    scores = scored(ratings).groupBy(KEY).agg(*summary, F.count("*").alias("rating_rows"))
+    return (
+        last_per_key(titles.dropna(subset=[KEY]), [KEY], order=[], count_as="title_rows")
+        .join(scores, KEY, "left")
+        .withColumn("gold_rows", F.col("title_rows") * F.col("rating_rows"))
     )
-    return output.publish_report(spark, TABLE, errors.first().asDict())

@@ -28,11 +28,12 @@ def estimate_runtimes(titles: DataFrame, output: Layer) -> Report:
     the median of the training rows. The medians come from sketches.
     """
     spark, minutes = titles.sparkSession, F.col("runtimeminutes")
-    examples = titles.dropna(subset=[KEY]).withColumn("label", F.when(minutes > 0, F.log(minutes)))
-    training, traits = holdout.training_rows(examples), catalog_traits()
-    model = AdditiveModel.fit(training, traits)
+    traits, label = catalog_traits(), F.when(minutes > 0, F.log(minutes))
+    examples = titles.dropna(subset=[KEY]).withColumns({**traits, "label": label})
+    training = holdout.training_rows(examples)
+    model = AdditiveModel.fit(training, list(traits))
 
-    estimate = F.coalesce(F.avg(model.prediction(traits)), F.lit(0.0))
+    estimate = F.coalesce(F.avg(model.prediction()), F.lit(0.0))
     predictions = (
         examples.groupBy(KEY)
         .agg(

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import run_together
 from filmstrata.operators.boxplot import boxplot
 from filmstrata.operators.correlation import correlation_matrix
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.histogram import equal_edges, histogram, measure_spread
 from filmstrata.operators.moments import all_pairs
-from filmstrata.operators.reshape import stack
+from filmstrata.operators.reshape import stack, union_all
 from filmstrata.plans.joined import gold_moments
 from filmstrata.schemas import MEASURES
 from filmstrata.sources.layers import Layer
+from filmstrata.sources.scratch import materialize
 
 FIGURE_TABLE = "figure_data"
 YEARS = ["startyear", "endyear"]
@@ -30,34 +34,54 @@ def figure_data(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     * ``correlation``: Pearson's r within gold; label and stat are the two columns.
     * ``boxplot``: the start and end years of all titles.
     """
-    if "genre_1" not in titles.columns:
-        titles = titles.withColumn("genre_1", F.lit(None).cast("string"))
-    # Three figures start from this aggregate, and Spark scans and shuffles it once for all.
-    facets = count_copies(titles, ["genre_1", "titletype", *YEARS])
-    boxes = boxplot(facets, YEARS, weight=COPIES).unpivot("column_name", _BOX_STATS, "stat", "value")
+    parts = {
+        "scores": partial(_score_figures, ratings),
+        "titles": partial(_title_figures, titles),
+        "gold": partial(_gold_figures, titles, ratings),
+    }
+    return union_all(run_together(titles.sparkSession, parts).values())
+
 
+def store_figures(titles: DataFrame, ratings: DataFrame, figures: Layer) -> int:
+    """Replace the stored figure data. Returns its number of rows."""
+    return figures.write(figure_data(titles, ratings), FIGURE_TABLE)
+
+
+def _score_figures(ratings: DataFrame) -> DataFrame:
     spread = measure_spread(ratings, "averagerating")
     bins = histogram(ratings, "averagerating", equal_edges(spread.low, spread.high))
     curve = density_curve(ratings, "averagerating", spread)
-    heatmap = correlation_matrix(gold_moments(titles, ratings, all_pairs(MEASURES)))
+    return _computed(
+        histogram=_cells(bins, "bin_no", F.lit("count"), "row_count"),
+        density=_cells(curve, "point_no", F.lit("density"), "density"),
+    )
+
+
+def _title_figures(titles: DataFrame) -> DataFrame:
+    if "genre_1" not in titles.columns:
+        titles = titles.withColumn("genre_1", F.lit(None).cast("string"))
+    # All three figures start from this aggregate, and Spark scans and shuffles it once for all.
+    facets = count_copies(titles, ["genre_1", "titletype", *YEARS])
+    boxes = boxplot(facets, YEARS, weight=COPIES)
+    box_stats = boxes.unpivot("column_name", _BOX_STATS, "stat", "value")
 
     def bars(column: str) -> DataFrame:
         return _cells(count_copies(facets, [column], COPIES), column, F.lit("count"), COPIES)
 
-    figures = {
-        "histogram": _cells(bins, "bin_no", F.lit("count"), "row_count"),
-        "density": _cells(curve, "point_no", F.lit("density"), "density"),
-        "genres": bars("genre_1"),
-        "types": bars("titletype"),
-        "correlation": _cells(heatmap, "column_x", F.col("column_y"), "r"),
-        "boxplot": _cells(boxes, "column_name", F.col("stat"), "value"),
-    }
-    return stack(figures, "figure")
+    return _computed(
+        genres=bars("genre_1"),
+        types=bars("titletype"),
+        boxplot=_cells(box_stats, "column_name", F.col("stat"), "value"),
+    )
 
 
-def store_figures(titles: DataFrame, ratings: DataFrame, figures: Layer) -> int:
-    """Replace the stored figure data. Returns its number of rows."""
-    return figures.write(figure_data(titles, ratings), FIGURE_TABLE)
+def _gold_figures(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    heatmap = correlation_matrix(gold_moments(titles, ratings, all_pairs(MEASURES)))
+    return _computed(correlation=_cells(heatmap, "column_x", F.col("column_y"), "r"))
+
+
+def _computed(**figures: DataFrame) -> DataFrame:
+    return materialize(stack(figures, "figure"))
 
 
 def _cells(df: DataFrame, label: str, stat: Column, amount: str) -> DataFrame:

@@ -12,6 +12,8 @@ _START_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the source line of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and iterations repeat their plans, and need more compiled classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Joins rely on adaptive execution to split the partition of a hot key, even where the next step
