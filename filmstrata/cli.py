@@ -11,6 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata import queries
+from filmstrata.functions.parsing import UNKNOWN
+from filmstrata.operators import profile
 from filmstrata.plans import full_run
 from filmstrata.plans.gold import run_gold_job
 from filmstrata.plans.merges import IncrementalGold
@@ -20,6 +22,7 @@ from filmstrata.session import get_session
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.layers import FORMATS, Layer, Report
 from filmstrata.sources.tables import TABLE_SCHEMAS
+from filmstrata.sources.tsv_files import TAB, read_tsv_inferred
 from filmstrata.streaming import jobs
 from filmstrata.streaming.io import StreamRun, read_inbox
 
@@ -44,6 +47,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(report, indent=2))
 
 
+def _explore(args: Namespace) -> Report:
+    """Infer the column types of any delimited files with a header, and count their nulls."""
+    df = read_tsv_inferred(_session(args), args.path, args.separator, args.unknown)
+    return profile.profile_report(df, profile.declared_layout(df.schema), profile.null_count)
+
+
 def _run(args: Namespace) -> Report:
     """From the raw files to silver, documents, figure data and gold."""
     targets = full_run.Targets.under(args.output)
@@ -93,7 +102,8 @@ def _stream(args: Namespace) -> None:
         return _layer(args).read(spark, name)
 
     inputs = {name: read_input(name) for name in _STREAMS[args.job]}
-    args.job(StreamRun(args.checkpoint, args.interval), args.output, **inputs).awaitTermination()
+    run = StreamRun(args.checkpoint, args.interval, args.partitions)
+    args.job(run, args.output, **inputs).awaitTermination()
 
 
 def _query(args: Namespace) -> Report | None:
@@ -129,11 +139,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
+    explore = command("explore", _explore)
+    explore.add_argument("path", help="file or folder")
+    explore.add_argument("--separator", default=TAB, help="text between fields (default: a tab)")
+    explore.add_argument("--unknown", default=UNKNOWN, help="text for null (default: %(default)s)")
+
     run = command("run", _run)
     _add_dump(run)
     run.add_argument("--output", required=True, help="folder for all layers")
     run.add_argument("--run-id", help="a rerun under the same id keeps its finished tables")
-    run.add_argument("--document-format", help="connector of a document store (default: JSON files)")
+    run.add_argument("--document-format", help="connector of a document store (default: JSON)")
     _add_settings(run, "--document-option", "option of that connector")
 
     silver = command("silver", _silver)
@@ -180,6 +195,7 @@ def _add_streams(parser: ArgumentParser) -> None:
         stream.add_argument("--checkpoint", required=True, help="folder to resume from")
         stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
         stream.add_argument("--batch-bytes", type=int, help="most bytes of a feed in one batch")
+        stream.add_argument("--partitions", type=int, help="state partitions of a new checkpoint")
 
 
 def _add_dump(parser: ArgumentParser) -> None:

@@ -37,8 +37,8 @@ def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Re
         "*",
         holdout.row_use(F.isnotnull("label"), "unrated"),
         F.round(estimate, 4).alias("predicted_rating"),
-    )
-    output.write(predicted.select(KEY, "row_use", "predicted_rating").dropna(subset="row_use"), TABLE)
+    ).dropna(subset=["row_use"])
+    output.write(predicted.select(KEY, "row_use", "predicted_rating"), TABLE)
 
     def mean_over_gold(value: Column) -> Column:
         return F.sum(F.col("gold_rows") * value) / F.sum("gold_rows")

@@ -27,7 +27,7 @@ def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges: ``group_key``, its component's least node, and ``group_size``.
+    """For each ``node``: ``group_key``, its component's least node, and ``group_size``.
 
     The graph is contracted until no edge is left. In a pass, every node takes the label of the
     first node in its neighbourhood, and edges within a label vanish. The first pass goes by the

@@ -44,7 +44,8 @@ def density_curve(
         centres = count_copies(values)
     else:
         cell = F.floor((F.col("value") - spread.low) / bandwidth * _CELLS_PER_BANDWIDTH)
-        centres = values.groupBy(cell).agg(F.avg("value").alias("value"), F.count("*").alias(COPIES))
+        cells = values.groupBy(cell)
+        centres = cells.agg(F.avg("value").alias("value"), F.count("*").alias(COPIES))
 
     x = spread.low + F.col("point_no") * ((spread.high - spread.low) / (points - 1))
     distance = (x - F.col("value")) / bandwidth

@@ -138,9 +138,3 @@ def unmatched_keys(
         .where(F.col("row_count") > 0)
         .select("table_name", key, "row_count")
     )
-
-
-def _hot_key_fanouts(df: DataFrame, key: str, rows_per_task: int) -> dict:
-    sizes = count_copies(df.where(F.col(key).isNotNull()), [key])
-    largest = sizes.where(F.col(COPIES) > rows_per_task).orderBy(F.desc(COPIES)).take(SALTED_KEYS)
-    return {row[key]: math.ceil(row[COPIES] / rows_per_task) for row in largest}

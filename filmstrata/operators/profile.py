@@ -43,6 +43,12 @@ def profile_columns(df: DataFrame, *measures: Measure) -> DataFrame:
     return df.withColumns(numbers).agg(entries.alias("entries")).select(F.inline("entries"))
 
 
+def profile_report(df: DataFrame, *measures: Measure) -> dict[str, dict]:
+    """Run :func:`profile_columns`, and return the statistics by column name."""
+    rows = [row.asDict() for row in profile_columns(df, *measures).collect()]
+    return {statistics.pop("column_name"): statistics for statistics in rows}
+
+
 def null_count(name: str) -> dict[str, Column]:
     """Measure for a column of any type: its rows and nulls."""
     return {"total_rows": F.count("*"), "null_count": F.count_if(F.isnull(name))}

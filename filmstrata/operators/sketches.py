@@ -33,7 +33,7 @@ def daily_key_sketches(df: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def distinct_keys_by_period(daily: DataFrame) -> DataFrame:
-    """From :func:`daily_key_sketches` alone: rows and distinct keys per day, per month and in all."""
+    """From :func:`daily_key_sketches` alone: rows and distinct keys per day, month and in all."""
     grain = (
         F.when(F.grouping("day") == 0, "day")
         .when(F.grouping("month") == 0, "month")

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from filmstrata import session
 from filmstrata.concurrency import run_together
 from filmstrata.operators.reshape import union_all
 from filmstrata.plans import feeds
 from filmstrata.plans.joined import gold_rows
 from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import KEY, RATING_FEED, TITLE_FEED
+from filmstrata.session import SKEW_DEFAULTS, configured, unless_set
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.scratch import materialize
@@ -118,8 +118,8 @@ class IncrementalGold:
     def _join_again(self, keys: DataFrame) -> None:
         titles = current_titles(self.titles, keys).drop("change_id")
         ratings = current_ratings(self.ratings, keys).drop("update_id")
-        # All these joins share one shuffle of each table, unless a hot key has to be split.
-        with session.defaults(self.gold.spark, session.SKEW_DEFAULTS):
+        # In a chain of joins on one key, Spark splits a hot key only if told that it is worth it.
+        with configured(keys.sparkSession, unless_set(keys.sparkSession, SKEW_DEFAULTS)):
             self.gold.replace(keys, gold_rows(titles, ratings))
 
 

@@ -18,7 +18,7 @@ from filmstrata.plans import feeds
 from filmstrata.plans.quarantine import judge_lines, verdict_counts
 from filmstrata.schemas import KEY, SCORE_SCALE
 
-_DELAY_POINTS = {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1.0}
+_DELAYS = {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1.0}
 
 
 def file_health(lines: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def arrival_delays(named_feeds: Mapping[str, DataFrame]) -> DataFrame:
     records = feeds.with_delivery(stack(named_feeds, "feed_name"))
     groups = ["feed_name", feeds.DELIVERY]
     delays = records.select(*groups, delay.alias("value")).dropna()
-    return quantiles(count_copies(delays), groups, _DELAY_POINTS)
+    return quantiles(count_copies(delays), groups, _DELAYS)
 
 
 def score_drift(rating_feed: DataFrame) -> DataFrame:

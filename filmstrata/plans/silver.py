@@ -29,7 +29,7 @@ def read_bronze(
 
 
 def widen_genres(titles: DataFrame, width: int | None = None) -> DataFrame:
-    """Replace the packed genre list by ``genre_1`` onward, by default as far as the longest goes."""
+    """Replace the packed genre list by ``genre_1`` onward, by default as far as any goes."""
     return widen_list(titles, GENRES, GENRE_PREFIX, width)
 
 
@@ -57,9 +57,7 @@ def store_silver_table(raw: DataFrame, table: str, silver: Layer, detailed: bool
     if detailed:
         measures.append(profile.text_summary)
         passes["keys"] = lambda: profile.key_uniqueness(raw, non_empty(F.col(KEY))).first().asDict()
-    passes["columns"] = lambda: {
-        row.column_name: row.asDict() for row in profile.profile_columns(raw, *measures).collect()
-    }
+    passes["columns"] = partial(profile.profile_report, raw, *measures)
     report = run_together(spark, passes)
 
     columns = report["columns"]

@@ -30,7 +30,7 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of titles with a rating per type and decade: what the gold join loses, and where."""
+    """The share of rated titles per type and decade: what the gold join loses, and where."""
     return insights.coverage(*read_catalog(spark, data_dir))
 
 

@@ -70,13 +70,13 @@ def gold_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same correlations within each title type, where mixing types hides or fakes one."""
+    """Gold's correlations within each title type, where mixing types hides or fakes one."""
     pairs = list(combinations(MEASURES, 2))
     return correlations(gold_moments(*read_catalog(spark, data_dir), pairs, by=["titletype"]))
 
 
 def gold_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same columns correlated by rank, so that huge votes and absurd runtimes do not dominate."""
+    """Gold's columns correlated by rank, so that huge votes and absurd runtimes do not dominate."""
     gold = counted_gold(*read_catalog(spark, data_dir), MEASURES)
     return rank_correlations(gold, MEASURES, COPIES)
 

@@ -42,7 +42,7 @@ def density(values: str) -> str:
 
 
 def _boxed(label: str, column: str) -> str:
-    """The titles that have a value ``x`` in a column, with the box and fences of their ``label``."""
+    """The titles with a value ``x`` in a column, with the box and fences of their ``label``."""
     return f"""(
     SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
     FROM (SELECT *, quantile_cont(x, 0.25) OVER box AS q1, quantile_cont(x, 0.5) OVER box AS median,

@@ -40,7 +40,8 @@ QUALIFY row_number() OVER (same_content ORDER BY received_at, update_id) = 1
 """
 
 TITLE_GENRE_BRIDGE = f"""
-SELECT DISTINCT tconst, generate_subscripts(entries, 1)::INTEGER AS genre_no, unnest(entries) AS genre
+SELECT DISTINCT tconst, generate_subscripts(entries, 1)::INTEGER AS genre_no,
+       unnest(entries) AS genre
 FROM (SELECT tconst, string_split({text("genres")}, ',') AS entries FROM bronze_titles)
 WHERE {text("tconst")} IS NOT NULL
 """

@@ -30,12 +30,11 @@ def infer_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the silver tables with its place, its type and its number of nulls."""
-    return stack(
-        {
-            name: profile.profile_columns(df, profile.declared_layout(df.schema), profile.null_count)
-            for name, df in read_tables(spark, data_dir, *_CATALOG).items()
-        }
-    )
+
+    def report(df: DataFrame) -> DataFrame:
+        return profile.profile_columns(df, profile.declared_layout(df.schema), profile.null_count)
+
+    return stack({name: report(df) for name, df in read_tables(spark, data_dir, *_CATALOG).items()})
 
 
 def describe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

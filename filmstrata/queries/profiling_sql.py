@@ -73,7 +73,8 @@ DESCRIBE_BRONZE = union_all(
                avg(number) FILTER (isfinite(number)) AS mean,
                stddev_samp(number) FILTER (isfinite(number)) AS std_dev,
                min(raw) AS min_text, max(raw) AS max_text
-        FROM (SELECT nullif({name}, '') AS raw, {double(name, SCIENTIFIC)} AS number FROM {table})"""
+        FROM (SELECT nullif({name}, '') AS raw, {double(name, SCIENTIFIC)} AS number
+              FROM {table})"""
     for table, name, _ in _BRONZE_COLUMNS
 )
 

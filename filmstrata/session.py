@@ -16,6 +16,8 @@ _START_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+
 # Joins rely on adaptive execution to split the partition of a hot key, even where the next step
 # then needs a shuffle of its own.
 SKEW_DEFAULTS = {
@@ -31,27 +33,31 @@ def get_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a named session. ``settings`` takes anything else, such as connector jars."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_START_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
-    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **SKEW_DEFAULTS})
+    spark = builder.config(map={**_START_DEFAULTS, **(settings or {})}).getOrCreate()
+    for name, value in unless_set(spark, {**_SQL_DEFAULTS, **SKEW_DEFAULTS}).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults on which the session has made no choice of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply the settings on which the session has made no choice."""
-    applied = _set_where_unset(spark, settings)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,10 +8,11 @@ plus the rows of those changes. One job writes a table at a time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmstrata.sources import filesystem
 from filmstrata.sources.layers import IncompleteTableError
@@ -29,6 +30,8 @@ class KeyedTable:
     path: str
     key: str
     compact_after: int = 16
+    # By folder. A finished folder never changes, so its columns are looked up at most once.
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -36,7 +39,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        rows.write.parquet(self._next_folder(_FULL))
+        self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row replace all stored rows of its key. Keys must be non-null and unique."""
@@ -84,32 +87,39 @@ class KeyedTable:
     def _read_commits(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows that each current commit added, and the keys that it cleared, if any did."""
         full, changes = self._current_commits()
-        stored = self.spark.read.parquet(self._folder(_FULL, full)).withColumn(_COMMIT, F.lit(full))
+        stored = self._read(_FULL, [full])
         if not changes:
             return stored, None
-        changed = self.spark.read.options(
-            basePath=filesystem.join(self.path, _CHANGES), mergeSchema=True
-        ).parquet(*[self._folder(_CHANGES, commit) for commit in changes])
-
+        changed = self._read(_CHANGES, changes)
         added = changed.where(F.col(_ACTION) != "delete").drop(_ACTION)
         cleared = changed.where(F.col(_ACTION) != "insert").select(
             F.col(self.key).alias("_cleared_key"), F.col(_COMMIT).alias("_cleared_by")
         )
         return stored.unionByName(added, allowMissingColumns=True), cleared
 
+    def _read(self, kind: str, commits: list[int]) -> DataFrame:
+        folders = [self._folder(kind, commit) for commit in commits]
+        for folder in set(folders) - set(self._schemas):
+            self._schemas[folder] = self.spark.read.parquet(folder).schema
+        columns = {column.name: column for folder in folders for column in self._schemas[folder]}
+        reader = self.spark.read.schema(StructType(list(columns.values())))
+        return reader.option("basePath", filesystem.join(self.path, kind)).parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        started = self._commits(_FULL) + self._commits(_CHANGES)
+        folder = self._folder(kind, max(started, default=0) + 1)
+        rows.write.parquet(folder)
+        self._schemas[folder] = rows.schema
+
     def _write_changes(self, changes: DataFrame) -> None:
         _, earlier = self._current_commits()
-        changes.write.parquet(self._next_folder(_CHANGES))
+        self._write(changes, _CHANGES)
         if len(earlier) + 1 >= self.compact_after:
             self.compact()
 
     def _folder(self, kind: str, commit: int) -> str:
         return filesystem.join(self.path, kind, f"{_COMMIT}={commit}")
 
-    def _next_folder(self, kind: str) -> str:
-        started = self._commits(_FULL) + self._commits(_CHANGES)
-        return self._folder(kind, max(started, default=0) + 1)
-
     def _commits(self, kind: str) -> list[int]:
         names = filesystem.list_names(self.spark, filesystem.join(self.path, kind))
         prefix = f"{_COMMIT}="

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +17,9 @@ from filmstrata.sources import filesystem
 from filmstrata.sources.scratch import scratch_folder, write_scratch
 from filmstrata.streaming.io import StreamRun, read_inbox
 
+# Records per partition of a stream: enough to be worth a core, and enough to need another.
+_FEWEST_RECORDS, _MOST_RECORDS = 50_000, 1_000_000
+
 
 def backfill(
     spark: SparkSession,
@@ -30,7 +34,11 @@ def backfill(
     inbox per feed; each time the job resumes from its checkpoint, works it off and stops.
     """
     place = partial(filesystem.join, scratch_folder(spark))
-    period = _arrival_period(history, batches)
+    second = epoch_seconds(F.col("received_at"))
+    extent = union_all(history.values()).agg(F.min(second), F.max(second), F.count("*"))
+    first, last, records = extent.fillna(0).first()
+    period = F.floor((second - first) * batches / (last - first + 1))
+    run = StreamRun(place("checkpoint"), partitions=_partitions_for(spark, records))
 
     def cut_up(name: str) -> str:
         return write_scratch(history[name].withColumn("period", period), folders_by="period")
@@ -49,11 +57,10 @@ def backfill(
 
     for number in range(batches):
         streams = {name: hand_in(name, number) for name in history}
-        job(StreamRun(place("checkpoint")), output, **streams).awaitTermination()
+        job(run, output, **streams).awaitTermination()
 
 
-def _arrival_period(history: Mapping[str, DataFrame], periods: int) -> Column:
-    second = epoch_seconds(F.col("received_at"))
-    arrivals = union_all(feed.select("received_at") for feed in history.values())
-    first, last = arrivals.agg(F.min(second), F.max(second)).fillna(0).first()
-    return F.floor((second - first) * periods / (last - first + 1))
+def _partitions_for(spark: SparkSession, records: int) -> int:
+    for_cores = min(math.ceil(records / _FEWEST_RECORDS), spark.sparkContext.defaultParallelism)
+    wanted = max(math.ceil(records / _MOST_RECORDS), for_cores, 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

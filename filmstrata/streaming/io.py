@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from filmstrata import session
+from filmstrata.session import configured, unless_set
 from filmstrata.sources.keyed import KeyedTable
 
 STREAM_DEFAULTS = {
@@ -41,10 +41,13 @@ class StreamRun:
     """How a stream runs: its checkpoint folder, and the ``interval`` between its batches.
 
     Without an interval, it works off what has arrived and stops, as a scheduled job would.
+    ``partitions`` replaces the session's number of shuffle partitions. Each opens a state store
+    in every batch, and their number is fixed for the life of the checkpoint.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet table, whose readers see only the files of finished batches."""
@@ -76,5 +79,11 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, session.defaults(spark, STREAM_DEFAULTS):
+        with _STARTING, configured(spark, self._settings(spark)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = unless_set(spark, STREAM_DEFAULTS)
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return settings

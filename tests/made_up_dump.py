@@ -11,7 +11,13 @@ TITLE_LINES = [
     "tt2|short|Two|\\N|0|19??|\\N|5|\\N",
     "tt3|series|Three|Three|1|2001|2004|\\N|Comedy",
 ]
-RATING_LINES = ["tconst|averageRating|numVotes", "tt1|7.5|10", "tt1|7.50|010", "tt2|4|1K", "tt9|5|5"]
+RATING_LINES = [
+    "tconst|averageRating|numVotes",
+    "tt1|7.5|10",
+    "tt1|7.50|010",
+    "tt2|4|1K",
+    "tt9|5|5",
+]
 
 SILVER_TITLES = [
     ("tt1", "movie", '"Open', "Open, too", 0, 1999, None, 90, "Drama", "Crime", "War", "Noir"),

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from filmstrata.sources.tables import TABLE_SCHEMAS
 
@@ -61,26 +60,15 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} instead of {other}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(df: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution ended with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return physical_plan(df).split("== Initial Plan ==")[0]
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

@@ -24,7 +24,8 @@ def command(spark, capsys) -> Callable[..., dict | None]:
     """Runs a command, with keywords for its flags, and returns the report that it prints."""
 
     def run(*words: str, **flags) -> dict | None:
-        cli.main([*words, *[f"--{name.replace('_', '-')}={value}" for name, value in flags.items()]])
+        options = [f"--{name.replace('_', '-')}={value}" for name, value in flags.items()]
+        cli.main([*words, *options])
         return json.loads(capsys.readouterr().out or "null")
 
     return run
@@ -38,6 +39,12 @@ def silver(spark, odd_dir, tmp_path) -> str:
     return layer.root
 
 
+def test_explore(command, tmp_path):
+    titles, _ = made_up_dump.write_dump(tmp_path)
+    end_year = command("explore", titles)["endYear"]
+    assert end_year == {"column_no": 7, "data_type": "int", "total_rows": 4, "null_count": 3}
+
+
 def test_run(spark, command, tmp_path):
     titles, ratings = made_up_dump.write_dump(tmp_path)
     report = command("run", titles=titles, ratings=ratings, output=tmp_path / "lake")

@@ -117,7 +117,8 @@ def test_vote_density_is_within_a_hundredth_of_its_peak(spark, on_all_data):
 
 
 def test_the_plot_sample_is_drawn_from_gold_without_replacement(spark, on_all_data):
-    sql = f"SELECT titletype, tconst, startyear, runtimeminutes, averagerating, numvotes FROM {GOLD}"
+    sql = f"""SELECT titletype, tconst, startyear, runtimeminutes, averagerating, numvotes
+              FROM {GOLD}"""
 
     def comparable(row: tuple) -> str:
         # NaN is not equal to itself, and adding zero makes -0.0 plain.

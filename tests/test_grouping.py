@@ -14,8 +14,9 @@ from filmstrata.operators.joins import join_on_key, join_within
 from filmstrata.operators.skew import measure_fanouts
 from filmstrata.operators.validation import changed_keys
 from filmstrata.plans.monitoring import near_misses
+from filmstrata.session import configured
 from tests import brute_force
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 START = datetime(2025, 3, 28)
 
@@ -56,7 +57,7 @@ def test_a_range_join_includes_its_start_and_not_its_end_across_a_change_of_cloc
     gaps = [-instant, timedelta(0), week - instant, week]
     left = frame("key int, opened timestamp_ntz", [(1, START), (2, START)])
     right = frame("key int, seen timestamp_ntz", [(1, START + gap) for gap in gaps])
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
         pairs = join_within(left, right, "key", ("opened", "seen"), week)
         assert_rows(pairs, [(1, START, START), (1, START, START + week - instant)])
 

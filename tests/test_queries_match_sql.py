@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import importlib
+import re
 from importlib.util import find_spec
 
 import pytest
 
 from filmstrata import queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 # The queries of every topic that has a module of statements beside it.
 STATED = {
@@ -20,4 +23,10 @@ STATED = {
 def test_query_matches_its_statement(spark, on_all_data, name):
     query = STATED[name]
     sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    on_all_data(lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir))
+
+    def check(data_dir: str) -> None:
+        result = query(spark, data_dir)
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+        assert_matches_sql(result, sql, data_dir)
+
+    on_all_data(check)

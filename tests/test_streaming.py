@@ -13,9 +13,9 @@ from filmstrata.queries import streams_sql
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_table, read_tables
 from filmstrata.streaming import jobs
-from filmstrata.streaming.io import STREAM_DEFAULTS, StreamRun, read_inbox
+from filmstrata.streaming.io import StreamRun, read_inbox
 from filmstrata.streaming.pairing import RatingPairs
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 
 def appended(spark: SparkSession, output: str) -> DataFrame:
@@ -73,12 +73,11 @@ def test_a_repeated_batch_and_shuffled_arrivals_change_nothing(spark, odd_dir, t
             inbox = str(tmp_path / feed_name)
             feed.where(F.col(feed.columns[0]) % 2 == half).write.parquet(inbox, "append")
             streams[feed_name] = read_inbox(spark, inbox, feed.schema)
-        job(StreamRun(str(checkpoint)), output, **streams).awaitTermination()
+        job(StreamRun(str(checkpoint), partitions=2), output, **streams).awaitTermination()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        deliver_and_run(0)
-        forget_batch(checkpoint, 0)
-        deliver_and_run(1)
+    deliver_and_run(0)
+    forget_batch(checkpoint, 0)
+    deliver_and_run(1)
     assert_matches_sql(read_output(spark, output), expected, odd_dir)
 
 
@@ -86,10 +85,11 @@ def test_a_running_stream_updates_its_table_and_leaves_the_session_alone(spark,
     feed = read_table(spark, odd_dir, "rating_feed")
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     feed.limit(0).write.parquet(inbox)
-    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds", partitions=1)
+    settings_before = spark.conf.getAll
     stream = jobs.feed_quality(run, output, read_inbox(spark, inbox, feed.schema))
     try:
-        assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
+        assert spark.conf.getAll == settings_before
         for deliveries in (1, 2):
             feed.write.parquet(inbox, "append")
             stream.processAllAvailable()
