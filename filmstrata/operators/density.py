@@ -11,6 +11,7 @@ from filmstrata.functions.numeric import finite
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.histogram import Spread, measure_spread
 
+# The number of points at which plotting tools usually evaluate the curve.
 POINTS = 200
 
 # Replacing the values of a cell by their mean changes a kernel u bandwidths away by at most about

@@ -12,6 +12,7 @@ from filmstrata.functions.constants import constant
 from filmstrata.functions.numeric import bin_index, finite
 from filmstrata.operators.dedup import COPIES, count_copies
 
+# The number of bars of the rating histogram.
 BINS = 20
 
 

@@ -21,6 +21,8 @@ from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import materialize
 
 FIGURE_TABLE = "figure_data"
+
+# The columns of the year boxplot.
 YEARS = ["startyear", "endyear"]
 
 _BOX_STATS = ["q1", "median", "q3", "whisker_low", "whisker_high"]

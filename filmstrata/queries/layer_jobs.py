@@ -16,19 +16,19 @@ from filmstrata.plans.silver import run_silver_job, store_silver_table
 from filmstrata.sources import filesystem
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.layers import Layer
-from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.scratch import scratch_folder, staging_folder
 from filmstrata.sources.tables import read_catalog, read_table
 from filmstrata.sources.tsv_files import unpack_archive, write_quoted_tsv
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on the files of the archived dump, and return the gold that it wrote."""
-    lines, bronze = read_table(spark, data_dir, "bronze_lines"), scratch_folder(spark)
-    unpack = {name: partial(unpack_archive, lines, name, bronze) for name in schemas.DATASETS}
-    paths = run_together(spark, unpack)
-
+    lines = read_table(spark, data_dir, "bronze_lines")
     targets = Targets.under(scratch_folder(spark))
-    run_from_files(spark, paths["titles"], paths["ratings"], targets)
+    with staging_folder(spark) as dump:
+        unpack = {name: partial(unpack_archive, lines, name, dump) for name in schemas.DATASETS}
+        paths = run_together(spark, unpack)
+        run_from_files(spark, paths["titles"], paths["ratings"], targets)
     return conform(targets.gold.read(spark, GOLD_TABLE), schemas.GOLD)
 
 
@@ -37,16 +37,17 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables reach the job as tab-separated files, quoted so that any text survives.
     """
-    bronze = scratch_folder(spark)
 
-    def export(name: str) -> str:
-        path = filesystem.join(bronze, name)
+    def export(name: str, folder: str) -> str:
+        path = filesystem.join(folder, name)
         write_quoted_tsv(read_table(spark, data_dir, f"bronze_{name}"), path)
         return path
 
-    paths = run_together(spark, {name: partial(export, name) for name in schemas.DATASETS})
     silver = Layer(scratch_folder(spark), "csv")
-    run_silver_job(spark, paths["titles"], paths["ratings"], silver, quoted=True)
+    with staging_folder(spark) as dump:
+        exports = {name: partial(export, name, dump) for name in schemas.DATASETS}
+        paths = run_together(spark, exports)
+        run_silver_job(spark, paths["titles"], paths["ratings"], silver, quoted=True)
     return conform(silver.read(spark, "titles"), schemas.CATALOG_TITLES)
 
 
@@ -60,11 +61,11 @@ def bronze_to_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job on the catalog, handed over as CSV, and return the gold that it wrote."""
     titles, ratings = read_catalog(spark, data_dir)
-    silver = Layer(scratch_folder(spark), "csv")
-    silver.write_all(spark, {"titles": titles, "ratings": ratings})
-
     gold = Layer(scratch_folder(spark), "csv")
-    run_gold_job(spark, silver, gold, figures=Layer(scratch_folder(spark)))
+    with staging_folder(spark) as handover:
+        silver = Layer(handover, "csv")
+        silver.write_all(spark, {"titles": titles, "ratings": ratings})
+        run_gold_job(spark, silver, gold, figures=Layer(scratch_folder(spark)))
     return gold.read(spark, GOLD_TABLE, schemas.GOLD)
 
 

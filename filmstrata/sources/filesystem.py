@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
         raise OSError(f"cannot make a folder in {parent}")
     files.deleteOnExit(location)
     return files.makeQualified(location).toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, for the length of a block."""
+    made = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield made
+    finally:
+        files, location = _locate(spark, made)
+        files.delete(location, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,11 +37,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), "filmstrata")
 
 
-def write_scratch(df: DataFrame, folders_by: str | None = None) -> str:
-    """Write a frame as Parquet to a new place in the shared folder, and return that place."""
-    path = filesystem.join(scratch_folder(df.sparkSession), "rows")
+def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A scratch folder that is removed at the end of a block, for copies that no result reads."""
+    return filesystem.temporary_folder(spark, shared_folder(spark), "filmstrata")
+
+
+def write_scratch(df: DataFrame, path: str, folders_by: str | None = None) -> None:
+    """Write a frame to a new place, as Parquet that is meant to be read soon and widely."""
     df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
-    return path
 
 
 def materialize(df: DataFrame, folders_by: str | None = None) -> DataFrame:
@@ -49,7 +53,9 @@ def materialize(df: DataFrame, folders_by: str | None = None) -> DataFrame:
     Unlike a checkpoint, the Parquet copy can be pruned by column and has a true size, on which
     Spark decides whether a later join may broadcast it.
     """
-    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df, folders_by))
+    path = filesystem.join(scratch_folder(df.sparkSession), "rows")
+    write_scratch(df, path, folders_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from filmstrata.concurrency import run_together
 from filmstrata.functions.periods import epoch_seconds
 from filmstrata.operators.reshape import union_all
 from filmstrata.sources import filesystem
-from filmstrata.sources.scratch import scratch_folder, write_scratch
+from filmstrata.sources.scratch import scratch_folder, staging_folder, write_scratch
 from filmstrata.streaming.io import StreamRun, read_inbox
 
 # Records per partition of a stream: enough to be worth a core, and enough to need another.
@@ -33,31 +33,35 @@ def backfill(
     One pass cuts the history into ``batches`` equal periods. Period after period is handed to an
     inbox per feed; each time the job resumes from its checkpoint, works it off and stops.
     """
-    place = partial(filesystem.join, scratch_folder(spark))
+    period, records = _cut_by_arrival(history, batches)
+    run = StreamRun(scratch_folder(spark), partitions=_partitions_for(spark, records))
+
+    with staging_folder(spark) as folder:
+        place = partial(filesystem.join, folder)
+
+        def stage(name: str) -> None:
+            write_scratch(history[name].withColumn("period", period), place(name), "period")
+
+        def hand_in(name: str, number: int) -> DataFrame:
+            staged, arrived = place(name, f"period={number}"), place("inbox", name, str(number))
+            if filesystem.exists(spark, staged):
+                filesystem.move_folder(spark, staged, arrived)
+            else:
+                # An empty file still makes a batch, so the job creates its output in any case.
+                history[name].limit(0).write.parquet(arrived)
+            return read_inbox(spark, place("inbox", name), history[name].schema)
+
+        run_together(spark, {name: partial(stage, name) for name in history})
+        for number in range(batches):
+            job(run, output, **{name: hand_in(name, number) for name in history}).awaitTermination()
+
+
+def _cut_by_arrival(history: Mapping[str, DataFrame], periods: int) -> tuple[Column, int]:
+    """The number of a record's period, and the count of all records."""
     second = epoch_seconds(F.col("received_at"))
     extent = union_all(history.values()).agg(F.min(second), F.max(second), F.count("*"))
     first, last, records = extent.fillna(0).first()
-    period = F.floor((second - first) * batches / (last - first + 1))
-    run = StreamRun(place("checkpoint"), partitions=_partitions_for(spark, records))
-
-    def cut_up(name: str) -> str:
-        return write_scratch(history[name].withColumn("period", period), folders_by="period")
-
-    staged = run_together(spark, {name: partial(cut_up, name) for name in history})
-
-    def hand_in(name: str, number: int) -> DataFrame:
-        waiting = filesystem.join(staged[name], f"period={number}")
-        arrived = place("inbox", name, str(number))
-        if filesystem.exists(spark, waiting):
-            filesystem.move_folder(spark, waiting, arrived)
-        else:
-            # An empty file still makes a batch, so the job creates its output in any case.
-            history[name].limit(0).write.parquet(arrived)
-        return read_inbox(spark, place("inbox", name), history[name].schema)
-
-    for number in range(batches):
-        streams = {name: hand_in(name, number) for name in history}
-        job(run, output, **streams).awaitTermination()
+    return F.floor((second - first) * periods / (last - first + 1)), records
 
 
 def _partitions_for(spark: SparkSession, records: int) -> int:

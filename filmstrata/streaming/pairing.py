@@ -34,30 +34,37 @@ class RatingPairs:
 
         Both writes go to folders named after the batch, so a repeated batch replaces itself.
         """
-        nearby = self._store_and_read_nearby(records.withColumn("batch", F.lit(batch_id)))
-        new = nearby.where(F.col("batch") == batch_id)
-        old = nearby.where(F.col("batch") < batch_id)
-        pairs = self._pair(new, nearby).union(self._pair(old, new))
+        changes, ratings = self._store_and_read_nearby(records.withColumn("batch", F.lit(batch_id)))
+        is_new, is_old = F.col("batch") == batch_id, F.col("batch") < batch_id
+        pairs = self._pair(changes.where(is_new), ratings).union(
+            self._pair(changes.where(is_old), ratings.where(is_new))
+        )
         pairs.write.parquet(filesystem.join(self.path, "pairs", f"batch={batch_id}"), "overwrite")
 
     def read(self) -> DataFrame:
         """The pairs of all batches so far."""
         return self.spark.read.parquet(filesystem.join(self.path, "pairs")).drop("batch")
 
-    def _store_and_read_nearby(self, batch: DataFrame) -> DataFrame:
+    def _store_and_read_nearby(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored title and rating records that are in the batch or could pair with it."""
         path, written = filesystem.join(self.path, "records"), Observation()
         sliced = batch.withColumn("slice", time_slice(F.col("published_at"), self.within))
         observed = sliced.observe(written, F.collect_set("slice").alias("slices"))
-        replace_partitions(observed, path, "slice", "batch")
+        replace_partitions(observed, path, "feed", "slice", "batch")
         nearby = {number + step for number in written.get["slices"] for step in (-1, 0, 1)}
-        return read_folders(self.spark, path, sliced.schema, "slice", nearby)
 
-    def _pair(self, title_side: DataFrame, rating_side: DataFrame) -> DataFrame:
-        changes = title_side.where(F.isnotnull("change_id")).select(
-            "change_id", KEY, "titletype", F.col("published_at").alias("changed_at")
-        )
-        ratings = rating_side.where(F.isnotnull("update_id")).select(
-            "update_id", *RATINGS.names, "published_at"
+        def read_nearby(feed: str) -> DataFrame:
+            folder, schema = filesystem.join(path, f"feed={feed}"), sliced.drop("feed").schema
+            return read_folders(self.spark, folder, schema, "slice", nearby)
+
+        return read_nearby("titles"), read_nearby("ratings")
+
+    def _pair(self, changes: DataFrame, ratings: DataFrame) -> DataFrame:
+        pairs = join_within(
+            changes.select("change_id", KEY, "titletype", F.col("published_at").alias("since")),
+            ratings.select("update_id", *RATINGS.names, "published_at"),
+            KEY,
+            ("since", "published_at"),
+            self.within,
         )
-        pairs = join_within(changes, ratings, KEY, ("changed_at", "published_at"), self.within)
         return pairs.select("change_id", "update_id", KEY, "titletype", "averagerating", "numvotes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.lists import split_list
 from filmstrata.functions.periods import lags_by_more_than
 from filmstrata.operators.cleaning import clean_columns
-from filmstrata.operators.reshape import union_all
+from filmstrata.operators.reshape import stack
 from filmstrata.plans import feeds
 from filmstrata.schemas import GENRES, KEY, RATINGS, TITLES
 
@@ -67,14 +67,14 @@ def timely_records(
 ) -> DataFrame:
     """Both feeds as one: the cleaned, keyed records that arrived within ``max_delay``.
 
-    A title record has a ``change_id``, a rating record an ``update_id``. Withdrawals are left out.
+    ``feed`` is ``titles`` or ``ratings``. Withdrawals are left out.
     """
     changes = clean_columns(feeds.without_withdrawn(title_feed), TITLES)
     is_late = lags_by_more_than(F.col("received_at"), F.col("published_at"), max_delay)
     return (
-        union_all([changes, clean_columns(rating_feed, RATINGS)])
+        stack({"titles": changes, "ratings": clean_columns(rating_feed, RATINGS)}, "feed")
         .where(F.isnotnull(KEY) & ~is_late)
-        .select("change_id", "update_id", "published_at", "titletype", *RATINGS.names)
+        .select("feed", "change_id", "update_id", "published_at", "titletype", *RATINGS.names)
     )
 
 
