@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Callable, Sequence
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.numeric import clamp, finite, row_weight
-from filmstrata.operators.dedup import COPIES, count_copies
-from filmstrata.operators.joins import attach
+from filmstrata.functions.constants import constant
+from filmstrata.functions.numeric import clamp, finite, total
+from filmstrata.operators.dedup import COPIES
+from filmstrata.operators.joins import attach, weigh_by_partners
+from filmstrata.operators.moments import Pair
 from filmstrata.operators.ranking import with_positions
-from filmstrata.operators.reshape import literal_rows
+from filmstrata.operators.reshape import literal_rows, union_all
 from filmstrata.sources.scratch import materialize
 
 
@@ -35,46 +37,101 @@ def correlation_matrix(moments: DataFrame) -> DataFrame:
     )
 
 
-def rank_correlations(
-    df: DataFrame, columns: Sequence[str], weight: str | None = None
+def join_rank_correlations(
+    left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Spearman's ``rho`` for each pair of columns; equal values share the mean of their ranks.
+    """Spearman's ``rho`` for each pair of columns of an inner join; ties share their mean rank.
 
-    Rows are never sorted. They collapse to counted (x, y) cells, the ranks follow from the running
-    totals of each margin, and the cells look their ranks up.
+    The joined rows are neither formed nor sorted. Ranks follow from how often each value occurs in
+    the join, and the rows of each side look theirs up. For columns of different sides, the rank
+    products of a key then add up to the product of its two rank sums.
     """
+
+    def numbers(side: DataFrame) -> DataFrame:
+        return side.select(key, *[finite(F.col(n)).alias(n) for n in columns if n in side.columns])
+
+    def same_side(x: str, y: str) -> bool:
+        return (x in left.columns) == (y in left.columns)
+
+    def joined_rows(x: str, y: str) -> Column:
+        """How many joined rows have this row's x together with some y."""
+        return F.when(F.isnotnull(y), F.col(COPIES)) if same_side(x, y) else F.col("_filled")[y]
+
+    def rank_products(x: str, y: str) -> Column:
+        of_x, of_y = F.col(f"_ranks_{x}")[y], F.col(f"_ranks_{y}")[x]
+        return F.sum(of_x * of_y * F.col(COPIES)) if same_side(x, y) else F.sum(of_x) * F.sum(of_y)
+
+    filled = F.struct(*[F.count(name).alias(name) for name in columns]).alias("_filled")
+    rows = materialize(weigh_by_partners(numbers(left), numbers(right), key, filled))
+    ranks = materialize(_centred_ranks(rows, columns, joined_rows))
+    for name in columns:
+        of_column = ranks.where(F.col("column") == name).select("value", "ranks")
+        rows = attach(rows, of_column.toDF(name, f"_ranks_{name}"), [name], "left")
+
     pairs = list(combinations(columns, 2))
-    values = df.select(
-        row_weight(weight).alias(COPIES), *[finite(F.col(name)).alias(name) for name in columns]
+    by_key = rows.groupBy(key).agg(F.array(*starmap(rank_products, pairs)).alias("sums"))
+    products = by_key.select(F.posexplode("sums").alias("pair", "xy"))
+    names = constant(pairs, "array<array<string>>")[F.col("pair")]
+    return (
+        union_all([products, _rank_squares(ranks, pairs)])
+        .groupBy("pair")
+        .agg(
+            names[0].alias("column_x"),
+            names[1].alias("column_y"),
+            total("rows").alias("pair_count"),
+            _coefficient(F.sum("xy"), F.sum("xx"), F.sum("yy")).alias("rho"),
+        )
+        .drop("pair")
     )
-    points = [
-        F.struct(F.lit(number).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y"))
-        for number, (x, y) in enumerate(pairs)
-    ]
-    complete = values.select(COPIES, F.inline(F.array(*points))).dropna()
-    cells = materialize(count_copies(complete, weight=COPIES))
-
-    coordinates = cells.unpivot(["pair", COPIES], ["x", "y"], "axis", "value")
-    margins = count_copies(coordinates, weight=COPIES)
-    # A rank less the mean rank: exact in doubles, and 0 throughout a constant column.
-    centred_rank = F.col("rows_below") + (F.col(COPIES) - F.col("group_rows")) / 2
-    ranks = materialize(
-        with_positions(margins, "value", ["pair", "axis"]).withColumn("rank", centred_rank)
-    )
-    for axis in ("x", "y"):
-        of_axis = ranks.where(F.col("axis") == axis).select("pair", "value", "rank")
-        cells = attach(cells, of_axis.toDF("pair", axis, f"rank_{axis}"), ["pair", axis])
 
-    def products(first: str, second: str) -> Column:
-        return F.sum(F.col(f"rank_{first}") * F.col(f"rank_{second}") * F.col(COPIES))
 
-    measured = cells.groupBy("pair").agg(
-        F.sum(COPIES).alias("pair_count"),
-        _coefficient(products("x", "y"), products("x", "x"), products("y", "y")).alias("rho"),
+def _centred_ranks(
+    rows: DataFrame, columns: Sequence[str], weight: Callable[[str, str], Column]
+) -> DataFrame:
+    """Per ``column`` and ``value``: its ``ranks`` and ``weights``, by the other column of a pair.
+
+    The mean rank is taken off, so a rank is exact in doubles and 0 throughout a constant column.
+    """
+
+    def entry(x: str) -> Column:
+        weights = F.array(*[weight(x, y) for y in columns])
+        return F.struct(F.lit(x).alias("column"), F.col(x).alias("value"), weights.alias("weights"))
+
+    def by_partner(number: Column) -> Column:
+        return F.struct(*[F.max(F.when(F.col("partner") == y, number)).alias(y) for y in columns])
+
+    margins = (
+        rows.select(F.inline(F.array(*map(entry, columns))))
+        .dropna(subset=["value"])
+        .groupBy("column", "value")
+        .agg(*[F.sum(F.col("weights")[place]).alias(y) for place, y in enumerate(columns)])
+        .unpivot(["column", "value"], list(columns), "partner", COPIES)
+        .where(F.col(COPIES) > 0)
     )
-    firsts, seconds = zip(*pairs)
-    names = literal_rows(df.sparkSession, pair=range(len(pairs)), column_x=firsts, column_y=seconds)
-    return names.join(measured, "pair", "left").fillna(0, ["pair_count"]).drop("pair")
+    rank = F.col("rows_below") + (F.col(COPIES) - F.col("group_rows")) / 2
+    return (
+        with_positions(margins, "value", ["column", "partner"])
+        .groupBy("column", "value")
+        .agg(by_partner(rank).alias("ranks"), by_partner(F.col(COPIES)).alias("weights"))
+    )
+
+
+def _rank_squares(ranks: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Terms that add up to each ``pair``'s ``rows`` and squared ranks. No pair is left out."""
+
+    def weight(x: str, y: str) -> Column:
+        return F.when(F.col("column") == x, F.col("weights")[y])
+
+    def squares(x: str, y: str) -> Column:
+        return weight(x, y) * F.col("ranks")[y] ** 2
+
+    terms = [
+        F.struct(weight(x, y).alias("rows"), squares(x, y).alias("xx"), squares(y, x).alias("yy"))
+        for x, y in pairs
+    ]
+    by_value = ranks.select(F.posexplode(F.array(*terms)).alias("pair", "terms"))
+    every_pair = literal_rows(ranks.sparkSession, pair=range(len(pairs)))
+    return union_all([by_value.select("pair", "terms.*"), every_pair])
 
 
 def _coefficient(cross: Column, squares_x: Column, squares_y: Column) -> Column:

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import total
 from filmstrata.functions.periods import time_slice
 from filmstrata.operators import skew
 from filmstrata.operators.dedup import COPIES, count_copies
+from filmstrata.operators.reshape import union_all
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -85,27 +86,33 @@ def attach(
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def key_census(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Per key: ``left_rows``, ``right_rows`` and whether a join would have ``matched`` it."""
-    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+def key_census(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Per key: ``left_rows``, ``right_rows`` and whether a join would have ``matched`` it.
+
+    Further ``aggregates`` run over the key's rows of both sides.
+    """
     left_rows, right_rows = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    return sides.groupBy(key).agg(
+    by_key = _both_sides(left, right).groupBy(key)
+    return by_key.agg(
         left_rows.alias("left_rows"),
         right_rows.alias("right_rows"),
         (F.col(key).isNotNull() & (left_rows > 0) & (right_rows > 0)).alias("matched"),
+        *aggregates,
     )
 
 
-def weigh_by_partners(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def weigh_by_partners(
+    left: DataFrame, right: DataFrame, key: str, *aggregates: Column
+) -> DataFrame:
     """The matched rows of both sides, one below the other, with their partners as ``copies``.
 
     Each column alone then has the values that it has in the inner join, equally often, while the
-    number of rows is at most that of the two sides.
+    number of rows is at most that of the two sides. ``aggregates`` of the key are added to each.
     """
-    rows = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    census = key_census(left, right, key, *aggregates).where("matched")
     partners = F.when(F.col("_is_left"), F.col("right_rows")).otherwise(F.col("left_rows"))
     return (
-        attach(rows, key_census(left, right, key).where("matched"), [key])
+        attach(_both_sides(left, right), census, [key])
         .withColumn(COPIES, partners)
         .drop("_is_left", "left_rows", "right_rows", "matched")
     )
@@ -138,3 +145,8 @@ def unmatched_keys(
         .where(F.col("row_count") > 0)
         .select("table_name", key, "row_count")
     )
+
+
+def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    sides = ((left, True), (right, False))
+    return union_all(side.withColumn("_is_left", F.lit(is_left)) for side, is_left in sides)

@@ -1,26 +1,28 @@
-"""Repeatable samples of a fixed size per group."""
+"""Repeatable samples of a fixed size per group. They depend only on the rows and the seed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.joins import attach
 from filmstrata.operators.ranking import top_per_group
+from filmstrata.sources.scratch import materialize
 
 
-def sample_per_group(counted: DataFrame, by: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def sample_per_group(
+    counted: DataFrame, by: Sequence[str], size: int, seed: int = 0, place_as: str = "draw_no"
+) -> DataFrame:
     """Draw ``size`` rows of each group, or all, without replacement and each equally likely.
 
-    ``counted`` holds distinct rows with their ``copies``. The result has a row per draw, with
-    ``group_rows`` and the ``weight`` that scales the sample back up to the group.
+    ``counted`` holds distinct rows with their ``copies``. The result has a numbered row per draw.
 
-    Every copy gets an exponential ticket from a hash of its row, and the lowest tickets win, so
-    the sample depends only on the rows and the seed. A row's tickets are made in ascending order
-    (Renyi's representation), and none past the first ``size`` can win, however many copies it has.
+    Every copy gets an exponential ticket from a hash of its row, and the lowest tickets win. A
+    row's tickets are made in ascending order (Renyi's representation), so none past the first
+    ``size`` can win, however many copies it has.
     """
     columns = [name for name in counted.columns if name != COPIES]
 
@@ -28,15 +30,63 @@ def sample_per_group(counted: DataFrame, by: Sequence[str], size: int, seed: int
         uniform = (F.shiftrightunsigned(F.xxhash64("_row", draw), 12) + 0.5) / 2.0**52
         return ticket - F.log(uniform) / (F.col(COPIES) - draw + 1)
 
-    # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
     tickets = (
-        counted.withColumn("_row", row_hash)
+        counted.withColumn("_row", _row_hash(columns, seed))
         .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.least(COPIES, F.lit(size)))))
         .withColumn("_ticket", F.aggregate(F.sequence(F.lit(1), "_draw"), F.lit(0.0), add_gap))
         .select(*columns, "_ticket")
     )
-    drawn = top_per_group(tickets, by, [F.col("_ticket")], size, "_place").select(*columns)
-    groups = count_copies(counted, by, COPIES).withColumnRenamed(COPIES, "group_rows")
-    weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
-    return attach(drawn, groups, by).withColumn("weight", weight)
+    return top_per_group(tickets, by, [F.col("_ticket")], size, place_as).drop("_ticket")
+
+
+def sample_join(
+    left: DataFrame, right: DataFrame, key: str, by: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
+    """Like :func:`sample_per_group`, from an inner join that is grouped by columns of ``left``.
+
+    Each draw has its ``group_rows``, and the ``weight`` that scales the sample up to the group.
+
+    The join is never formed. A key's joined rows are a grid, left rows by right rows, and cells are
+    first drawn by their numbers alone. Every row and column of a grid that a draw touches then
+    gets a different, randomly drawn row of its side, which by symmetry keeps all samples alike.
+    """
+    cells = materialize(_draw_cells(left, right, key, by, size, seed))
+    sample = cells
+    for side, keys, place in ((left, [*by, key], "_left"), (right, [key], "_right")):
+        needed = count_copies(attach(side, cells.select(*keys), keys, "left_semi"))
+        drawn = sample_per_group(needed, keys, size, seed, place)
+        sample = attach(sample, drawn, [*keys, place]).drop(place)
+    return sample.withColumn("weight", F.col("group_rows") / F.least("group_rows", F.lit(size)))
+
+
+def _draw_cells(
+    left: DataFrame, right: DataFrame, key: str, by: Sequence[str], size: int, seed: int
+) -> DataFrame:
+    """Per draw: its grid, and which of the touched rows (``_left``) and columns (``_right``)."""
+    grid, area = [*by, key], F.col("_height") * F.col("_width")
+    heights = count_copies(left, grid).withColumnRenamed(COPIES, "_height")
+    widths = count_copies(right, [key]).withColumnRenamed(COPIES, "_width")
+    grids = heights.join(widths, key).withColumn(COPIES, area)
+    draws = count_copies(sample_per_group(grids, by, size, seed), [*grid, "_height", "_width"])
+
+    def add_cell(cells: Column, last: Column) -> Column:
+        # Floyd's algorithm: one step per draw gives distinct numbers, all sets equally likely.
+        pick = F.pmod(F.xxhash64(_row_hash(grid, seed), last), last + 1)
+        return F.array_append(cells, F.when(F.array_contains(cells, pick), last).otherwise(pick))
+
+    steps, no_cells = F.sequence(area - F.col(COPIES), area - 1), F.array().cast("array<bigint>")
+    cells = draws.withColumn("_cell", F.explode(F.aggregate(steps, no_cells, add_cell)))
+
+    in_grid, column = Window.partitionBy(*grid), F.col("_cell") % F.col("_width")
+    touched = cells.select(
+        *grid,
+        F.dense_rank().over(in_grid.orderBy(F.col("_cell") - column)).alias("_left"),
+        F.dense_rank().over(in_grid.orderBy(column)).alias("_right"),
+    )
+    groups = count_copies(grids, by, COPIES).withColumnRenamed(COPIES, "group_rows")
+    return attach(touched, groups, by)
+
+
+def _row_hash(columns: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.operators.boxplot import boxplot, outliers
-from filmstrata.operators.correlation import correlation_matrix, correlations, rank_correlations
+from filmstrata.operators.correlation import (
+    correlation_matrix,
+    correlations,
+    join_rank_correlations,
+)
 from filmstrata.operators.counting import cross_totals, ranked_counts
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.density import density_curve
@@ -77,8 +81,7 @@ def correlation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's columns correlated by rank, so that huge votes and absurd runtimes do not dominate."""
-    gold = counted_gold(*read_catalog(spark, data_dir), MEASURES)
-    return rank_correlations(gold, MEASURES, COPIES)
+    return join_rank_correlations(*read_catalog(spark, data_dir), KEY, MEASURES)
 
 
 def year_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:

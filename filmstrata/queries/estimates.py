@@ -10,8 +10,8 @@ from filmstrata.operators import sketches
 from filmstrata.operators.dedup import COPIES
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.reshape import stack
-from filmstrata.operators.sampling import sample_per_group
-from filmstrata.plans.joined import counted_gold, gold_columns
+from filmstrata.operators.sampling import sample_join
+from filmstrata.plans.joined import gold_columns
 from filmstrata.schemas import KEY, MEASURES
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder
@@ -57,10 +57,11 @@ def approx_vote_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 200 gold rows per title type, weighted, for scatter plots."""
-    columns = ["titletype", KEY, "startyear", "runtimeminutes", "averagerating", "numvotes"]
-    gold = counted_gold(*read_catalog(spark, data_dir), columns)
-    sample = sample_per_group(gold, ["titletype"], size=200)
-    return sample.select(*columns, F.col("group_rows").alias("type_rows"), "weight")
+    titles, ratings = read_catalog(spark, data_dir)
+    plotted = titles.select("titletype", KEY, "startyear", "runtimeminutes")
+    sample = sample_join(plotted, ratings, KEY, by=["titletype"], size=200)
+    type_rows = F.col("group_rows").alias("type_rows")
+    return sample.select(*plotted.columns, "averagerating", "numvotes", type_rows, "weight")
 
 
 def _keyed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def read_folders(
     wanted = {f"{column}={number}" for number in numbers}
     names = wanted.intersection(filesystem.list_names(spark, path))
     folders = [filesystem.join(path, name) for name in sorted(names)]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
 
 
 def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:

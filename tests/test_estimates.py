@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.operators import sketches
-from filmstrata.operators.sampling import sample_per_group
+from filmstrata.operators.sampling import sample_join, sample_per_group
 from filmstrata.queries import estimates
 from filmstrata.queries.sql_fragments import GOLD, text
 from tests.brute_force import kernel_density
@@ -142,3 +142,20 @@ def test_every_copy_is_equally_likely_whatever_the_partitions(frame):
     sample = sample_per_group(counted, ["kind"], size=6).collect()
     assert np.mean([row.item == 0 for row in sample]) == pytest.approx(1 / 3, abs=0.04)
     assert_rows(sample_per_group(counted.repartition(5), ["kind"], size=6), sample)
+
+
+def test_every_set_of_joined_rows_is_equally_likely(frame):
+    # Two are drawn from the seven joined rows of each group: a grid of two by three, and one more.
+    groups = range(4200)
+    left = [(group, 2 * group + (name == "c"), name) for group in groups for name in "abc"]
+    right = [(2 * group + (name == "z"), name) for group in groups for name in "wxyz"]
+    sample = sample_join(
+        frame("kind int, key int, first string", left),
+        frame("key int, second string", right),
+        "key",
+        by=["kind"],
+        size=2,
+    ).toPandas()
+    drawn = Counter((sample["first"] + sample["second"]).groupby(sample.kind).apply(frozenset))
+    assert len(drawn) == 21 and all(len(rows) == 2 for rows in drawn)
+    assert list(drawn.values()) == pytest.approx([200] * 21, abs=55)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from filmstrata import queries
 from filmstrata.operators import joins
+from filmstrata.operators.correlation import join_rank_correlations
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.moments import describe_numbers, join_moments
+from filmstrata.operators.sampling import sample_join
 from filmstrata.plans import feeds
 from filmstrata.session import configured
 from filmstrata.sources.keyed import KeyedTable
@@ -129,3 +131,6 @@ def test_statistics_of_a_join_take_no_time_over_its_billion_pairs(skewed):
     assert join_moments(skewed, other, "key", [("x", "y")]).first().pair_count == pairs
     weighed = joins.weigh_by_partners(skewed, other, "key")
     assert describe_numbers(weighed, ["y"], weight=COPIES).first().value_count == pairs
+    assert join_rank_correlations(skewed, other, "key", ["x", "y"]).first().pair_count == pairs
+    sample = sample_join(skewed.withColumn("kind", F.lit(0)), other, "key", ["kind"], size=5)
+    assert [row.group_rows for row in sample.collect()] == [pairs] * 5

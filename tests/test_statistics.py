@@ -10,7 +10,11 @@ import pandas as pd
 import pytest
 
 from filmstrata.operators.boxplot import boxplot
-from filmstrata.operators.correlation import correlation_matrix, correlations, rank_correlations
+from filmstrata.operators.correlation import (
+    correlation_matrix,
+    correlations,
+    join_rank_correlations,
+)
 from filmstrata.operators.density import density_curve
 from filmstrata.operators.histogram import equal_edges, histogram
 from filmstrata.operators.moments import all_pairs, describe_numbers, join_moments, table_moments
@@ -87,9 +91,23 @@ def test_each_pair_uses_its_own_complete_rows(frame, random):
 
     pearson = correlation_matrix(table_moments(df, all_pairs(df.columns))).drop("pair_count")
     assert_rows(pearson, [(*pair, r) for pair, r in table.corr().stack().items()])
-    spearman = table.corr("spearman")
-    expected = [(x, y, spearman[x][y]) for x, y in combinations(df.columns, 2)]
-    assert_rows(rank_correlations(df, df.columns).drop("pair_count"), expected)
+
+
+def test_ranks_within_a_join_are_those_of_its_rows_written_out(frame, random):
+    def side(*names: str) -> pd.DataFrame:
+        values = pd.DataFrame(random.integers(0, 6, (50, 2)), columns=names, dtype=float)
+        return values.mask(random.random(values.shape) < 0.3).assign(key=random.integers(0, 20, 50))
+
+    left, right, columns = side("a", "b"), side("c", "d"), ["a", "c", "b", "d"]
+    found = join_rank_correlations(
+        frame("a double, b double, key bigint", left.itertuples(index=False)),
+        frame("c double, d double, key bigint", right.itertuples(index=False)),
+        "key",
+        columns,
+    )
+    spearman = left.merge(right, on="key").corr("spearman")
+    expected = [(x, y, spearman[x][y]) for x, y in combinations(columns, 2)]
+    assert_rows(found.drop("pair_count"), expected)
 
 
 def test_join_moments_survive_repeated_keys_large_offsets_and_constants(frame, random):
