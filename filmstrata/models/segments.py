@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,10 +12,16 @@ from pyspark.sql import functions as F
 from filmstrata.plans.joined import gold_rows, scored
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize_counting
 
 TABLE = "title_segments"
 
+# The side of the grid cells that points collapse to, in standard deviations.
+_CELL_SIDE = 1 / 8
+
+# With fewer cells per segment than this, the grid is too coarse to stand in for the points.
+_CELLS_PER_SEGMENT = 10
+
 
 def segment_titles(
     titles: DataFrame, ratings: DataFrame, output: Layer, segments: int = 8, seed: int = 0
@@ -27,15 +35,17 @@ def segment_titles(
         titles.where(F.col("startyear").isNotNull() & (F.col("runtimeminutes") > 0)),
         scored(ratings).where(F.col("numvotes") > 0),
     )
-    rows = materialize(gold.select(KEY, "averagerating", "numvotes", "startyear", "runtimeminutes"))
+    columns = [KEY, "averagerating", "numvotes", "startyear", "runtimeminutes"]
+    rows, row_count = materialize_counting(gold.select(*columns))
 
     axes = _standard_axes(rows)
-    points = rows.withColumn("features", array_to_vector(F.array(*axes.values())))
-    if rows.isEmpty():
-        assigned = rows.withColumn("segment", F.lit(0))
+    if row_count:
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="rows")
+        model = k_means.fit(_collapse(rows, list(axes.values()), segments))
+        points = rows.withColumn("features", array_to_vector(F.array(*axes.values())))
+        assigned = model.transform(points).select(*columns, F.col("prediction").alias("segment"))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-        assigned = k_means.fit(points).transform(points).drop("features")
+        assigned = rows.withColumn("segment", F.lit(0))
     output.write(assigned, TABLE)
 
     means = [F.avg(axis).alias(name) for name, axis in axes.items()]
@@ -45,6 +55,18 @@ def segment_titles(
     return output.publish_report(spark, TABLE, report)
 
 
+def _collapse(rows: DataFrame, axes: Sequence[Column], segments: int) -> DataFrame:
+    """The mean point and the ``rows`` of each grid cell, so that no iteration reads every row."""
+
+    def means_by(keys: Sequence[Column]) -> DataFrame:
+        mean = array_to_vector(F.array(*map(F.avg, axes))).alias("features")
+        groups = rows.groupBy(*[key.alias(f"_axis_{place}") for place, key in enumerate(keys)])
+        return groups.agg(mean, F.count("*").alias("rows")).select("features", "rows")
+
+    cells, count = materialize_counting(means_by([F.floor(axis / _CELL_SIDE) for axis in axes]))
+    return cells if count >= segments * _CELLS_PER_SEGMENT else means_by(axes)
+
+
 def _standard_axes(rows: DataFrame) -> dict[str, Column]:
     """The four coordinates, scaled to mean 0 and deviation 1 over the rows, or 0 if constant."""
     axes = {

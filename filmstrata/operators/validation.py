@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.parsing import non_empty
 from filmstrata.operators.dedup import COPIES, count_copies
-from filmstrata.operators.joins import attach
+from filmstrata.operators.joins import attach, key_census
 from filmstrata.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
 
     Whole rows are compared only for the keys that repeat at all.
     """
-    differing = _varying([name for name in df.columns if name != key], F.lit(True))
+    differing = _varying([name for name in df.columns if name != key])
     return (
         count_copies(attach(df, repeated_keys(df, key), [key], "left_semi"))
         .groupBy(key)
@@ -56,25 +56,19 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     ``change`` is ``added``, ``removed`` or ``changed``. For the last, ``changed_columns`` names the
     columns in which the rows that came or went disagree, and is empty if only copies did.
     """
-    sides = before.withColumn("_old", F.lit(True)).unionByName(
-        after.withColumn("_old", F.lit(False))
-    )
-    versions = sides.groupBy(*before.columns).agg(
-        F.count_if("_old").alias("_before"), F.count_if(~F.col("_old")).alias("_after")
-    )
-    came_or_went = F.col("_before") != F.col("_after")
-    rows_before, rows_after = F.sum("_before"), F.sum("_after")
-    change = F.when(rows_before == 0, "added").when(rows_after == 0, "removed")
-    columns = _varying([name for name in before.columns if name != key], came_or_went)
-    return (
-        versions.groupBy(key)
-        .agg(
-            change.when(F.bool_or(came_or_went), "changed").alias("change"),
-            rows_before.alias("rows_before"),
-            rows_after.alias("rows_after"),
-            F.when(change.isNull(), columns).alias("changed_columns"),
-        )
-        .where(F.isnotnull("change"))
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    came_or_went = count_copies(signed, weight="_sign").where(F.col(COPIES) != 0)
+    fields = [name for name in before.columns if name != key]
+    changed = came_or_went.groupBy(key).agg(_varying(fields).alias("_columns"))
+
+    rows_before, rows_after = F.col("left_rows"), F.col("right_rows")
+    wholly = F.when(rows_before == 0, "added").when(rows_after == 0, "removed")
+    return attach(changed, key_census(before, after, key), [key]).select(
+        key,
+        wholly.otherwise("changed").alias("change"),
+        rows_before.alias("rows_before"),
+        rows_after.alias("rows_after"),
+        F.when(wholly.isNull(), F.col("_columns")).alias("changed_columns"),
     )
 
 
@@ -83,12 +77,11 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
     return non_empty(F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()]))
 
 
-def _varying(columns: Sequence[str], among: Column) -> Column:
-    """Aggregate: the columns with several values among some rows, joined by commas. Null counts."""
+def _varying(columns: Sequence[str]) -> Column:
+    """Aggregate: the columns with several values, null being one, joined by commas."""
 
     def varies(name: str) -> Column:
-        value = F.when(among, F.col(name))
-        partly_null = F.count(value).between(1, F.count_if(among) - 1)
-        return partly_null | (F.min(value) != F.max(value))
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return partly_null | (F.min(name) != F.max(name))
 
     return F.concat_ws(",", *[F.when(varies(name), name) for name in columns])

@@ -12,6 +12,7 @@ from filmstrata.models import genres, ratings, runtimes, segments
 from filmstrata.models.holdout import is_held_out
 from filmstrata.queries import learning
 from filmstrata.queries.sql_fragments import GOLD
+from filmstrata.schemas import RATINGS
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.tables import read_catalog
 from tests.support import assert_rows, exact
@@ -153,3 +154,12 @@ def test_every_measurable_gold_row_gets_a_segment(spark, on_all_data):
         assert_rows(found.drop("segment"), exact(sql, data_dir).itertuples(index=False))
 
     on_all_data(check)
+
+
+def test_all_segments_occur_where_one_absurd_year_squeezes_the_rest(frame, output):
+    years = [*range(1900, 2020), 2 * 10**9]
+    titles = frame(
+        "tconst string, startyear int, runtimeminutes int", [(str(y), y, 90) for y in years]
+    )
+    same_ratings = frame(RATINGS, [(str(year), 7.1, 10) for year in years])
+    assert len(segments.segment_titles(titles, same_ratings, output)["segments"]) == 8

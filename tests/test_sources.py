@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.schemas import RATINGS, RAW_RATINGS
-from filmstrata.sources import partitions, scratch, tsv_files
+from filmstrata.sources import filesystem, partitions, scratch, tsv_files
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.layers import FORMATS, IncompleteTableError, Layer
@@ -105,6 +105,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, frame):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_staging_folder_takes_only_itself_away(spark, frame):
+    kept = scratch.materialize(frame("x int", [1]))
+    with scratch.staging_folder(spark) as folder:
+        scratch.write_scratch(kept, filesystem.join(folder, "copy"))
+    assert not filesystem.exists(spark, folder)
+    assert_rows(kept, [(1,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
