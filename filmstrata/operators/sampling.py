@@ -26,16 +26,15 @@ def sample_per_group(
     """
     columns = [name for name in counted.columns if name != COPIES]
 
-    def add_gap(ticket: Column, draw: Column) -> Column:
+    def add_ticket(earlier: Column, draw: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("_row", draw), 12) + 0.5) / 2.0**52
-        return ticket - F.log(uniform) / (F.col(COPIES) - draw + 1)
+        gap = -F.log(uniform) / (F.col(COPIES) - draw + 1)
+        return F.array_append(earlier, F.coalesce(F.get(earlier, draw - 2), F.lit(0.0)) + gap)
 
-    tickets = (
-        counted.withColumn("_row", _row_hash(columns, seed))
-        .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.least(COPIES, F.lit(size)))))
-        .withColumn("_ticket", F.aggregate(F.sequence(F.lit(1), "_draw"), F.lit(0.0), add_gap))
-        .select(*columns, "_ticket")
-    )
+    draws = F.sequence(F.lit(1), F.least(COPIES, F.lit(size)).cast("int"))
+    ascending = F.aggregate(draws, F.array().cast("array<double>"), add_ticket)
+    hashed = counted.withColumn("_row", _row_hash(columns, seed))
+    tickets = hashed.select(*columns, F.explode(ascending).alias("_ticket"))
     return top_per_group(tickets, by, [F.col("_ticket")], size, place_as).drop("_ticket")
 
 

@@ -24,7 +24,7 @@ TAB = "\t"
 
 def holds_record(line: Column, first_column: str, separator: str = TAB) -> Column:
     """False for a blank line and for a header, which concatenated files have in mid-file too."""
-    is_blank = line.rlike(r"\A[ \t]*\z")
+    is_blank = F.ltrim(line, F.lit(" \t")) == ""
     is_header = F.substring_index(line, separator, 1) == first_column
     return ~is_blank & ~is_header
 
