@@ -2,7 +2,7 @@
 
 Records wait for their partners in a Parquet table with a folder per slice of publication time, and
 a batch reads only the slices next to its own. Spark's stateful join would put every rating through
-the state store, at many times the cost, and could not split a busy title over tasks. These are
+the state store, at a far higher cost, and could not split a busy title over tasks. These are
 plain joins, which adaptive execution plans for each batch, and no watermark can drop a record.
 """
 
