@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import attach
-from filmstrata.sources.scratch import materialize, materialize_counting
+from filmstrata.sources.scratch import Workspace, materialize
 
 
 def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
@@ -27,25 +27,32 @@ def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node``: ``group_key``, its component's least node, and ``group_size``.
+    """For each ``node``: ``group_key``, its component's least node, and ``group_size``."""
+    labels = component_labels(edges)
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_key"), F.count("*").alias("group_size")
+    )
+    return attach(labels, groups, ["label"]).drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the edges (``a``, ``b``) a ``label``: one node of its component.
 
     The graph is contracted until no edge is left. In a pass, every node takes the label of the
     first node in its neighbourhood, and edges within a label vanish. The first pass goes by the
     natural order, which folds a star around its least node at once. Later passes go by a new hash
     order each, which shrinks any graph by a constant factor on average: a chain of n nodes takes
-    O(log n) passes. Only the remaining edges take part in a pass.
+    O(log n) passes. Only the remaining edges take part in a pass, and only the labels stay stored.
     """
-    remaining, edge_count = materialize_counting(edges.select("a", "b"))
-    levels: list[DataFrame] = []
-    while edge_count or not levels:
-        levels.append(materialize(_first_neighbours(remaining, len(levels))))
-        remaining, edge_count = materialize_counting(_contract(remaining, levels[-1]))
-
-    labels = materialize(reduce(_follow_labels, reversed(levels)))
-    groups = labels.groupBy("label").agg(
-        F.min("node").alias("group_key"), F.count("*").alias("group_size")
-    )
-    return attach(labels, groups, ["label"]).drop("label")
+    with Workspace() as work:
+        remaining, edge_count = work.store_counting(edges.select("a", "b"))
+        levels: list[DataFrame] = []
+        while edge_count or not levels:
+            levels.append(work.store(_first_neighbours(remaining, len(levels))))
+            contracted, edge_count = work.store_counting(_contract(remaining, levels[-1]))
+            work.release(remaining)
+            remaining = contracted
+        return materialize(reduce(_follow_labels, reversed(levels)))
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:

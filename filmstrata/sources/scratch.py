@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.session import SKEW_DEFAULTS, configured, unless_set
 from filmstrata.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks read what few have written.
 _WRITE_OPTIONS = {"parquet.block.size": 8 * 2**20}
 
+# Once a table is stored, the shuffle files that led to it only fill the executors' disks.
+_WRITE_DEFAULTS = {
+    **SKEW_DEFAULTS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -44,7 +51,9 @@ def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 def write_scratch(df: DataFrame, path: str, folders_by: str | None = None) -> None:
     """Write a frame to a new place, as Parquet that is meant to be read soon and widely."""
-    df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
+    spark = df.sparkSession
+    with configured(spark, unless_set(spark, _WRITE_DEFAULTS)):
+        df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
 
 
 def materialize(df: DataFrame, folders_by: str | None = None) -> DataFrame:
@@ -74,3 +83,31 @@ def split_by(df: DataFrame, column: str) -> dict[Any, DataFrame]:
     stored = materialize(df.observe(written, F.collect_set(column).alias("values")), column)
     values = sorted(written.get["values"])
     return {value: stored.where(F.col(column) == value).drop(column) for value in values}
+
+
+class Workspace(ExitStack):
+    """The intermediate tables of one job. Those not released earlier go when its block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that the job's result does not read."""
+        spark, folder = df.sparkSession, self.enter_context(ExitStack())
+        path = filesystem.join(folder.enter_context(staging_folder(spark)), "rows")
+        write_scratch(df, path)
+        stored = spark.read.schema(df.schema).parquet(path)
+        self._folders[stored] = folder
+        return stored
+
+    def store_counting(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, with the number of rows, which is taken during the write."""
+        written = Observation()
+        stored = self.store(df.observe(written, F.count("*").alias("rows")))
+        return stored, written.get["rows"]
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned."""
+        for df in stored:
+            self._folders.pop(df).close()
