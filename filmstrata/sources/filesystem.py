@@ -52,8 +52,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new place on its file system, where nothing may be yet."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new place on its file system, where nothing may be yet."""
     files, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if files.exists(new) or not (files.mkdirs(new.getParent()) and files.rename(old, new)):

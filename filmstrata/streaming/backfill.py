@@ -45,7 +45,7 @@ def backfill(
         def hand_in(name: str, number: int) -> DataFrame:
             staged, arrived = place(name, f"period={number}"), place("inbox", name, str(number))
             if filesystem.exists(spark, staged):
-                filesystem.move_folder(spark, staged, arrived)
+                filesystem.move(spark, staged, arrived)
             else:
                 # An empty file still makes a batch, so the job creates its output in any case.
                 history[name].limit(0).write.parquet(arrived)
