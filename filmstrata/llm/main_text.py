@@ -30,7 +30,7 @@ _TEXT_TAGS = _HEADINGS | frozenset(
 
 # What is left of a score one container further out, and inside the page's furniture.
 _OUTWARD_FACTOR = 0.75
-_FURNITURE_FACTOR = 0.05
+_FURNITURE_FACTOR = 0.2
 # The lead of a container that calls itself the content.
 _CONTENT_FACTOR = 2.0
 # A block with more of its text in links than this is a menu entry, unless it is running text.
@@ -129,17 +129,25 @@ def _best_container(page: Page) -> Element | None:
             factor = 1 if element.tag in _TEXT_TAGS else _OUTWARD_FACTOR
             scores[element.container] += factor * scores[element]
 
-    best, highest, in_furniture = None, 0.0, set()
+    in_furniture = set()
     for element in page.containers:
-        look = element.look
-        score = scores[element] * (_CONTENT_FACTOR if look.is_content else 1)
-        if look.is_furniture or element.container in in_furniture:
-            # Some sites wrap everything in a form, so declared content in there keeps a chance.
+        if element.look.is_furniture or element.container in in_furniture:
             in_furniture.add(element)
-            score *= _FURNITURE_FACTOR if look.is_content and not look.is_furniture else 0
-        if score > highest and element.tag not in _TEXT_TAGS:
-            best, highest = element, score
-    return best and _whole_article(best)
+    candidates = [
+        element
+        for element in page.containers
+        if scores[element] and element.tag not in _TEXT_TAGS and not element.look.is_furniture
+    ]
+    free = [element for element in candidates if element not in in_furniture]
+    if not any(element.look.is_content for element in free):
+        # Some sites wrap everything in a form, so declared content in there keeps a chance.
+        free += [element for element in candidates if element.look.is_content]
+
+    def standing(element: Element) -> float:
+        lead = _FURNITURE_FACTOR if element in in_furniture else _CONTENT_FACTOR
+        return scores[element] * (lead if element.look.is_content else 1)
+
+    return _whole_article(max(free, key=standing)) if free else None
 
 
 def _whole_article(element: Element) -> Element:
