@@ -1,4 +1,13 @@
-"""The corpus tables of a data folder, one ``<name>.parquet`` each."""
+"""The corpus tables of a data folder, one ``<name>.parquet`` each.
+
+=================  ================================================
+``documents``      doc_id, text, lang, source, n_chars
+``labels``         doc_id, quality and toxic (0 or 1), for some ids
+``benchmark``      item_id, text
+``pages``          page_id, url, html
+``conversations``  conv_id, turn, role, text
+=================  ================================================
+"""
 
 from __future__ import annotations
 
@@ -6,15 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources import filesystem
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with the columns and types it is stored with, at least those listed above."""
+    """One table with all the columns that it is stored with."""
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
