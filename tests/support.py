@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
+import re
+import tempfile
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
-
-from filmstrata.sources.tables import TABLE_SCHEMAS
+from pyspark.sql import DataFrame, SparkSession
+
+# A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are too many.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+}
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -25,10 +38,10 @@ _SPARK_TYPES = {
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table."""
+    """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -71,6 +84,71 @@ def final_plan(df: DataFrame) -> str:
     return physical_plan(df).split("== Initial Plan ==")[0]
 
 
+class Events(list):
+    """The entries of Spark's event log."""
+
+    def plan_steps(self) -> Iterator[dict]:
+        """Every step of every physical plan that ran, those of writes included."""
+        steps = [event["sparkPlanInfo"] for event in self if "sparkPlanInfo" in event]
+        while steps:
+            yield (step := steps.pop())
+            steps += step["children"]
+
+    def most_rows_from(self, pattern: str) -> int:
+        """The most rows that any one step with such a name put out, over all its tasks."""
+        counters = {
+            metric["accumulatorId"]
+            for step in self.plan_steps()
+            for metric in step["metrics"]
+            if re.search(pattern, step["nodeName"]) and metric["name"] == "number of output rows"
+        }
+        rows = Counter()
+        for task in self._tasks():
+            for counter in task["Task Info"]["Accumulables"]:
+                if counter["ID"] in counters:
+                    rows[counter["ID"]] += int(counter["Update"])
+        return max(rows.values(), default=0)
+
+    def stages_with(self, step: str) -> int:
+        """The number of stages that ran a step."""
+        stages = [event for event in self if event["Event"] == "SparkListenerStageCompleted"]
+        scopes = ([rdd.get("Scope") for rdd in stage["Stage Info"]["RDD Info"]] for stage in stages)
+        return sum(step in str(of_stage) for of_stage in scopes)
+
+    def per_task(self, group: str, metric: str) -> list[int]:
+        """One of the task metrics, for every task."""
+        return [task["Task Metrics"][group][metric] for task in self._tasks()]
+
+    def _tasks(self) -> list[dict]:
+        return [event for event in self if event.get("Task Metrics")]
+
+
+@contextmanager
+def recorded_events(spark: SparkSession, scratch: Path) -> Iterator[Events]:
+    """Keep an event log for the length of a block. Its entries are there when the block ends."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    folder, events = Path(tempfile.mkdtemp(dir=scratch)), Events()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open(encoding="utf-8") as log:
+        events.extend(map(json.loads, log))
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = ["double" if isinstance(value, float) else repr(value) for value in row]

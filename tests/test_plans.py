@@ -19,20 +19,10 @@ from filmstrata.plans import feeds
 from filmstrata.session import configured
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_table
-from tests.support import final_plan, physical_plan
+from tests.support import AS_IF_LARGE, final_plan, physical_plan
 
 ROWS = 90_000
 
-# A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are too many.
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-}
-
 QUERIES = queries.by_name()
 
 

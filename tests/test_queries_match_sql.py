@@ -9,7 +9,7 @@ from importlib.util import find_spec
 import pytest
 
 from filmstrata import queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, recorded_events
 
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
@@ -20,13 +20,11 @@ STATED = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, on_all_data, name):
+def test_query_matches_its_statement(spark, on_all_data, tmp_path, name):
     query = STATED[name]
     sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
 
-    def check(data_dir: str) -> None:
-        result = query(spark, data_dir)
-        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
-        assert_matches_sql(result, sql, data_dir)
-
-    on_all_data(check)
+    with recorded_events(spark, tmp_path) as events:
+        on_all_data(lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir))
+    steps = " ".join({step["nodeName"] for step in events.plan_steps()})
+    assert "Scan" in steps and not re.search(UNSCALABLE_STEPS, steps)
