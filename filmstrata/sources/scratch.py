@@ -49,10 +49,14 @@ def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return filesystem.temporary_folder(spark, shared_folder(spark), "filmstrata")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose writes split hot keys, and remove their shuffle files once they are done."""
+    return configured(spark, unless_set(spark, _WRITE_DEFAULTS))
+
+
 def write_scratch(df: DataFrame, path: str, folders_by: str | None = None) -> None:
     """Write a frame to a new place, as Parquet that is meant to be read soon and widely."""
-    spark = df.sparkSession
-    with configured(spark, unless_set(spark, _WRITE_DEFAULTS)):
+    with freeing_shuffles(df.sparkSession):
         df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
 
 
@@ -92,11 +96,11 @@ class Workspace(ExitStack):
         super().__init__()
         self._folders: dict[DataFrame, ExitStack] = {}
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, folders_by: str | None = None) -> DataFrame:
         """Like :func:`materialize`, for a table that the job's result does not read."""
         spark, folder = df.sparkSession, self.enter_context(ExitStack())
         path = filesystem.join(folder.enter_context(staging_folder(spark)), "rows")
-        write_scratch(df, path)
+        write_scratch(df, path, folders_by)
         stored = spark.read.schema(df.schema).parquet(path)
         self._folders[stored] = folder
         return stored
