@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from filmstrata.functions.constants import constant
-from filmstrata.models.features import level, terms
-from filmstrata.sources.scratch import materialize
-
-# The size of the model, which every task holds. Rarer levels than these have no effect.
-EFFECTS = 1024
+from filmstrata.functions.numeric import row_weight
+from filmstrata.models.features import term
+from filmstrata.operators.joins import attach
+from filmstrata.sources.scratch import Workspace, materialize
 
 # Ridge penalty, as a number of imagined rows per level that show no effect.
 _PRIOR_ROWS = 5.0
@@ -24,50 +19,57 @@ _PRIOR_ROWS = 5.0
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model: the ``effects`` by trait and level, and the ``mean`` of the training rows.
+    """A fitted model: the ``mean`` label, and a table with the ``effect`` of every ``term``.
 
-    Without training rows the mean and the intercept are None, and every prediction is null.
+    A term is a trait with one of its levels, of which there may be any number. Without training
+    rows the mean is None, and every prediction is null.
     """
 
+    traits: Sequence[str]
     mean: float | None
-    intercept: float | None
-    effects: Mapping[str, Mapping[str, float]]
+    effects: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Sequence[str]) -> AdditiveModel:
-        """Learn ``label`` from the named columns.
+    def fit(
+        cls, rows: DataFrame, traits: Sequence[str], weight: str | None = None, sweeps: int = 1
+    ) -> AdditiveModel:
+        """Learn ``label`` from the named columns, the most telling first, by backfitting.
 
-        Rows with equal traits first collapse to their mean label and their count. That leaves the
-        least-squares solution as it is, and the large table is read only once.
+        Rows with equal traits first collapse to their mean label and their weight, so the large
+        table is read once. Trait after trait, a level's effect is then the mean of what the other
+        traits leave unexplained. Further ``sweeps`` approach the least-squares solution.
         """
-        cells = materialize(
-            rows.groupBy(*traits)
-            .agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
-            .select(terms(traits).alias("terms"), "label", "rows")
-        )
-        count, label_sum, varies = cells.agg(
-            F.sum("rows"), F.sum(F.col("label") * F.col("rows")), F.min("label") < F.max("label")
-        ).first()
-        mean = label_sum / count if count else None
-        if not varies:
-            return cls(mean, mean, {})
-
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=EFFECTS)
-        encoder = counter.fit(cells)
-        regression = LinearRegression(
-            weightCol="rows", solver="normal", regParam=_PRIOR_ROWS / count, standardization=False
-        ).fit(encoder.transform(cells))
-
-        effects = defaultdict(dict)
-        for term, effect in zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True):
-            name, _, value = term.partition("=")
-            effects[name][value] = float(effect)
-        return cls(mean, regression.intercept, dict(effects))
+        count, label = F.col("rows"), F.col("label")
+        mean_label = (F.sum(label * count) / F.sum(count)).alias("label")
+        terms = [term(trait).alias(trait) for trait in traits]
+        effects = {trait: F.col(f"_of_{trait}") for trait in traits}
+        overall = Observation()
+        with Workspace() as work:
+            cells = work.store(
+                rows.select(*terms, label, row_weight(weight).alias("rows"))
+                .groupBy(*traits)
+                .agg(mean_label, F.sum(count).alias("rows"))
+                .observe(overall, mean_label)
+                .withColumns({f"_of_{trait}": F.lit(0.0) for trait in traits})
+            )
+            mean = overall.get["label"]
+            for trait in [*traits] * sweeps:
+                explained = sum((effects[other] for other in traits if other != trait), F.lit(mean))
+                effect = F.sum((label - explained) * count) / (F.sum(count) + _PRIOR_ROWS)
+                levels = cells.groupBy(trait).agg(effect.alias(f"_of_{trait}"))
+                updated = work.store(attach(cells.drop(f"_of_{trait}"), levels, [trait]))
+                work.release(cells)
+                cells = updated
+            learned = [F.struct(F.col(t).alias("term"), effects[t].alias("effect")) for t in traits]
+            table = materialize(cells.select(F.inline(F.array(*learned))).distinct())
+        return cls(traits, mean, table)
 
-    def prediction(self) -> Column:
-        """The model as a plain column expression, so that applying it stays in generated code."""
-        looked_up = [
-            F.coalesce(constant(by_level, "map<string,double>")[level(name)], F.lit(0.0))
-            for name, by_level in sorted(self.effects.items())
-        ]
-        return sum(looked_up, F.lit(self.intercept).cast("double"))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``. A level that no training row had has no effect."""
+        rows = rows.withColumn("prediction", F.lit(self.mean).cast("double"))
+        for trait in self.traits:
+            effects = self.effects.toDF("_term", "_effect")
+            joined = rows.join(effects, term(trait) == F.col("_term"), "left")
+            total = F.col("prediction") + F.coalesce("_effect", F.lit(0.0))
+            rows = joined.withColumn("prediction", total).drop("_term", "_effect")
+        return rows

@@ -23,14 +23,14 @@ def runtime_band() -> Column:
     return F.when(minutes > 0, F.floor(F.log(minutes) * 4))
 
 
-def level(trait: str) -> Column:
-    """A trait's value as text. Null gives empty text: being unknown says something too."""
-    return F.coalesce(F.col(trait).cast("string"), F.lit(""))
+def term(trait: str) -> Column:
+    """A trait as ``name=level``. Null gives an empty level: being unknown says something too."""
+    return F.concat(F.lit(f"{trait}="), F.coalesce(F.col(trait).cast("string"), F.lit("")))
 
 
 def terms(traits: Sequence[str]) -> Column:
-    """Array of the traits as ``name=level``."""
-    return F.array(*[F.concat(F.lit(f"{trait}="), level(trait)) for trait in traits])
+    """Array of the :func:`term` of each trait."""
+    return F.array(*map(term, traits))
 
 
 def name_words() -> Column:

@@ -9,7 +9,8 @@ from filmstrata.functions.numeric import clamp, total
 from filmstrata.models import holdout
 from filmstrata.models.additive import AdditiveModel
 from filmstrata.models.features import catalog_traits, runtime_band
-from filmstrata.operators.dedup import last_per_key
+from filmstrata.operators.dedup import COPIES, count_copies
+from filmstrata.operators.joins import attach
 from filmstrata.plans.joined import scored
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
@@ -24,20 +25,23 @@ _VOTE_RANGE = (1.0, 10.0)
 def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Report:
     """Store a ``predicted_rating`` for each unrated or held-out key, from title columns alone.
 
-    Reports the root mean squared error over the held-out gold rows, beside that of always
-    predicting the mean of the training rows.
+    Every gold row of the other keys trains the model, and a key gets the mean of its rows'
+    predictions. Reports the root mean squared error over the held-out gold rows, beside that of
+    always predicting the mean of the training rows.
     """
     traits = {**catalog_traits(), "length": runtime_band()}
     examples = materialize(_examples(titles.withColumns(traits).select(KEY, *traits), ratings))
     training = holdout.training_rows(examples)
-    model = AdditiveModel.fit(training, list(traits))
+    model = AdditiveModel.fit(training, list(traits), weight="gold_rows")
 
-    estimate = clamp(F.coalesce(model.prediction(), F.lit(sum(_VOTE_RANGE) / 2)), *_VOTE_RANGE)
-    predicted = examples.select(
-        "*",
-        holdout.row_use(F.isnotnull("label"), "unrated"),
-        F.round(estimate, 4).alias("predicted_rating"),
-    ).dropna(subset=["row_use"])
+    over_rows = F.sum(F.col("prediction") * F.col(COPIES)) / F.sum(COPIES)
+    estimate = clamp(F.coalesce(over_rows, F.lit(sum(_VOTE_RANGE) / 2)), *_VOTE_RANGE)
+    in_need = examples.select("*", holdout.row_use(F.isnotnull("label"), "unrated"))
+    predicted = materialize(
+        model.predict(in_need.dropna(subset=["row_use"]))
+        .groupBy(KEY, "row_use", "label", "scatter")
+        .agg(F.round(estimate, 4).alias("predicted_rating"), F.sum("gold_rows").alias("gold_rows"))
+    )
     output.write(predicted.select(KEY, "row_use", "predicted_rating"), TABLE)
 
     def mean_over_gold(value: Column) -> Column:
@@ -56,15 +60,12 @@ def estimate_ratings(titles: DataFrame, ratings: DataFrame, output: Layer) -> Re
 
 
 def _examples(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per key, so that a much repeated title teaches the model no more than any other.
+    """Each distinct version of each key, with its ``copies`` and the ``gold_rows`` they make.
 
     ``label`` and ``scatter`` are the mean and variance of the key's scores, if it has any.
     """
     score = F.col("averagerating")
     summary = [F.avg(score).alias("label"), F.var_pop(score).alias("scatter")]
     scores = scored(ratings).groupBy(KEY).agg(*summary, F.count("*").alias("rating_rows"))
-    return (
-        last_per_key(titles.dropna(subset=[KEY]), [KEY], order=[], count_as="title_rows")
-        .join(scores, KEY, "left")
-        .withColumn("gold_rows", F.col("title_rows") * F.col("rating_rows"))
-    )
+    versions = attach(count_copies(titles.dropna(subset=[KEY])), scores, [KEY], "left")
+    return versions.withColumn("gold_rows", F.col(COPIES) * F.col("rating_rows"))

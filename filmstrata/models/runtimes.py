@@ -33,9 +33,10 @@ def estimate_runtimes(titles: DataFrame, output: Layer) -> Report:
     training = holdout.training_rows(examples)
     model = AdditiveModel.fit(training, list(traits))
 
-    estimate = F.coalesce(F.avg(model.prediction()), F.lit(0.0))
+    estimate = F.coalesce(F.avg("prediction"), F.lit(0.0))
     predictions = (
-        examples.groupBy(KEY)
+        model.predict(examples)
+        .groupBy(KEY)
         .agg(
             holdout.row_use(F.count("label") > 0, "missing"),
             F.round(F.exp(clamp(estimate, *_LOG_RANGE)), 2).alias("predicted_minutes"),
