@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.plans.joined import gold_rows, scored
 from filmstrata.schemas import KEY
 from filmstrata.sources.layers import Layer, Report
-from filmstrata.sources.scratch import materialize_counting
+from filmstrata.sources.scratch import Workspace, materialize_counting
 
 TABLE = "title_segments"
 
-# The side of the grid cells that points collapse to, in standard deviations.
-_CELL_SIDE = 1 / 8
-
-# With fewer cells per segment than this, the grid is too coarse to stand in for the points.
-_CELLS_PER_SEGMENT = 10
-
 
 def segment_titles(
-    titles: DataFrame, ratings: DataFrame, output: Layer, segments: int = 8, seed: int = 0
+    titles: DataFrame,
+    ratings: DataFrame,
+    output: Layer,
+    segments: int = 8,
+    seed: int = 0,
+    max_iterations: int = 100,
 ) -> Report:
     """Store the ``segment`` of each gold row that has a score, a year, votes and a runtime.
 
-    Reports each segment's size and mean point, in standard deviations from the overall mean.
+    The fit sees every distinct point, weighted by its rows. Reports each segment's size and mean
+    point, in standard deviations from the overall mean, and whether the fit ``converged`` before
+    ``max_iterations`` ended it.
     """
     spark = titles.sparkSession
     gold = gold_rows(
@@ -38,12 +38,16 @@ def segment_titles(
     columns = [KEY, "averagerating", "numvotes", "startyear", "runtimeminutes"]
     rows, row_count = materialize_counting(gold.select(*columns))
 
-    axes = _standard_axes(rows)
+    axes, iterations = _standard_axes(rows), 0
     if row_count:
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="rows")
-        model = k_means.fit(_collapse(rows, list(axes.values()), segments))
-        points = rows.withColumn("features", array_to_vector(F.array(*axes.values())))
-        assigned = model.transform(points).select(*columns, F.col("prediction").alias("segment"))
+        features = array_to_vector(F.array(*axes.values())).alias("features")
+        k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, weightCol=COPIES)
+        with Workspace() as work:
+            points = work.store(count_copies(rows.drop(KEY)))
+            model = k_means.fit(points.select(features, COPIES))
+        iterations = model.summary.numIter
+        nearest = model.transform(rows.select("*", features))
+        assigned = nearest.select(*columns, F.col("prediction").alias("segment"))
     else:
         assigned = rows.withColumn("segment", F.lit(0))
     output.write(assigned, TABLE)
@@ -51,22 +55,14 @@ def segment_titles(
     means = [F.avg(axis).alias(name) for name, axis in axes.items()]
     stored = output.read(spark, TABLE, assigned.schema)
     profiles = stored.groupBy("segment").agg(F.count("*").alias("size"), *means).collect()
-    report = {"segments": [profile.asDict() for profile in sorted(profiles)]}
+    report = {
+        "segments": [profile.asDict() for profile in sorted(profiles)],
+        "iterations": iterations,
+        "converged": iterations < max_iterations,
+    }
     return output.publish_report(spark, TABLE, report)
 
 
-def _collapse(rows: DataFrame, axes: Sequence[Column], segments: int) -> DataFrame:
-    """The mean point and the ``rows`` of each grid cell, so that no iteration reads every row."""
-
-    def means_by(keys: Sequence[Column]) -> DataFrame:
-        mean = array_to_vector(F.array(*map(F.avg, axes))).alias("features")
-        groups = rows.groupBy(*[key.alias(f"_axis_{place}") for place, key in enumerate(keys)])
-        return groups.agg(mean, F.count("*").alias("rows")).select("features", "rows")
-
-    cells, count = materialize_counting(means_by([F.floor(axis / _CELL_SIDE) for axis in axes]))
-    return cells if count >= segments * _CELLS_PER_SEGMENT else means_by(axes)
-
-
 def _standard_axes(rows: DataFrame) -> dict[str, Column]:
     """The four coordinates, scaled to mean 0 and deviation 1 over the rows, or 0 if constant."""
     axes = {

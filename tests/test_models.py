@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.models import genres, ratings, runtimes, segments
+from filmstrata.models.additive import AdditiveModel
 from filmstrata.models.holdout import is_held_out
 from filmstrata.queries import learning
 from filmstrata.queries.sql_fragments import GOLD
-from filmstrata.schemas import RATINGS
+from filmstrata.schemas import CATALOG_TITLES, RATINGS
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.tables import read_catalog
 from tests.support import assert_rows, exact
@@ -44,6 +45,34 @@ def assert_same_predictions(found: DataFrame, expected: pd.DataFrame) -> None:
     assert_rows(found.drop("row_use"), expected.drop(columns="row_use").itertuples(index=False))
 
 
+def test_every_one_of_many_levels_is_learned(spark):
+    level = F.col("id") % 3000
+    rows = spark.range(150_000).select(level.alias("trait"), (level % 7).alias("label"))
+    model = AdditiveModel.fit(rows, ["trait"])
+    assert model.effects.count() == 3000
+    assert model.predict(rows.distinct()).where("abs(prediction - label) > 0.3").isEmpty()
+
+
+def test_sweeps_untangle_traits_that_go_together(frame):
+    cells = [(a, b, 2.0 * a + b, 3000 if a == b else 1000) for a in (0, 1) for b in (0, 1)]
+    rows = frame("a int, b int, label double, copies int", cells)
+    predicted = AdditiveModel.fit(rows, ["a", "b"], "copies", sweeps=3).predict(rows).toPandas()
+    np.testing.assert_allclose(predicted.prediction, predicted.label, atol=0.03)
+
+
+def test_every_version_of_a_title_teaches_and_is_asked(spark, frame, output):
+    def predict(*titles: tuple[str, str]) -> dict[str, float]:
+        rows = frame(CATALOG_TITLES, [(*title, *[None] * 9) for title in titles])
+        ratings.estimate_ratings(rows, frame(RATINGS, [("t1", 9.0, 1), ("t2", 3.0, 1)] * 5), output)
+        return dict(output.read(spark, ratings.TABLE).drop("row_use").collect())
+
+    # Fifteen gold rows have the mean 7. Five rows of a level bring it halfway to their score.
+    known = [("t1", "movie"), ("t1", "game"), ("t2", "short")]
+    found = predict(*known, ("t3", "game"), ("t4", "game"), ("t4", "short"))
+    assert found == {"t3": 8.0, "t4": 6.5}
+    assert predict(known[0], known[2], ("t3", "game")) == {"t3": 6.0}
+
+
 def test_ratings(spark, sample_dir, output):
     titles, rating_rows = read_catalog(spark, sample_dir)
     report = ratings.estimate_ratings(titles, rating_rows, output)
@@ -142,6 +171,12 @@ def test_segments_are_tight_and_reported(spark, sample_dir, output):
     reported = pd.DataFrame(report["segments"])
     assert reported["size"].tolist() == np.bincount(rows.segment).tolist()
     np.testing.assert_allclose(reported.iloc[:, 2:], means)
+    assert report["converged"]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_dir, output):
+    report = segments.segment_titles(*read_catalog(spark, sample_dir), output, max_iterations=2)
+    assert (report["iterations"], report["converged"]) == (2, False)
 
 
 def test_every_measurable_gold_row_gets_a_segment(spark, on_all_data):
