@@ -34,18 +34,18 @@ def value_counts(
     return count_copies(present, [*by, "column_name", "value"], weight)
 
 
-def quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group of counted values, each named quantile, interpolated at ``p * (n - 1)``."""
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("rows_below") <= position, F.col("value")))
+def quantile(fraction: float, rows_below: Column, rows: Column) -> Column:
+    """Aggregate over counted values with their positions: the value at ``fraction * (n - 1)``."""
+    position = (rows - 1) * fraction
+    below = F.max(F.when(rows_below <= F.floor(position), F.col("value")))
+    above = F.max(F.when(rows_below <= F.ceil(position), F.col("value")))
+    return below + (above - below) * F.max(position % 1)
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("group_rows") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
 
-    named = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+def quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Per group of counted values, each named quantile, interpolated linearly."""
+    place = F.col("rows_below"), F.col("group_rows")
+    named = [quantile(fraction, *place).alias(name) for name, fraction in fractions.items()]
     return with_positions(counts, "value", by).groupBy(*by).agg(*named)
 
 

@@ -3,101 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from filmstrata.operators.boxplot import FENCE_REACH, mark_inside, value_counts
+from filmstrata.operators.boxplot import FENCE_REACH, QUARTILES, quantile, value_counts
 from filmstrata.operators.dedup import COPIES
 from filmstrata.operators.joins import attach
+from filmstrata.operators.ranking import with_positions
 from filmstrata.operators.reshape import union_all
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import Workspace, materialize
 
-VALUES_PER_TASK = 1_000_000
 
-_OUTCOME = "rounds int, kept_count bigint, min_kept double, max_kept double"
-
-
-def trim_outliers(
-    df: DataFrame, column: str, by: Sequence[str], values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def trim_outliers(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: the ``rounds`` that removed something, and the count and range of what is left.
 
-    Rows first collapse to counted values. A group with at most ``values_per_task`` distinct values
-    is then trimmed to the end by one task; a wider one takes a distributed pass per repetition.
+    Rows collapse to counted values, which are put in order once. What survives a round is always
+    a range of those, so a round writes just one row per group, and finished groups drop out.
     """
     keys = [*by, "column_name"]
-    counts = materialize(value_counts(df, [column], by))
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("_values"), F.sum(COPIES).alias("_rows"))
-    wide = sizes.where(F.col("_values") > values_per_task)
+    with Workspace() as work:
+        values = work.store(with_positions(value_counts(df, [column], by), "value", keys))
+        left = values.withColumns({"start": F.lit(0), "kept_count": F.col("group_rows")})
+        finished, shrinking = [], True
+        while shrinking:
+            seen = Observation()
+            ranges = _inside_fences(left, keys).observe(seen, F.bool_or("shrank").alias("any"))
+            ranges = work.store(ranges)
+            finished.append(ranges.where("NOT shrank").withColumn("rounds", F.lit(len(finished))))
+            left = attach(values, ranges.where("shrank").drop("group_rows"), keys)
+            left = left.where(F.col("value").between(F.col("min_kept"), F.col("max_kept")))
+            shrinking = seen.get["any"]
 
-    if wide.isEmpty():
-        outcome = _trim_in_tasks(counts, keys)
-    else:
-        outcome = union_all(
-            [
-                _trim_in_tasks(attach(counts, wide, keys, "left_anti"), keys),
-                _trim_in_passes(attach(counts, wide, keys, "left_semi"), keys),
-            ]
+        data_type = df.schema[column].dataType
+        outcome = union_all(finished).select(
+            *by,
+            "rounds",
+            "kept_count",
+            (F.col("group_rows") - F.col("kept_count")).alias("removed_count"),
+            F.col("min_kept").cast(data_type),
+            F.col("max_kept").cast(data_type),
         )
-    data_type = df.schema[column].dataType
-    return attach(outcome, sizes, keys).select(
-        *by,
-        "rounds",
-        "kept_count",
-        (F.col("_rows") - F.col("kept_count")).alias("removed_count"),
-        F.col("min_kept").cast(data_type),
-        F.col("max_kept").cast(data_type),
-    )
+        return materialize(outcome)
 
 
-def _trim_in_passes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    settled = []
-    for passes in count():
-        marked = materialize(mark_inside(counts, keys).select(*counts.columns, "inside"))
-        groups = marked.groupBy(*keys).agg(
-            F.bool_and("inside").alias("_settled"),
-            F.lit(passes).alias("rounds"),
+def _inside_fences(left: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The next range of each group, from the ``kept_count`` values at positions from ``start``."""
+    below, rows = F.col("rows_below") - F.col("start"), F.col("kept_count")
+    q1, q3 = (quantile(QUARTILES[name], below, rows) for name in ("q1", "q3"))
+    reach = FENCE_REACH * (q3 - q1)
+    fences = left.groupBy(*keys).agg((q1 - reach).alias("low"), (q3 + reach).alias("high"))
+    return (
+        attach(left, fences, keys)
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*keys, "group_rows")
+        .agg(
+            (F.sum(COPIES) < F.max("kept_count")).alias("shrank"),
+            F.min("rows_below").alias("start"),
             F.sum(COPIES).alias("kept_count"),
             F.min("value").alias("min_kept"),
             F.max("value").alias("max_kept"),
         )
-        settled.append(groups.where("_settled").drop("_settled"))
-        if marked.where(~F.col("inside")).isEmpty():
-            break
-        counts = attach(marked.where("inside").drop("inside"), settled[-1], keys, "left_anti")
-    return union_all(settled)
-
-
-def _trim_in_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def trim_group(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("value")
-        values, copies = ordered["value"].to_numpy(), ordered[COPIES].to_numpy()
-        for passes in count():
-            ends = copies.cumsum()
-            positions = (ends[-1] - 1) * np.array([0.25, 0.75])
-            below = values[ends.searchsorted(np.floor(positions), side="right")]
-            above = values[ends.searchsorted(np.ceil(positions), side="right")]
-            q1, q3 = below + (above - below) * (positions % 1)
-            reach = FENCE_REACH * (q3 - q1)
-            inside = (values >= q1 - reach) & (values <= q3 + reach)
-            if inside.all():
-                break
-            values, copies = values[inside], copies[inside]
-        return pa.table(
-            {
-                **{key: group[key][:1] for key in keys},
-                "rounds": pa.array([passes], pa.int32()),
-                "kept_count": ends[-1:],
-                "min_kept": values[:1],
-                "max_kept": values[-1:],
-            }
-        )
-
-    schema = StructType(counts.select(*keys).schema.fields + StructType.fromDDL(_OUTCOME).fields)
-    return counts.groupBy(*keys).applyInArrow(trim_group, schema)
+    )

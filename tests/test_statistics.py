@@ -76,11 +76,10 @@ def test_a_whisker_never_ends_inside_the_box(frame):
     assert_rows(box, [("x", 4, 75.0, 100.0, 100.0, 75.0, 100.0, 1)])
 
 
-@pytest.mark.parametrize("values_per_task", [1000, 10])
-def test_trimming_in_one_task_and_in_passes_agree(frame, random, values_per_task):
+def test_trimming_agrees_with_a_loop_over_all_values(frame, random):
     groups = {"wide": random.lognormal(4, 0.6, 150).astype(int).tolist(), None: [1, 2, 2, 3, 90]}
     rows = frame("kind string, x int", [(kind, x) for kind, xs in groups.items() for x in xs])
-    trimmed = trim_outliers(rows, "x", ["kind"], values_per_task)
+    trimmed = trim_outliers(rows, "x", ["kind"])
     assert_rows(trimmed, [(kind, *trim(values)) for kind, values in groups.items()])
 
 
