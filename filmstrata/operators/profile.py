@@ -10,9 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from filmstrata.functions.lists import list_length
+from filmstrata.functions.names import named
 from filmstrata.functions.numeric import finite
 from filmstrata.functions.parsing import (
     TYPE_LADDER,
@@ -32,12 +33,12 @@ def profile_columns(df: DataFrame, *measures: Measure) -> DataFrame:
 
     def entry(name: str) -> Column:
         stats = {stat: value for measure in measures for stat, value in measure(name).items()}
-        named = [value.alias(stat) for stat, value in stats.items()]
-        return F.struct(F.lit(name).alias("column_name"), *named)
+        fields = [value.alias(stat) for stat, value in stats.items()]
+        return F.struct(F.lit(name).alias("column_name"), *fields)
 
     # Parsed ahead of the aggregate, in generated code. Spark drops those that no measure uses.
     numbers = {
-        _as_number(name): finite(from_scientific(F.col(name).cast("string"))) for name in df.columns
+        _as_number(name): finite(from_scientific(named(name).cast("string"))) for name in df.columns
     }
     entries = F.array(*[entry(name) for name in df.columns])
     return df.withColumns(numbers).agg(entries.alias("entries")).select(F.inline("entries"))
@@ -51,12 +52,12 @@ def profile_report(df: DataFrame, *measures: Measure) -> dict[str, dict]:
 
 def null_count(name: str) -> dict[str, Column]:
     """Measure for a column of any type: its rows and nulls."""
-    return {"total_rows": F.count("*"), "null_count": F.count_if(F.isnull(name))}
+    return {"total_rows": F.count("*"), "null_count": F.count_if(named(name).isNull())}
 
 
 def text_summary(name: str) -> dict[str, Column]:
     """Measure for raw text: count and extremes of the values, mean and deviation of the numbers."""
-    text, number = non_empty(F.col(name)), F.col(_as_number(name))
+    text, number = non_empty(named(name)), named(_as_number(name))
     return {
         "value_count": F.count(text),
         "mean": F.avg(number),
@@ -66,11 +67,33 @@ def text_summary(name: str) -> dict[str, Column]:
     }
 
 
+def typed_summary(schema: StructType) -> Measure:
+    """Measure for typed columns: values, nulls and distinct values; range and mean of numbers."""
+
+    def measure(name: str) -> dict[str, Column]:
+        value, is_numeric = named(name), isinstance(schema[name].dataType, NumericType)
+        number = finite(value if is_numeric else F.lit(None))
+        return {
+            "value_count": F.count(value),
+            "null_count": F.count("*") - F.count(value),
+            "distinct_values": F.count_distinct(value),
+            "min_number": F.min(number),
+            "max_number": F.max(number),
+            "mean": F.avg(number),
+        }
+
+    return measure
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first type of ``TYPE_LADDER`` that holds all values; string without any."""
+    return F.coalesce(F.get(F.lit(list(TYPE_LADDER)), F.max(type_rung(text))), F.lit("string"))
+
+
 def inferred_types(name: str) -> dict[str, Column]:
     """Measure for raw text: the narrowest type for all values, with and without unknown ones."""
-    text = F.col(name)
-    rung = F.max(type_rung(known(text)))
-    narrowest = F.coalesce(F.get(F.lit(list(TYPE_LADDER)), rung), F.lit("string"))
+    text = named(name)
+    narrowest = narrowest_type(known(text))
     return {
         "inferred_type": F.when(F.bool_or(text == UNKNOWN), "string").otherwise(narrowest),
         "type_without_unknown": narrowest,
@@ -81,7 +104,7 @@ def nulls_around_cleaning(schema: StructType) -> Measure:
     """Measure for raw text: missing values as delivered, and after cleaning to ``schema``."""
 
     def measure(name: str) -> dict[str, Column]:
-        text, rows = F.col(name), F.count("*")
+        text, rows = named(name), F.count("*")
         return {
             "total_rows": rows,
             "nulls_before": rows - F.count(non_empty(text)),
@@ -95,7 +118,7 @@ def longest_list(column: str) -> Measure:
     """Measure for raw text: the most entries packed into ``column``; null for other columns."""
 
     def measure(name: str) -> dict[str, Column]:
-        longest = F.coalesce(F.max(list_length(known(F.col(name)))), F.lit(0))
+        longest = F.coalesce(F.max(list_length(known(named(name)))), F.lit(0))
         return {"longest_list": longest if name == column else F.lit(None).cast("int")}
 
     return measure
@@ -113,6 +136,29 @@ def declared_layout(schema: StructType) -> Measure:
     return measure
 
 
+def nullability(schema: StructType) -> Measure:
+    """Measure: whether ``schema`` lets a column hold nulls."""
+    return lambda name: {"nullable": F.lit(schema[name].nullable)}
+
+
+def schema_report(df: DataFrame) -> DataFrame:
+    """The frame's own columns, each with its place, type, nullability and number of nulls."""
+    return profile_columns(df, declared_layout(df.schema), nullability(df.schema), null_count)
+
+
+def describe_schema(schema: StructType) -> list[dict]:
+    """Place, name, type and nullability of each column, for a job's report. No row is read."""
+    return [
+        {
+            "column_no": place,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "nullable": field.nullable,
+        }
+        for place, field in enumerate(schema, start=1)
+    ]
+
+
 def key_uniqueness(df: DataFrame, key: Column | str) -> DataFrame:
     """One row: all rows against the exact number of distinct non-null keys."""
     rows, keys = F.count("*"), F.count_distinct(key)

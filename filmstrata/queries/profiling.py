@@ -11,7 +11,7 @@ from filmstrata.operators.moments import describe_numbers
 from filmstrata.operators.reshape import stack
 from filmstrata.plans.joined import gold_columns
 from filmstrata.schemas import KEY, MEASURES, RATINGS, TITLES
-from filmstrata.sources.tables import read_catalog, read_tables
+from filmstrata.sources.tables import read_as_stored, read_catalog, read_tables
 
 # The raw tables, with their types after cleaning.
 _BRONZE = {"bronze_titles": TITLES, "bronze_ratings": RATINGS}
@@ -29,12 +29,9 @@ def infer_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the silver tables with its place, its type and its number of nulls."""
-
-    def report(df: DataFrame) -> DataFrame:
-        return profile.profile_columns(df, profile.declared_layout(df.schema), profile.null_count)
-
-    return stack({name: report(df) for name, df in read_tables(spark, data_dir, *_CATALOG).items()})
+    """Every column that the silver files hold, with its place, type, nullability and nulls."""
+    stored = {name: read_as_stored(spark, data_dir, name) for name in _CATALOG}
+    return stack({name: profile.schema_report(df) for name, df in stored.items()})
 
 
 def describe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

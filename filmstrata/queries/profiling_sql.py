@@ -61,7 +61,7 @@ INFER_BRONZE_SCHEMA = union_all(
 SILVER_SCHEMA_REPORT = union_all(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {place} AS column_no,
                CASE typeof(min({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
-                    WHEN 'DOUBLE' THEN 'double' END AS data_type,
+                    WHEN 'DOUBLE' THEN 'double' END AS data_type, true AS nullable,
                count(*) AS total_rows, count(*) - count({name}) AS null_count
         FROM {table}"""
     for table, names in _CATALOG_FIELDS.items()

@@ -9,6 +9,7 @@ from filmstrata.sources import filesystem
 
 TABLE_SCHEMAS = {
     "bronze_lines": schemas.LINES,
+    "bronze_lines_later": schemas.LINES,
     "bronze_titles": schemas.RAW_TITLES,
     "bronze_ratings": schemas.RAW_RATINGS,
     "catalog_titles": schemas.CATALOG_TITLES,
@@ -24,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table with the columns that any of its files has, declared or not."""
+    return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"), mergeSchema=True)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
