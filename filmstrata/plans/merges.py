@@ -27,8 +27,8 @@ from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import KEY, RATING_FEED, TITLE_FEED
 from filmstrata.session import SKEW_DEFAULTS, configured, unless_set
 from filmstrata.sources import filesystem
-from filmstrata.sources.keyed import KeyedTable
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.keyed import KeyedTable, KeyRange, store_with_range
+from filmstrata.sources.scratch import Workspace
 
 # The columns of a feed that are stored with each merged row.
 _TITLE_ORIGIN = [TITLE_FEED[name] for name in ("published_at", "change_id", "withdrawn")]
@@ -57,14 +57,18 @@ def merge_titles(table: KeyedTable, title_feed: DataFrame) -> None:
         _merge(table, changes, "change_id")
 
 
-def current_ratings(table: KeyedTable, keys: DataFrame | None = None) -> DataFrame:
+def current_ratings(
+    table: KeyedTable, keys: DataFrame | None = None, key_range: KeyRange | None = None
+) -> DataFrame:
     """The merged ratings; ``update_id`` is null for a row that no record has replaced."""
-    return table.read(keys).drop("published_at")
+    return table.read(keys, key_range).drop("published_at")
 
 
-def current_titles(table: KeyedTable, keys: DataFrame | None = None) -> DataFrame:
+def current_titles(
+    table: KeyedTable, keys: DataFrame | None = None, key_range: KeyRange | None = None
+) -> DataFrame:
     """The merged titles that are not withdrawn; ``change_id`` is null for an original row."""
-    return feeds.without_withdrawn(table.read(keys)).drop("published_at", "withdrawn")
+    return feeds.without_withdrawn(table.read(keys, key_range)).drop("published_at", "withdrawn")
 
 
 @dataclass(frozen=True)
@@ -111,16 +115,22 @@ class IncrementalGold:
         for month in months:
             due = {name: changes[month] for name, changes in backlog.items() if month in changes}
             steps = {name: partial(merge[name], rows) for name, rows in due.items()}
-            steps["keys"] = partial(materialize, union_all(due.values()).select(KEY).distinct())
-            self._join_again(run_together(spark, steps)["keys"])
+            keys = union_all(due.values()).select(KEY).distinct()
+            # In a chain of joins on one key, Spark splits a hot key only if told to.
+            with Workspace() as work, configured(spark, unless_set(spark, SKEW_DEFAULTS)):
+                steps["keys"] = partial(store_with_range, work, keys, KEY)
+                self._join_again(work, *run_together(spark, steps)["keys"])
         return months
 
-    def _join_again(self, keys: DataFrame) -> None:
-        titles = current_titles(self.titles, keys).drop("change_id")
-        ratings = current_ratings(self.ratings, keys).drop("update_id")
-        # In a chain of joins on one key, Spark splits a hot key only if told that it is worth it.
-        with configured(keys.sparkSession, unless_set(keys.sparkSession, SKEW_DEFAULTS)):
-            self.gold.replace(keys, gold_rows(titles, ratings))
+    def _join_again(self, work: Workspace, keys: DataFrame, key_range: KeyRange) -> None:
+        sides = {
+            "titles": current_titles(self.titles, keys, key_range).drop("change_id"),
+            "ratings": current_ratings(self.ratings, keys, key_range).drop("update_id"),
+        }
+        # A side that is still partitioned by key would bring a hot key to one task. Stored, both
+        # are shuffled for this join alone, and Spark can split either.
+        stores = {name: partial(work.store, side) for name, side in sides.items()}
+        self.gold.replace(keys, gold_rows(**run_together(keys.sparkSession, stores)))
 
 
 def _with_nulls(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:

@@ -3,33 +3,47 @@
 Each write goes to a new numbered folder, ``full/_commit=N`` or ``changes/_commit=N``, and counts
 once Spark has marked it complete. A stopped write is therefore invisible, and no reader loses a
 file it is using. The table is the last full copy without the keys that later changes replace,
-plus the rows of those changes. One job writes a table at a time.
+plus the rows of those changes. One job writes a table at a time, and another may compact it
+meanwhile.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.sources import filesystem
 from filmstrata.sources.layers import IncompleteTableError
+from filmstrata.sources.scratch import Workspace
+
+KeyRange = tuple[Any, Any]
 
 _FULL, _CHANGES = "full", "changes"
 _COMMIT = "_commit"
 _ACTION = "_action"
 
+# Files are sorted by key, so that a reader of a range of keys skips all other row groups.
+_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
+
+
+def store_with_range(work: Workspace, rows: DataFrame, key: str) -> tuple[DataFrame, KeyRange]:
+    """Store rows and note the range of their keys: the arguments for :meth:`KeyedTable.read`."""
+    written = Observation()
+    stored = work.store(rows.observe(written, F.min(key).alias("low"), F.max(key).alias("high")))
+    return stored, (written.get["low"], written.get["high"])
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. After ``compact_after`` changes it is folded into a new full copy."""
+    """The table at ``path``. Reads slow down as changes pile up, until :meth:`compact` is run."""
 
     spark: SparkSession
     path: str
     key: str
-    compact_after: int = 16
     # By folder. A finished folder never changes, so its columns are looked up at most once.
     _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
@@ -54,12 +68,15 @@ class KeyedTable:
         inserts = rows.withColumn(_ACTION, F.lit("insert"))
         self._write_changes(inserts.unionByName(deletes, allowMissingColumns=True))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of some, with every column that any write had."""
+    def read(self, keys: DataFrame | None = None, key_range: KeyRange | None = None) -> DataFrame:
+        """The current rows, of all keys or of some, with every column that any write had.
+
+        ``key_range`` is the least and the greatest key wanted, and reaches the scan.
+        """
         added, cleared = self._read_commits()
-        if keys is not None:
-            added = added.join(keys, self.key, "left_semi")
+        added = self._narrowed(added, keys, key_range)
         if cleared is not None:
+            cleared = self._narrowed(cleared, keys, key_range).toDF("_cleared_key", "_cleared_by")
             same_key = F.col(self.key) == F.col("_cleared_key")
             is_outdated = same_key & (F.col(_COMMIT) < F.col("_cleared_by"))
             added = added.join(cleared, is_outdated, "left_anti")
@@ -70,20 +87,35 @@ class KeyedTable:
         added, _ = self._read_commits()
         return added.drop(_COMMIT)
 
-    def compact(self) -> None:
-        """Fold the changes into a new full copy: a plain Parquet folder, read without a join."""
-        self.overwrite(self.read())
+    def compact(self, min_changes: int = 1) -> int:
+        """Fold the changes, if there are so many, into a full copy. Returns how many it folded.
+
+        The copy takes the number of the last change in it, so later ones still apply to it.
+        """
+        _, changes = self._current_commits()
+        if len(changes) < max(min_changes, 1):
+            return 0
+        # A change that arrives before this read is in the copy and applied again, to no effect.
+        self._write_folder(self.read(), self._folder(_FULL, changes[-1]), "overwrite")
+        return len(changes)
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the last full copy, which retention may expire."""
+        """Folders that the last full copy has replaced, which retention may expire."""
         full, _ = self._current_commits()
         return [
             self._folder(kind, commit)
             for kind in (_FULL, _CHANGES)
             for commit in self._commits(kind)
-            if commit < full
+            if commit <= full and (kind, commit) != (_FULL, full)
         ]
 
+    def _narrowed(
+        self, rows: DataFrame, keys: DataFrame | None, key_range: KeyRange | None
+    ) -> DataFrame:
+        if key_range is not None:
+            rows = rows.where(F.col(self.key).between(*key_range))
+        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
+
     def _read_commits(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows that each current commit added, and the keys that it cleared, if any did."""
         full, changes = self._current_commits()
@@ -92,9 +124,7 @@ class KeyedTable:
             return stored, None
         changed = self._read(_CHANGES, changes)
         added = changed.where(F.col(_ACTION) != "delete").drop(_ACTION)
-        cleared = changed.where(F.col(_ACTION) != "insert").select(
-            F.col(self.key).alias("_cleared_key"), F.col(_COMMIT).alias("_cleared_by")
-        )
+        cleared = changed.where(F.col(_ACTION) != "insert").select(self.key, _COMMIT)
         return stored.unionByName(added, allowMissingColumns=True), cleared
 
     def _read(self, kind: str, commits: list[int]) -> DataFrame:
@@ -107,15 +137,16 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         started = self._commits(_FULL) + self._commits(_CHANGES)
-        folder = self._folder(kind, max(started, default=0) + 1)
-        rows.write.parquet(folder)
+        self._write_folder(rows, self._folder(kind, max(started, default=0) + 1), "error")
+
+    def _write_folder(self, rows: DataFrame, folder: str, mode: str) -> None:
+        rows.sortWithinPartitions(self.key).write.options(**_WRITE_OPTIONS).parquet(folder, mode)
         self._schemas[folder] = rows.schema
 
     def _write_changes(self, changes: DataFrame) -> None:
-        _, earlier = self._current_commits()
+        if not self.exists():
+            raise IncompleteTableError(f"no complete table at {self.path}")
         self._write(changes, _CHANGES)
-        if len(earlier) + 1 >= self.compact_after:
-            self.compact()
 
     def _folder(self, kind: str, commit: int) -> str:
         return filesystem.join(self.path, kind, f"{_COMMIT}={commit}")
