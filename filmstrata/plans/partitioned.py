@@ -13,6 +13,7 @@ from filmstrata.operators.reshape import max_list_length
 from filmstrata.plans import feeds
 from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import GENRES, KEY, TITLES
+from filmstrata.sources import filesystem
 from filmstrata.sources.partitions import (
     folder_label,
     overwrite_partitioned,
@@ -52,13 +53,13 @@ def refresh_type(path: str, titletype: str | None, rating_feed: DataFrame) -> No
 def add_delivery(path: str, month: date, delivery: DataFrame) -> int:
     """Clean and widen a month's title records and store them in the month's own folder.
 
-    Other months are not rewritten, and an earlier copy of this month is replaced. Returns the
-    number of genre columns that the delivery needed.
+    Other months are not rewritten, and an earlier copy of this month is replaced, even by a
+    delivery without rows. Returns the number of genre columns that the delivery needed.
     """
     cleaned = clean_columns(delivery, TITLES)
     width = max_list_length(cleaned, GENRES)
-    labelled = cleaned.withColumns({"delivery_month": F.lit(month), "delivery_width": F.lit(width)})
-    replace_partitions(widen_genres(labelled, width), path, "delivery_month")
+    widened = widen_genres(cleaned.withColumn("delivery_width", F.lit(width)), width)
+    widened.write.parquet(filesystem.join(path, f"{feeds.DELIVERY}={month}"), "overwrite")
     return width
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,10 +14,17 @@ from filmstrata.plans.joined import gold_rows
 from filmstrata.plans.merges import IncrementalGold
 from filmstrata.queries.incremental_sql import REFRESH_GOLD_INCREMENTALLY
 from filmstrata.queries.layer_jobs_sql import SILVER_TO_GOLD
-from filmstrata.schemas import GOLD, RAW_TITLES
+from filmstrata.schemas import GOLD, RATING_FEED, RAW_TITLES, TITLE_FEED
+from filmstrata.session import SKEW_DEFAULTS, configured
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_catalog, read_table, read_tables
-from tests.support import assert_matches_sql, assert_rows, file_stamps
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    file_stamps,
+    recorded_events,
+)
 
 
 @pytest.fixture
@@ -57,6 +64,29 @@ def test_a_stop_between_silver_and_gold_is_made_good(tables, feeds, data_dir, mo
     assert_matches_sql(conform(tables.gold.read(), GOLD), REFRESH_GOLD_INCREMENTALLY, data_dir)
 
 
+@pytest.mark.parametrize("hot_side", ["titles", "ratings"])
+def test_no_task_takes_all_rows_of_a_hot_key(spark, frame, tmp_path, hot_side):
+    rows, number, arrival = 90_000, F.col("id"), datetime(2025, 1, 1)
+
+    def side(name: str, value: str) -> DataFrame:
+        key = F.when((number % 3 == 0) & F.lit(name == hot_side), 0).otherwise(number)
+        values = key.cast("string").alias("tconst"), F.hash(number).alias(value)
+        return spark.range(rows, numPartitions=8).select(*values)
+
+    # The delivery changes the hot key on the other side, so all its rows are joined again.
+    changes = [(1, arrival, arrival, False, "0", *[None] * 8)] * (hot_side == "ratings")
+    updates = [(1, arrival, arrival, "0", "7.5", "10")] * (hot_side == "titles")
+    tables = IncrementalGold.under(spark, str(tmp_path / "tables"))
+    with configured(spark, AS_IF_LARGE | SKEW_DEFAULTS | {"spark.sql.files.minPartitionNum": "8"}):
+        tables.start(side("titles", "startyear"), side("ratings", "numvotes"))
+        with recorded_events(spark, tmp_path) as events:
+            tables.apply(frame(TITLE_FEED, changes), frame(RATING_FEED, updates))
+
+    assert tables.gold.read().where("tconst = '0'").count() == rows // 3
+    assert max(events.per_task("Shuffle Read Metrics", "Total Records Read")) < rows / 6
+    assert max(events.per_task("Output Metrics", "Records Written")) < rows / 6
+
+
 def test_refreshing_one_type_rewrites_no_other_file(spark, data_dir, tmp_path):
     partitioned.store_gold_by_type(gold_rows(*read_catalog(spark, data_dir)), str(tmp_path))
     before = file_stamps(tmp_path)
@@ -77,3 +107,6 @@ def test_a_delivery_replaces_only_itself_and_may_be_wider(spark, frame, tmp_path
     assert january.items() <= file_stamps(tmp_path).items()
     stored = partitioned.read_deliveries(spark, str(tmp_path))
     assert_rows(stored.select("tconst", "genre_7"), [("tt1", None), ("tt2", "g")])
+
+    partitioned.add_delivery(str(tmp_path), date(2025, 2, 1), frame(RAW_TITLES, []))
+    assert_rows(partitioned.read_deliveries(spark, str(tmp_path)).select("tconst"), [("tt1",)])
