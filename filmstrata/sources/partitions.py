@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +40,13 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType.fromJson(declared)).parquet(path)
 
 
-def read_folders(
-    spark: SparkSession, path: str, schema: StructType, column: str, numbers: Iterable[int]
-) -> DataFrame:
-    """Read those of the numbered top folders that exist, without listing the files of the rest."""
-    wanted = {f"{column}={number}" for number in numbers}
-    names = wanted.intersection(filesystem.list_names(spark, path))
-    folders = [filesystem.join(path, name) for name in sorted(names)]
-    reader = spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
+def complete_folders(spark: SparkSession, path: str, column: str) -> Iterator[str]:
+    """The numbered folders ``column=N`` whose own write ran to its end, the highest first."""
+    prefix = f"{column}="
+    names = [name for name in filesystem.list_names(spark, path) if name.startswith(prefix)]
+    for name in sorted(names, key=lambda name: -int(name.removeprefix(prefix))):
+        if filesystem.is_complete(spark, filesystem.join(path, name)):
+            yield filesystem.join(path, name)
 
 
 def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -17,9 +16,6 @@ from filmstrata.sources import filesystem
 from filmstrata.sources.scratch import scratch_folder, staging_folder, write_scratch
 from filmstrata.streaming.io import StreamRun, read_inbox
 
-# Records per partition of a stream: enough to be worth a core, and enough to need another.
-_FEWEST_RECORDS, _MOST_RECORDS = 50_000, 1_000_000
-
 
 def backfill(
     spark: SparkSession,
@@ -27,14 +23,16 @@ def backfill(
     history: Mapping[str, DataFrame],
     output: str,
     batches: int = 3,
+    partitions: int | None = None,
 ) -> None:
     """Send stored feeds through a job of :mod:`filmstrata.streaming.jobs` in order of arrival.
 
     One pass cuts the history into ``batches`` equal periods. Period after period is handed to an
     inbox per feed; each time the job resumes from its checkpoint, works it off and stops.
+    ``partitions`` is the number of the stream's state partitions, as in :class:`StreamRun`.
     """
-    period, records = _cut_by_arrival(history, batches)
-    run = StreamRun(scratch_folder(spark), partitions=_partitions_for(spark, records))
+    period = _cut_by_arrival(history, batches)
+    run = StreamRun(scratch_folder(spark), partitions=partitions)
 
     with staging_folder(spark) as folder:
         place = partial(filesystem.join, folder)
@@ -56,15 +54,8 @@ def backfill(
             job(run, output, **{name: hand_in(name, number) for name in history}).awaitTermination()
 
 
-def _cut_by_arrival(history: Mapping[str, DataFrame], periods: int) -> tuple[Column, int]:
-    """The number of a record's period, and the count of all records."""
+def _cut_by_arrival(history: Mapping[str, DataFrame], periods: int) -> Column:
+    """The number of a record's period."""
     second = epoch_seconds(F.col("received_at"))
-    extent = union_all(history.values()).agg(F.min(second), F.max(second), F.count("*"))
-    first, last, records = extent.fillna(0).first()
-    return F.floor((second - first) * periods / (last - first + 1)), records
-
-
-def _partitions_for(spark: SparkSession, records: int) -> int:
-    for_cores = min(math.ceil(records / _FEWEST_RECORDS), spark.sparkContext.defaultParallelism)
-    wanted = max(math.ceil(records / _MOST_RECORDS), for_cores, 1)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    first, last = union_all(history.values()).agg(F.min(second), F.max(second)).fillna(0).first()
+    return F.floor((second - first) * periods / (last - first + 1))

@@ -22,6 +22,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -41,8 +43,9 @@ class StreamRun:
     """How a stream runs: its checkpoint folder, and the ``interval`` between its batches.
 
     Without an interval, it works off what has arrived and stops, as a scheduled job would.
-    ``partitions`` replaces the session's number of shuffle partitions. Each opens a state store
-    in every batch, and their number is fixed for the life of the checkpoint.
+    ``partitions`` replaces the session's number of shuffle partitions; if neither is set, there is
+    one per core. Each opens a state store in every batch, and their number is fixed for the life
+    of the checkpoint.
     """
 
     checkpoint: str
@@ -54,21 +57,13 @@ class StreamRun:
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
         return self._start(rows.sparkSession, writer)
 
-    def upsert(
-        self, rows: DataFrame, table: KeyedTable, then: Callable[[], None] | None = None
-    ) -> StreamingQuery:
-        """Write the changed rows of an aggregate to a table, and call ``then``, in every batch.
+    def upsert(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Write the changed rows of an aggregate to a table in every batch.
 
         The rows are totals and not increments, so a batch that is repeated after a stop writes
         the same values again.
         """
-
-        def write_batch(changed: DataFrame, batch_id: int) -> None:
-            table.upsert(changed)
-            if then:
-                then()
-
-        return self.each_batch(rows, write_batch)
+        return self.each_batch(rows, lambda changed, batch_id: table.upsert(changed))
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None]
@@ -83,7 +78,8 @@ class StreamRun:
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = unless_set(spark, STREAM_DEFAULTS)
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings = unless_set(spark, {**STREAM_DEFAULTS, _PARTITIONS: cores})
         if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+            settings[_PARTITIONS] = str(self.partitions)
         return settings

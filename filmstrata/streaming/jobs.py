@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filmstrata.operators.histogram import equal_edges, histogram
 from filmstrata.schemas import KEY, SCORE_SCALE
-from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.streaming import transforms
 from filmstrata.streaming.io import StreamRun
+from filmstrata.streaming.live_bins import LiveHistogram
 from filmstrata.streaming.pairing import RatingPairs
 
 
@@ -48,27 +46,11 @@ def feed_quality(run: StreamRun, output: str, rating_feed: DataFrame) -> Streami
 
 
 def live_histogram(run: StreamRun, output: str, rating_feed: DataFrame) -> StreamingQuery:
-    """Keep each title's current score, and the titles per bin for :func:`read_live_histogram`.
-
-    The bins cover the whole scale, so they do not move as records arrive. Spark cannot feed the
-    updates of one streaming aggregate into another, so they are counted again from the narrow
-    score table after each batch, which no repeated batch can distort.
-    """
-    spark = rating_feed.sparkSession
-    scores = KeyedTable(spark, filesystem.join(output, "scores"), KEY)
-
-    def count_bins() -> None:
-        bins = histogram(scores.read(), "averagerating", equal_edges(*SCORE_SCALE))
-        title_count = F.col("row_count").alias("title_count")
-        _bin_table(spark, output).overwrite(bins.select("bin_no", "bin_start", title_count))
-
-    return run.upsert(transforms.latest_scores(rating_feed, *SCORE_SCALE), scores, then=count_bins)
+    """Keep each title's current score, and the titles per bin for :func:`read_live_histogram`."""
+    bins = LiveHistogram(rating_feed.sparkSession, output)
+    return run.each_batch(transforms.latest_scores(rating_feed, *SCORE_SCALE), bins.add_batch)
 
 
 def read_live_histogram(spark: SparkSession, output: str) -> DataFrame:
     """The bins as of the last finished batch of :func:`live_histogram`."""
-    return _bin_table(spark, output).read()
-
-
-def _bin_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, filesystem.join(output, "bins"), "bin_no")
+    return LiveHistogram(spark, output).read()

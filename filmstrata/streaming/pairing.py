@@ -1,24 +1,36 @@
 """Pair title records with the ratings published soon after them, whichever arrives first.
 
-Records wait for their partners in a Parquet table with a folder per slice of publication time, and
-a batch reads only the slices next to its own. Spark's stateful join would put every rating through
-the state store, at a far higher cost, and could not split a busy title over tasks. These are
-plain joins, which adaptive execution plans for each batch, and no watermark can drop a record.
+Records wait for their partners in Parquet folders. A batch is joined only to those published in
+the time that its own records can reach, and that range is pushed into the scan. Spark's stateful
+join would put every rating through the state store, at a far higher cost, and could not split a
+busy title over tasks. These are plain joins, planned anew for each batch: a small batch is
+broadcast, a busy title is split, and no watermark can drop a record.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.periods import time_slice
 from filmstrata.operators.joins import join_within
 from filmstrata.schemas import KEY, RATINGS
 from filmstrata.sources import filesystem
-from filmstrata.sources.partitions import read_folders, replace_partitions
+from filmstrata.sources.partitions import complete_folders
+from filmstrata.streaming.transforms import MAX_DELAY
+
+_PAIRS = (
+    "change_id bigint, update_id bigint, tconst string, titletype string, "
+    "averagerating double, numvotes int"
+)
+_RECORDS = f"feed string, published_at timestamp_ntz, {_PAIRS}"
+
+# A folder holds the records of so many batches. Finished folders are merged into the next size.
+_FOLDER_SIZES = (1, 16, 256)
+_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
 
 
 @dataclass(frozen=True)
@@ -34,30 +46,79 @@ class RatingPairs:
 
         Both writes go to folders named after the batch, so a repeated batch replaces itself.
         """
-        changes, ratings = self._store_and_read_nearby(records.withColumn("batch", F.lit(batch_id)))
-        is_new, is_old = F.col("batch") == batch_id, F.col("batch") < batch_id
-        pairs = self._pair(changes.where(is_new), ratings).union(
-            self._pair(changes.where(is_old), ratings.where(is_new))
+        self._merge_finished(batch_id)
+        own, seen = self._folder(1, batch_id), Observation()
+        self._write(records.observe(seen, *_extent("titles"), *_extent("ratings")), own)
+        at = {name: F.lit(time).cast("timestamp_ntz") for name, time in seen.get.items()}
+
+        earlier, reach = self._folders_before(batch_id), F.lit(self.within)
+        published = F.col("published_at")
+        after_titles = published.between(at["first_titles"], at["last_titles"] + reach)
+        before_ratings = published.between(at["first_ratings"] - reach, at["last_ratings"])
+        of_new_titles = self._pair(
+            self._read([own], "titles"), self._read([*earlier, own], "ratings").where(after_titles)
+        )
+        of_new_ratings = self._pair(
+            self._read(earlier, "titles").where(before_ratings), self._read([own], "ratings")
         )
-        pairs.write.parquet(filesystem.join(self.path, "pairs", f"batch={batch_id}"), "overwrite")
+        folder = filesystem.join(self.path, "pairs", f"batch={batch_id}")
+        of_new_titles.union(of_new_ratings).write.parquet(folder, "overwrite")
 
     def read(self) -> DataFrame:
-        """The pairs of all batches so far."""
-        return self.spark.read.parquet(filesystem.join(self.path, "pairs")).drop("batch")
+        """The pairs of all finished batches."""
+        finished = complete_folders(self.spark, filesystem.join(self.path, "pairs"), "batch")
+        return self.spark.read.schema(_PAIRS).parquet(*finished)
+
+    def superseded_folders(self, arrived_until: datetime) -> list[str]:
+        """Folders of records that retention may expire, once arrivals up to a time are worked off.
+
+        They have been merged into a larger folder, or their last partner would now be too late.
+        """
+        newest_wanted = F.lit(str(arrived_until - MAX_DELAY - self.within)).cast("timestamp_ntz")
+        superseded = []
+        for size in _FOLDER_SIZES:
+            for folder in complete_folders(self.spark, self._shelf(size), "first"):
+                first = int(folder.rpartition("=")[2])
+                larger = [self._folder(n, first - first % n) for n in _FOLDER_SIZES if n > size]
+                is_merged = any(filesystem.is_complete(self.spark, other) for other in larger)
+                wanted = self._read([folder]).where(F.col("published_at") >= newest_wanted)
+                if is_merged or wanted.isEmpty():
+                    superseded.append(folder)
+        return superseded
 
-    def _store_and_read_nearby(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored title and rating records that are in the batch or could pair with it."""
-        path, written = filesystem.join(self.path, "records"), Observation()
-        sliced = batch.withColumn("slice", time_slice(F.col("published_at"), self.within))
-        observed = sliced.observe(written, F.collect_set("slice").alias("slices"))
-        replace_partitions(observed, path, "feed", "slice", "batch")
-        nearby = {number + step for number in written.get["slices"] for step in (-1, 0, 1)}
+    def _merge_finished(self, batch_id: int) -> None:
+        for smaller, size in pairwise(_FOLDER_SIZES):
+            merged = self._folder(size, batch_id - size)
+            if batch_id and batch_id % size == 0 and not filesystem.is_complete(self.spark, merged):
+                parts = self._stored(smaller, range(batch_id - size, batch_id, smaller))
+                self._write(self._read(parts), merged)
 
-        def read_nearby(feed: str) -> DataFrame:
-            folder, schema = filesystem.join(path, f"feed={feed}"), sliced.drop("feed").schema
-            return read_folders(self.spark, folder, schema, "slice", nearby)
+    def _folders_before(self, batch_id: int) -> list[str]:
+        """The fewest folders that hold all earlier batches."""
+        folders, covered = [], 0
+        for size in reversed(_FOLDER_SIZES):
+            end = batch_id - batch_id % size
+            folders += self._stored(size, range(covered, end, size))
+            covered = end
+        return folders
 
-        return read_nearby("titles"), read_nearby("ratings")
+    def _stored(self, size: int, firsts: range) -> list[str]:
+        folders = [self._folder(size, first) for first in firsts]
+        return [folder for folder in folders if filesystem.is_complete(self.spark, folder)]
+
+    def _shelf(self, size: int) -> str:
+        return filesystem.join(self.path, "records", f"batches={size}")
+
+    def _folder(self, size: int, first: int) -> str:
+        return filesystem.join(self._shelf(size), f"first={first}")
+
+    def _write(self, records: DataFrame, folder: str) -> None:
+        in_order = records.sortWithinPartitions("feed", "published_at")
+        in_order.write.options(**_WRITE_OPTIONS).parquet(folder, "overwrite")
+
+    def _read(self, folders: list[str], feed: str | None = None) -> DataFrame:
+        records = self.spark.read.schema(_RECORDS).parquet(*folders)
+        return records.where(F.col("feed") == feed) if feed else records
 
     def _pair(self, changes: DataFrame, ratings: DataFrame) -> DataFrame:
         pairs = join_within(
@@ -68,3 +129,10 @@ class RatingPairs:
             self.within,
         )
         return pairs.select("change_id", "update_id", KEY, "titletype", "averagerating", "numvotes")
+
+
+def _extent(feed: str) -> list[Column]:
+    """Aggregates: a feed's first and last time of publication, as text."""
+    published = F.when(F.col("feed") == feed, F.col("published_at"))
+    ends = {"first": F.min(published), "last": F.max(published)}
+    return [time.cast("string").alias(f"{end}_{feed}") for end, time in ends.items()]

@@ -14,6 +14,9 @@ from filmstrata.operators.reshape import stack
 from filmstrata.plans import feeds
 from filmstrata.schemas import GENRES, KEY, RATINGS, TITLES
 
+# A record that arrives later than this after its publication is not paired.
+MAX_DELAY = timedelta(days=3)
+
 # Over how many tasks a flood of copies of one title record is spread.
 _COPY_SALTS = 1024
 
@@ -63,7 +66,7 @@ def ratings_with_titles(rating_feed: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def timely_records(
-    title_feed: DataFrame, rating_feed: DataFrame, max_delay: timedelta = timedelta(days=3)
+    title_feed: DataFrame, rating_feed: DataFrame, max_delay: timedelta = MAX_DELAY
 ) -> DataFrame:
     """Both feeds as one: the cleaned, keyed records that arrived within ``max_delay``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,12 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.queries import streams_sql
+from filmstrata.session import configured
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_table, read_tables
 from filmstrata.streaming import jobs
 from filmstrata.streaming.io import StreamRun, read_inbox
+from filmstrata.streaming.live_bins import LiveHistogram
 from filmstrata.streaming.pairing import RatingPairs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, recorded_events
+
+RECORDS = (
+    "feed string, change_id bigint, update_id bigint, published_at timestamp_ntz, tconst string, "
+    "titletype string, averagerating double, numvotes int"
+)
+START = datetime(2025, 1, 6)
+
+# Only a batch of a few records is small enough to broadcast.
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
 
 def appended(spark: SparkSession, output: str) -> DataFrame:
@@ -97,3 +109,58 @@ def test_a_running_stream_updates_its_table_and_leaves_the_session_alone(spark,
             assert counted == deliveries * feed.count()
     finally:
         stream.stop()
+
+
+def title_and_rating(number: int, key: str, published_at: datetime) -> list[tuple]:
+    return [
+        ("titles", number, None, published_at, key, "movie", None, None),
+        ("ratings", None, number, published_at, key, None, 7.5, 10),
+    ]
+
+
+def rows_shuffled(events) -> int:
+    return sum(events.per_task("Shuffle Write Metrics", "Shuffle Records Written"))
+
+
+def test_a_small_batch_moves_its_titles_without_shuffling_the_rest(spark, frame, tmp_path):
+    bins = LiveHistogram(spark, str(tmp_path / "output"))
+    keys = spark.range(50_000).select(F.col("id").cast("string").alias("tconst"))
+    for batch_id, score in enumerate([9.0, 1.0]):
+        bins.add_batch(keys.withColumn("averagerating", F.lit(score)), batch_id)
+
+    batch = frame("tconst string, averagerating double", [("1", 10.0), ("new", 1.2)])
+    with configured(spark, TINY_BROADCASTS), recorded_events(spark, tmp_path) as events:
+        bins.add_batch(batch, 2)
+    assert rows_shuffled(events) < 100
+    bins.add_batch(batch, 2)
+    assert_rows(bins.read().where("title_count != 0"), [(2, 1.0, 50_000), (19, 9.5, 1)])
+    assert len(bins.superseded_folders()) == 2
+
+
+def test_a_small_batch_finds_its_pairs_without_shuffling_the_history(spark, frame, tmp_path):
+    pairs = RatingPairs(spark, str(tmp_path / "output"))
+    history = [record for n in range(30_000) for record in title_and_rating(n, str(n), START)]
+    pairs.add_batch(frame(RECORDS, history), 0)
+    with configured(spark, TINY_BROADCASTS), recorded_events(spark, tmp_path) as events:
+        pairs.add_batch(frame(RECORDS, title_and_rating(-1, "7", START)), 1)
+    assert rows_shuffled(events) < 100
+
+    def pairs_of_the_title() -> DataFrame:
+        return pairs.read().where("tconst = '7'").select("change_id", "update_id")
+
+    assert_rows(pairs_of_the_title(), [(7, 7), (7, -1), (-1, 7), (-1, -1)])
+    (tmp_path / "output" / "pairs" / "batch=1" / "_SUCCESS").unlink()
+    assert_rows(pairs_of_the_title(), [(7, 7)])
+
+
+def test_finished_batches_are_merged_and_closed_ones_named(spark, frame, tmp_path):
+    pairs, days = RatingPairs(spark, str(tmp_path)), range(18)
+    for day in [*days, days[-1]]:
+        pairs.add_batch(frame(RECORDS, title_and_rating(day, "tt1", START + timedelta(day))), day)
+    expected = [(since, day) for since in days for day in days if 0 <= day - since < 7]
+    assert_rows(pairs.read().select("change_id", "update_id"), expected)
+
+    merged = set(pairs.superseded_folders(START + timedelta(25)))
+    assert merged == {f"{tmp_path}/records/batches=1/first={day}" for day in range(16)}
+    closed = set(pairs.superseded_folders(START + timedelta(25, seconds=1))) - merged
+    assert closed == {f"{tmp_path}/records/batches=16/first=0"}
