@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.numeric import finite
+from filmstrata.functions.numeric import finite, row_weight
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.histogram import Spread, measure_spread
 
@@ -25,6 +25,7 @@ def density_curve(
     spread: Spread | None = None,
     points: int = POINTS,
     exact: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """``density`` at evenly spaced values ``x`` from the column's least to its greatest.
 
@@ -34,19 +35,19 @@ def density_curve(
     """
     if points < 2:
         raise ValueError("a curve needs at least two points")
-    spread = spread or measure_spread(df, column)
+    spread = spread or measure_spread(df, column, weight)
     if not spread.varies:
         point_no, number = F.lit(0).alias("point_no"), F.lit(0.0)
         return df.limit(0).select(point_no, number.alias("x"), number.alias("density"))
 
     bandwidth = spread.std_dev * spread.count ** (-1 / 5)
-    values = df.select(finite(F.col(column)).alias("value")).dropna()
+    values = df.select(finite(F.col(column)), row_weight(weight)).toDF("value", COPIES).dropna()
     if exact:
-        centres = count_copies(values)
+        centres = count_copies(values, weight=COPIES)
     else:
         cell = F.floor((F.col("value") - spread.low) / bandwidth * _CELLS_PER_BANDWIDTH)
-        cells = values.groupBy(cell)
-        centres = cells.agg(F.avg("value").alias("value"), F.count("*").alias(COPIES))
+        mean = F.sum(F.col("value") * F.col(COPIES)) / F.sum(COPIES)
+        centres = values.groupBy(cell).agg(mean.alias("value"), F.sum(COPIES).alias(COPIES))
 
     x = spread.low + F.col("point_no") * ((spread.high - spread.low) / (points - 1))
     distance = (x - F.col("value")) / bandwidth

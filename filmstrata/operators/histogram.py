@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.constants import constant
 from filmstrata.functions.numeric import bin_index, finite
 from filmstrata.operators.dedup import COPIES, count_copies
+from filmstrata.operators.moments import describe_numbers
 
 # The number of bars of the rating histogram.
 BINS = 20
@@ -31,11 +32,14 @@ class Spread:
         return self.low != self.high
 
 
-def measure_spread(df: DataFrame, column: str) -> Spread:
-    """The spread of a column. Runs one job, which returns one row."""
+def measure_spread(df: DataFrame, column: str, weight: str | None = None) -> Spread:
+    """The spread of a column, whose rows may each stand for ``weight`` rows. Runs one job."""
     value = finite(F.col(column))
-    summary = df.agg(F.count(value), F.min(value), F.max(value), F.stddev_samp(value))
-    return Spread(*summary.first())
+    if weight is None:
+        summary = df.agg(F.count(value), F.min(value), F.max(value), F.stddev_samp(value))
+        return Spread(*summary.first())
+    described = describe_numbers(df, [column], weight=weight)
+    return Spread(*described.select("value_count", "min_value", "max_value", "std_dev").first())
 
 
 def equal_edges(low: float | None, high: float | None, bins: int = BINS) -> list[float]:

@@ -18,7 +18,7 @@ from filmstrata.operators.reshape import stack, union_all
 from filmstrata.plans.joined import gold_moments
 from filmstrata.schemas import MEASURES
 from filmstrata.sources.layers import Layer
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import Workspace, materialize
 
 FIGURE_TABLE = "figure_data"
 
@@ -50,13 +50,16 @@ def store_figures(titles: DataFrame, ratings: DataFrame, figures: Layer) -> int:
 
 
 def _score_figures(ratings: DataFrame) -> DataFrame:
-    spread = measure_spread(ratings, "averagerating")
-    bins = histogram(ratings, "averagerating", equal_edges(spread.low, spread.high))
-    curve = density_curve(ratings, "averagerating", spread)
-    return _computed(
-        histogram=_cells(bins, "bin_no", F.lit("count"), "row_count"),
-        density=_cells(curve, "point_no", F.lit("density"), "density"),
-    )
+    with Workspace() as work:
+        scores = work.store(count_copies(ratings, ["averagerating"]))
+        spread = measure_spread(scores, "averagerating", COPIES)
+        edges = equal_edges(spread.low, spread.high)
+        bins = histogram(scores, "averagerating", edges, weight=COPIES)
+        curve = density_curve(scores, "averagerating", spread, weight=COPIES)
+        return _computed(
+            histogram=_cells(bins, "bin_no", F.lit("count"), "row_count"),
+            density=_cells(curve, "point_no", F.lit("density"), "density"),
+        )
 
 
 def _title_figures(titles: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.concurrency import run_together
 from filmstrata.plans.figures import store_figures
 from filmstrata.plans.joined import gold_rows
+from filmstrata.schemas import DATASETS
 from filmstrata.sources.layers import Layer, Report
+from filmstrata.sources.scratch import Workspace
 
 GOLD_TABLE = "joined"
 
@@ -22,11 +24,25 @@ def store_gold(titles: DataFrame, ratings: DataFrame, gold: Layer) -> Report:
     return gold.publish_report(spark, GOLD_TABLE, counts)
 
 
+def open_silver(spark: SparkSession, silver: Layer, work: Workspace) -> dict[str, DataFrame]:
+    """Both silver tables as Parquet, which the steps after silver each read a few columns of.
+
+    CSV is parsed once, into the workspace.
+    """
+
+    def open_table(table: str) -> DataFrame:
+        stored = silver.read(spark, table)
+        return work.store(stored) if silver.format == "csv" else stored
+
+    return run_together(spark, {table: partial(open_table, table) for table in DATASETS})
+
+
 def run_gold_job(spark: SparkSession, silver: Layer, gold: Layer, figures: Layer) -> Report:
     """Entry point: from the two silver tables, Parquet or CSV, to gold and the figure data."""
-    titles, ratings = silver.read(spark, "titles"), silver.read(spark, "ratings")
-    steps = {
-        "gold": partial(store_gold, titles, ratings, gold),
-        "figure_rows": partial(store_figures, titles, ratings, figures),
-    }
-    return run_together(spark, steps)
+    with Workspace() as work:
+        tables = open_silver(spark, silver, work)
+        steps = {
+            "gold": partial(store_gold, **tables, gold=gold),
+            "figure_rows": partial(store_figures, **tables, figures=figures),
+        }
+        return run_together(spark, steps)

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from filmstrata.functions.names import named
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,7 +44,15 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     df.write.mode("overwrite").options(**{**_WRITE_OPTIONS, **options}).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def has_line_break(df: DataFrame) -> Column:
+    """Whether a row takes several lines as CSV. Without such rows, ``multiLine`` may be off."""
+    texts = F.concat_ws("", *[named(name) for name, kind in df.dtypes if kind == "string"])
+    return texts.contains("\n") | texts.contains("\r")
+
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, **options: str
+) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or a value that defies the schema is an error."""
     return spark.read.schema(schema).options(**{**_READ_OPTIONS, **options}).csv(path)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from filmstrata import schemas
 from filmstrata.concurrency import run_together
 from filmstrata.sources import filesystem
-from filmstrata.sources.csv_files import read_csv, schema_from_header, write_csv
+from filmstrata.sources.csv_files import has_line_break, read_csv, schema_from_header, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ FORMATS = ("parquet", "csv")
 # Spark's readers pass over files whose name starts with an underscore.
 _REPORT_FILE = "_report.json"
 _RUN_FILE = "_run_id"
+_SPLITTABLE_FILE = "_one_line_per_row"
 
 
 class IncompleteTableError(RuntimeError):
@@ -37,7 +38,9 @@ class IncompleteTableError(RuntimeError):
 class Layer:
     """Tables stored under ``root`` as Parquet or as CSV with a header.
 
-    ``options`` go to Spark's reader and writer, for example to name a compression.
+    ``options`` go to Spark's reader and writer, for example to name a compression. Many tasks can
+    share a CSV file if no value holds a line break: the layer notes that for the tables it writes,
+    and ``multiLine=false`` promises it for those of another producer.
     """
 
     root: str
@@ -54,12 +57,14 @@ class Layer:
 
     def write(self, df: DataFrame, table: str) -> int:
         """Overwrite one table and leave the others alone. Returns the number of rows written."""
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
+        path, written, rows = self.path(table), Observation(), F.count("*").alias("rows")
         if self.format == "csv":
-            write_csv(counted, self.path(table), **self.options)
+            multi_line = F.count_if(has_line_break(df)).alias("multi_line_rows")
+            write_csv(df.observe(written, rows, multi_line), path, **self.options)
+            if not written.get["multi_line_rows"]:
+                filesystem.write_text(df.sparkSession, filesystem.join(path, _SPLITTABLE_FILE), "")
         else:
-            counted.write.mode("overwrite").options(**self.options).parquet(self.path(table))
+            df.observe(written, rows).write.mode("overwrite").options(**self.options).parquet(path)
         return written.get["rows"]
 
     def write_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -78,7 +83,8 @@ class Layer:
             raise IncompleteTableError(f"no complete table at {path}")
         if self.format == "csv":
             schema = schema or schema_from_header(spark, path, schemas.GOLD, **self.options)
-            return read_csv(spark, path, schema, **self.options)
+            splittable = filesystem.exists(spark, filesystem.join(path, _SPLITTABLE_FILE))
+            return read_csv(spark, path, schema, **{"multiLine": not splittable, **self.options})
         return spark.read.load(path, format="parquet", schema=schema, **self.options)
 
     def publish_report(self, spark: SparkSession, table: str, report: Report) -> Report:
