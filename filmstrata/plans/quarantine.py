@@ -18,6 +18,7 @@ from filmstrata.operators.validation import broken_rules, flag_repeated
 from filmstrata.schemas import DATASETS, KEY
 from filmstrata.sources.layers import Layer, Report
 from filmstrata.sources.partitions import overwrite_partitioned, read_partitioned
+from filmstrata.sources.scratch import Workspace
 from filmstrata.sources.tsv_files import TAB, holds_record, split_lines
 
 REJECTED_TABLE = "rejected_lines"
@@ -55,19 +56,25 @@ def verdict_counts() -> list[Column]:
 def screen_lines(lines: DataFrame, accepted: Layer, quarantine: Layer) -> Report:
     """Store rejected lines with their place and reason, and accepted ones as typed tables.
 
-    Reports the number of lines of each verdict.
+    The lines are read and judged once, into a folder per destination. Reports the number of lines
+    of each verdict.
     """
-    spark, judged, counts = lines.sparkSession, judge_lines(lines), Observation()
-
-    def store_accepted(dataset: str) -> int:
-        good = judged.where((F.col("dataset") == dataset) & (F.col("verdict") == "accepted"))
-        records = split_lines(good, "raw_line", DATASETS[dataset].names)
-        return accepted.write(clean_columns(records, DATASETS[dataset]), dataset)
-
-    rejected = judged.observe(counts, *verdict_counts()).where(F.col("verdict") == "rejected")
-    writes = {dataset: partial(store_accepted, dataset) for dataset in DATASETS}
-    writes[REJECTED_TABLE] = partial(quarantine.write, rejected.drop("verdict"), REJECTED_TABLE)
-    run_together(spark, writes)
+    spark, counts, verdict = lines.sparkSession, Observation(), F.col("verdict")
+    table = F.when(verdict == "accepted", F.col("dataset")).otherwise(verdict)
+    judged = judge_lines(lines).observe(counts, *verdict_counts()).withColumn("verdict", table)
+
+    with Workspace() as work:
+        judged = work.store(judged, folders_by="verdict")
+
+        def store_accepted(dataset: str) -> int:
+            schema = DATASETS[dataset]
+            records = split_lines(judged.where(verdict == dataset), "raw_line", schema.names)
+            return accepted.write(clean_columns(records, schema), dataset)
+
+        rejected = judged.where(verdict == "rejected").drop("verdict")
+        writes = {dataset: partial(store_accepted, dataset) for dataset in DATASETS}
+        writes[REJECTED_TABLE] = partial(quarantine.write, rejected, REJECTED_TABLE)
+        run_together(spark, writes)
     return quarantine.publish_report(spark, REJECTED_TABLE, counts.get)
 
 
