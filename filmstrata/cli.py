@@ -17,12 +17,14 @@ from filmstrata.plans import full_run
 from filmstrata.plans.gold import run_gold_job
 from filmstrata.plans.merges import IncrementalGold
 from filmstrata.plans.silver import run_silver_job
-from filmstrata.schemas import DATASETS
+from filmstrata.schemas import DATASETS, KEY
 from filmstrata.session import get_session
+from filmstrata.sources import filesystem
 from filmstrata.sources.documents import DocumentStore
+from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.layers import FORMATS, Layer, Report
 from filmstrata.sources.tables import TABLE_SCHEMAS
-from filmstrata.sources.tsv_files import TAB, read_tsv_inferred
+from filmstrata.sources.tsv_files import LAYOUTS, TAB, DumpFormat, read_tsv_inferred
 from filmstrata.streaming import jobs
 from filmstrata.streaming.io import StreamRun, read_inbox
 
@@ -50,22 +52,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _explore(args: Namespace) -> Report:
     """Infer the column types of any delimited files with a header, and count their nulls."""
     df = read_tsv_inferred(_session(args), args.path, args.separator, args.unknown)
-    return profile.profile_report(df, profile.declared_layout(df.schema), profile.null_count)
+    layout = profile.declared_layout(df.schema), profile.nullability(df.schema)
+    return profile.profile_report(df, *layout, profile.null_count)
 
 
 def _run(args: Namespace) -> Report:
     """From the raw files to silver, documents, figure data and gold."""
-    targets = full_run.Targets.under(args.output)
-    if args.document_format:
-        collections, options = {table: table for table in DATASETS}, dict(args.document_option)
-        store = DocumentStore(collections, args.document_format, "collection", options)
-        targets = replace(targets, documents=store)
-    return full_run.run_from_files(_session(args), args.titles, args.ratings, targets, args.run_id)
+    paths = args.titles, args.ratings
+    return full_run.run_from_files(_session(args), *paths, _targets(args), args.run_id, _dump(args))
+
+
+def _reload(args: Namespace) -> Report:
+    """Like run, and store which gold rows the new dump keeps, adds and removes."""
+    spark, paths = _session(args), (args.titles, args.ratings)
+    report, changes = full_run.reload_from_files(spark, *paths, _targets(args), _dump(args))
+    audit = Layer(filesystem.join(args.output, "audit"))
+    audit.write(changes, "gold_changes")
+    counts = audit.read(spark, "gold_changes").groupBy("change").count()
+    return {**report, "gold_changes": dict(counts.collect())}
 
 
 def _silver(args: Namespace) -> Report:
     """From the raw files to the two silver tables, with a detailed profile."""
-    return run_silver_job(_session(args), args.titles, args.ratings, _layer(args), args.quoted)
+    return run_silver_job(_session(args), args.titles, args.ratings, _layer(args), _dump(args))
 
 
 def _gold(args: Namespace) -> Report:
@@ -92,6 +101,13 @@ def _merge(args: Namespace) -> Report:
     return {"deliveries": [month.isoformat() for month in months]}
 
 
+def _compact(args: Namespace) -> Report:
+    """Fold the changes of a merged or streamed table into a full copy, even while it is written."""
+    table = KeyedTable(_session(args), args.table, args.key)
+    folded = table.compact(args.min_changes)
+    return {"changes_folded": folded, "superseded_folders": table.superseded_folders()}
+
+
 def _stream(args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in its inboxes."""
     spark = _session(args)
@@ -128,6 +144,22 @@ def _layer(args: Namespace) -> Layer:
     return Layer(args.silver, args.silver_format, dict(args.silver_option))
 
 
+def _dump(args: Namespace) -> DumpFormat:
+    return DumpFormat(args.separator, args.layout, args.allow_missing)
+
+
+def _targets(args: Namespace) -> full_run.Targets:
+    usual = full_run.Targets.under(args.output)
+    names = {table: getattr(args, f"{table}_collection") for table in DATASETS}
+    if args.document_format:
+        store = DocumentStore(names, args.document_format, "collection", dict(args.document_option))
+    else:
+        store = DocumentStore.in_folder(filesystem.join(args.output, "documents"), names)
+    silver = replace(usual.silver, root=args.silver or usual.silver.root)
+    gold = replace(usual.gold, root=args.gold or usual.gold.root)
+    return replace(usual, silver=silver, gold=gold, documents=store)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="filmstrata", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not give it")
@@ -144,17 +176,15 @@ def _parser() -> ArgumentParser:
     explore.add_argument("--separator", default=TAB, help="text between fields (default: a tab)")
     explore.add_argument("--unknown", default=UNKNOWN, help="text for null (default: %(default)s)")
 
-    run = command("run", _run)
-    _add_dump(run)
-    run.add_argument("--output", required=True, help="folder for all layers")
+    run, reload = command("run", _run), command("reload", _reload)
     run.add_argument("--run-id", help="a rerun under the same id keeps its finished tables")
-    run.add_argument("--document-format", help="connector of a document store (default: JSON)")
-    _add_settings(run, "--document-option", "option of that connector")
+    for loading in (run, reload):
+        _add_dump(loading)
+        _add_targets(loading)
 
     silver = command("silver", _silver)
     _add_dump(silver)
     _add_silver(silver)
-    silver.add_argument("--quoted", action="store_true", help="the raw files quote their fields")
 
     gold = command("gold", _gold)
     _add_silver(gold)
@@ -169,6 +199,11 @@ def _parser() -> ArgumentParser:
     for feed in _FEEDS:
         merge.add_argument(_flag(feed), nargs="+", default=[], help="Parquet files or folders")
 
+    compact = command("compact", _compact)
+    compact.add_argument("table", help="folder of the table")
+    compact.add_argument("--key", default=KEY, help="its key column (default: %(default)s)")
+    compact.add_argument("--min-changes", type=int, default=1, help="do nothing with fewer changes")
+
     _add_streams(command("stream", _stream))
 
     query = command("query", _query)
@@ -200,7 +235,20 @@ def _add_streams(parser: ArgumentParser) -> None:
 
 def _add_dump(parser: ArgumentParser) -> None:
     for table in DATASETS:
-        parser.add_argument(_flag(table), required=True, help=f"tab-separated {table} files")
+        parser.add_argument(_flag(table), required=True, help=f"delimited {table} files")
+    parser.add_argument("--separator", default=TAB, help="text between fields (default: a tab)")
+    parser.add_argument("--layout", choices=LAYOUTS, default="header", help="how fields are found")
+    parser.add_argument("--allow-missing", action="store_true", help="a header may lack columns")
+
+
+def _add_targets(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for all layers")
+    for layer in ("silver", "gold"):
+        parser.add_argument(_flag(layer), help=f"folder of the {layer} layer, if it lies elsewhere")
+    for table in DATASETS:
+        parser.add_argument(_flag(f"{table}_collection"), default=table, help="its name")
+    parser.add_argument("--document-format", help="connector of a document store (default: JSON)")
+    _add_settings(parser, "--document-option", "option of that connector")
 
 
 def _add_silver(parser: ArgumentParser) -> None:

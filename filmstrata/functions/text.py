@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -11,3 +12,13 @@ from pyspark.sql import functions as F
 def loose_spelling(text: Column) -> Column:
     """The text without outer spaces and with A-Z in lower case; other letters keep their case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+
+
+def lower_ascii(text: str) -> str:
+    """A plain string with A-Z in lower case."""
+    return text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+
+
+def is_spelt(text: Column, word: str) -> Column:
+    """Whether the text is the word, with A-Z in any case."""
+    return text.rlike(rf"(?i)\A{re.escape(word)}\z")

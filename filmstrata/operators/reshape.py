@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def widen_list(
     return unpacked.withColumns(entries).drop(column)
 
 
+def pack_list(df: DataFrame, prefix: str, column: str, separator: str = ",") -> DataFrame:
+    """Undo :func:`widen_list`: the list is null where there is no first entry."""
+    entries = list(takewhile(df.columns.__contains__, (f"{prefix}_{n}" for n in count(1))))
+    has_list = F.isnotnull(entries[0]) if entries else F.lit(False)
+    return df.withColumn(column, F.when(has_list, F.concat_ws(separator, *entries))).drop(*entries)
+
+
 def explode_list(
     df: DataFrame, column: str, place_as: str, entry_as: str, separator: str = ","
 ) -> DataFrame:

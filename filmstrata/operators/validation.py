@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.parsing import non_empty
 from filmstrata.operators.dedup import COPIES, count_copies
-from filmstrata.operators.joins import attach, key_census
+from filmstrata.operators.joins import attach
+from filmstrata.operators.reshape import stack, union_all
 from filmstrata.sources.scratch import materialize
 
 
@@ -50,25 +51,47 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of two states of a table, and its ``change``: kept, added or removed."""
+    change = _came_or_went().otherwise("kept")
+    return _versions(before, after).withColumn("change", change).drop("rows_before", "rows_after")
+
+
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The keys, null included, whose rows differ between two states of a table.
 
     ``change`` is ``added``, ``removed`` or ``changed``. For the last, ``changed_columns`` names the
-    columns in which the rows that came or went disagree, and is empty if only copies did.
+    columns in which the key gained or lost a value. If its values were only combined anew, it names
+    the columns that did so, and it is empty only if nothing but the number of copies changed.
+    A column that one state lacks is null there.
     """
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    came_or_went = count_copies(signed, weight="_sign").where(F.col(COPIES) != 0)
-    fields = [name for name in before.columns if name != key]
-    changed = came_or_went.groupBy(key).agg(_varying(fields).alias("_columns"))
-
-    rows_before, rows_after = F.col("left_rows"), F.col("right_rows")
-    wholly = F.when(rows_before == 0, "added").when(rows_after == 0, "removed")
-    return attach(changed, key_census(before, after, key), [key]).select(
+    fields = [name for name in dict.fromkeys([*before.columns, *after.columns]) if name != key]
+    totals = [F.sum(rows).alias(rows) for rows in ("rows_before", "rows_after")]
+    versions = _versions(before, after)
+    differing = versions.where(F.col("rows_before") != F.col("rows_after")).select(key).distinct()
+    versions = materialize(attach(versions, differing, [key]))
+
+    values = F.posexplode(F.array(*[F.col(name).cast("string") for name in fields]))
+    names = F.transform(F.sort_array(F.collect_set("_place")), lambda at: F.lit(fields)[at])
+    by_value = (
+        versions.select(key, "rows_before", "rows_after", values.alias("_place", "_value"))
+        .groupBy(key, "_place", "_value")
+        .agg(*totals)
+        .where(_came_or_went().isNotNull())
+        .groupBy(key)
+        .agg(F.array_join(names, ",").alias("_by_value"))
+    )
+    moved = versions.where(_came_or_went().isNotNull())
+    by_row = moved.groupBy(key).agg(_varying(fields).alias("_by_row"))
+
+    columns = F.coalesce(F.max("_by_value"), F.max("_by_row"), F.lit("")).alias("_columns")
+    keys = union_all([versions, by_value, by_row]).groupBy(key).agg(*totals, columns)
+    return keys.select(
         key,
-        wholly.otherwise("changed").alias("change"),
-        rows_before.alias("rows_before"),
-        rows_after.alias("rows_after"),
-        F.when(wholly.isNull(), F.col("_columns")).alias("changed_columns"),
+        _came_or_went().otherwise("changed").alias("change"),
+        "rows_before",
+        "rows_after",
+        F.when(_came_or_went().isNull(), F.col("_columns")).alias("changed_columns"),
     )
 
 
@@ -77,6 +100,17 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
     return non_empty(F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()]))
 
 
+def _versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows of both states, with their copies as ``rows_before`` and ``rows_after``."""
+    both = stack({"rows_before": before, "rows_after": after}, "_state")
+    copies = [F.count_if(F.col("_state") == at).alias(at) for at in ("rows_before", "rows_after")]
+    return both.groupBy(*both.columns[1:]).agg(*copies)
+
+
+def _came_or_went() -> Column:
+    return F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
+
+
 def _varying(columns: Sequence[str]) -> Column:
     """Aggregate: the columns with several values, null being one, joined by commas."""
 

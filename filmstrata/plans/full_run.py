@@ -13,13 +13,16 @@ from filmstrata.concurrency import run_together
 from filmstrata.functions.parsing import known
 from filmstrata.operators.profile import key_uniqueness
 from filmstrata.operators.reshape import stack
+from filmstrata.operators.validation import compare_rows
 from filmstrata.plans.figures import store_figures
-from filmstrata.plans.gold import GOLD_TABLE, store_gold
-from filmstrata.plans.silver import read_bronze, store_silver_table
+from filmstrata.plans.gold import GOLD_TABLE, open_silver, store_gold
+from filmstrata.plans.silver import pack_genres, read_bronze, store_silver_table
 from filmstrata.schemas import DATASETS, KEY
 from filmstrata.sources import filesystem
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.layers import Layer, Report
+from filmstrata.sources.scratch import Workspace, materialize
+from filmstrata.sources.tsv_files import DumpFormat
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,33 @@ def run_from_files(
     ratings_path: str,
     targets: Targets,
     run_id: str | None = None,
+    dump: DumpFormat = DumpFormat(),
 ) -> Report:
-    """Entry point: :func:`run` on the tab-separated files of a dump."""
-    return run(spark, read_bronze(spark, titles_path, ratings_path), targets, run_id)
+    """Entry point: :func:`run` on the delimited files of a dump."""
+    return run(spark, read_bronze(spark, titles_path, ratings_path, dump), targets, run_id)
+
+
+def reload_from_files(
+    spark: SparkSession,
+    titles_path: str,
+    ratings_path: str,
+    targets: Targets,
+    dump: DumpFormat = DumpFormat(),
+) -> tuple[Report, DataFrame]:
+    """Entry point: load a full dump over whatever the targets hold, and show what that changes.
+
+    Returns the run's report, and each distinct row of the gold before or after, with its genres
+    packed and its ``change``: kept, added or removed. On a first load every row is added.
+    """
+
+    def stored_gold() -> DataFrame:
+        return pack_genres(targets.gold.read(spark, GOLD_TABLE))
+
+    had_gold = targets.gold.is_complete(spark, GOLD_TABLE)
+    before = materialize(stored_gold()) if had_gold else None
+    report = run_from_files(spark, titles_path, ratings_path, targets, dump=dump)
+    after = stored_gold()
+    return report, compare_rows(before if had_gold else after.limit(0), after)
 
 
 def run(
@@ -73,16 +100,16 @@ def run(
 
     silver_reports = run_together(spark, {table: partial(silver_step, table) for table in DATASETS})
 
-    silver = {table: targets.silver.read(spark, table) for table in DATASETS}
-    titles, ratings = silver["titles"], silver["ratings"]
-    gold_step = partial(store_gold, titles, ratings, targets.gold)
     same_silver = all(report.get("reused") for report in silver_reports.values())
-    steps = {"gold": partial(once, targets.gold, GOLD_TABLE, gold_step, may_reuse=same_silver)}
-    if targets.figures:
-        steps["figure_rows"] = partial(store_figures, titles, ratings, targets.figures)
-    if targets.documents:
-        steps["collections"] = partial(targets.documents.write_all, spark, silver)
-    return {"silver": silver_reports, **run_together(spark, steps)}
+    with Workspace() as work:
+        silver = open_silver(spark, targets.silver, work)
+        gold_step = partial(store_gold, **silver, gold=targets.gold)
+        steps = {"gold": partial(once, targets.gold, GOLD_TABLE, gold_step, may_reuse=same_silver)}
+        if targets.figures:
+            steps["figure_rows"] = partial(store_figures, **silver, figures=targets.figures)
+        if targets.documents:
+            steps["collections"] = partial(targets.documents.write_all, spark, silver)
+        return {"silver": silver_reports, **run_together(spark, steps)}
 
 
 def audit_layers(

@@ -13,19 +13,18 @@ from filmstrata.functions.parsing import non_empty
 from filmstrata.operators import profile
 from filmstrata.operators.cleaning import clean_columns
 from filmstrata.operators.dedup import drop_duplicate_rows
-from filmstrata.operators.reshape import widen_list
+from filmstrata.operators.reshape import pack_list, widen_list
 from filmstrata.schemas import DATASETS, GENRE_PREFIX, GENRES, KEY
 from filmstrata.sources.layers import Layer, Report
-from filmstrata.sources.tsv_files import read_quoted_tsv, read_tsv
+from filmstrata.sources.tsv_files import DumpFormat
 
 
 def read_bronze(
-    spark: SparkSession, titles_path: str, ratings_path: str, quoted: bool = False
+    spark: SparkSession, titles_path: str, ratings_path: str, dump: DumpFormat = DumpFormat()
 ) -> dict[str, DataFrame]:
-    """Both datasets from tab-separated files with header, every field as text."""
-    read = read_quoted_tsv if quoted else read_tsv
+    """Both datasets from delimited files with header, every field as text."""
     paths = {"titles": titles_path, "ratings": ratings_path}
-    return {table: read(spark, path, DATASETS[table]) for table, path in paths.items()}
+    return {table: dump.read(spark, path, DATASETS[table]) for table, path in paths.items()}
 
 
 def widen_genres(titles: DataFrame, width: int | None = None) -> DataFrame:
@@ -33,6 +32,11 @@ def widen_genres(titles: DataFrame, width: int | None = None) -> DataFrame:
     return widen_list(titles, GENRES, GENRE_PREFIX, width)
 
 
+def pack_genres(titles: DataFrame) -> DataFrame:
+    """Undo :func:`widen_genres`, so that tables of different widths can be compared."""
+    return pack_list(titles, GENRE_PREFIX, GENRES)
+
+
 def to_silver(raw: DataFrame, table: str, genre_width: int | None = None) -> DataFrame:
     """The distinct cleaned rows of ``titles`` or ``ratings``, titles with their genres widened."""
     distinct = drop_duplicate_rows(clean_columns(raw, DATASETS[table]))
@@ -40,7 +44,7 @@ def to_silver(raw: DataFrame, table: str, genre_width: int | None = None) -> Dat
 
 
 def store_silver_table(raw: DataFrame, table: str, silver: Layer, detailed: bool = False) -> Report:
-    """Overwrite one silver table, and report its nulls and the duplicates removed.
+    """Overwrite one silver table, and report its nulls, the duplicates removed and its schema.
 
     The raw data is read twice: once for all column statistics and the number of genre columns,
     and once to write. ``detailed`` adds summary statistics to the first pass, and a third pass
@@ -65,7 +69,10 @@ def store_silver_table(raw: DataFrame, table: str, silver: Layer, detailed: bool
     rows_before = columns[KEY]["total_rows"]
     rows_after = silver.write(to_silver(raw, table, genre_width), table)
     report.update(
-        rows_before=rows_before, rows_after=rows_after, rows_removed=rows_before - rows_after
+        rows_before=rows_before,
+        rows_after=rows_after,
+        rows_removed=rows_before - rows_after,
+        stored_schema=profile.describe_schema(silver.read(spark, table).schema),
     )
     return silver.publish_report(spark, table, report)
 
@@ -79,7 +86,11 @@ def build_silver(
 
 
 def run_silver_job(
-    spark: SparkSession, titles_path: str, ratings_path: str, silver: Layer, quoted: bool = False
+    spark: SparkSession,
+    titles_path: str,
+    ratings_path: str,
+    silver: Layer,
+    dump: DumpFormat = DumpFormat(),
 ) -> Report:
     """Entry point: from the files of a dump to both silver tables, with a detailed profile."""
-    return build_silver(spark, read_bronze(spark, titles_path, ratings_path, quoted), silver)
+    return build_silver(spark, read_bronze(spark, titles_path, ratings_path, dump), silver)

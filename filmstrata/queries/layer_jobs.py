@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from filmstrata import schemas
 from filmstrata.concurrency import run_together
 from filmstrata.operators.reshape import conform, stack
 from filmstrata.plans.figures import FIGURE_TABLE, store_figures
-from filmstrata.plans.full_run import Targets, run_from_files
+from filmstrata.plans.full_run import Targets, reload_from_files, run_from_files
 from filmstrata.plans.gold import GOLD_TABLE, run_gold_job
 from filmstrata.plans.silver import run_silver_job, store_silver_table
 from filmstrata.sources import filesystem
@@ -18,7 +19,12 @@ from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder, staging_folder
 from filmstrata.sources.tables import read_catalog, read_table
-from filmstrata.sources.tsv_files import unpack_archive, write_quoted_tsv
+from filmstrata.sources.tsv_files import (
+    DumpFormat,
+    unpack_archive,
+    unpack_with_headers,
+    write_quoted_tsv,
+)
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +34,23 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     with staging_folder(spark) as dump:
         unpack = {name: partial(unpack_archive, lines, name, dump) for name in schemas.DATASETS}
         paths = run_together(spark, unpack)
-        run_from_files(spark, paths["titles"], paths["ratings"], targets)
+        positional = DumpFormat(layout="positional")
+        run_from_files(spark, paths["titles"], paths["ratings"], targets, dump=positional)
     return conform(targets.gold.read(spark, GOLD_TABLE), schemas.GOLD)
 
 
+def reload_full_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a dump and then a later one over it, and return the gold rows that stay, come and go."""
+    targets = replace(Targets.under(scratch_folder(spark)), figures=None)
+    by_header = DumpFormat(allow_missing=True)
+    for table in ("bronze_lines", "bronze_lines_later"):
+        with staging_folder(spark) as dump:
+            unpack = partial(unpack_with_headers, read_table(spark, data_dir, table), folder=dump)
+            paths = run_together(spark, {name: partial(unpack, name) for name in schemas.DATASETS})
+            _, changes = reload_from_files(spark, *paths.values(), targets, by_header)
+    return changes.select(*schemas.TITLES.names, "averagerating", "numvotes", "change")
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, clean, deduplicate and widen both raw tables, and return the stored silver titles.
 
@@ -47,7 +66,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     with staging_folder(spark) as dump:
         exports = {name: partial(export, name, dump) for name in schemas.DATASETS}
         paths = run_together(spark, exports)
-        run_silver_job(spark, paths["titles"], paths["ratings"], silver, quoted=True)
+        quoted = DumpFormat(layout="quoted")
+        run_silver_job(spark, paths["titles"], paths["ratings"], silver, quoted)
     return conform(silver.read(spark, "titles"), schemas.CATALOG_TITLES)
 
 

@@ -7,6 +7,7 @@ from filmstrata.queries.sql_fragments import (
     GOLD,
     THREE_GENRES,
     TITLE_FIELDS,
+    fields_by_header,
     line_fields,
 )
 
@@ -16,6 +17,20 @@ FROM (SELECT DISTINCT {CLEAN_TITLE} FROM {line_fields("titles")}) titles
 JOIN (SELECT DISTINCT {CLEAN_RATING} FROM {line_fields("ratings")}) ratings USING (tconst)
 """
 
+_EARLIER_GOLD, _LATER_GOLD = (
+    f"""SELECT * FROM (SELECT DISTINCT {CLEAN_TITLE} FROM {fields_by_header(table, "titles")}) t
+        JOIN (SELECT DISTINCT {CLEAN_RATING} FROM {fields_by_header(table, "ratings")}) r
+        USING (tconst)"""
+    for table in ("bronze_lines", "bronze_lines_later")
+)
+
+RELOAD_FULL_DUMP = f"""
+WITH earlier AS ({_EARLIER_GOLD}), later AS ({_LATER_GOLD})
+SELECT *, 'kept' AS change FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, 'added' FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
+"""
+
 BRONZE_TO_SILVER = f"""
 SELECT {TITLE_FIELDS}, {THREE_GENRES} FROM (SELECT DISTINCT {CLEAN_TITLE} FROM bronze_titles)
 """

@@ -33,9 +33,14 @@ def double(column: str, pattern: str = NUMBER) -> str:
     return f"try_cast(regexp_extract({column}, '^ *({pattern}) *$', 1) AS DOUBLE)"
 
 
+def lower(column: str) -> str:
+    """A text with A-Z in lower case."""
+    return f"translate({column}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def loose(column: str) -> str:
     """A text without outer spaces and with A-Z in lower case."""
-    return f"translate(trim({column}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return lower(f"trim({column}, ' ')")
 
 
 def union_all(statements: Iterable[str]) -> str:
@@ -83,3 +88,21 @@ def line_fields(dataset: str) -> str:
         for place, name in enumerate(RAW_COLUMNS[dataset], start=1)
     )
     return f"(SELECT {fields} FROM bronze_lines WHERE dataset = '{dataset}' AND {IS_RECORD})"
+
+
+def fields_by_header(table: str, dataset: str) -> str:
+    """The records of one dataset of a table of lines, by the first line of each file."""
+    fields = ", ".join(
+        f"nullif(string_split(line, chr(9))[list_position(names, '{name}')], '') AS {name}"
+        for name in RAW_COLUMNS[dataset]
+    )
+    return rf"""(
+    SELECT * FROM (
+        SELECT {fields} FROM (
+            SELECT line, row_number() OVER in_file AS place,
+                   string_split({lower("first(line) OVER in_file")}, chr(9)) AS names
+            FROM (SELECT *, regexp_replace(raw_line, '\r\z', '') AS line FROM {table})
+            WHERE dataset = '{dataset}'
+            WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no, line_id))
+        WHERE place > 1 AND trim(line, ' ' || chr(9)) <> '')
+    WHERE {lower("tconst")} IS DISTINCT FROM 'tconst')"""

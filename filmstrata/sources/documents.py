@@ -33,9 +33,10 @@ class DocumentStore:
             raise ValueError("tables that share a collection would overwrite each other")
 
     @classmethod
-    def in_folder(cls, root: str) -> DocumentStore:
-        """Titles and ratings as two folders of JSON documents."""
-        return cls({table: filesystem.join(root, table) for table in DATASETS})
+    def in_folder(cls, root: str, names: Mapping[str, str] | None = None) -> DocumentStore:
+        """Titles and ratings as two folders of JSON documents, by default of the same names."""
+        names = {table: table for table in DATASETS} | dict(names or {})
+        return cls({table: filesystem.join(root, name) for table, name in names.items()})
 
     def _options(self, table: str) -> dict[str, str]:
         return {**self.options, self.target_option: self.collections[table]}

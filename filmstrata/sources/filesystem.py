@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def from_uri(uri: str) -> str:
+    """The path of a file that Spark has listed as a percent-encoded URI."""
+    return unquote(uri)
+
+
+def escape_glob(path: str) -> str:
+    """A pattern for Spark's readers that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -52,6 +64,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """A file's text up to its first line feed, uncompressed; None if the file is empty."""
+    files, location = _locate(spark, path)
+    jvm = spark._jvm
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf())
+    codec, line = codecs.getCodec(location), getattr(jvm, "org.apache.hadoop.io.Text")()
+    stream = codec.createInputStream(files.open(location)) if codec else files.open(location)
+    with closing(getattr(jvm, "org.apache.hadoop.util.LineReader")(stream, b"\n")) as reader:
+        has_line = reader.readLine(line) > 0
+    return line.toString().removeprefix("\N{BYTE ORDER MARK}") if has_line else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new place on its file system, where nothing may be yet."""
     files, old = _locate(spark, source)

@@ -1,32 +1,111 @@
-"""The tab-separated files of a dump.
+"""The delimited files of a dump, tab-separated by default.
 
 The format knows no quoting or escaping. A CSV parser would let a name that opens a quote swallow
 the rest of its line, so the files are read as lines and split. They stay splittable.
+
+Each file's first line names its fields. Only that line is fetched ahead of the job; the files that
+share a header are then one plain scan, with the places of their fields as constants.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from filmstrata.functions.lists import split_list
-from filmstrata.functions.parsing import non_empty
+from filmstrata.functions.names import named
+from filmstrata.functions.parsing import known, non_empty
+from filmstrata.functions.text import is_spelt, lower_ascii
 from filmstrata.operators.cleaning import clean_columns
-from filmstrata.schemas import as_text
+from filmstrata.operators.joins import attach
+from filmstrata.operators.profile import narrowest_type
+from filmstrata.operators.reshape import union_all
 from filmstrata.sources import filesystem
 from filmstrata.sources.csv_files import read_csv, write_csv
 
 TAB = "\t"
 
+# How fields are found: by each file's header, by that with CSV quoting, or by their place alone.
+LAYOUTS = ("header", "quoted", "positional")
+
+_HEADERS_AT_ONCE = 32
+_LINES_PER_FILE = 1_000_000
+
+
+class HeaderError(ValueError):
+    """A file's first line does not name the columns that are to be read from it."""
+
+
+@dataclass(frozen=True)
+class DumpFormat:
+    """How the files of a dump are written.
+
+    By header, fields may come in any order and case, and lines may end in LF or CRLF. A header
+    that lacks a column is an error, unless ``allow_missing`` says to read that column as null.
+    The positional layout trusts the declared order, and takes a carriage return for data.
+    """
+
+    separator: str = TAB
+    layout: str = "header"
+    allow_missing: bool = False
+
+    def __post_init__(self) -> None:
+        if self.layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The columns of ``schema``, all as untouched text. The first of them is the key."""
+        if self.layout == "positional":
+            return read_tsv(spark, path, schema, self.separator)
+        read = self._read_quoted if self.layout == "quoted" else self._read_plain
+        parts = [read(spark, *group, schema.names) for group in _by_header(spark, path).items()]
+        return union_all(parts or [_no_rows(spark, schema.names)])
+
+    def _read_plain(
+        self, spark: SparkSession, header: str, files: list[str], names: Sequence[str]
+    ) -> DataFrame:
+        places = self._places(header.removesuffix("\r").split(self.separator), names, files[0])
+        lines, key = _read_lines(spark, files), names[0]
+        if places[key] is None:
+            return _fields(_after_headers(lines, header, len(files)), places, self.separator)
+        # Concatenated files have their header in mid-file too.
+        is_header = is_spelt(named(key), key).eqNullSafe(True)
+        return _fields(lines, places, self.separator).where(~is_header)
+
+    def _read_quoted(
+        self, spark: SparkSession, header: str, files: list[str], names: Sequence[str]
+    ) -> DataFrame:
+        (found,) = csv.reader([header], delimiter=self.separator)
+        places = self._places(found, names, files[0])
+        fields = StructType([StructField(str(place), StringType()) for place in range(len(found))])
+        options = {"sep": self.separator, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
+        rows = read_csv(spark, _literally(files), fields, enforceSchema="true", **options)
+        return rows.select(_pick(F.array(*fields.names), places))
+
+    def _places(self, found: list[str], names: Sequence[str], file: str) -> dict[str, int | None]:
+        places = _first_places(found, names)
+        missing = [name for name, place in places.items() if place is None]
+        if missing and not self.allow_missing:
+            raise HeaderError(f"the header of {file} does not name {', '.join(missing)}")
+        return places
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line has nothing but spaces and tabs."""
+    return F.ltrim(line, F.lit(" \t")) == ""
+
 
 def holds_record(line: Column, first_column: str, separator: str = TAB) -> Column:
     """False for a blank line and for a header, which concatenated files have in mid-file too."""
-    is_blank = F.ltrim(line, F.lit(" \t")) == ""
-    is_header = F.substring_index(line, separator, 1) == first_column
-    return ~is_blank & ~is_header
+    return ~is_blank(line) & (F.substring_index(line, separator, 1) != first_column)
 
 
 def split_lines(
@@ -43,41 +122,119 @@ def split_lines(
 def read_tsv(
     spark: SparkSession, path: str, schema: StructType, separator: str = TAB, line_end: str = "\n"
 ) -> DataFrame:
-    """The columns of ``schema``, all as untouched text."""
+    """The columns of ``schema`` by their place, whatever the header says, as untouched text."""
     return split_lines(spark.read.text(path, lineSep=line_end), "value", schema.names, separator)
 
 
 def read_tsv_typed(
     spark: SparkSession, path: str, schema: StructType, separator: str = TAB, line_end: str = "\n"
 ) -> DataFrame:
-    """The columns of ``schema`` with its types; an unknown or malformed field is null."""
+    """Like :func:`read_tsv`, with the schema's types; an unknown or malformed field is null."""
     return clean_columns(read_tsv(spark, path, schema, separator, line_end), schema)
 
 
 def read_tsv_inferred(
     spark: SparkSession, path: str, separator: str = TAB, marker: str | None = None
 ) -> DataFrame:
-    """Explore files of unknown layout: names from the header, types from an extra pass.
+    """Explore files of unknown layout: names from their headers, types from an extra pass.
 
-    A column that holds the unknown marker is text, unless ``marker`` says to read it as null.
+    A column is int, bigint or double if all its values are, untrimmed, and otherwise text. So a
+    column that holds the unknown marker is text, unless ``marker`` says to read that as null.
     """
-    return spark.read.csv(
-        path, sep=separator, header=True, inferSchema=True, quote="", nullValue=marker
-    )
-
-
-def read_quoted_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_tsv`, for exports that quote fields holding tabs, quotes or line breaks."""
-    return read_csv(spark, path, as_text(schema), sep=TAB)
+    names, parts = {}, []
+    for header, files in _by_header(spark, path).items():
+        found = header.removesuffix("\r").split(separator)
+        for name in found:
+            names.setdefault(lower_ascii(name), name)
+        lines = _after_headers(_read_lines(spark, files), header, len(files))
+        parts.append(_fields(lines, _first_places(found, list(names.values())), separator))
+    if not parts:
+        raise HeaderError(f"no file in {path} has a header")
+
+    raw = union_all(parts)
+    values = [known(named(name), marker or "") for name in raw.columns]
+    types = raw.agg(*map(narrowest_type, values)).first()
+    return raw.select([value.cast(kind) for value, kind in zip(values, types)]).toDF(*raw.columns)
 
 
 def write_quoted_tsv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder with tab-separated files for :func:`read_quoted_tsv`."""
+    """Overwrite a folder with tab-separated files in the quoted layout, where any text survives."""
     write_csv(df, path, sep=TAB)
 
 
 def unpack_archive(lines: DataFrame, dataset: str, folder: str) -> str:
-    """Restore one dataset of a table of archived lines to text files. Returns their new folder."""
+    """Restore one dataset of a table of archived lines to text files. Returns their new folder.
+
+    Nothing is shuffled and a file may start anywhere, so they are for the positional layout.
+    """
     path = filesystem.join(folder, dataset)
     lines.where(F.col("dataset") == dataset).select("raw_line").write.text(path, lineSep="\n")
     return path
+
+
+def unpack_with_headers(lines: DataFrame, dataset: str, folder: str) -> str:
+    """Like :func:`unpack_archive`, keeping every line below the first line of its own file.
+
+    A long file becomes several with that same first line, so that no task writes all of it.
+    """
+    lines = lines.where(F.col("dataset") == dataset)
+    piece = F.concat_ws("-", F.sha1("file_name"), F.floor(F.col("line_no") / _LINES_PER_FILE))
+    line = F.struct("line_no", "line_id", "raw_line")
+    pieces = lines.select("file_name", piece.alias("piece"), line.alias("line"))
+    starts = pieces.groupBy("file_name", "piece").agg(F.min("line").alias("start"))
+    headers = starts.groupBy("file_name").agg(F.min("start").alias("line"))
+    repeated = attach(starts, headers, ["file_name"]).where(F.col("line") != F.col("start"))
+
+    path = filesystem.join(folder, dataset)
+    gathered = union_all([pieces, repeated]).repartition("piece")
+    ordered = gathered.sortWithinPartitions("piece", "line").select("piece", "line.raw_line")
+    ordered.write.partitionBy("piece").text(path, lineSep="\n")
+    return path
+
+
+def _by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files below a path that have any line, by their first."""
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    files = sorted(map(filesystem.from_uri, listed))
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = pool.map(partial(filesystem.read_first_line, spark), files)
+    groups = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header is not None:
+            groups[header].append(file)
+    return groups
+
+
+def _first_places(found: list[str], names: Sequence[str]) -> dict[str, int | None]:
+    places = {lower_ascii(name): place for place, name in reversed(list(enumerate(found)))}
+    return {name: places.get(lower_ascii(name)) for name in names}
+
+
+def _literally(files: list[str]) -> list[str]:
+    return [filesystem.escape_glob(file) for file in files]
+
+
+def _read_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.read.text(_literally(files), lineSep="\n", recursiveFileLookup=True)
+
+
+def _after_headers(lines: DataFrame, header: str, files: int) -> DataFrame:
+    """The lines less one copy of the header per file. Any further copy is data."""
+    is_copy = F.col("value") == header
+    return lines.where(~is_copy).union(lines.where(is_copy).offset(files))
+
+
+def _fields(lines: DataFrame, places: Mapping[str, int | None], separator: str) -> DataFrame:
+    raw = F.col("value")
+    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    split = lines.where(~is_blank(line)).select(split_list(line, separator).alias("fields"))
+    picked = split.select(_pick(F.col("fields"), places))
+    return picked.select([non_empty(named(name)).alias(name) for name in places])
+
+
+def _pick(fields: Column, places: Mapping[str, int | None]) -> list[Column]:
+    return [F.get(fields, F.lit(place).cast("int")).alias(name) for name, place in places.items()]
+
+
+def _no_rows(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in names])

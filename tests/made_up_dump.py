@@ -28,11 +28,14 @@ SILVER_RATINGS = [("tt1", 7.5, 10), ("tt2", 4.0, None), ("tt9", 5.0, 5)]
 GOLD = [(*SILVER_TITLES[0], 7.5, 10), (*SILVER_TITLES[1], 4.0, None)]
 
 
-def write_dump(folder: Path) -> tuple[str, str]:
-    """Write the title and the rating file, with tabs for the bars. Returns their paths."""
+def write_dump(
+    folder: Path, separator: str = "\t", line_end: str = "\n", reverse: bool = False
+) -> tuple[str, str]:
+    """Write the title and the rating file, maybe with their fields reversed. Returns the paths."""
 
     def write(name: str, lines: list[str]) -> str:
-        (folder / name).write_text("\n".join(lines).replace("|", "\t"))
+        rows = [separator.join(line.split("|")[:: -1 if reverse else 1]) for line in lines]
+        (folder / name).write_bytes(line_end.join(rows).encode())
         return str(folder / name)
 
     return write("titles.tsv", TITLE_LINES), write("ratings.tsv", RATING_LINES)

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filmstrata.schemas import DATASETS
 from filmstrata.sources.tables import TABLE_SCHEMAS
 
 MISSING = [None, "", "\\N"]
@@ -107,8 +108,21 @@ def odd_rows(seed: int = 0, size: int = 240) -> dict[str, list[tuple]]:
         other = ["", " \t ", "tconst", "tconst\tagain", "tconst \tnot a header", "\x0b", "\t\tx"]
         return [(f"{dataset}.tsv", dataset, *line) for line in enumerate(sound + broken + other, 1)]
 
+    def later_lines(dataset: str, earlier: list[tuple]) -> list[tuple]:
+        """Most lines again, in files with other orders and line ends, and some bad headers."""
+        names, later = DATASETS[dataset].names, []
+        headers = [names, [name.upper() for name in names], ["id", *names[1:]], [names[0]] * 2]
+        for number, header in enumerate(headers):
+            order = pick.sample(range(len(names) + 1), len(names) + 1)
+            end = "\r" if number % 2 == 0 else ""
+            kept = [line[-1].split("\t") for line in earlier if line[1] == dataset][number::5]
+            for line_no, fields in enumerate([header, *kept, header]):
+                moved = [[*fields, *[""] * 10][place] for place in order] if number else fields
+                later.append((f"{number}.tsv", dataset, line_no * 10**5, "\t".join(moved) + end))
+        return later
+
     archive = lines("titles", raw_title) + lines("ratings", raw_rating) + lines("crew", raw_rating)
-    return {
+    tables = {
         "bronze_lines": [(line_id, *line) for line_id, line in enumerate(archive)],
         "bronze_titles": table(raw_title),
         "bronze_ratings": table(raw_rating),
@@ -117,3 +131,5 @@ def odd_rows(seed: int = 0, size: int = 240) -> dict[str, list[tuple]]:
         "title_feed": feed(lambda: (usually(False, [True, None]), *raw_title())),
         "rating_feed": feed(raw_rating),
     }
+    later = later_lines("titles", archive) + later_lines("ratings", archive)
+    return {**tables, "bronze_lines_later": [(-n, *line) for n, line in enumerate(later)]}

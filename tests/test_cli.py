@@ -42,7 +42,41 @@ def silver(spark, odd_dir, tmp_path) -> str:
 def test_explore(command, tmp_path):
     titles, _ = made_up_dump.write_dump(tmp_path)
     end_year = command("explore", titles)["endYear"]
-    assert end_year == {"column_no": 7, "data_type": "int", "total_rows": 4, "null_count": 3}
+    layout = {"column_no": 7, "data_type": "int", "nullable": True}
+    assert end_year == {**layout, "total_rows": 4, "null_count": 3}
+
+
+def test_explore_takes_any_header(command, tmp_path):
+    (tmp_path / "odd.txt").write_bytes(b"title.id;a`b c\r\ntt1;2.5\r\n")
+    report = command("explore", str(tmp_path / "odd.txt"), separator=";")
+    types = {name: column["data_type"] for name, column in report.items()}
+    assert types == {"title.id": "string", "a`b c": "double"}
+
+
+@pytest.mark.parametrize("name", ["run", "silver"])
+def test_line_ends_field_order_and_separator_leave_silver_the_same(spark, command, tmp_path, name):
+    titles, ratings = made_up_dump.write_dump(tmp_path, ";", "\r\n", reverse=True)
+    options = {"output": tmp_path / "lake"} if name == "run" else {}
+    command(name, titles=titles, ratings=ratings, separator=";", silver=tmp_path / "s", **options)
+    silver = Layer(str(tmp_path / "s"))
+    assert_rows(silver.read(spark, "titles"), made_up_dump.SILVER_TITLES)
+    assert_rows(silver.read(spark, "ratings"), made_up_dump.SILVER_RATINGS)
+
+
+def test_reload(spark, command, tmp_path):
+    titles, ratings = made_up_dump.write_dump(tmp_path)
+    places = {"output": tmp_path / "lake", "gold": tmp_path / "g", "ratings_collection": "scores"}
+    first = command("reload", titles=titles, ratings=ratings, **places)
+    assert first["gold_changes"] == {"added": 2}
+
+    (tmp_path / "later.tsv").write_text("numvotes\ttconst\taveragerating\n\ttt2\t4.0\n8\ttt3\t9\n")
+    later = command("reload", titles=titles, ratings=tmp_path / "later.tsv", **places)
+    assert later["gold_changes"] == {"kept": 1, "added": 1, "removed": 1}
+    assert later["collections"]["ratings"].endswith("documents/scores")
+    last = {"column_no": 12, "column_name": "genre_4", "data_type": "string", "nullable": True}
+    assert later["silver"]["titles"]["stored_schema"][-1] == last
+    gold = Layer(str(tmp_path / "g"), "csv").read(spark, "joined")
+    assert_rows(gold.select("tconst", "numvotes"), [("tt2", None), ("tt3", 8)])
 
 
 def test_run(spark, command, tmp_path):

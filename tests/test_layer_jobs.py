@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from filmstrata.plans import full_run, quarantine
 from filmstrata.plans.figures import FIGURE_TABLE
-from filmstrata.plans.gold import GOLD_TABLE
+from filmstrata.plans.gold import GOLD_TABLE, run_gold_job
 from filmstrata.plans.silver import read_bronze, run_silver_job
 from filmstrata.schemas import DATASETS, RATINGS
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.tables import read_table
 from tests.made_up_dump import GOLD, SILVER_RATINGS, SILVER_TITLES, write_dump
-from tests.support import assert_rows, file_stamps
+from tests.support import assert_rows, file_stamps, recorded_events
 
 
 def test_a_full_run_fills_every_target_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -43,6 +43,15 @@ def test_the_silver_job_keeps_its_profile_with_the_table(spark, tmp_path):
     assert (end_year["nulls_before"], end_year["nulls_after"]) == (1, 3)
 
 
+def test_the_gold_job_parses_each_csv_table_once(spark, tmp_path):
+    silver, gold, figures = (Layer(str(tmp_path / name), "csv") for name in ("s", "g", "f"))
+    run_silver_job(spark, *write_dump(tmp_path), silver)
+    with recorded_events(spark, tmp_path) as events:
+        run_gold_job(spark, silver, gold, figures)
+    assert events.stages_with("Scan csv") == 2
+    assert_rows(gold.read(spark, GOLD_TABLE), GOLD)
+
+
 def test_a_restart_keeps_the_finished_tables_of_its_own_run_only(spark, tmp_path):
     bronze = read_bronze(spark, *write_dump(tmp_path))
     targets = full_run.Targets(Layer(str(tmp_path / "silver")), Layer(str(tmp_path / "gold")))

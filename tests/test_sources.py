@@ -10,7 +10,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from filmstrata.operators.components import connected_components
 from filmstrata.schemas import RATINGS, RAW_RATINGS
+from filmstrata.session import configured
 from filmstrata.sources import filesystem, partitions, scratch, tsv_files
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.keyed import KeyedTable
@@ -84,6 +86,40 @@ def test_separator_and_line_end_can_be_chosen(spark, tmp_path):
     assert_rows(read, [("tt1", 7.5, 3)])
 
 
+@pytest.mark.parametrize("layout", ["header", "quoted"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, layout):
+    files = {
+        "plain [1] 100%.tsv": b"tconst\taverageRating\tnumVotes\ntt1\t7.5\t120\n",
+        "swapped.tsv": b"\xef\xbb\xbfNUMVOTES\tbatch\taveragerating\ttconst\r\n9\tx\t\\N\ttt2\r\n",
+        "packed.tsv.gz": gzip.compress(b"tconst\tnumVotes\taverageRating\r\ntt3\t5\t\r\n"),
+        "empty.tsv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = tsv_files.DumpFormat(layout=layout).read(spark, str(tmp_path), RAW_RATINGS)
+    assert_rows(read, [("tt1", "7.5", "120"), ("tt2", "\\N", "9"), ("tt3", None, "5")])
+
+
+def test_a_header_that_lacks_a_column_is_refused_unless_allowed(spark, tmp_path):
+    (tmp_path / "ratings.tsv").write_text("id\tnumVotes\ntt1\t120\n")
+    with pytest.raises(tsv_files.HeaderError, match="does not name tconst, averagerating"):
+        tsv_files.DumpFormat().read(spark, str(tmp_path), RAW_RATINGS)
+    lenient = tsv_files.DumpFormat(allow_missing=True)
+    assert_rows(lenient.read(spark, str(tmp_path), RAW_RATINGS), [(None, None, "120")])
+
+
+@pytest.mark.parametrize(("ending", "is_split"), [("", True), ("\n", False)])
+def test_csv_is_split_unless_a_value_holds_a_line_break(spark, frame, tmp_path, ending, is_split):
+    rows = [row for row in AWKWARD_ROWS if not {"\n", "\r"} & set(row[0] or "")]
+    df = frame(AWKWARD, [*rows, (f"last{ending}", 0.0, 0)]).coalesce(1)
+    layer = Layer(str(tmp_path), "csv")
+    layer.write(df, "names")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        read = layer.read(spark, "names", df.schema)
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_rows(read, df)
+
+
 @pytest.mark.parametrize(("marker", "year_type"), [(None, "string"), ("\\N", "int")])
 def test_inference_sees_numbers_only_if_told_the_marker(spark, tmp_path, marker, year_type):
     (tmp_path / "titles.tsv").write_text('name\tyear\tscore\n"Open\t1999\t7\nB\t\\N\t7.5\n')
@@ -113,6 +149,13 @@ def test_a_staging_folder_takes_only_itself_away(spark, frame):
     assert_rows(kept, [(1,)])
 
 
+def test_an_iteration_leaves_only_its_result_stored(spark, frame):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, chain = set(shared.iterdir()), frame("a int, b int", [(n, n + 1) for n in range(12)])
+    assert connected_components(chain).first().group_size == 13
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -125,7 +168,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, frame, tmp_path) -> KeyedTable:
-        table = KeyedTable(spark, str(tmp_path), "key", compact_after=3)
+        table = KeyedTable(spark, str(tmp_path), "key")
         table.overwrite(frame(self.SCHEMA, self.ROWS))
         return table
 
@@ -148,8 +191,23 @@ class TestKeyedTable:
     def test_changes_are_folded_in_while_earlier_readers_go_on(self, table, frame):
         earlier = table.read()
         for score in range(3):
+            assert table.compact(min_changes=3) == 0
             table.upsert(frame(self.SCHEMA, [("a", score)]))
+        assert table.compact(min_changes=3) == 3
         assert all("/full/" in file for file in table.read().inputFiles())
         assert_rows(table.read(), [("a", 2), ("b", 2), (None, 3)])
         assert len(table.superseded_folders()) == 4
         assert_rows(earlier, self.ROWS)
+
+    def test_a_change_during_a_compaction_counts_once(self, table, frame, monkeypatch):
+        read = KeyedTable.read
+
+        def change_then_read(own: KeyedTable):
+            own.replace(frame("key string", ["b"]), frame(self.SCHEMA, [("b", 7)]))
+            return read(own)
+
+        table.upsert(frame(self.SCHEMA, [("a", 9)]))
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "read", change_then_read)
+            table.compact()
+        assert_rows(table.read(), [("a", 9), ("b", 7), (None, 3)])
