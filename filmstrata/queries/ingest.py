@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.concurrency import run_together
 from filmstrata.operators.cleaning import clean_columns
 from filmstrata.operators.dedup import drop_duplicate_rows
-from filmstrata.operators.reshape import explode_list
+from filmstrata.operators.reshape import explode_list, stack
 from filmstrata.plans import feeds
 from filmstrata.plans.quarantine import REJECTED_TABLE, screen_lines, screen_titles
-from filmstrata.schemas import GENRES, KEY, RATINGS, RAW_TITLES, TITLES
+from filmstrata.plans.repair import repair_shifted
+from filmstrata.schemas import DATASETS, GENRES, KEY, RATINGS, RAW_TITLES, TITLES
 from filmstrata.sources.layers import Layer
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import read_table
-from filmstrata.sources.tsv_files import read_tsv, read_tsv_typed, unpack_archive
+from filmstrata.sources.tsv_files import (
+    DumpFormat,
+    read_tsv,
+    read_tsv_typed,
+    unpack_archive,
+    unpack_with_headers,
+)
 
 
 def scan_titles_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +36,22 @@ def scan_ratings_tsv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tsv_typed(spark, _dump_files(spark, data_dir, "ratings"), RATINGS)
 
 
+def scan_dump_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each file of the later dump by its own header, whatever its order and line end."""
+    lines, folder = read_table(spark, data_dir, "bronze_lines_later"), scratch_folder(spark)
+
+    def scan(dataset: str) -> DataFrame:
+        path = unpack_with_headers(lines, dataset, folder)
+        return DumpFormat(allow_missing=True).read(spark, path, DATASETS[dataset])
+
+    return stack(run_together(spark, {name: partial(scan, name) for name in DATASETS}), "dataset")
+
+
+def repair_shifted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw title, with fields that slid one column to the left put back where that is safe."""
+    return repair_shifted(read_table(spark, data_dir, "bronze_titles"))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound lines by dataset, and return those that would load wrongly, with reasons."""
     accepted, quarantine = Layer(scratch_folder(spark)), Layer(scratch_folder(spark))

@@ -4,15 +4,41 @@ from filmstrata.queries.sql_fragments import (
     CLEAN_RATING,
     CLEAN_TITLE,
     IS_RECORD,
+    RAW_COLUMNS,
+    fields_by_header,
     integer,
     line_fields,
     text,
+    union_all,
 )
 
 SCAN_TITLES_TSV = f"SELECT * FROM {line_fields('titles')}"
 
 SCAN_RATINGS_TSV_TYPED = f"SELECT {CLEAN_RATING} FROM {line_fields('ratings')}"
 
+SCAN_DUMP_BY_HEADER = union_all(
+    f"SELECT '{dataset}' AS dataset, * FROM {fields_by_header('bronze_lines_later', dataset)}"
+    for dataset in RAW_COLUMNS
+)
+
+_RESTORED = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(RAW_COLUMNS["titles"], 1))
+
+REPAIR_SHIFTED_TITLES = f"""
+SELECT {_RESTORED}, status, lost_column FROM (
+    SELECT [{", ".join(RAW_COLUMNS["titles"])}] AS raw,
+           CASE WHEN regexp_full_match(originaltitle, ' *[01]([.]0*)? *')
+                     AND regexp_full_match(isadult, ' *[01]([.]0*)? *') IS NOT TRUE
+                THEN 'originaltitle'
+                WHEN regexp_full_match(isadult, ' *[0-9]{{4}} *') THEN 'isadult' END AS lost_column,
+           CASE WHEN lost_column IS NOT NULL AND coalesce(genres, '') = '' THEN 'repaired'
+                WHEN lost_column IS NOT NULL OR regexp_matches(runtimeminutes, '^[A-Za-z]')
+                THEN 'suspect' ELSE 'intact' END AS status,
+           CASE WHEN status <> 'repaired' THEN raw
+                WHEN lost_column = 'isadult' THEN raw[:4] || [NULL] || raw[5:8]
+                ELSE raw[:3] || [NULL] || raw[4:8] END AS fields
+    FROM bronze_titles)
+"""
+
 QUARANTINE_BAD_LINES = f"""
 WITH records AS (
     SELECT *, string_split(raw_line, chr(9)) AS fields,
