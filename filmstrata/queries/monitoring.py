@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.operators.validation import changed_keys
-from filmstrata.plans import monitoring
-from filmstrata.queries.incremental import merge_silver_titles
+from filmstrata.plans import lineage, merges, monitoring
 from filmstrata.schemas import KEY
-from filmstrata.sources.tables import read_catalog, read_table, read_tables
+from filmstrata.sources.keyed import KeyedTable
+from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.tables import read_as_stored, read_catalog, read_table, read_tables
 
 
 def bronze_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def bronze_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.file_health(read_table(spark, data_dir, "bronze_lines"))
 
 
+def trace_lines_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of every raw line of a load: whether it reaches gold, or which step drops it."""
+    return lineage.trace_lines(read_table(spark, data_dir, "bronze_lines"))
+
+
 def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that the gold join drops only because of the case or spaces of their key."""
     return monitoring.near_misses(*read_catalog(spark, data_dir))
@@ -23,8 +29,11 @@ def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that merging the title feed adds, removes or changes, and in which columns."""
-    before = read_table(spark, data_dir, "catalog_titles")
-    return changed_keys(before, merge_silver_titles(spark, data_dir).drop("change_id"), KEY)
+    before = read_as_stored(spark, data_dir, "catalog_titles")
+    table = KeyedTable(spark, scratch_folder(spark), KEY)
+    merges.start_titles(table, before)
+    merges.merge_titles(table, read_table(spark, data_dir, "title_feed"))
+    return changed_keys(before, merges.current_titles(table).drop("change_id"), KEY)
 
 
 def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

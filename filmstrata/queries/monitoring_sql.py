@@ -1,20 +1,22 @@
 """What the monitoring queries return, in DuckDB's SQL."""
 
-from filmstrata.queries.incremental_sql import MERGE_SILVER_TITLES
 from filmstrata.queries.ingest_sql import QUARANTINE_BAD_LINES
 from filmstrata.queries.sql_fragments import (
-    CATALOG_COLUMNS,
     CLEAN_RATING_FEED,
+    CLEAN_TITLE_FEED,
     DELIVERY_MONTH,
     IS_RECORD,
+    TITLE_INTEGERS,
+    TITLE_TEXTS,
+    double,
+    integer,
     loose,
+    text,
     union_all,
 )
 
-_CHANGED_COLUMNS = ", ".join(
-    f"CASE WHEN count(DISTINCT [{name}]) FILTER (earlier <> later) > 1 THEN '{name}' END"
-    for name in CATALOG_COLUMNS[1:]
-)
+_PLAIN_FIELDS = [*TITLE_TEXTS[1:], *TITLE_INTEGERS]
+_PLAIN_VALUES = ", ".join(f"{name}::VARCHAR" for name in _PLAIN_FIELDS)
 
 BRONZE_FILE_HEALTH = f"""
 SELECT dataset, file_name, count(*) FILTER (NOT ({IS_RECORD})) AS skipped_lines,
@@ -36,20 +38,68 @@ FROM lost JOIN catalog_titles titles ON {loose("lost.tconst")} = {loose("titles.
 GROUP BY lost.tconst, rating_rows
 """
 
+TRACE_LINES_TO_GOLD = f"""
+WITH lines AS (
+    SELECT *, {IS_RECORD} AS is_record, string_split(raw_line, chr(9)) AS f, {text("f[1]")} AS key,
+           if(dataset = 'titles', [{text("f[i]")} FOR i IN [2, 3, 4, 9]], []) AS texts,
+           [{integer("f[i]")} FOR i IN if(dataset = 'titles', [5, 6, 7, 8], [3])] AS integers,
+           if(dataset = 'ratings', {double("f[2]")}, NULL) AS score
+    FROM bronze_lines WHERE dataset IN ('titles', 'ratings')
+), copies AS (
+    SELECT *, if(is_record, nullif(min(line_id) OVER (
+        PARTITION BY dataset, is_record, key, texts, integers, score), line_id), NULL) AS original
+    FROM lines
+), counted AS (
+    SELECT *, count(*) FILTER (is_record AND original IS NULL) OVER (PARTITION BY key)
+        - count(*) FILTER (is_record AND original IS NULL) OVER (PARTITION BY key, dataset) AS n
+    FROM copies
+)
+SELECT line_id, file_name, dataset, line_no,
+       CASE WHEN trim(raw_line, ' ' || chr(9)) = '' THEN 'blank' WHEN NOT is_record THEN 'header'
+            WHEN original IS NOT NULL THEN 'duplicate' WHEN key IS NULL THEN 'no_key'
+            WHEN n = 0 THEN 'no_partner' ELSE 'in_gold' END AS fate,
+       original AS duplicate_of, if(fate = 'in_gold', n, 0) AS gold_rows
+FROM counted
+"""
+
+# A row is the list of its values, so that a genre list of any length is compared whole.
 SILVER_TITLE_CHANGES = f"""
-WITH versions AS (
-    SELECT * EXCLUDE (is_old), count(*) FILTER (is_old) AS earlier,
-           count(*) FILTER (NOT is_old) AS later
-    FROM (SELECT *, true AS is_old FROM catalog_titles
-          UNION ALL SELECT * EXCLUDE (change_id), false FROM ({MERGE_SILVER_TITLES}))
-    GROUP BY ALL
+WITH newest AS (
+    SELECT * FROM {CLEAN_TITLE_FEED} WHERE tconst IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY tconst ORDER BY published_at DESC NULLS LAST, change_id DESC) = 1
+), catalog AS (
+    SELECT tconst, [{_PLAIN_VALUES}, genre_1, genre_2, genre_3] AS fields FROM catalog_titles
+), states AS (
+    SELECT tconst, list_resize(fields, max(len(fields)) OVER ()) AS fields, is_old FROM (
+        SELECT *, true AS is_old FROM catalog
+        UNION ALL SELECT *, false FROM catalog ANTI JOIN newest USING (tconst)
+        UNION ALL SELECT tconst, list_concat([{_PLAIN_VALUES}], string_split(genres, ',')), false
+                  FROM newest WHERE withdrawn IS NOT TRUE)
+), versions AS (
+    SELECT tconst, fields, count(*) FILTER (is_old) AS earlier, count(*) - earlier AS later
+    FROM states GROUP BY tconst, fields
+), cells AS (
+    SELECT tconst, place, min(earlier = 0) OR min(later = 0) AS came_or_went,
+           bool_or(earlier = 0 OR later = 0) AS in_moved_row
+    FROM (SELECT *, unnest(fields) AS value, generate_subscripts(fields, 1) AS place FROM versions)
+    GROUP BY tconst, place, value
+), columns AS (
+    SELECT tconst AS key,
+           coalesce(string_agg(name, ',' ORDER BY place) FILTER (by_value),
+                    string_agg(name, ',' ORDER BY place) FILTER (by_row), '') AS names
+    FROM (SELECT tconst, place, coalesce({_PLAIN_FIELDS}[place], 'genre_' || (place - 7)) AS name,
+                 bool_or(came_or_went) AS by_value, count(*) FILTER (in_moved_row) > 1 AS by_row
+          FROM cells GROUP BY tconst, place)
+    GROUP BY tconst
 )
 SELECT tconst,
        CASE WHEN sum(earlier) = 0 THEN 'added' WHEN sum(later) = 0 THEN 'removed'
             ELSE 'changed' END AS change,
        sum(earlier)::BIGINT AS rows_before, sum(later)::BIGINT AS rows_after,
-       CASE WHEN change = 'changed' THEN concat_ws(',', {_CHANGED_COLUMNS}) END AS changed_columns
-FROM versions GROUP BY tconst HAVING bool_or(earlier <> later)
+       CASE WHEN change = 'changed' THEN names END AS changed_columns
+FROM versions JOIN columns ON tconst IS NOT DISTINCT FROM key
+GROUP BY tconst, names HAVING bool_or(earlier <> later)
 """
 
 FEED_ARRIVAL_DELAYS = union_all(
