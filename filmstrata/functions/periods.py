@@ -13,6 +13,11 @@ def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def week_of(time: Column) -> Column:
+    """The Monday of the week."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def lags_by_more_than(later: Column, earlier: Column, delay: timedelta) -> Column:
     """Whether more than ``delay`` lies between two timestamps; null if one is null."""
     return later - earlier > F.lit(delay)

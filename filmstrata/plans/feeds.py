@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmstrata.functions.periods import month_of
+from filmstrata.functions.periods import month_of, week_of
 from filmstrata.operators.cleaning import clean_columns, readable_rows
 from filmstrata.operators.dedup import COPIES, first_per_key, last_per_key
 from filmstrata.operators.history import value_periods
@@ -20,6 +20,7 @@ from filmstrata.sources.scratch import split_by
 DELIVERY = "delivery_month"
 
 _KEY_AND_SCORE = StructType([RATINGS[KEY], RATINGS["averagerating"]])
+_KEY_AND_VOTES = StructType([RATINGS[KEY], RATINGS["numvotes"]])
 
 
 def usable_ratings(feed: DataFrame) -> DataFrame:
@@ -85,3 +86,27 @@ def rating_history(feed: DataFrame) -> DataFrame:
         .agg(F.max_by("averagerating", "update_id").alias("averagerating"))
     )
     return value_periods(readings, KEY, "published_at", "averagerating")
+
+
+def weekly_gains(feed: DataFrame) -> DataFrame:
+    """Per title and week of publication: its newest total of votes, and how much that has grown.
+
+    Records hold running totals and are never summed. ``vote_gain`` is measured against the title's
+    ``previous_week`` with a record, however far back, and ``gain_per_week`` spreads it over the
+    weeks between. It is negative where the source has taken votes away.
+    """
+    dated = feed.where(F.isnotnull("published_at")).drop("averagerating")
+    totals = readable_rows(dated, _KEY_AND_VOTES).where(F.col("numvotes") >= 0)
+    weekly = totals.withColumn("week_start", week_of(F.col("published_at")))
+    # The window sees one row per week, however busy the title is.
+    by_week = Window.partitionBy(KEY).orderBy("week_start")
+    previous = F.lag("week_start").over(by_week)
+    gain = F.col("numvotes").cast("bigint") - F.lag("numvotes").over(by_week)
+    return newest_records(weekly, "update_id", ["week_start"]).select(
+        KEY,
+        "week_start",
+        "numvotes",
+        previous.alias("previous_week"),
+        gain.alias("vote_gain"),
+        (gain / (F.datediff("week_start", previous) / 7)).alias("gain_per_week"),
+    )

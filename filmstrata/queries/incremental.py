@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from filmstrata import schemas
 from filmstrata.operators.reshape import conform
-from filmstrata.plans import feeds, merges, partitioned
+from filmstrata.plans import feeds, merges, partitioned, snapshots
 from filmstrata.plans.joined import gold_rows
 from filmstrata.schemas import KEY
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.layers import Layer
+from filmstrata.sources.partitions import read_partitioned
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import read_catalog, read_table, read_tables
 
@@ -20,6 +21,15 @@ _DELIVERED_GENRES = (
     "change_id bigint, delivery_month date, delivery_width int, "
     "genre_1 string, genre_2 string, genre_3 string, genre_4 string, genre_5 string"
 )
+_MONTH_END_GOLD = StructType(
+    [
+        StructField(snapshots.MONTH_END, DateType()),
+        *schemas.CATALOG_TITLES,
+        StructField("genre_4", StringType()),
+        StructField("genre_5", StringType()),
+        *schemas.RATINGS.fields[1:],
+    ]
+)
 
 
 def upsert_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +82,16 @@ def rating_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Layer(scratch_folder(spark))
     silver.write(history, "rating_history")
     return silver.read(spark, "rating_history", history.schema)
+
+
+def gold_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold as it stood at the end of each month of publication, and show five genres."""
+    path = scratch_folder(spark)
+    records = read_tables(spark, data_dir, "title_feed", "rating_feed")
+    snapshots.store_month_ends(*read_catalog(spark, data_dir), **records, path=path)
+    return conform(read_partitioned(spark, path), _MONTH_END_GOLD)
+
+
+def weekly_vote_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's gain of votes from week to week: who draws votes, and whose total falls."""
+    return feeds.weekly_gains(read_table(spark, data_dir, "rating_feed"))

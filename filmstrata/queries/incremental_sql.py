@@ -65,3 +65,44 @@ SELECT tconst, min(published_at) AS valid_from,
        averagerating, count(*) AS record_count
 FROM numbered GROUP BY tconst, averagerating, run
 """
+
+GOLD_AS_OF_MONTH_END = f"""
+WITH months AS (
+    SELECT DISTINCT last_day(published_at) AS month_end
+    FROM (SELECT published_at FROM title_feed UNION SELECT published_at FROM rating_feed)
+    WHERE published_at IS NOT NULL
+), changes AS (
+    SELECT * FROM months, {CLEAN_TITLE_FEED}
+    WHERE tconst IS NOT NULL AND (published_at::DATE > month_end) IS NOT TRUE
+    QUALIFY row_number() OVER (
+        PARTITION BY month_end, tconst ORDER BY published_at DESC NULLS LAST, change_id DESC) = 1
+), updates AS (
+    SELECT * FROM months, {CLEAN_RATING_FEED}
+    WHERE tconst IS NOT NULL AND averagerating IS NOT NULL AND numvotes IS NOT NULL
+      AND (published_at::DATE > month_end) IS NOT TRUE
+    QUALIFY row_number() OVER (
+        PARTITION BY month_end, tconst ORDER BY published_at DESC NULLS LAST, update_id DESC) = 1
+), titles AS (
+    SELECT month_end, {TITLE_FIELDS}, {THREE_GENRES}, string_split(genres, ',')[4] AS genre_4,
+           string_split(genres, ',')[5] AS genre_5
+    FROM changes WHERE withdrawn IS NOT TRUE
+    UNION ALL BY NAME
+    SELECT * FROM (FROM months, catalog_titles) ANTI JOIN changes USING (month_end, tconst)
+), ratings AS (
+    SELECT month_end, tconst, averagerating, numvotes FROM updates
+    UNION ALL
+    SELECT * FROM (FROM months, catalog_ratings) ANTI JOIN updates USING (month_end, tconst)
+)
+SELECT * FROM titles JOIN ratings USING (month_end, tconst)
+"""
+
+WEEKLY_VOTE_GAINS = f"""
+SELECT tconst, week_start, numvotes, lag(week_start) OVER by_week AS previous_week,
+       numvotes::BIGINT - lag(numvotes) OVER by_week AS vote_gain,
+       vote_gain / ((week_start - previous_week) / 7) AS gain_per_week
+FROM (SELECT *, date_trunc('week', published_at)::DATE AS week_start FROM {CLEAN_RATING_FEED}
+      WHERE tconst IS NOT NULL AND published_at IS NOT NULL AND numvotes >= 0
+      QUALIFY row_number() OVER (
+          PARTITION BY tconst, week_start ORDER BY published_at DESC, update_id DESC) = 1)
+WINDOW by_week AS (PARTITION BY tconst ORDER BY week_start)
+"""
