@@ -10,7 +10,8 @@ documents in give no documents out.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from filmstrata.llm.frames import unpacked
 from filmstrata.llm.near_duplicates import drop_near_duplicates
 from filmstrata.llm.substrings import find_repeated_passages
 from filmstrata.llm.tables import read_corpus_table
+from filmstrata.session import get_session
 from filmstrata.sources.scratch import Workspace, materialize
 
 
@@ -91,6 +93,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mixed corpus")
+    args = parser.parse_args(argv)
+    run(get_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with all columns but the text in a struct, where no output can replace them."""
     others = [named(name) for name in docs.columns if name != "text"]
@@ -107,3 +118,7 @@ def _apply_cuts(found: DataFrame, cut_words: str, docs: DataFrame) -> DataFrame:
         n_chars = F.when(was_cut, length).otherwise(F.col("others.n_chars"))
         changes["others"] = F.col("others").withField("n_chars", n_chars)
     return unpacked(found.withColumns(changes), docs, "text")
+
+
+if __name__ == "__main__":
+    main()
