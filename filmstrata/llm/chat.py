@@ -134,7 +134,7 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All text of a rendered conversation that a model is trained on, unescaped and run together."""
+    """All of a rendered text that a model is trained on, unescaped and run together."""
 
     def original(span: Column) -> Column:
         return _unescape(F.substr(formatted, span["start"] + 1, span["length"]), _TEXT_ESCAPES)

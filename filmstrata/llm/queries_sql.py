@@ -9,13 +9,13 @@ WITH texts AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), phrases AS (
     SELECT id AS item_id, least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS phrase
+        unnest([array_to_string(words[i:i + 9], ' ')
+                FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT id, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+                FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM phrases) WHERE NOT is_item
 ), hits AS (
     SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
@@ -92,7 +92,8 @@ WITH {_WORDS}, windows AS (
             AS lines
     FROM texts
 )
-SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+SELECT doc_id, n_words, word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM counted JOIN lined USING (doc_id)
 """

@@ -24,7 +24,6 @@ from filmstrata.llm.urls import (
     url_host,
     url_path,
 )
-from filmstrata.operators.joins import attach
 from filmstrata.sources.scratch import Workspace, materialize
 
 # From the widest group to the narrowest. All pages share the one ``web``.

@@ -43,10 +43,10 @@ ODD_TEXTS = [
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Sentences of invented words, a few to a line."""
-    pick, pieces = random.Random(f"{lang}{seed}"), []
+    pick, syllables, pieces = random.Random(f"{lang}{seed}"), SYLLABLES[lang], []
     while len(pieces) < words:
         length = min(pick.randint(5, 14), words - len(pieces))
-        sentence = ["".join(pick.choices(SYLLABLES[lang], k=pick.randint(1, 4))) for _ in range(length)]
+        sentence = ["".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(length)]
         sentence[0] = sentence[0].capitalize()
         pieces += [f"{word} " for word in sentence[:-1]]
         pieces.append(sentence[-1] + pick.choice([". ", ". ", ".\n"]))
@@ -84,13 +84,13 @@ def odd_corpus() -> dict[str, list[tuple]]:
     texts += [f"{prose(n, n)} {passage}\n{prose(-n, 40)} {question}" for n in range(10, 40)]
     texts += [junk(n, 80) for n in range(6)]
     long_page = f"<article><p>{prose(4, 300, 'de')}</p></article>"
-    markup = [None, "", "<p>short", "<p>short", long_page, long_page, long_page, "é" * 500, "é" * 500]
+    markup = [None, "", *["<p>short"] * 2, *[long_page] * 3, *["é" * 500] * 2]
     urls = [None, "", "no scheme", "http://A.example.net/en/1\r\nWARC-Type: revisit"]
     roles = ["user", "assistant", None, "### odd:\n</turn>"]
     return {
         "documents": [(n, text, ["en", None][n % 2], None, None) for n, text in enumerate(texts)],
         "labels": [(n, [1, 0, None][n % 3], [0, None][n % 2]) for n in range(len(texts) + 3)],
-        "benchmark": [(10, question), (9, question), (9, question), (3, "One!"), (4, None), (5, "?")],
+        "benchmark": [(10, question), *[(9, question)] * 2, (3, "One!"), (4, None), (5, "?")],
         "pages": [(n - 2, urls[n % 4], html) for n, html in enumerate(markup)],
         "conversations": [
             (n % 3, [0, 0, None, 700, -1][n % 5], roles[n % 4], text)

@@ -48,7 +48,8 @@ def test_a_file_is_rebuilt_exactly_from_payloads_stored_once(spark, archive, tmp
     assert [tuple(row) for row in restored] == CRAWL
     stored = spark.read.parquet(f"{archive.folder}/payloads")
     assert_rows(stored, {(hashlib.sha256(payload).digest(), payload) for _, payload in CRAWL})
-    assert archive.read(spark, warc.warc_field(F.col("head"), "WARC-Type") == "resource").count() == 1
+    is_resource = warc.warc_field(F.col("head"), "WARC-Type") == "resource"
+    assert archive.read(spark, is_resource).count() == 1
 
 
 def test_written_files_have_a_gzip_member_per_record(spark, frame, tmp_path):

@@ -59,8 +59,9 @@ def test_the_stages_one_after_another(spark, tmp_path):
     assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.04)
 
 
-def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
-    assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
+def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir, tmp_path):
+    corpus_pipeline.main([empty_corpus_dir, str(tmp_path / "mixed")])
+    assert spark.read.parquet(str(tmp_path / "mixed")).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["substring_dedup", "decontamination"])

@@ -39,7 +39,8 @@ def test_every_occurrence_is_located(symbols, phrases, alphabet, sample_every):
 
 
 def test_hits_merge_into_spans_and_never_cross_documents(frame):
-    benchmark = frame(SCHEMAS["benchmark"], [(10, "a b c d"), (9, "c, D. e"), (None, "zz"), (1, "")])
+    items = [(10, "a b c d"), (9, "c, D. e"), (None, "zz"), (1, "")]
+    benchmark = frame(SCHEMAS["benchmark"], items)
     docs = frame(DOCS, enumerate(["Keep A b-c d e! Keep\nzz.", "x a b", "c x", None])).coalesce(1)
     found = find_contamination(docs, benchmark, window=3)
     assert [row[2:] for row in sorted(found.collect())] == [

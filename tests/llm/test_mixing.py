@@ -24,7 +24,8 @@ def classifier(frame) -> DomainClassifier:
 
 @pytest.fixture(scope="module")
 def docs(frame) -> DataFrame:
-    pure = [prose(n, 30 + n % 50, lang) for n, lang in enumerate(["en", "en", "en", "de", "fr"] * 300)]
+    languages = ["en", "en", "en", "de", "fr"] * 300
+    pure = [prose(n, 30 + n % 50, lang) for n, lang in enumerate(languages)]
     mixed = [f"{prose(n, 20, 'en')} {prose(n, 20, 'de')}" for n in range(500)]
     return frame(DOCS, enumerate(pure + mixed))
 

@@ -34,9 +34,10 @@ def classes_of_all_pairs(texts: list[str]) -> list[int]:
 @pytest.mark.parametrize("most", [2, 9, 400])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_says(most):
     pick, errors = np.random.default_rng(most), []
+    differing, shared = np.eye(2, 8, dtype=int) * most, np.eye(8, dtype=int)[7]
     for trial in range(60):
         words = [f"w{trial}-{n}" for n in range(8)]
-        a, b = pick.integers(0, most + 1, (2, 8)) + np.eye(2, 8, dtype=int) * most + np.eye(8, dtype=int)[7]
+        a, b = pick.integers(0, most + 1, (2, 8)) + differing + shared
         texts = pa.array([" ".join(np.repeat(words, counts)) for counts in (a, b)])
         first, second = Bags(texts, 1).signatures(512)
         jaccard = np.minimum(a, b).sum() / np.maximum(a, b).sum()
@@ -69,6 +70,13 @@ def test_no_link_is_lost_in_chains_crowds_or_families(frame):
     )
 
 
+def test_texts_that_are_mostly_one_refrain_link_by_its_weight(frame):
+    refrain, lines = "la li " * 100, ["", prose(1, 10), prose(2, 14)]
+    texts = [f"{lines[n % 3]} {prose(10 + n, 10 + n % 50)} {refrain}" for n in range(200)]
+    found = near_duplicate_classes(frame(DOCS, enumerate(texts))).select("doc_id", "class_id")
+    assert_rows(found, enumerate(classes_of_all_pairs(texts)))
+
+
 def test_crowds_and_families_cost_far_less_than_their_pairs(spark, frame, tmp_path):
     passage, base = prose(1, 60), prose(2, 100)
     crowd = [f"{passage} {prose(10 + n, 20)}" for n in range(3000)]

@@ -63,7 +63,7 @@ def test_a_mixed_document_scores_the_good_share_of_its_length(frame, model):
 
 def test_odd_rows_and_clashing_columns(frame, model):
     texts = [None, "", " \n\n", prose(502, 200_000), prose(503, 50), prose(503, 50)]
-    docs = frame("doc_id long, text string, SCORE string, `a.b` int", [(None, t, "x", 7) for t in texts])
+    docs = frame(f"{DOCS}, SCORE string, `a.b` int", [(None, text, "x", 7) for text in texts])
     scored = model.score(docs)
     assert scored.columns == ["doc_id", "text", "a.b", "line_scores", "score", "predicted"]
     assert_rows(scored.select(F.round("score"), "predicted"), [(0.0, 0)] * 3 + [(1.0, 1)] * 3)

@@ -54,8 +54,8 @@ def test_shrunk_shares_are_nearer_the_truth_than_observed_ones(frame):
     outcomes = frame(OUTCOMES, rows)
     judged = judge_urls(outcomes.select("url").distinct(), fit_reputation(outcomes)).toPandas()
     true = judged.host.map(truth)
-    error, raw_error = (((s - true) ** 2).mean() for s in (judged.bad_share, judged.host.map(observed)))
-    assert error < 0.35 * raw_error
+    raw_error = np.mean((judged.host.map(observed) - true) ** 2)
+    assert np.mean((judged.bad_share - true) ** 2) < 0.35 * raw_error
     assert 0.92 < np.mean(judged.bad_share_bound <= true) < 0.99
 
 
