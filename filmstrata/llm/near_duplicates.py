@@ -3,10 +3,11 @@
 Documents with equal bags of shingles are one node from the start. Bags that agree on a whole band
 of their BagMinHash signatures share a bucket, and every link is verified on the full multisets.
 
-A bucket is never expanded into its pairs, and never capped. In each round its members are compared
-with a few pivots, which then leave it. It is finished once its members are all in one class, or
-provably too different. The proof is a bag's ``reach``: the weight of its shingles that any other
-class has at all. That settles the crowds of documents which merely share a passage.
+A bucket is never expanded into its pairs, and never capped. Its members are first compared with
+the lightest of them, which settles pairs and most families of copies. What remains are mostly
+crowds that merely share a passage. Their bags are bucketed anew by prefix filtering, which is
+exact and proves nearly all of them too different. In further rounds the last members are compared
+with a few pivots each, until no bucket holds two classes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
@@ -27,8 +28,8 @@ from filmstrata.operators.components import component_labels
 from filmstrata.operators.joins import attach
 from filmstrata.sources.scratch import Workspace, materialize
 
-# Pivots per bucket: one in the first round, then so many, then so many times more each round.
-_SECOND_ROUND_PIVOTS, _PIVOT_GROWTH = 16, 4
+# A bucket has a single pivot in the first rounds. Then it draws so many times more in each round.
+_STAR_ROUNDS, _PIVOT_GROWTH = 2, 8
 
 
 @dataclass(frozen=True)
@@ -99,25 +100,30 @@ def _classify(texts: DataFrame, similarity: Similarity, id_col: str) -> DataFram
 def _link_bags(
     work: Workspace, signed: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> list[DataFrame]:
-    """The merges of each round that had any, as tables from an earlier label to a later one."""
+    """The merges of each round that had any, as tables from an earlier label to a later one.
+
+    A member of a bucket has a ``bag``, its ``weight``, the ``label`` of its class so far, and its
+    ``reach``: the most weight that it can share with a partner that this bucket has to find.
+    """
     members, texts, left = _shared_buckets(work, signed, texts)
-    merges, pivots = [], 0
+    merges, rounds = [], 0
     while left:
-        marked = work.store(_mark_pivots(members, pivots))
+        drawn = _PIVOT_GROWTH**rounds if rounds >= _STAR_ROUNDS else 0
+        marked = work.store(_mark_pivots(members, drawn))
         work.release(members)
-        pairs = _candidates(marked, similarity)
-        links, linked = work.store_counting(_verify(pairs, texts, similarity))
+        merge = component_labels(_verify(_candidates(marked, similarity), texts, similarity))
         rest = marked.where(~F.col("is_pivot")).drop("is_pivot")
-        if linked:
-            merges.append(component_labels(links))
-            rest = _relabel(rest, merges[-1:])
+        if not merge.isEmpty():
+            merges.append(merge)
+            rest = _relabel(rest, [merge])
         members, left = work.store_counting(_unsettled(rest, similarity))
-        work.release(marked, links)
-        if left and not pivots:
-            texts = work.store(texts.join(members.select("bag", "label").distinct(), "bag"))
-            reaching = members.drop("reach").join(work.store(_reach(texts, similarity)), "bag")
-            members, left = work.store_counting(_unsettled(reaching, similarity))
-        pivots = pivots * _PIVOT_GROWTH or _SECOND_ROUND_PIVOTS
+        work.release(marked)
+        if left and rounds == 0:
+            bags = members.select("bag", "weight", "label").distinct()
+            texts = work.store(texts.join(bags, "bag"))
+            by_prefix = work.store(_prefix_buckets(texts, similarity))
+            members, left = work.store_counting(_unsettled(by_prefix, similarity))
+        rounds += 1
     return merges
 
 
@@ -139,14 +145,24 @@ def _shared_buckets(
 
 
 def _mark_pivots(members: DataFrame, about: int) -> DataFrame:
-    """Pivots are the member with the least weight of its own, and ``about`` so many others.
+    """Pivots are a bucket's most typical member, and ``about`` so many outside its largest class.
 
-    The first is the likeliest to be similar to the rest. A bag's luck is the same in all its
+    The most typical has the least weight beyond its reach. A bag's luck is the same in all its
     buckets, so that they mostly propose the same pairs.
     """
     rank = F.struct((F.col("weight") - F.col("reach")).alias("own"), "bag")
-    buckets = members.groupBy("bucket").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
-    is_pivot = (rank == F.col("first")) | (uniform("bag") * F.col("size") < about)
+    buckets = (
+        members.groupBy("bucket", "label")
+        .agg(F.min(rank).alias("first"), F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.min("first").alias("first"),
+            F.max(F.struct("size", "label"))["label"].alias("largest"),
+            (F.sum("size") - F.max("size")).alias("outsiders"),
+        )
+    )
+    is_drawn = (F.col("label") != F.col("largest")) & (uniform("bag") * F.col("outsiders") < about)
+    is_pivot = (rank == F.col("first")) | is_drawn
     return attach(members, buckets, ["bucket"]).select(*members.columns, is_pivot.alias("is_pivot"))
 
 
@@ -178,7 +194,6 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that may yet be a near copy of a member of another class in their bucket."""
-    members = members.where(F.col("reach") / F.col("weight") >= similarity.threshold)
     mixed = (
         members.groupBy("bucket")
         .agg((F.min("label") != F.max("label")).alias("mixed"), F.min("weight").alias("lightest"))
@@ -190,15 +205,30 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
     return attach(members, mixed, ["bucket"]).where(hopeful).select(*members.columns)
 
 
-def _reach(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``bag``, the weight of its shingles that a text with another label has too."""
+def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members such that any two near copies meet in the bucket of their rarest common shingle.
+
+    They can share only that shingle and more frequent ones, whose weight is a member's reach. So a
+    bag joins just the buckets of its rarest shingles, as long as enough of it is left. Shingles
+    within one class link nothing, and those that occur in exactly the same bags are one bucket.
+    """
     explode = partial(_list_shingles, shingle_words=similarity.shingle_words)
     labelled = texts.select("text", "bag", F.xxhash64("label").alias("label"))
     shingles = flat_map(labelled, explode, "bag binary, label long, shingle long, count long")
-    in_two_classes = (F.min("label") != F.max("label")).alias("shared")
-    shared = shingles.groupBy("shingle").agg(in_two_classes).where("shared")
-    reaching = attach(shingles.drop("label"), shared, ["shingle"])
-    return reaching.groupBy("bag").agg(F.sum("count").alias("reach"))
+    shared = shingles.groupBy("shingle").agg(
+        (F.min("label") != F.max("label")).alias("in_two_classes"),
+        F.count("*").alias("bags"),
+        F.bit_xor(F.xxhash64("bag")).alias("bucket"),
+    )
+    frequent_first = Window.partitionBy("bag").orderBy(F.desc("bags"), "bucket")
+    return (
+        attach(shingles.drop("label"), shared.where("in_two_classes"), ["shingle"])
+        .groupBy("bag", "bags", "bucket")
+        .agg(F.sum("count").alias("count"))
+        .select("bucket", "bag", F.sum("count").over(frequent_first).alias("reach"))
+        .join(texts.drop("text"), "bag")
+        .where(F.col("reach") / F.col("weight") >= similarity.threshold)
+    )
 
 
 def _relabel(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
