@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from filmstrata.operators.joins import attach
 from filmstrata.sources.scratch import Workspace, materialize
 
+_NATURAL_PASSES = 3
+
+# The last passes have only a handful of edges, which are not worth a task per shuffle partition.
+_EDGES_PER_TASK = 50_000
+
 
 def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
     """Edges (``a``, ``b``) that connect all keys with the same values in ``traits``.
@@ -39,17 +45,21 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``) a ``label``: one node of its component.
 
     The graph is contracted until no edge is left. In a pass, every node takes the label of the
-    first node in its neighbourhood, and edges within a label vanish. The first pass goes by the
+    first node in its neighbourhood, and edges within a label vanish. The first passes go by the
     natural order, which folds a star around its least node at once. Later passes go by a new hash
     order each, which shrinks any graph by a constant factor on average: a chain of n nodes takes
     O(log n) passes. Only the remaining edges take part in a pass, and only the labels stay stored.
     """
     with Workspace() as work:
         remaining, edge_count = work.store_counting(edges.select("a", "b"))
+        if not edge_count:
+            return remaining.toDF("node", "label").limit(0)
         levels: list[DataFrame] = []
-        while edge_count or not levels:
-            levels.append(work.store(_first_neighbours(remaining, len(levels))))
-            contracted, edge_count = work.store_counting(_contract(remaining, levels[-1]))
+        while edge_count:
+            tasks = math.ceil(edge_count / _EDGES_PER_TASK)
+            edges = remaining.coalesce(tasks)
+            levels.append(work.store(_first_neighbours(edges, len(levels))).coalesce(tasks))
+            contracted, edge_count = work.store_counting(_contract(edges, levels[-1]))
             work.release(remaining)
             remaining = contracted
         return materialize(reduce(_follow_labels, reversed(levels)))
@@ -57,7 +67,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        priority = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
+        priority = F.lit(0) if pass_no < _NATURAL_PASSES else F.xxhash64(F.lit(pass_no), end)
         return F.struct(priority.alias("priority"), F.col(end).alias("label"))
 
     first_end = F.least(ranked("a"), ranked("b")).alias("first")
