@@ -25,7 +25,7 @@ from filmstrata.plans import feeds
 from filmstrata.plans.joined import gold_rows
 from filmstrata.plans.silver import widen_genres
 from filmstrata.schemas import KEY, RATING_FEED, TITLE_FEED
-from filmstrata.session import SKEW_DEFAULTS, configured, unless_set
+from filmstrata.session import SKEW_DEFAULTS, with_defaults
 from filmstrata.sources import filesystem
 from filmstrata.sources.keyed import KeyedTable, KeyRange, store_with_range
 from filmstrata.sources.scratch import Workspace
@@ -117,7 +117,7 @@ class IncrementalGold:
             steps = {name: partial(merge[name], rows) for name, rows in due.items()}
             keys = union_all(due.values()).select(KEY).distinct()
             # In a chain of joins on one key, Spark splits a hot key only if told to.
-            with Workspace() as work, configured(spark, unless_set(spark, SKEW_DEFAULTS)):
+            with Workspace() as work, with_defaults(spark, SKEW_DEFAULTS):
                 steps["keys"] = partial(store_with_range, work, keys, KEY)
                 self._join_again(work, *run_together(spark, steps)["keys"])
         return months

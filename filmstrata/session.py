@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,6 +28,10 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# How many open blocks of :func:`with_defaults` rely on each setting of each session.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = threading.Lock()
+
 
 def get_session(
     app_name: str = "filmstrata",
@@ -61,3 +67,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply the defaults on which the session has made no choice.
+
+    Blocks in several threads may overlap: a setting goes when the last of them ends.
+    """
+    with _HOLDERS_LOCK:
+        missing = unless_set(spark, defaults)
+        for name, value in missing.items():
+            spark.conf.set(name, value)
+        held = [(spark, name) for name in defaults if name in missing or _HOLDERS[spark, name]]
+        _HOLDERS.update(held)
+    try:
+        yield
+    finally:
+        with _HOLDERS_LOCK:
+            _HOLDERS.subtract(held)
+            for _, name in held:
+                if not _HOLDERS[spark, name]:
+                    del _HOLDERS[spark, name]
+                    spark.conf.unset(name)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.session import SKEW_DEFAULTS, configured, unless_set
+from filmstrata.session import SKEW_DEFAULTS, with_defaults
 from filmstrata.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,7 +51,7 @@ def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block whose writes split hot keys, and remove their shuffle files once they are done."""
-    return configured(spark, unless_set(spark, _WRITE_DEFAULTS))
+    return with_defaults(spark, _WRITE_DEFAULTS)
 
 
 def write_scratch(df: DataFrame, path: str, folders_by: str | None = None) -> None:

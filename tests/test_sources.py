@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import math
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.operators.components import connected_components
 from filmstrata.schemas import RATINGS, RAW_RATINGS
-from filmstrata.session import configured
+from filmstrata.session import configured, with_defaults
 from filmstrata.sources import filesystem, partitions, scratch, tsv_files
 from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.keyed import KeyedTable
@@ -156,6 +157,16 @@ def test_an_iteration_leaves_only_its_result_stored(spark, frame):
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_defaults_yield_to_the_session_and_last_until_their_last_block_ends(spark):
+    name, chosen = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    with ExitStack() as later:
+        with with_defaults(spark, {name: "3", chosen: "3"}):
+            later.enter_context(with_defaults(spark, {name: "3"}))
+            assert spark.conf.get(chosen) == "8"
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
