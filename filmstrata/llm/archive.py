@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
 from filmstrata.sources import filesystem
+from filmstrata.sources.scratch import freeing_shuffles
 
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20}
 
@@ -24,7 +25,7 @@ class Archive:
     folder: str
 
     def write(self, records: DataFrame) -> None:
-        """Store records (``head``, ``payload``) in place of what the archive held.
+        """Store records (``head``, ``payload``) in a folder that holds no archive yet.
 
         Payloads are merged only if their bytes are equal, not merely their digests, and copies
         collapse before the shuffle. A null head or payload is stored as an empty one. Repeated
@@ -52,8 +53,8 @@ class Archive:
         return joined.withColumn("payload", F.coalesce("payload", lost)).drop("digest")
 
     def _store(self, table: DataFrame, name: str) -> None:
-        writer = table.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.parquet(filesystem.join(self.folder, name))
+        with freeing_shuffles(table.sparkSession):
+            table.write.options(**_WRITE_OPTIONS).parquet(filesystem.join(self.folder, name))
 
     def _load(self, spark: SparkSession, name: str) -> DataFrame:
         path = filesystem.join(self.folder, name)

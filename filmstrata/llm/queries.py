@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm import recipe
+from filmstrata.llm import recipe, warc
 from filmstrata.llm.archive import Archive
 from filmstrata.llm.compression import judge_by_compression
 from filmstrata.llm.decontamination import find_contamination
@@ -16,8 +16,8 @@ from filmstrata.llm.main_text import extract_main_text
 from filmstrata.llm.near_duplicates import near_duplicate_classes
 from filmstrata.llm.substrings import find_repeated_passages
 from filmstrata.llm.tables import read_corpus_table
-from filmstrata.llm.warc import pages_to_records, records_to_pages
-from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources import filesystem
+from filmstrata.sources.scratch import scratch_folder, staging_folder
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page as a WARC record, and describe the records that come back."""
+    """Write every page to WARC files, archive those by content, and describe what comes back."""
+    records = warc.pages_to_records(read_corpus_table(spark, data_dir, "pages"))
     archive = Archive(scratch_folder(spark))
-    archive.write(pages_to_records(read_corpus_table(spark, data_dir, "pages")))
-    return records_to_pages(archive.read(spark)).drop("url")
+    with staging_folder(spark) as folder:
+        crawl = filesystem.join(folder, "crawl")
+        warc.write_warc_files(records, crawl)
+        archive.write(warc.read_warc_files(spark, crawl))
+    return warc.records_to_pages(archive.read(spark)).drop("url")
 
 
 def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

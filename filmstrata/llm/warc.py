@@ -47,7 +47,8 @@ def pages_to_records(
     """
     payload = F.coalesce(named("html").cast("binary"), F.lit(b""))
     pages = pages.select(named("page_id"), named("url"), payload.alias("payload"))
-    pages = pages.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
+    digests = {"digest": F.sha2("payload", 256), "sha1": F.sha1("payload")}
+    pages = pages.withColumns({"size": F.length("payload"), **digests})
     originals = (
         pages.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
@@ -69,7 +70,7 @@ def pages_to_records(
         "WARC-Record-ID": _record_id(F.col("page_id")),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": target,
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "Content-Type": F.lit("application/http; msgtype=response"),
