@@ -147,6 +147,7 @@ def recorded_events(spark: SparkSession, scratch: Path) -> Iterator[Events]:
         listener.stop()
     with (folder / "events").open(encoding="utf-8") as log:
         events.extend(map(json.loads, log))
+    (folder / "events").unlink()
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
