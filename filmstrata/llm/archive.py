@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
+from filmstrata.llm.frames import look_up
 from filmstrata.sources import filesystem
 from filmstrata.sources.scratch import freeing_shuffles
 
@@ -49,7 +50,7 @@ class Archive:
         verified = payloads.select("digest", F.when(intact, F.col("payload")).alias("payload"))
         lost = F.raise_error(F.concat(F.lit("payload is damaged or missing: "), F.hex("digest")))
         wanted = heads if where is None else heads.where(where)
-        joined = wanted.join(verified, "digest", "left")
+        joined = look_up(wanted, verified, "digest")
         return joined.withColumn("payload", F.coalesce("payload", lost)).drop("digest")
 
     def _store(self, table: DataFrame, name: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from filmstrata.functions.names import named
 from filmstrata.llm.arrays import bounds_of
+from filmstrata.operators import skew
 
 # Task code sees at most this much text at a time, or one longer text, which bounds its memory.
 CHUNK_BYTES = 2**20
@@ -82,6 +83,21 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table that has one row per key, with a hot key's rows dealt over many tasks.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a crowd of nearly equal rows.
+    Here the hot keys are found by counting, which reads only the key.
+    """
+    code, salt = unused_name(rows, "_code"), unused_name(rows, "_salt")
+    rows, table = (side.withColumn(code, F.xxhash64(key)) for side in (rows, table))
+    fanouts = skew.measure_fanouts(rows, code)
+    # The partition number parts even identical rows, and a retried task gets the same one.
+    dealt = rows.withColumn(salt, skew.one_salt(code, fanouts, F.spark_partition_id()))
+    repeated = table.withColumn(salt, skew.every_salt(code, fanouts))
+    return dealt.drop(code).join(repeated.drop(code), [key, salt], "left").drop(salt)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values given."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

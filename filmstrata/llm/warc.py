@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
@@ -31,6 +31,9 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)", re.IGNORECASE |
 _HTTP_BLOCK = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _GZIP_MAGIC = b"\x1f\x8b"
 
+# Over how many tasks the pages that share one payload are spread.
+_COPY_SALTS = 4096
+
 
 def pages_to_records(
     pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 1000
@@ -47,14 +50,18 @@ def pages_to_records(
     """
     payload = F.coalesce(named("html").cast("binary"), F.lit(b""))
     pages = pages.select(named("page_id"), named("url"), payload.alias("payload"))
-    digests = {"digest": F.sha2("payload", 256), "sha1": F.sha1("payload")}
-    pages = pages.withColumns({"size": F.length("payload"), **digests})
+    group = {
+        "digest": F.unhex(F.sha2("payload", 256)),
+        "salt": F.pmod(F.hash("page_id"), _COPY_SALTS),
+    }
+    pages = pages.withColumns({"size": F.length("payload"), **group})
     originals = (
         pages.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.min("page_id").alias("first"))
+        .groupBy(*group)
+        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+        .withColumn("original", F.max("last").over(Window.partitionBy("digest")))
         .where(F.col("first") < F.col("original"))
-        .drop("first")
+        .select(*group, "original")
     )
     is_revisit = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
     target = F.coalesce("url", F.lit("about:blank"))
@@ -70,14 +77,14 @@ def pages_to_records(
         "WARC-Record-ID": _record_id(F.col("page_id")),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": target,
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
         "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("http") + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
     return (
-        pages.join(materialize(originals), "digest", "left")
+        pages.join(materialize(originals), list(group), "left")
         .withColumn("http", _header("HTTP/1.1 200 OK", http_fields))
         .select(
             F.concat(_header("WARC/1.1", warc_fields), "http").cast("binary").alias("head"),
