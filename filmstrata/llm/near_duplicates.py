@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.names import named
 from filmstrata.llm.arrays import as_lists, as_struct, draw
 from filmstrata.llm.bag_minhash import Bags
-from filmstrata.llm.frames import KEY, flat_map, keyed, uniform, unpacked, with_fields
+from filmstrata.llm.frames import KEY, flat_map, keyed, look_up, uniform, unpacked, with_fields
 from filmstrata.operators.components import component_labels
 from filmstrata.operators.joins import attach
 from filmstrata.sources.scratch import Workspace, materialize
@@ -87,14 +87,28 @@ def _classify(texts: DataFrame, similarity: Similarity, id_col: str) -> DataFram
     signed = with_fields(texts, sign, schema, [F.col("text")])
     with Workspace() as work:
         signed = work.store(signed.withColumn("id", F.col("others")[id_col]).drop("text", "others"))
-        labels = _link_bags(work, signed, texts, similarity)
-        rows = materialize(_relabel(signed.select("id", *KEY, F.col("bag").alias("label")), labels))
+        merges = _link_bags(work, signed, texts, similarity)
+        return materialize(_with_classes(work, signed.select("id", *KEY, "bag"), merges))
 
+
+def _with_classes(work: Workspace, rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add each row's class. Copies count as their one bag until the last join, which is salted."""
     rank = F.struct(F.isnull("id").alias("no_id"), *KEY)
-    classes = rows.groupBy("label").agg(
-        F.min("id").alias("class_id"), F.count("*").alias("class_size"), F.min(rank).alias("first")
+    alone = {"class_id": F.col("id"), "class_size": F.lit(1), "first": rank}
+    totals = [
+        F.min("class_id").alias("class_id"),
+        F.sum("class_size").alias("class_size"),
+        F.min("first").alias("first"),
+    ]
+    bags = rows.withColumns(alone).groupBy("bag").agg(*totals)
+    bags = work.store(_relabel(bags.withColumn("label", F.col("bag")), merges))
+    shared = bags.groupBy("label").agg(*totals).where(F.col("class_size") > 1)
+    of_bag = attach(bags.select("bag", "label"), shared, ["label"]).drop("label")
+    return (
+        look_up(rows, of_bag, "bag")
+        .withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
+        .select("id", *KEY, "class_id", "class_size", (rank == F.col("first")).alias("kept"))
     )
-    return attach(rows, classes, ["label"]).withColumn("kept", rank == F.col("first"))
 
 
 def _link_bags(
