@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
-from filmstrata.llm.frames import unused_name, with_fields
+from filmstrata.llm.frames import look_up, unused_name, with_fields
 from filmstrata.llm.html_blocks import Element, Page
 from filmstrata.llm.urls import host_name, url_host
 from filmstrata.operators.joins import attach
@@ -87,7 +87,7 @@ def extract_main_text(
         host_paths = learn_host_paths(pages, url_col=url_col, html_col=html_col)
     host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
     hosted = pages.withColumn(host, host_name(url_host(named(url_col))))
-    guided = hosted.join(host_paths.select("host", "paths").toDF(host, paths), host, "left")
+    guided = look_up(hosted, host_paths.select("host", "paths").toDF(host, paths), host)
     schema = "text string, content_path string, by_consensus boolean"
     return with_fields(guided, _extract, schema, [named(html_col), F.col(paths)]).drop(host, paths)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import named
+from filmstrata.llm.frames import look_up
 from filmstrata.llm.urls import (
     COMPOUND_SUFFIXES,
     host_name,
@@ -74,12 +75,13 @@ def fit_reputation(
     """
     outcomes = outcomes.select(named(url_col), named(bad_col)).toDF("url", "bad")
     bad = F.col("bad").cast("boolean")
-    counts = (
-        _with_lineage(outcomes, compound_suffixes)
+    sites = (
+        _with_site(outcomes)
         .where(bad.isNotNull() & (F.col("site") != ""))
-        .groupBy(*_LINEAGE)
+        .groupBy("site")
         .agg(F.count("*").cast("double").alias("pages"), F.avg(bad.cast("int")).alias("share"))
     )
+    counts = _with_lineage(sites, compound_suffixes)
     with Workspace() as work:
         # Upwards: a member tells its group no more than the prior's strength, however large it is.
         observed, strengths = {}, {}
@@ -123,18 +125,16 @@ def judge_urls(
     ``evidence`` names the narrowest level that had labels: site, domain, suffix or web.
 
     A null URL, or one without ``://``, has an empty host and path and the web's reputation.
-    Repeated rows each get their verdict.
+    Repeated rows each get their verdict. Each site is judged once, and the pages meet the result
+    in one salted join.
     """
     others = [name for name in pages.columns if name.lower() not in VERDICT_COLUMNS]
     urls = pages.select(named(url_col).alias("url"), F.struct(*map(named, others)).alias("others"))
-    urls = _with_lineage(urls, reputation.compound_suffixes)
-    known = [_posterior("web", **_constant_posterior(reputation.overall))]
-    for level, table in reputation.levels.items():
-        posterior = _posterior(level, F.col("mean"), F.col("weight")).alias(f"of_{level}")
-        urls = urls.join(table.select(level, posterior), level, "left")
-        known.insert(0, F.col(f"of_{level}"))
+    urls = _with_site(urls)
+    sites = materialize(_narrowest_posteriors(urls.select("site").distinct(), reputation))
+    urls = look_up(urls, sites, "site")
 
-    best = F.coalesce(*known)
+    best = F.col("posterior")
     spread = F.sqrt(best["mean"] * (1 - best["mean"]) / (best["weight"] + 1))
     bound = F.greatest(best["mean"] - deviations * spread, F.lit(0.0))
     urls = urls.withColumn("path", url_path(F.col("url"))).withColumn("rule", _fitting_rule(rules))
@@ -151,10 +151,25 @@ def judge_urls(
     )
 
 
-def _with_lineage(urls: DataFrame, compound_suffixes: Collection[str]) -> DataFrame:
+def _narrowest_posteriors(sites: DataFrame, reputation: Reputation) -> DataFrame:
+    """For each ``site``, the ``posterior`` of the narrowest level that had labels."""
+    sites = _with_lineage(sites, reputation.compound_suffixes)
+    known = [_posterior("web", **_constant_posterior(reputation.overall))]
+    for level, table in reputation.levels.items():
+        posterior = _posterior(level, F.col("mean"), F.col("weight")).alias(f"of_{level}")
+        sites = sites.join(table.select(level, posterior), level, "left")
+        known.insert(0, F.col(f"of_{level}"))
+    return sites.select("site", F.coalesce(*known).alias("posterior"))
+
+
+def _with_site(urls: DataFrame) -> DataFrame:
+    hosted = urls.withColumn("host", url_host(F.col("url")))
+    return hosted.withColumn("site", host_name(F.col("host")))
+
+
+def _with_lineage(sites: DataFrame, compound_suffixes: Collection[str]) -> DataFrame:
     return (
-        urls.withColumns({"host": url_host(F.col("url")), "web": F.lit("")})
-        .withColumn("site", host_name(F.col("host")))
+        sites.withColumn("web", F.lit(""))
         .withColumn("suffix", public_suffix(F.col("site"), compound_suffixes))
         .withColumn("domain", registered_domain(F.col("site"), F.col("suffix")))
     )
