@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`
 tables, and works on all that the stage before it kept. Its result is written as Parquet to the
 session's shared folder and read again, so a lost executor never repeats an earlier stage.
 
-All stages return the columns they were given, whatever their names; the last adds its own. No
-documents in give no documents out.
+All stages return the columns they were given, whatever their names; the last adds its own. Texts
+are processed whole, however long. Ids may be null or shared, since documents are also told apart by
+their text, and nulls in other columns pass through. No documents in give no documents out.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from filmstrata.sources.scratch import Workspace, materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    Null and empty texts are scored like any other, and repeated rows share a verdict. Without
-    labels nothing is dropped.
+    Null and empty texts score 0 and go, and repeated rows share a verdict. Without labels, every
+    text that has words stays.
     """
     model = recipe.quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return unpacked(model.score(_packed(docs)).where(F.col("predicted") == 1), docs, "text")

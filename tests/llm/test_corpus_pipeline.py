@@ -11,7 +11,7 @@ import corpus_pipeline
 from filmstrata.llm.recipe import LANGUAGE_WEIGHTS
 from filmstrata.llm.tables import read_corpus_table
 from filmstrata.sources.scratch import materialize
-from tests.llm.made_up_corpus import junk, prose, write_corpus
+from tests.llm.made_up_corpus import SCHEMAS, junk, prose, write_corpus
 
 # Columns that have the names of the operators' own.
 CLASHING = ["score", "kept", "others", "n_words", "spans", "posterior", "id_key", "a.b"]
@@ -59,6 +59,30 @@ def test_the_stages_one_after_another(spark, tmp_path):
     assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.04)
 
 
+LONG, TWICE, TIED, QUESTION = prose(-1, 150_000), prose(-2, 50), prose(-3, 50), prose(-4, 12)
+WORDLESS = [(1, None), (2, ""), (None, None)]
+ODD = [*WORDLESS, (None, f"{LONG}\n{QUESTION}"), (3, TWICE), (3, TWICE), (3, TIED)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_classifier", ODD[3:]),
+        ("near_dedup", [(1, None), ODD[3], (3, TWICE), (3, TIED)]),
+        ("substring_dedup", [*WORDLESS, ODD[3], (3, TIED)]),
+        ("decontamination", [*WORDLESS, (None, f"{LONG}\n"), *ODD[4:]]),
+        ("mixing", ODD[3:]),
+    ],
+)
+def test_nulls_long_texts_shared_ids_and_repeated_rows(spark, frame, tmp_path, name, expected):
+    data_dir = write_corpus(tmp_path, {"benchmark": [(1, QUESTION), (None, None)]})
+    docs = frame(SCHEMAS["documents"], [(*row, None, None, None) for row in ODD])
+    docs = docs.withColumns({column: F.lit("mine") for column in CLASHING})
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()
+    assert Counter(row[:2] for row in rows) == Counter(expected)
+    assert {row[column] for row in rows for column in CLASHING} == {"mine"}
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir, tmp_path):
     corpus_pipeline.main([empty_corpus_dir, str(tmp_path / "mixed")])
     assert spark.read.parquet(str(tmp_path / "mixed")).isEmpty()
