@@ -14,9 +14,6 @@ from filmstrata.sources.scratch import Workspace, materialize
 
 _NATURAL_PASSES = 3
 
-# The last passes have only a handful of edges, which are not worth a task per shuffle partition.
-_EDGES_PER_TASK = 50_000
-
 
 def link_by_traits(df: DataFrame, key: str, traits: Sequence[str]) -> DataFrame:
     """Edges (``a``, ``b``) that connect all keys with the same values in ``traits``.
@@ -41,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return attach(labels, groups, ["label"]).drop("label")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, edges_per_task: int = 50_000) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``) a ``label``: one node of its component.
 
     The graph is contracted until no edge is left. In a pass, every node takes the label of the
@@ -49,6 +46,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     natural order, which folds a star around its least node at once. Later passes go by a new hash
     order each, which shrinks any graph by a constant factor on average: a chain of n nodes takes
     O(log n) passes. Only the remaining edges take part in a pass, and only the labels stay stored.
+
+    A pass reads its edges with one task per ``edges_per_task``, as the last ones have only a few.
     """
     with Workspace() as work:
         remaining, edge_count = work.store_counting(edges.select("a", "b"))
@@ -56,7 +55,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return remaining.toDF("node", "label").limit(0)
         levels: list[DataFrame] = []
         while edge_count:
-            tasks = math.ceil(edge_count / _EDGES_PER_TASK)
+            tasks = math.ceil(edge_count / edges_per_task)
             edges = remaining.coalesce(tasks)
             levels.append(work.store(_first_neighbours(edges, len(levels))).coalesce(tasks))
             contracted, edge_count = work.store_counting(_contract(edges, levels[-1]))
