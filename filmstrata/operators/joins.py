@@ -9,9 +9,10 @@ a left join. The operators are shaped around these two limits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.numeric import total
@@ -19,6 +20,31 @@ from filmstrata.functions.periods import time_slice
 from filmstrata.operators import skew
 from filmstrata.operators.dedup import COPIES, count_copies
 from filmstrata.operators.reshape import union_all
+from filmstrata.session import with_defaults
+
+# Eight bits let 2% of the other keys pass. A filter stops growing at 32 MB, and then passes more.
+_FILTER_BITS_PER_KEY = 8
+_MAX_FILTER_BITS = 2**28
+
+
+def prefiltered_joins(spark: SparkSession, key_count: int) -> AbstractContextManager[None]:
+    """A block whose inner and semi joins drop most left rows without a partner before the shuffle.
+
+    Spark tests them against a Bloom filter of the right side's keys, about ``key_count`` of them,
+    and the join itself stays exact. It does so only where the right side is a scan with a
+    condition other than a test for null.
+    """
+    keys = min(max(key_count, 1), _MAX_FILTER_BITS)
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": 2**62,
+        "expectedNumItems": keys,
+        "maxNumItems": _MAX_FILTER_BITS,
+        "numBits": min(keys * _FILTER_BITS_PER_KEY, _MAX_FILTER_BITS),
+        "maxNumBits": _MAX_FILTER_BITS,
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    return with_defaults(spark, {prefix + name: str(value) for name, value in settings.items()})
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ delivery at a time, and a stop leaves the table as of the last finished one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from filmstrata.concurrency import run_together
-from filmstrata.operators.reshape import union_all
+from filmstrata.operators.joins import prefiltered_joins
+from filmstrata.operators.reshape import conform, union_all
 from filmstrata.plans import feeds
 from filmstrata.plans.joined import gold_rows
 from filmstrata.plans.silver import widen_genres
@@ -34,6 +35,9 @@ from filmstrata.sources.scratch import Workspace
 _TITLE_ORIGIN = [TITLE_FEED[name] for name in ("published_at", "change_id", "withdrawn")]
 _RATING_ORIGIN = [RATING_FEED[name] for name in ("published_at", "update_id")]
 
+# Marks a change that is newer than every record merged before it, whatever their keys.
+_ON_TIME = "_on_time"
+
 
 def start_ratings(table: KeyedTable, ratings: DataFrame) -> None:
     """Store silver ratings as the rows that deliveries are merged into."""
@@ -48,13 +52,15 @@ def start_titles(table: KeyedTable, titles: DataFrame) -> None:
 def merge_ratings(table: KeyedTable, rating_feed: DataFrame) -> None:
     """Let each key's newest usable record replace its stored rows, unless those are newer."""
     for changes in _rating_changes(rating_feed).values():
-        _merge(table, changes, "update_id")
+        with Workspace() as work:
+            _merge(table, work, changes, "update_id")
 
 
 def merge_titles(table: KeyedTable, title_feed: DataFrame) -> None:
     """Apply new, changed and withdrawn titles. A longer genre list adds columns to the table."""
     for changes in _title_changes(title_feed).values():
-        _merge(table, changes, "change_id")
+        with Workspace() as work:
+            _merge(table, work, changes, "change_id")
 
 
 def current_ratings(
@@ -87,12 +93,15 @@ class IncrementalGold:
 
     def start(self, titles: DataFrame, ratings: DataFrame) -> None:
         """Store the silver tables and their gold in full."""
+        # Every non-null key passes. Spark needs such a condition to prefilter the unrated titles.
+        keyed_ratings = ratings.where(F.col(KEY) >= "")
         writes = {
             "titles": partial(start_titles, self.titles, titles),
             "ratings": partial(start_ratings, self.ratings, ratings),
-            "gold": partial(self.gold.overwrite, gold_rows(titles, ratings)),
+            "gold": partial(self.gold.overwrite, gold_rows(titles, keyed_ratings)),
         }
-        run_together(self.gold.spark, writes)
+        with prefiltered_joins(self.gold.spark, ratings.count()):
+            run_together(self.gold.spark, writes)
 
     def apply(self, title_feed: DataFrame, rating_feed: DataFrame) -> list[date]:
         """Merge each delivery into silver and join its keys again. Returns the deliveries' months.
@@ -114,23 +123,44 @@ class IncrementalGold:
         months = sorted({*backlog["titles"], *backlog["ratings"]})
         for month in months:
             due = {name: changes[month] for name, changes in backlog.items() if month in changes}
-            steps = {name: partial(merge[name], rows) for name, rows in due.items()}
-            keys = union_all(due.values()).select(KEY).distinct()
             # In a chain of joins on one key, Spark splits a hot key only if told to.
             with Workspace() as work, with_defaults(spark, SKEW_DEFAULTS):
-                steps["keys"] = partial(store_with_range, work, keys, KEY)
-                self._join_again(work, *run_together(spark, steps)["keys"])
+                steps = {name: partial(merge[name], work, rows) for name, rows in due.items()}
+                self._join_again(work, run_together(spark, steps))
         return months
 
-    def _join_again(self, work: Workspace, keys: DataFrame, key_range: KeyRange) -> None:
-        sides = {
-            "titles": current_titles(self.titles, keys, key_range).drop("change_id"),
-            "ratings": current_ratings(self.ratings, keys, key_range).drop("update_id"),
+    def _join_again(self, work: Workspace, delivered: Mapping[str, DataFrame]) -> None:
+        """A change that came on time is its key's current row. All other rows are looked up."""
+        spark = self.gold.spark
+        keys, key_range = store_with_range(work, _delivered_keys(delivered), KEY)
+        lookups = {
+            "titles": current_titles(self.titles, keys.where("lacks_titles"), key_range),
+            "ratings": current_ratings(self.ratings, keys.where("lacks_ratings"), key_range),
         }
         # A side that is still partitioned by key would bring a hot key to one task. Stored, both
         # are shuffled for this join alone, and Spark can split either.
-        stores = {name: partial(work.store, side) for name, side in sides.items()}
-        self.gold.replace(keys, gold_rows(**run_together(keys.sparkSession, stores)))
+        stores = {name: partial(work.store, rows) for name, rows in lookups.items()}
+        with prefiltered_joins(spark, keys.count()):
+            sides = run_together(spark, stores)
+
+        for name, changes in delivered.items():
+            rows = feeds.without_withdrawn(changes) if name == "titles" else changes
+            sides[name] = sides[name].unionByName(conform(rows.where(_ON_TIME), sides[name].schema))
+        titles, ratings = sides["titles"].drop("change_id"), sides["ratings"].drop("update_id")
+        self.gold.replace(keys, gold_rows(titles, ratings))
+
+
+def _delivered_keys(delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """Each key once; it ``lacks_titles`` or ``lacks_ratings`` if no such change came on time."""
+    marked = union_all(
+        changes.select(KEY, F.when(F.col(_ON_TIME), name).alias("_side"))
+        for name, changes in delivered.items()
+    )
+    lacks = [
+        F.every(~F.col("_side").eqNullSafe(name)).alias(f"lacks_{name}")
+        for name in ("titles", "ratings")
+    ]
+    return marked.groupBy(KEY).agg(*lacks)
 
 
 def _with_nulls(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
@@ -145,10 +175,22 @@ def _title_changes(title_feed: DataFrame) -> dict[date, DataFrame]:
     return feeds.net_changes(widen_genres(feeds.keyed_titles(title_feed)), "change_id")
 
 
-def _merge(table: KeyedTable, changes: DataFrame, id_column: str) -> None:
-    """Store the changes that are newer than every record merged for their key so far."""
+def _merge(table: KeyedTable, work: Workspace, changes: DataFrame, id_column: str) -> DataFrame:
+    """Store the changes that are newer than every record merged for their key so far.
+
+    Only late changes are compared key by key. Returns all changes, marked as on time or not.
+    """
     recency = F.struct(*feeds.recency(id_column))
     merged = table.read_versions().where(F.isnotnull(id_column))
-    stored = merged.select(F.col(KEY).alias("_stored_key"), recency.alias("_stored"))
-    is_stale = [F.col(KEY) == F.col("_stored_key"), recency <= F.col("_stored")]
-    table.upsert(changes.join(stored, is_stale, "left_anti"))
+    newest = work.store(merged.agg(F.max(recency).alias("recency"))).scalar()
+    marked = changes.withColumn(_ON_TIME, F.coalesce(recency > newest, F.lit(True)))
+    accepted = marked.where(_ON_TIME)
+
+    late, late_count = work.store_counting(marked.where(~F.col(_ON_TIME)))
+    if late_count:
+        rivals = merged.join(late.select(KEY), KEY, "left_semi")
+        stored = rivals.select(F.col(KEY).alias("_stored_key"), recency.alias("_stored"))
+        is_stale = [F.col(KEY) == F.col("_stored_key"), recency <= F.col("_stored")]
+        accepted = accepted.unionByName(late.join(stored, is_stale, "left_anti"))
+    table.upsert(accepted.drop(_ON_TIME))
+    return marked

@@ -73,18 +73,22 @@ class KeyedTable:
 
         ``key_range`` is the least and the greatest key wanted, and reaches the scan.
         """
-        added, cleared = self._read_commits()
+        full, changes = self._current_commits()
+        added, cleared = self._read_commits(full, changes)
         added = self._narrowed(added, keys, key_range)
         if cleared is not None:
             cleared = self._narrowed(cleared, keys, key_range).toDF("_cleared_key", "_cleared_by")
             same_key = F.col(self.key) == F.col("_cleared_key")
             is_outdated = same_key & (F.col(_COMMIT) < F.col("_cleared_by"))
-            added = added.join(cleared, is_outdated, "left_anti")
+            # Nothing replaces the rows of the last change, so they stay out of the join.
+            is_final = F.col(_COMMIT) == changes[-1]
+            surviving = added.where(~is_final).join(cleared, is_outdated, "left_anti")
+            added = surviving.unionByName(added.where(is_final))
         return added.drop(_COMMIT)
 
     def read_versions(self) -> DataFrame:
         """The current rows and those replaced since the last full copy. This needs no join."""
-        added, _ = self._read_commits()
+        added, _ = self._read_commits(*self._current_commits())
         return added.drop(_COMMIT)
 
     def compact(self, min_changes: int = 1) -> int:
@@ -116,9 +120,8 @@ class KeyedTable:
             rows = rows.where(F.col(self.key).between(*key_range))
         return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
 
-    def _read_commits(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows that each current commit added, and the keys that it cleared, if any did."""
-        full, changes = self._current_commits()
+    def _read_commits(self, full: int, changes: list[int]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that each of the commits added, and the keys that it cleared, if any did."""
         stored = self._read(_FULL, [full])
         if not changes:
             return stored, None

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from filmstrata.operators.reshape import conform
 from filmstrata.plans import partitioned
 from filmstrata.plans.joined import gold_rows
-from filmstrata.plans.merges import IncrementalGold
+from filmstrata.plans.merges import IncrementalGold, current_ratings, merge_ratings, start_ratings
 from filmstrata.queries.incremental_sql import REFRESH_GOLD_INCREMENTALLY
 from filmstrata.queries.layer_jobs_sql import SILVER_TO_GOLD
-from filmstrata.schemas import GOLD, RATING_FEED, RAW_TITLES, TITLE_FEED
+from filmstrata.schemas import GOLD, RATING_FEED, RATINGS, RAW_TITLES, TITLE_FEED
 from filmstrata.session import SKEW_DEFAULTS, configured
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_catalog, read_table, read_tables
@@ -87,6 +87,45 @@ def test_no_task_takes_all_rows_of_a_hot_key(spark, frame, tmp_path, hot_side):
     assert max(events.per_task("Output Metrics", "Records Written")) < rows / 6
 
 
+def test_rows_that_are_not_joined_are_not_shuffled(spark, frame, tmp_path):
+    rows, arrival = 40_000, datetime(2025, 1, 1)
+    numbered = spark.range(rows).withColumn("tconst", F.format_string("tt%05d", "id"))
+    titles = numbered.select("tconst", F.lit(1999).alias("startyear"))
+    ratings = numbered.where("id % 10 = 0").select("tconst", F.lit(1).alias("numvotes"))
+    # The delivered keys span the whole table, so their range excludes next to nothing.
+    updates = [(n, arrival, arrival, f"tt{n:05d}", "7.5", "10") for n in range(0, rows, 1000)]
+
+    tables = IncrementalGold.under(spark, str(tmp_path / "tables"))
+    with configured(spark, AS_IF_LARGE):
+        with recorded_events(spark, tmp_path) as start:
+            tables.start(titles, ratings)
+        with recorded_events(spark, tmp_path) as delivery:
+            tables.apply(frame(TITLE_FEED, []), frame(RATING_FEED, updates))
+
+    assert_rows(tables.gold.read().groupBy("numvotes").count(), [(1, 3960), (10, 40)])
+    assert sum(delivery.per_task("Shuffle Write Metrics", "Shuffle Records Written")) < rows / 10
+    assert sum(start.per_task("Shuffle Write Metrics", "Shuffle Records Written")) < rows / 3
+
+
+def test_a_merge_joins_only_its_late_records(spark, frame, tmp_path):
+    january, february, keys = datetime(2025, 1, 1), datetime(2025, 2, 1), 2000
+    first = [(n, january, january, str(n), "5.0", "1") for n in range(keys)]
+    first[-1] = (keys - 1, january, datetime(2025, 1, 20), str(keys - 1), "5.0", "1")
+    # Two late records lose to their key's stored one. Two win, one of them by its id alone.
+    late = {0: None, 1: datetime(2024, 12, 1), 2: january, 3: datetime(2025, 1, 10)}
+    second = [(keys + n, february, late.get(n, february), str(n), "6.0", "2") for n in range(keys)]
+
+    table = KeyedTable(spark, str(tmp_path / "table"), "tconst")
+    start_ratings(table, frame(RATINGS, []))
+    merge_ratings(table, frame(RATING_FEED, first))
+    with configured(spark, AS_IF_LARGE), recorded_events(spark, tmp_path) as events:
+        merge_ratings(table, frame(RATING_FEED, second))
+
+    votes = current_ratings(table).select("tconst", "numvotes")
+    assert_rows(votes, [(str(n), 1 if n < 2 else 2) for n in range(keys)])
+    assert events.most_rows_from("Join") == len(late)
+
+
 def test_refreshing_one_type_rewrites_no_other_file(spark, data_dir, tmp_path):
     partitioned.store_gold_by_type(gold_rows(*read_catalog(spark, data_dir)), str(tmp_path))
     before = file_stamps(tmp_path)
