@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -35,8 +35,21 @@ from filmstrata.sources.scratch import Workspace
 _TITLE_ORIGIN = [TITLE_FEED[name] for name in ("published_at", "change_id", "withdrawn")]
 _RATING_ORIGIN = [RATING_FEED[name] for name in ("published_at", "update_id")]
 
-# Marks a change that is newer than every record merged before it, whatever their keys.
-_ON_TIME = "_on_time"
+_RECENCY = "struct<published_at: timestamp_ntz, id: bigint>"
+# The time is fetched as text, because Python's datetime lacks years that a timestamp may hold.
+_FETCHED_RECENCY = "struct<published_at: string, id: bigint>"
+
+# A task that writes to fewer folders than this need not sort its rows by folder.
+_WRITER_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+
+@dataclass(frozen=True)
+class _Merged:
+    """A delivery's stored changes, its late ones, and the recency of the table's newest record."""
+
+    accepted: DataFrame
+    late: DataFrame
+    newest: Column
 
 
 def start_ratings(table: KeyedTable, ratings: DataFrame) -> None:
@@ -51,16 +64,18 @@ def start_titles(table: KeyedTable, titles: DataFrame) -> None:
 
 def merge_ratings(table: KeyedTable, rating_feed: DataFrame) -> None:
     """Let each key's newest usable record replace its stored rows, unless those are newer."""
+    newest = None
     for changes in _rating_changes(rating_feed).values():
         with Workspace() as work:
-            _merge(table, work, changes, "update_id")
+            newest = _merge(table, work, changes, "update_id", newest).newest
 
 
 def merge_titles(table: KeyedTable, title_feed: DataFrame) -> None:
     """Apply new, changed and withdrawn titles. A longer genre list adds columns to the table."""
+    newest = None
     for changes in _title_changes(title_feed).values():
         with Workspace() as work:
-            _merge(table, work, changes, "change_id")
+            newest = _merge(table, work, changes, "change_id", newest).newest
 
 
 def current_ratings(
@@ -93,14 +108,15 @@ class IncrementalGold:
 
     def start(self, titles: DataFrame, ratings: DataFrame) -> None:
         """Store the silver tables and their gold in full."""
+        written = Observation()
+        start_ratings(self.ratings, ratings.observe(written, F.count("*").alias("rows")))
         # Every non-null key passes. Spark needs such a condition to prefilter the unrated titles.
         keyed_ratings = ratings.where(F.col(KEY) >= "")
         writes = {
             "titles": partial(start_titles, self.titles, titles),
-            "ratings": partial(start_ratings, self.ratings, ratings),
             "gold": partial(self.gold.overwrite, gold_rows(titles, keyed_ratings)),
         }
-        with prefiltered_joins(self.gold.spark, ratings.count()):
+        with prefiltered_joins(self.gold.spark, written.get["rows"]):
             run_together(self.gold.spark, writes)
 
     def apply(self, title_feed: DataFrame, rating_feed: DataFrame) -> list[date]:
@@ -121,40 +137,56 @@ class IncrementalGold:
         }
 
         months = sorted({*backlog["titles"], *backlog["ratings"]})
+        newest: dict[str, Column] = {}
         for month in months:
             due = {name: changes[month] for name, changes in backlog.items() if month in changes}
+            before = {"titles": self.titles.snapshot(), "ratings": self.ratings.snapshot()}
             # In a chain of joins on one key, Spark splits a hot key only if told to.
             with Workspace() as work, with_defaults(spark, SKEW_DEFAULTS):
-                steps = {name: partial(merge[name], work, rows) for name, rows in due.items()}
-                self._join_again(work, run_together(spark, steps))
+                steps = {
+                    name: partial(merge[name], work, rows, newest=newest.get(name))
+                    for name, rows in due.items()
+                }
+                delivered = run_together(spark, steps)
+                self._join_again(work, delivered, before)
+            newest |= {name: merged.newest for name, merged in delivered.items()}
         return months
 
-    def _join_again(self, work: Workspace, delivered: Mapping[str, DataFrame]) -> None:
-        """A change that came on time is its key's current row. All other rows are looked up."""
-        spark = self.gold.spark
-        keys, key_range = store_with_range(work, _delivered_keys(delivered), KEY)
+    def _join_again(
+        self, work: Workspace, delivered: Mapping[str, _Merged], before: Mapping[str, KeyedTable]
+    ) -> None:
+        """An accepted change is its key's current row. All other rows are as they were before."""
+        spark, written = self.gold.spark, Observation()
+        counted = _delivered_keys(delivered).observe(written, F.count("*").alias("keys"))
+        # Each lookup reads only the folders of the keys that lack its side.
+        folders = ["lacks_titles", "lacks_ratings"]
+        with with_defaults(spark, _WRITER_PER_FOLDER):
+            keys, key_range = store_with_range(work, counted, KEY, folders)
         lookups = {
-            "titles": current_titles(self.titles, keys.where("lacks_titles"), key_range),
-            "ratings": current_ratings(self.ratings, keys.where("lacks_ratings"), key_range),
+            "titles": current_titles(before["titles"], keys.where("lacks_titles"), key_range),
+            "ratings": current_ratings(before["ratings"], keys.where("lacks_ratings"), key_range),
         }
         # A side that is still partitioned by key would bring a hot key to one task. Stored, both
         # are shuffled for this join alone, and Spark can split either.
         stores = {name: partial(work.store, rows) for name, rows in lookups.items()}
-        with prefiltered_joins(spark, keys.count()):
+        with prefiltered_joins(spark, written.get["keys"]):
             sides = run_together(spark, stores)
 
-        for name, changes in delivered.items():
-            rows = feeds.without_withdrawn(changes) if name == "titles" else changes
-            sides[name] = sides[name].unionByName(conform(rows.where(_ON_TIME), sides[name].schema))
+        for name, merged in delivered.items():
+            rows = merged.accepted.drop("published_at")
+            if name == "titles":
+                rows = feeds.without_withdrawn(rows).drop("withdrawn")
+            sides[name] = union_all([sides[name], rows])
         titles, ratings = sides["titles"].drop("change_id"), sides["ratings"].drop("update_id")
         self.gold.replace(keys, gold_rows(titles, ratings))
 
 
-def _delivered_keys(delivered: Mapping[str, DataFrame]) -> DataFrame:
-    """Each key once; it ``lacks_titles`` or ``lacks_ratings`` if no such change came on time."""
+def _delivered_keys(delivered: Mapping[str, _Merged]) -> DataFrame:
+    """Each key once; it ``lacks_titles`` or ``lacks_ratings`` if no such change was accepted."""
     marked = union_all(
-        changes.select(KEY, F.when(F.col(_ON_TIME), name).alias("_side"))
-        for name, changes in delivered.items()
+        rows.select(KEY, F.lit(side).alias("_side"))
+        for name, merged in delivered.items()
+        for rows, side in ((merged.accepted, name), (merged.late, None))
     )
     lacks = [
         F.every(~F.col("_side").eqNullSafe(name)).alias(f"lacks_{name}")
@@ -175,22 +207,33 @@ def _title_changes(title_feed: DataFrame) -> dict[date, DataFrame]:
     return feeds.net_changes(widen_genres(feeds.keyed_titles(title_feed)), "change_id")
 
 
-def _merge(table: KeyedTable, work: Workspace, changes: DataFrame, id_column: str) -> DataFrame:
+def _merge(
+    table: KeyedTable, work: Workspace, changes: DataFrame, id_column: str, newest: Column | None
+) -> _Merged:
     """Store the changes that are newer than every record merged for their key so far.
 
-    Only late changes are compared key by key. Returns all changes, marked as on time or not.
+    Only late changes, those not past the table's ``newest`` record, are compared key by key.
+    A table has one writer, so that record is looked up only if no previous merge has handed it on.
     """
     recency = F.struct(*feeds.recency(id_column))
     merged = table.read_versions().where(F.isnotnull(id_column))
-    newest = work.store(merged.agg(F.max(recency).alias("recency"))).scalar()
-    marked = changes.withColumn(_ON_TIME, F.coalesce(recency > newest, F.lit(True)))
-    accepted = marked.where(_ON_TIME)
+    if newest is None:
+        newest = _recency_literal(merged.agg(F.max(recency).cast(_FETCHED_RECENCY)).first()[0])
+    is_on_time = F.coalesce(recency > newest, F.lit(True))
+    accepted = changes.where(is_on_time)
 
-    late, late_count = work.store_counting(marked.where(~F.col(_ON_TIME)))
+    late, late_count = work.store_counting(changes.where(~is_on_time))
     if late_count:
         rivals = merged.join(late.select(KEY), KEY, "left_semi")
         stored = rivals.select(F.col(KEY).alias("_stored_key"), recency.alias("_stored"))
         is_stale = [F.col(KEY) == F.col("_stored_key"), recency <= F.col("_stored")]
         accepted = accepted.unionByName(late.join(stored, is_stale, "left_anti"))
-    table.upsert(accepted.drop(_ON_TIME))
-    return marked
+
+    written = Observation()
+    newest_after = F.greatest(F.max(recency).cast(_RECENCY), newest).cast(_FETCHED_RECENCY)
+    table.upsert(accepted.observe(written, newest_after.alias("newest")))
+    return _Merged(table.read_last_change(), late, _recency_literal(written.get["newest"]))
+
+
+def _recency_literal(fetched: Row | None) -> Column:
+    return (F.lit(None) if fetched is None else F.struct(*map(F.lit, fetched))).cast(_RECENCY)

@@ -30,10 +30,13 @@ _ACTION = "_action"
 _WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
 
 
-def store_with_range(work: Workspace, rows: DataFrame, key: str) -> tuple[DataFrame, KeyRange]:
+def store_with_range(
+    work: Workspace, rows: DataFrame, key: str, folders_by: list[str] | None = None
+) -> tuple[DataFrame, KeyRange]:
     """Store rows and note the range of their keys: the arguments for :meth:`KeyedTable.read`."""
     written = Observation()
-    stored = work.store(rows.observe(written, F.min(key).alias("low"), F.max(key).alias("high")))
+    observed = rows.observe(written, F.min(key).alias("low"), F.max(key).alias("high"))
+    stored = work.store(observed, folders_by)
     return stored, (written.get["low"], written.get["high"])
 
 
@@ -45,7 +48,9 @@ class KeyedTable:
     path: str
     key: str
     # By folder. A finished folder never changes, so its columns are looked up at most once.
-    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
+    _schemas: dict[str, StructType] = field(default_factory=dict, kw_only=True, repr=False)
+    # The full copy and the changes that a snapshot keeps to.
+    _pinned: tuple[int, list[int]] | None = field(default=None, kw_only=True, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -53,19 +58,20 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, _FULL)
+        self._write(self._sorted(rows), _FULL)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row replace all stored rows of its key. Keys must be non-null and unique."""
         if self.exists():
-            self._write_changes(rows.withColumn(_ACTION, F.lit("upsert")))
+            self._write_changes(self._sorted(rows).withColumn(_ACTION, F.lit("upsert")))
         else:
             self.overwrite(rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove all stored rows of some non-null keys and add ``rows``, in one write."""
-        deletes = keys.select(self.key, F.lit("delete").alias(_ACTION))
-        inserts = rows.withColumn(_ACTION, F.lit("insert"))
+        # The keys are sorted before the union makes them as wide as the rows.
+        deletes = self._sorted(keys.select(self.key)).withColumn(_ACTION, F.lit("delete"))
+        inserts = self._sorted(rows).withColumn(_ACTION, F.lit("insert"))
         self._write_changes(inserts.unionByName(deletes, allowMissingColumns=True))
 
     def read(self, keys: DataFrame | None = None, key_range: KeyRange | None = None) -> DataFrame:
@@ -91,6 +97,16 @@ class KeyedTable:
         added, _ = self._read_commits(*self._current_commits())
         return added.drop(_COMMIT)
 
+    def read_last_change(self) -> DataFrame:
+        """For the table's writer: the rows added by the change that it has just finished."""
+        changed = self._read(_CHANGES, [self._commits(_CHANGES)[-1]])
+        return changed.where(F.col(_ACTION) != "delete").drop(_ACTION, _COMMIT)
+
+    def snapshot(self) -> KeyedTable:
+        """The table as it is now, for reading. Later writes do not show in it."""
+        commits = self._current_commits()
+        return KeyedTable(self.spark, self.path, self.key, _schemas=self._schemas, _pinned=commits)
+
     def compact(self, min_changes: int = 1) -> int:
         """Fold the changes, if there are so many, into a full copy. Returns how many it folded.
 
@@ -100,7 +116,7 @@ class KeyedTable:
         if len(changes) < max(min_changes, 1):
             return 0
         # A change that arrives before this read is in the copy and applied again, to no effect.
-        self._write_folder(self.read(), self._folder(_FULL, changes[-1]), "overwrite")
+        self._write_folder(self._sorted(self.read()), self._folder(_FULL, changes[-1]), "overwrite")
         return len(changes)
 
     def superseded_folders(self) -> list[str]:
@@ -138,12 +154,15 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType(list(columns.values())))
         return reader.option("basePath", filesystem.join(self.path, kind)).parquet(*folders)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.key)
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         started = self._commits(_FULL) + self._commits(_CHANGES)
         self._write_folder(rows, self._folder(kind, max(started, default=0) + 1), "error")
 
     def _write_folder(self, rows: DataFrame, folder: str, mode: str) -> None:
-        rows.sortWithinPartitions(self.key).write.options(**_WRITE_OPTIONS).parquet(folder, mode)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode)
         self._schemas[folder] = rows.schema
 
     def _write_changes(self, changes: DataFrame) -> None:
@@ -167,6 +186,8 @@ class KeyedTable:
         return next((commit for commit in newest_first if self._is_complete(_FULL, commit)), None)
 
     def _current_commits(self) -> tuple[int, list[int]]:
+        if self._pinned is not None:
+            return self._pinned
         full = self._last_full()
         if full is None:
             raise IncompleteTableError(f"no complete table at {self.path}")

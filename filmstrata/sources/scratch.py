@@ -54,7 +54,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, _WRITE_DEFAULTS)
 
 
-def write_scratch(df: DataFrame, path: str, folders_by: str | None = None) -> None:
+def write_scratch(df: DataFrame, path: str, folders_by: str | list[str] | None = None) -> None:
     """Write a frame to a new place, as Parquet that is meant to be read soon and widely."""
     with freeing_shuffles(df.sparkSession):
         df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=folders_by)
@@ -96,7 +96,7 @@ class Workspace(ExitStack):
         super().__init__()
         self._folders: dict[DataFrame, ExitStack] = {}
 
-    def store(self, df: DataFrame, folders_by: str | None = None) -> DataFrame:
+    def store(self, df: DataFrame, folders_by: str | list[str] | None = None) -> DataFrame:
         """Like :func:`materialize`, for a table that the job's result does not read."""
         spark, folder = df.sparkSession, self.enter_context(ExitStack())
         path = filesystem.join(folder.enter_context(staging_folder(spark)), "rows")

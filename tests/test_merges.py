@@ -14,7 +14,7 @@ from filmstrata.plans.joined import gold_rows
 from filmstrata.plans.merges import IncrementalGold, current_ratings, merge_ratings, start_ratings
 from filmstrata.queries.incremental_sql import REFRESH_GOLD_INCREMENTALLY
 from filmstrata.queries.layer_jobs_sql import SILVER_TO_GOLD
-from filmstrata.schemas import GOLD, RATING_FEED, RATINGS, RAW_TITLES, TITLE_FEED
+from filmstrata.schemas import GOLD, RATING_FEED, RATINGS, RAW_RATINGS, RAW_TITLES, TITLE_FEED
 from filmstrata.session import SKEW_DEFAULTS, configured
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.tables import read_catalog, read_table, read_tables
@@ -126,6 +126,78 @@ def test_a_merge_joins_only_its_late_records(spark, frame, tmp_path):
     assert events.most_rows_from("Join") == len(late)
 
 
+def test_a_backlog_is_not_read_over_and_over(spark, frame, tmp_path):
+    keys, months = 2000, [datetime(2025, month, 1) for month in (1, 2, 3)]
+    numbered = spark.range(keys).select(F.col("id").cast("string").alias("tconst"))
+    updates = [
+        (month.month * keys + n, month, month, str(n), "7.5", str(month.month))
+        for month in months
+        for n in range(keys)
+    ]
+
+    tables = IncrementalGold.under(spark, str(tmp_path / "tables"))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2"}):
+        tables.start(numbered.withColumn("startyear", F.lit(1999)), frame(RATINGS, []))
+        with recorded_events(spark, tmp_path) as events:
+            tables.apply(frame(TITLE_FEED, []), frame(RATING_FEED, updates))
+
+    assert_rows(tables.gold.read().groupBy("numvotes").count(), [(3, keys)])
+    assert sum(events.per_task("Input Metrics", "Records Read")) < 11 * len(updates)
+
+
+def test_odd_records_reach_gold_as_in_a_rebuild(spark, frame, tmp_path):
+    january, february, march = (datetime(2025, month, 1) for month in (1, 2, 3))
+    titles = [("twice", "a"), ("twice", "a"), ("gone", "b"), ("late", None), (None, "c")]
+    ratings = [("twice", 1.0, 1), ("gone", 2.0, 2), *[("late", None, 3)] * 2, (None, 4.0, 4)]
+    # February brings only late titles, and those of March are newer than these and still late.
+    changes = [
+        (1, january, datetime(2025, 1, 20), None, "new", *[None] * 7, "d,e"),
+        (2, february, datetime(2025, 1, 5), False, "late", *[None] * 7, "f"),
+        (3, february, None, True, "gone", *[None] * 8),
+        (4, march, datetime(2025, 1, 10), True, "new", *[None] * 8),
+        (5, march, march, False, None, *[None] * 8),
+    ]
+    updates = [
+        *[(1, january, january, "twice", "5.0", "5")] * 2,
+        (2, march, None, "twice", "6.0", "6"),
+        (2, march, None, "new", "7.0", "7"),
+        (3, march, march, "", "8.0", "8"),
+    ]
+    expected = [
+        *[("twice", "a", None, 5), ("late", "f", None, 3)] * 2,
+        ("new", "d", "e", 7),
+    ]
+
+    tables = IncrementalGold.under(spark, str(tmp_path))
+    tables.start(frame("tconst string, genre_1 string", titles), frame(RATINGS, ratings))
+    tables.apply(frame(TITLE_FEED, changes), frame(RATING_FEED, updates))
+    assert_rows(tables.gold.read().select("tconst", "genre_1", "genre_2", "numvotes"), expected)
+
+
+def test_the_first_delivery_may_widen_gold(spark, frame, tmp_path):
+    arrival = datetime(2025, 1, 1)
+    changes = [(1, arrival, arrival, False, "tt1", *[None] * 7, "a,b")]
+    tables = IncrementalGold.under(spark, str(tmp_path))
+    tables.start(frame("tconst string, genre_1 string", []), frame(RATINGS, [("tt1", 1.0, 1)]))
+    tables.apply(frame(TITLE_FEED, changes), frame(RATING_FEED, []))
+    assert_rows(tables.gold.read().select("tconst", "genre_2"), [("tt1", "b")])
+
+
+@pytest.mark.parametrize("year", ["-0044", "+12025"])
+def test_a_microsecond_decides_in_any_year(spark, frame, tmp_path, year):
+    records = [
+        (1, datetime(2025, 1, 1), f"{year}-03-15 12:00:00.000002", "tt1", "5.0", "1"),
+        (2, datetime(2025, 2, 1), f"{year}-03-15 12:00:00.000001", "tt1", "6.0", "2"),
+    ]
+    columns = "update_id bigint, received_at timestamp_ntz, published_at string, "
+    feed = frame(columns + RAW_RATINGS.toDDL(), records)
+
+    table = KeyedTable(spark, str(tmp_path), "tconst")
+    start_ratings(table, frame(RATINGS, []))
+    merge_ratings(table, feed.withColumn("published_at", F.to_timestamp_ntz("published_at")))
+    assert_rows(current_ratings(table), [("tt1", 5.0, 1, 1)])
+
+
 def test_refreshing_one_type_rewrites_no_other_file(spark, data_dir, tmp_path):
     partitioned.store_gold_by_type(gold_rows(*read_catalog(spark, data_dir)), str(tmp_path))
     before = file_stamps(tmp_path)

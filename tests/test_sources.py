@@ -8,6 +8,7 @@ from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,23 @@ class TestKeyedTable:
         assert_rows(table.read(), [("b", 5), ("b", 5), (None, 3)])
         assert_rows(table.read(frame("key string", ["a", "b"])), [("b", 5), ("b", 5)])
 
+    def test_a_snapshot_and_the_last_change_outlast_a_compaction(self, table, frame):
+        before = table.snapshot()
+        table.replace(frame("key string", ["a", "b"]), frame(self.SCHEMA, [("b", 5)]))
+        table.compact()
+        assert_rows(before.read(), self.ROWS)
+        assert_rows(table.read_last_change(), [("b", 5)])
+
+    def test_every_file_is_sorted_by_key(self, table, frame, tmp_path):
+        rows = frame(self.SCHEMA, [(key, 0) for key in "dbeac"]).repartition(2)
+        table.overwrite(rows)
+        table.upsert(rows)
+        table.replace(frame("key string", "edcba").coalesce(1), rows)
+        table.compact()
+        for file in tmp_path.rglob("part-*"):
+            keys = pq.ParquetFile(file).read()["key"].drop_null().to_pylist()
+            assert keys == sorted(keys)
+
     def test_an_unfinished_write_is_invisible(self, table, frame, tmp_path):
         table.upsert(frame(self.SCHEMA, [("a", 9)]))
         (tmp_path / "changes" / "_commit=2" / "_SUCCESS").unlink()
