Infer the types for scan_tsv_inferred in one scan of the files

Symptom: scan_tsv_inferred read every row eight times: 6.7 million rows for 0.84 million rows of input.
Evidence: Each use of the files ran a second scan only to find repeated header lines, and the type pass ran once per unknown marker. That made seven scans of each table's text files.
Fix: infer_layout counts the header lines and finds the types for all markers in one scan. read_tsv_inferred builds on that result, which several reads can share, so a typed table is a single scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 625 s, shuffle 0.82 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 1.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2779 -> 2578 s, shuffle 3.71 -> 3.73 GB, spill 2.99 -> 2.88 GB, read 25.75 -> 11.73 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 884 -> 1040 MB; with hot keys, at 1 GB of input CPU 692 -> 611 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 1.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filmstrata.functions.lists import split_list
 from filmstrata.functions.names import named
-from filmstrata.functions.parsing import known, non_empty
+from filmstrata.functions.parsing import TYPE_LADDER, known, non_empty
 from filmstrata.functions.text import is_spelt, lower_ascii
 from filmstrata.operators.cleaning import clean_columns
 from filmstrata.operators.joins import attach
@@ -39,6 +40,9 @@ LAYOUTS = ("header", "quoted", "positional")
 _HEADERS_AT_ONCE = 32
 _LINES_PER_FILE = 1_000_000
 
+# The header that a line repeats, if any. With its line feed, this is the name of no file's field.
+_COPY_OF = "copy_of\n"
+
 
 class HeaderError(ValueError):
     """A file's first line does not name the columns that are to be read from it."""
@@ -133,27 +137,64 @@ def read_tsv_typed(
     return clean_columns(read_tsv(spark, path, schema, separator, line_end), schema)
 
 
+@dataclass(frozen=True)
+class InferredLayout:
+    """What :func:`infer_layout` has found in some files."""
+
+    # By header line: the files that open with it, and how often it stands in them.
+    files: Mapping[str, list[str]]
+    header_copies: Mapping[str, int]
+    # By column name and marker. A column without values has no type.
+    types: Mapping[tuple[str, str | None], str | None]
+
+
+def infer_layout(
+    spark: SparkSession, path: str, separator: str = TAB, markers: Sequence[str | None] = (None,)
+) -> InferredLayout:
+    """Find in one scan all that :func:`read_tsv_inferred` needs, for each of the ``markers``."""
+    files = _by_header(spark, path)
+    if not files:
+        raise HeaderError(f"no file in {path} has a header")
+    lines = {}
+    for header, group in files.items():
+        copy_of = F.when(F.col("value") == header, header)
+        lines[header] = _read_lines(spark, group).withColumn(_COPY_OF, copy_of)
+    raw = _named_fields(lines, separator)
+
+    columns = list(product(raw.drop(_COPY_OF).columns, markers))
+    kinds = [_type_if_any(known(named(name), marker or "")) for name, marker in columns]
+    copies, types = dict.fromkeys(files, 0), dict.fromkeys(columns)
+    for header, count, *found in raw.groupBy(_COPY_OF).agg(F.count("*"), *kinds).collect():
+        if header is not None:
+            copies[header] = count
+        # A header is data too if it comes more often than once per file.
+        if header is None or count > len(files[header]):
+            types = {column: _wider(types[column], kind) for column, kind in zip(columns, found)}
+    return InferredLayout(files, copies, types)
+
+
 def read_tsv_inferred(
-    spark: SparkSession, path: str, separator: str = TAB, marker: str | None = None
+    spark: SparkSession,
+    path: str,
+    separator: str = TAB,
+    marker: str | None = None,
+    layout: InferredLayout | None = None,
 ) -> DataFrame:
     """Explore files of unknown layout: names from their headers, types from an extra pass.
 
     A column is int, bigint or double if all its values are, untrimmed, and otherwise text. So a
     column that holds the unknown marker is text, unless ``marker`` says to read that as null.
+    Several reads of the same files share the extra pass if given its result as ``layout``.
     """
-    names, parts = {}, []
-    for header, files in _by_header(spark, path).items():
-        found = header.removesuffix("\r").split(separator)
-        for name in found:
-            names.setdefault(lower_ascii(name), name)
-        lines = _after_headers(_read_lines(spark, files), header, len(files))
-        parts.append(_fields(lines, _first_places(found, list(names.values())), separator))
-    if not parts:
-        raise HeaderError(f"no file in {path} has a header")
+    layout = layout or infer_layout(spark, path, separator, [marker])
+    lines = {}
+    for header, files in layout.files.items():
+        copies = layout.header_copies[header]
+        lines[header] = _after_headers(_read_lines(spark, files), header, len(files), copies)
+    raw = _named_fields(lines, separator)
 
-    raw = union_all(parts)
     values = [known(named(name), marker or "") for name in raw.columns]
-    types = raw.agg(*map(narrowest_type, values)).first()
+    types = [layout.types[name, marker] or "string" for name in raw.columns]
     return raw.select([value.cast(kind) for value, kind in zip(values, types)]).toDF(*raw.columns)
 
 
@@ -218,18 +259,47 @@ def _read_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.read.text(_literally(files), lineSep="\n", recursiveFileLookup=True)
 
 
-def _after_headers(lines: DataFrame, header: str, files: int) -> DataFrame:
-    """The lines less one copy of the header per file. Any further copy is data."""
+def _after_headers(
+    lines: DataFrame, header: str, files: int, copies: int | None = None
+) -> DataFrame:
+    """The lines less one copy of the header per file. Any further copy is data.
+
+    Unless the number of ``copies`` is known, the further ones cost a second scan.
+    """
     is_copy = F.col("value") == header
-    return lines.where(~is_copy).union(lines.where(is_copy).offset(files))
+    others = lines.where(~is_copy)
+    if copies is None:
+        return others.union(lines.where(is_copy).offset(files))
+    if copies > files:
+        return others.union(lines.sparkSession.range(files, copies).select(F.lit(header)))
+    return others
+
+
+def _named_fields(lines_by_header: Mapping[str, DataFrame], separator: str) -> DataFrame:
+    """The fields of all lines, under the first spelling that any of the headers has for each."""
+    names, parts = {}, []
+    for header, lines in lines_by_header.items():
+        found = header.removesuffix("\r").split(separator)
+        for name in found:
+            names.setdefault(lower_ascii(name), name)
+        parts.append(_fields(lines, _first_places(found, list(names.values())), separator))
+    return union_all(parts)
 
 
 def _fields(lines: DataFrame, places: Mapping[str, int | None], separator: str) -> DataFrame:
-    raw = F.col("value")
+    raw, others = F.col("value"), lines.drop("value").columns
     line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    split = lines.where(~is_blank(line)).select(split_list(line, separator).alias("fields"))
-    picked = split.select(_pick(F.col("fields"), places))
-    return picked.select([non_empty(named(name)).alias(name) for name in places])
+    split = lines.where(~is_blank(line)).withColumn("fields", split_list(line, separator))
+    picked = split.select(*_pick(F.col("fields"), places), *others)
+    return picked.select(*[non_empty(named(name)).alias(name) for name in places], *others)
+
+
+def _type_if_any(text: Column) -> Column:
+    return F.when(F.count(text) > 0, narrowest_type(text))
+
+
+def _wider(kind: str | None, other: str | None) -> str | None:
+    return max(filter(None, (kind, other)), key=TYPE_LADDER.index, default=None)
 
 
 def _pick(fields: Column, places: Mapping[str, int | None]) -> list[Column]:

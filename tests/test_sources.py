@@ -20,7 +20,7 @@ from filmstrata.sources.documents import DocumentStore
 from filmstrata.sources.keyed import KeyedTable
 from filmstrata.sources.layers import FORMATS, IncompleteTableError, Layer
 from tests.made_up_tables import NAMES, TYPES
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_events
 
 AWKWARD = "name string, score double, votes int"
 AWKWARD_ROWS = [
@@ -130,6 +130,52 @@ def test_inference_sees_numbers_only_if_told_the_marker(spark, tmp_path, marker,
     assert_rows(read.select("name", "score"), [('"Open', 7.0), ("B", 7.5)])
 
 
+def test_reads_with_two_markers_share_one_inference_scan(spark, tmp_path):
+    lines = ["name\tyear", "a\t\\N", *[f"b\t{year}" for year in range(1900, 2000)]]
+    path = tmp_path / "titles.tsv"
+    path.write_text("\n".join(lines))
+    with recorded_events(spark, tmp_path) as events:
+        layout = tsv_files.infer_layout(spark, str(path), markers=[None, "\\N"])
+        for marker, year_type in ((None, "string"), ("\\N", "int")):
+            read = tsv_files.read_tsv_inferred(spark, str(path), marker=marker, layout=layout)
+            assert read.dtypes[1] == ("year", year_type) and len(read.collect()) == len(lines) - 1
+    assert sum(events.per_task("Input Metrics", "Records Read")) == 3 * len(lines)
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize(
+    ("files", "types", "rows"),
+    [
+        pytest.param(["a|b\n", ""], {"a": "string", "b": "string"}, [], id="no rows"),
+        pytest.param(
+            ["a|b\n1|\n \t\n1|\n|\\N\n\n2\n", "a|b\n"],
+            {"a": "int", "b": "string"},
+            [(1, None), (1, None), (None, None), (2, None)],
+            id="nulls, repeats, blank and short lines",
+        ),
+        pytest.param(
+            ["a|7|8\n1|1.5|\na|7|8\na|7|8\n", "a|7|8\n"],
+            {"a": "string", "7": "double", "8": "int"},
+            [("1", 1.5, None), ("a", 7.0, 8), ("a", 7.0, 8)],
+            id="further copies of the header are data",
+        ),
+        pytest.param(
+            ["value|fields\n1|2\n", "FIELDS|a.b\r\n3000000000|4\r\n", "c\nc\n"],
+            {"value": "int", "fields": "bigint", "a.b": "int", "c": "string"},
+            [(1, 2, None, None), (None, 3000000000, 4, None), (None, None, None, "c")],
+            id="several headers",
+        ),
+        pytest.param(["\n1\n\n"], {"": "int"}, [(1,)], id="a blank header"),
+    ],
+)
+def test_inference_over_odd_files(spark, tmp_path, files, types, rows):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.txt").write_bytes(text.encode())
+    read = tsv_files.read_tsv_inferred(spark, str(tmp_path), "|", "\\N")
+    assert read.dtypes == list(types.items())
+    assert_rows(read, rows)
+
+
 def test_any_text_gets_a_folder_of_its_own(spark, frame, tmp_path):
     kinds = frame("kind string", TYPES)
     labelled = kinds.withColumn("folder", partitions.folder_label(F.col("kind")))
