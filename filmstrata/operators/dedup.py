Shuffle the records of rating_change_history twice, not three times

Symptom: rating_change_history wrote and read 165 MB of shuffle for 0.05 GB of input.
Evidence: The first of its three shuffles, 66 MB, served only to pick one record per title and time. It took in 2,563,902 rows and passed 2,560,701 on to be shuffled again by title and time slice.
Fix: That record is now picked in the sort that finds the periods. A count over title and time runs first, and a feed with masses of resent records keeps the early aggregate, so that they never pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 453 s, shuffle 1.73 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1987 -> 1673 s, shuffle 10.78 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 4.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 592 -> 498 s, shuffle 1.67 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.75 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -15,6 +15,12 @@ from filmstrata.functions.numeric import row_weight, total
 
 COPIES = "copies"
 
+# How many times its share of the distinct rows a task may be sent, copies included.
+_BEARABLE_LOAD = 1.2
+
+# Loads are counted for at most so many tasks, which bounds what counting them shuffles.
+_MOST_BUCKETS = 1000
+
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row. Nulls are equal, as are NaNs, and 0.0 equals -0.0."""
@@ -41,6 +47,21 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     )
 
 
+def has_many_copies(df: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether rows that repeat ``columns`` would overload a task, unless reduced before a shuffle.
+
+    That takes one large group of copies, or many small ones. Only these columns are read, and
+    only counts are shuffled.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = (
+        df.select(F.xxhash64(*columns).alias("group"))
+        .groupBy(F.pmod("group", F.lit(min(tasks, _MOST_BUCKETS))))
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct("group").alias("groups"))
+    )
+    return bool(loads.agg(F.max("rows") > _BEARABLE_LOAD * F.avg("groups")).first()[0])
+
+
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:

@@ -16,19 +16,26 @@ def value_periods(
     time: str,
     value: str,
     slice_width: timedelta = timedelta(minutes=10),
+    id_column: str | None = None,
 ) -> DataFrame:
     """One row per unbroken run of a value: ``valid_from``, ``valid_to`` and ``record_count``.
 
-    ``readings`` has no nulls and at most one row per key and time. A key's last period has no end.
+    ``readings`` has no nulls. It has at most one row per key and time, or else an ``id_column``,
+    and only the row with the highest id counts. A key's last period has no end.
 
     A busy key's readings never meet in one task. Runs are first found within each slice of time.
     Only a slice's first and last run can go on in another slice, so only these, at most two per
     slice, are put in order for the whole key and joined up.
     """
-    pieces = readings.select(
+    # The slice follows from the time, so it becomes a column only after the shuffle.
+    part = time_slice(F.col(time), slice_width)
+    sliced = readings.repartition(key, part).withColumn("_part", part)
+    if id_column:
+        sliced = _highest_ids(sliced, key, time, value, id_column)
+    pieces = sliced.select(
         key,
         value,
-        time_slice(F.col(time), slice_width).alias("_part"),
+        "_part",
         F.col(time).alias("valid_from"),
         F.lit(None).cast(readings.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("record_count"),
@@ -40,6 +47,18 @@ def value_periods(
     return periods.select(key, "valid_from", "valid_to", value, "record_count")
 
 
+def _highest_ids(sliced: DataFrame, key: str, time: str, value: str, id_column: str) -> DataFrame:
+    """One reading per key and time, chosen in the shuffle and sort that the runs need anyway.
+
+    As with ``max_by``, its value is null if none of them has an id.
+    """
+    in_order = Window.partitionBy(key, "_part").orderBy(time, id_column)
+    marked = sliced.withColumn("_outdone", F.lead(time).over(in_order).eqNullSafe(F.col(time)))
+    return marked.where(~F.col("_outdone")).withColumn(
+        value, F.when(F.isnotnull(id_column), F.col(value))
+    )
+
+
 def _join_neighbours(pieces: DataFrame, key: str, value: str) -> DataFrame:
     """Within each key and part, let a piece without an end run on into the next piece.
 

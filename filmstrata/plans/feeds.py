@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from filmstrata.functions.periods import month_of, week_of
 from filmstrata.operators.cleaning import clean_columns, readable_rows
-from filmstrata.operators.dedup import COPIES, first_per_key, last_per_key
+from filmstrata.operators.dedup import COPIES, first_per_key, has_many_copies, last_per_key
 from filmstrata.operators.history import value_periods
 from filmstrata.schemas import KEY, RATINGS, TITLES
 from filmstrata.sources.scratch import split_by
@@ -79,13 +79,18 @@ def first_arrivals(feed: DataFrame, id_column: str) -> DataFrame:
 
 
 def rating_history(feed: DataFrame) -> DataFrame:
-    """The periods during which each title held each score, by the time of publication."""
-    readings = (
-        usable_scores(feed.where(F.isnotnull("published_at")))
-        .groupBy(KEY, "published_at")
-        .agg(F.max_by("averagerating", "update_id").alias("averagerating"))
-    )
-    return value_periods(readings, KEY, "published_at", "averagerating")
+    """The periods during which each title held each score, by the time of publication.
+
+    Of a title's records with the same time, the highest id counts. A first job finds out whether
+    such copies are so many that they need a shuffle of their own, which reduces them early.
+    """
+    dated = feed.where(F.isnotnull("published_at"))
+    scores = usable_scores(dated)
+    if has_many_copies(dated, [KEY, "published_at"]):
+        score = F.max_by("averagerating", "update_id").alias("averagerating")
+        readings = scores.groupBy(KEY, "published_at").agg(score)
+        return value_periods(readings, KEY, "published_at", "averagerating")
+    return value_periods(scores, KEY, "published_at", "averagerating", id_column="update_id")
 
 
 def weekly_gains(feed: DataFrame) -> DataFrame:
